@@ -29,8 +29,9 @@ def parse_value(text: Column, kind: DataType) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text that ends in ``Z`` or an offset, as a zoneless UTC timestamp; otherwise null."""
-    explicit = F.replace(text, F.lit("Z"), F.lit("+00:00"))
-    local = F.left(explicit, F.length(explicit) - 6).try_cast(TIME)
-    offset = F.right(explicit, F.lit(6)).try_cast("interval hour to minute")
     shape = rf"{_MOMENT}(?:\.[0-9]{{1,6}})?(?:Z|[+-]{_HOURS_MINUTES})"
-    return F.when(_has_shape(text, shape), local - offset)
+    # A cast to a zoneless timestamp ignores the zone, but would refuse offsets beyond 18 hours.
+    local = F.left(text, F.length(text) - 6).try_cast(TIME)
+    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    utc = F.when(text.endswith("Z"), text.try_cast(TIME)).when(text.endswith("+00:00"), local)
+    return F.when(_has_shape(text, shape), utc.otherwise(local - offset))

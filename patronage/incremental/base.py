@@ -7,8 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.lookup import absent_from
 from patronage.operators.ranking import split_ascending
-from patronage.operators.sets import absent_from
 from patronage.operators.validation import RECORD_KEY, loadable_records, screen
 from patronage.sources.schemas import INBOUND, LOADABLE, Table
 from patronage.sources.scratch import pin

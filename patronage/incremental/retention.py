@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import pack_months, unify_activity, unpack_months
 from patronage.operators.cohorts import Cohorts
+from patronage.operators.lookup import key_filter
 from patronage.operators.sets import merge_rows, union_all
 from patronage.plans.retention import RETENTION_TABLE
 from patronage.session import concurrently
@@ -60,7 +61,7 @@ class RetentionGrid(MaintainedTable):
 
     def _unseen_months(self, activity: DataFrame) -> DataFrame:
         """The months of ``activity`` that are not stored yet, so that stored masks never share a bit."""
-        stored = self.store.read(self._months, activity.select("customer_id").distinct())
+        stored = self.store.read(self._months, key_filter(activity.select("customer_id")))
         seen = _merge_masks(stored).withColumnRenamed("month_mask", "seen")
         unseen = F.col("month_mask").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
         return (

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import decimals_as_doubles, total
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import unify_activity
+from patronage.operators.lookup import key_filter
+from patronage.operators.sets import union_all
 from patronage.sources.schemas import MONEY_SUM, SOURCES
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
@@ -15,13 +17,20 @@ from patronage.sources.tables import Tables, read_tables
 _KEY = ("customer_id", "activity_date", "source")
 
 
-def _as_cells(activity: DataFrame) -> DataFrame:
-    return activity.select(*_KEY, F.lit(1).alias("activity_rows"), F.col("amount").alias("spend_inr"))
-
-
-def _add_up(cells: DataFrame) -> DataFrame:
-    spend = total("spend_inr").cast(MONEY_SUM)
-    return cells.groupBy(*_KEY).agg(F.sum("activity_rows").alias("activity_rows"), spend.alias("spend_inr"))
+def _add_up(activity: DataFrame, *stored_cells: DataFrame) -> DataFrame:
+    """The cells that ``activity`` falls in, including what ``stored_cells`` already hold for them."""
+    new = activity.withColumns({"activity_rows": F.lit(1), "spend_inr": F.col("amount"), "is_new": F.lit(True)})
+    return (
+        union_all([new, *stored_cells])
+        .groupBy(*_KEY)
+        .agg(
+            F.sum("activity_rows").alias("activity_rows"),
+            total("spend_inr").cast(MONEY_SUM).alias("spend_inr"),
+            F.bool_or("is_new").alias("has_changed"),
+        )
+        .where("has_changed")
+        .drop("has_changed")
+    )
 
 
 class DailyRollup(MaintainedTable):
@@ -30,11 +39,11 @@ class DailyRollup(MaintainedTable):
     inputs = SOURCES
 
     def build(self, tables: Tables) -> None:
-        self.store.replace(self.name, _add_up(_as_cells(unify_activity(tables, "amount"))))
+        self.store.replace(self.name, _add_up(unify_activity(tables, "amount")))
 
     def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
-        touched = self.store.read(self.name, activity.select(*_KEY).distinct())
-        self.store.upsert(self.name, _add_up(touched.unionByName(_as_cells(activity))), _KEY)
+        stored = self.store.read(self.name, key_filter(activity.select(*_KEY)))
+        self.store.upsert(self.name, _add_up(activity, stored), _KEY)
 
 
 def daily_rollup_merge(

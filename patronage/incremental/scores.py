@@ -14,11 +14,13 @@ from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import latest_activity_day, unify_activity
 from patronage.operators.features import churn_measures, condense, per_customer, tally, value_measures
+from patronage.operators.lookup import key_filter
 from patronage.operators.scoring import CHURN_COLUMNS, VALUE_COLUMNS, with_churn_scores, with_value_scores
 from patronage.plans.scores import CHURN_TABLE, VALUE_TABLE
 from patronage.session import concurrently
 from patronage.sources.schemas import CUSTOMERS
-from patronage.sources.store import Store
+from patronage.sources.scratch import pin
+from patronage.sources.store import Store, Transform
 from patronage.sources.tables import Tables, read_tables
 
 
@@ -62,7 +64,7 @@ class CustomerScores(MaintainedTable):
         if has_advanced or self._is_ranked:
             self.store.replace(self.name, self._score())
         else:
-            self.store.upsert(self.name, self._score(touched.distinct()), ["customer_id"])
+            self.store.upsert(self.name, self._score(key_filter(touched)), ["customer_id"])
         self.store.compact(self._members)
         self.store.compact(self._tallies, self._condense)
 
@@ -77,12 +79,12 @@ class CustomerScores(MaintainedTable):
     def _condense(self, tallies: DataFrame) -> DataFrame:
         return condense(tallies, self._today, self._rules)
 
-    def _score(self, only: DataFrame | None = None) -> DataFrame:
+    def _score(self, only: Transform = lambda rows: rows) -> DataFrame:
         members, tallies = self.store.read(self._members, only), self.store.read(self._tallies, only)
         measures = churn_measures(self._today, self._rules) | value_measures(self._today, self._rules)
         features = per_customer(members, tallies, measures)
         if self._is_ranked:
-            features = with_value_scores(features, self._rules)
+            features = with_value_scores(pin(features), self._rules)
         return decimals_as_doubles(with_churn_scores(features, self._rules).select(*self._columns))
 
 

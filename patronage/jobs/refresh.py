@@ -21,38 +21,45 @@ from patronage.jobs.load import load
 from patronage.operators.activity import register_views
 from patronage.operators.cohorts import Cohorts
 from patronage.operators.customer_base import CustomerBase
+from patronage.operators.features import all_active_months, churn_measures, recent_months, value_measures
 from patronage.operators.ledger import COMPLETED, RUNNING, STEP_NAMES, latest_incomplete
 from patronage.operators.run_log import STEP_EVENTS
-from patronage.operators.scoring import churn_table, value_table
+from patronage.operators.scoring import churn_table, value_table, with_churn_scores, with_value_scores
 from patronage.plans.retention import RETENTION_TABLE
 from patronage.plans.scores import CHURN_TABLE, VALUE_TABLE
 from patronage.sources.literals import small_frame
+from patronage.sources.scratch import pin
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables, stored_tables
 
 
 class Results:
-    """The contents of the result tables. Value and churn scores share one pass over the activity."""
+    """The contents of the result tables. All three come from one aggregate over the activity."""
 
-    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES, cohorts: Cohorts = Cohorts()) -> None:
+    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
         self._base = CustomerBase(tables, rules)
-        self._cohorts = cohorts
+        self._rules = rules
 
     @cached_property
-    def _scores(self) -> DataFrame:
-        return self._base.scores()
+    def _features(self) -> DataFrame:
+        today = self._base.today
+        measures = value_measures(today, self._rules) | churn_measures(today, self._rules)
+        return pin(self._base.measure(measures | {"recent_months": recent_months(today)}))
 
     def views(self) -> None:
         register_views(self._base.activity)
 
     def retention(self) -> DataFrame:
-        return self._cohorts.in_order(self._cohorts.retention(self._base.customers, self._base.activity))
+        cohorts = Cohorts()
+        months = all_active_months(self._features, self._base.activity, self._base.today)
+        grid = cohorts.retention_of(cohorts.members(self._features), cohorts.members(months, "activity_month"))
+        return cohorts.in_order(grid)
 
     def value(self) -> DataFrame:
-        return value_table(self._scores)
+        return value_table(with_value_scores(self._features, self._rules))
 
     def churn(self) -> DataFrame:
-        return churn_table(self._scores)
+        return churn_table(with_churn_scores(self._features, self._rules))
 
 
 @dataclass(frozen=True)

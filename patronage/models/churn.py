@@ -45,8 +45,7 @@ def fit_challenger(training: DataFrame) -> PipelineModel:
 
 
 def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
-    # A model that has seen nobody churn has only the first class.
-    probability = 1 - vector_to_array(F.col("probability"))[0]
+    probability = vector_to_array(F.col("probability"))[1]
     return model.transform(examples).select(*examples.columns, probability.alias(name))
 
 

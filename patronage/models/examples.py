@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import total
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import churn_measures, nested, value_measures
+from patronage.operators.sets import union_all
+from patronage.sources.literals import small_frame
 from patronage.sources.scratch import pin
 
+log = logging.getLogger(__name__)
+
 FEATURES = (
     "log_silent_days",
     "log_tenure_days",
@@ -25,7 +30,6 @@ FEATURES = (
     "log_past_spend",
     "log_mean_purchase",
 )
-_EXAMPLES_PER_PARTITION = 250_000
 
 
 class TimeSplit(NamedTuple):
@@ -40,9 +44,10 @@ def _snapshot(as_of: Column, horizon_days: int) -> Column:
     known, is_purchase = day <= as_of, amount > 0
     ahead = ~known & (day <= F.date_add(as_of, horizon_days))
     behind = known & (day > F.date_sub(as_of, horizon_days))
+    scoring = value_measures(as_of) | churn_measures(as_of)
+    del scoring["monetary_6mo_inr"]
     return nested(
-        value_measures(as_of)
-        | churn_measures(as_of)
+        scoring
         | {
             "lifetime_activity": F.count_if(known),
             "lifetime_purchases": F.count_if(known & is_purchase),
@@ -84,13 +89,20 @@ def split_by_time(base: CustomerBase, horizon_days: int) -> TimeSplit:
 
 
 def training_set(examples: DataFrame, label: Column) -> DataFrame:
-    """``FEATURES`` and ``label``, laid out by customer id alone so that a seeded learner is repeatable."""
-    count = examples.count()
-    if not count:
-        raise ValueError("the history is too short: no customer has a complete training period")
+    """``FEATURES`` and ``label``, laid out by customer id alone so that a seeded learner is repeatable.
+
+    A history too short to show two different labels gets a neutral prior: two blank examples, labelled 0
+    and 1. Learners then still give finite, if uninformed, predictions.
+    """
     rows = examples.select("customer_id", *FEATURES, label.cast("double").alias("label"))
-    partitions = math.ceil(count / _EXAMPLES_PER_PARTITION)
-    return pin(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+    count, labels_differ = rows.agg(F.count("*"), F.max("label") > F.min("label")).collect()[0]
+    if not labels_differ:
+        log.warning("%d training examples show no two outcomes; predictions will be uninformed", count)
+        prior = small_frame(rows.sparkSession, [(0.0,), (1.0,)], "label double")
+        rows = union_all([rows, prior]).fillna(0)
+    # Learners make many passes, so both the size and the number of partitions should grow slowly.
+    partitions = 1 + math.isqrt(count) // 30
+    return pin(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id", "label"))
 
 
 def assembler() -> VectorAssembler:

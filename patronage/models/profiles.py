@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import as_day, month_number
@@ -24,8 +24,9 @@ from patronage.sources.tables import read_tables
 log = logging.getLogger(__name__)
 
 _MAX_PASSES = 200
-# The fit has settled once a pass gains less than this in mean log-likelihood.
-_SETTLED_GAIN = 1e-4
+# The fit has settled once a pass gains this little in mean log-likelihood and moves no weight further.
+_SETTLED_GAIN = 2e-4
+_SETTLED_WEIGHT = 0.0025
 # Rates and decays stay this far from 0 and 1, where a single month could have no chance at all.
 _MARGIN = 1e-9
 
@@ -71,6 +72,21 @@ def classify_activity_profiles(
     )
 
 
+def tiers_by_profile(spark: SparkSession, data_dir: str, end: date = TENURE_END) -> DataFrame:
+    """Customers by churn tier and best-fitting profile: do the rules single out those who fade quickly?"""
+    counts = (
+        classify_activity_profiles(spark, data_dir, end)
+        .groupBy("churn_risk_tier", "profile_name")
+        .agg(F.count("*").alias("customers"))
+    )
+
+    def share_of(column: str) -> Column:
+        return F.col("customers") / F.sum("customers").over(Window.partitionBy(column))
+
+    shares = {"share_of_tier": share_of("churn_risk_tier"), "share_of_profile": share_of("profile_name")}
+    return counts.withColumns(shares)
+
+
 class _Expectation(NamedTuple):
     """Per profile: its share of the customers, and their months by [inactive, active] and month index."""
 
@@ -142,7 +158,8 @@ def fit_profiles(customers: DataFrame, start: Sequence[Profile]) -> tuple[list[P
     for _ in range(_MAX_PASSES):
         profiles = list(map(_maximize, profiles, expected.shares, expected.months))
         before, expected = expected, _expect(histories, profiles, longest)
-        if expected.mean_log_likelihood - before.mean_log_likelihood < _SETTLED_GAIN:
+        gain = expected.mean_log_likelihood - before.mean_log_likelihood
+        if gain < _SETTLED_GAIN and np.abs(expected.shares - before.shares).max() < _SETTLED_WEIGHT:
             break
     else:
         log.warning("profiles have not settled after %d passes", _MAX_PASSES)

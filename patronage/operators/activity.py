@@ -46,15 +46,19 @@ def source_bit(source: Column) -> Column:
     return bit(F.find_in_set(source, F.lit(",".join(SOURCE_TAGS))) - 1)
 
 
+def month_block(month: Column) -> Column:
+    """Which mask holds the month with that number."""
+    return F.floor(month / MASK_BITS).cast("int")
+
+
 def pack_months(activity: DataFrame) -> DataFrame:
     """Each customer's active months as ``month_mask``, one long per ``month_block`` of 64 months.
 
     About one row per customer crosses the shuffle and any later join, instead of one per active month.
     """
     month = month_number("activity_date")
-    return activity.groupBy("customer_id", F.floor(month / MASK_BITS).cast("int").alias("month_block")).agg(
-        F.bit_or(bit(month)).alias("month_mask")
-    )
+    blocks = activity.groupBy("customer_id", month_block(month).alias("month_block"))
+    return blocks.agg(F.bit_or(bit(month)).alias("month_mask"))
 
 
 def unpack_months(packed: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ class Cohorts:
         """A window over one cohort's cells in order."""
         return Window.partitionBy(*self.keys).orderBy("month_offset")
 
-    def members(self, customers: DataFrame) -> DataFrame:
-        """Each customer's cohort."""
-        return customers.select("customer_id", *self.by, month_start("signup_date").alias("cohort_month"))
+    def members(self, customers: DataFrame, *keep: str) -> DataFrame:
+        """Each customer's cohort, and the columns in ``keep``."""
+        return customers.select("customer_id", *self.by, month_start("signup_date").alias("cohort_month"), *keep)
 
     def sizes(self, members: DataFrame) -> DataFrame:
         """Signups per cohort, whether or not they were ever active."""
@@ -74,8 +74,11 @@ class Cohorts:
     def retention(self, customers: DataFrame, activity: DataFrame) -> DataFrame:
         """The retention grid. A member counts in each month with any activity, so a curve may rise."""
         members = self.members(customers)
-        retained = self.retained(active_months(activity, members))
-        return self.with_rates(self.grid(self.sizes(members), retained))
+        return self.retention_of(members, active_months(activity, members))
+
+    def retention_of(self, members: DataFrame, member_months: DataFrame) -> DataFrame:
+        """The retention grid, given one row per member and active month."""
+        return self.with_rates(self.grid(self.sizes(members), self.retained(member_months)))
 
     def in_order(self, grid: DataFrame) -> DataFrame:
         return grid.orderBy(*self.keys, "month_offset")

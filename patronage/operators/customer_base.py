@@ -13,6 +13,7 @@ from patronage.operators.activity import latest_activity_day, unify_activity
 from patronage.operators.features import Measures, churn_measures, per_customer, tally, value_measures
 from patronage.operators.scoring import with_churn_scores, with_value_scores
 from patronage.sources.schemas import CUSTOMERS
+from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
 
 # Source columns that measures may use. Spark reads only those that a query's measures name.
@@ -55,7 +56,7 @@ class CustomerBase:
 
     def value_scores(self, as_of: Column | None = None, **extra: Column) -> DataFrame:
         measures = value_measures(self._scoring_day(as_of), self.rules) | extra
-        return with_value_scores(self.measure(measures, as_of), self.rules)
+        return with_value_scores(pin(self.measure(measures, as_of)), self.rules)
 
     def scores(self, as_of: Column | None = None, **extra: Column) -> DataFrame:
         """Value and churn scores side by side."""

@@ -12,10 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import month_number, month_start
-from patronage.functions.numbers import bit, count_bits, total
+from patronage.functions.dates import month_number, month_start, numbered_month
+from patronage.functions.numbers import MASK_BITS, bit, count_bits, total
 from patronage.functions.rules import DEFAULT_RULES, Rules
-from patronage.operators.activity import source_bit
+from patronage.operators.activity import month_block, pack_months, source_bit, unpack_months
 from patronage.operators.sets import union_all
 from patronage.sources.schemas import MONEY_SUM
 
@@ -83,6 +83,29 @@ def churn_measures(as_of: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Col
     }
 
 
+def recent_months(today: Column) -> Column:
+    """The customer's masks of active months for the block of ``today`` and the one before it."""
+    month = month_number("activity_date")
+
+    def packed(block: Column) -> Column:
+        mask = F.bit_or(F.when(month_block(month) == block, bit(month)))
+        return F.struct(block.alias("month_block"), mask.alias("month_mask"))
+
+    return F.array(*[packed(month_block(month_number(today)) - back) for back in (0, 1)])
+
+
+def all_active_months(features: DataFrame, activity: DataFrame, today: Column) -> DataFrame:
+    """Each customer's ``signup_date`` and active months, from features that include ``recent_months``.
+
+    Those cover more than five years. Only older activity is read again, and Parquet skips the rest of it.
+    """
+    members = features.select("customer_id", "signup_date")
+    recent = features.select(*members.columns, F.inline("recent_months")).dropna(subset="month_mask")
+    first_recent_day = numbered_month((month_block(month_number(today)) - 1) * MASK_BITS)
+    older = pack_months(activity.where(F.col("activity_date") < first_recent_day))
+    return unpack_months(recent.unionByName(older.join(members, "customer_id")))
+
+
 def nested(measures: Measures) -> Column:
     """Measures as one struct, to keep those of several scoring days apart."""
     return F.struct(*[measure.alias(name) for name, measure in measures.items()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import month_number, numbered_month
+from patronage.functions.dates import month_number, month_start, numbered_month
 from patronage.functions.numbers import counting, total
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.operators.scoring import CHURN_COLUMNS, with_churn_scores
@@ -19,13 +19,17 @@ def month_end_scores(
 ) -> DataFrame:
     """One row per customer and ``month_end`` from signup to ``through``, scored as of that day.
 
-    Activity is first counted per day, which bounds any customer's rows by the calendar. Each day then goes
-    to the few month-ends whose trend periods can hold it, and each hub row to all of its month-ends.
+    Activity is first counted per part of a month, which bounds any customer's rows by the calendar. Each
+    part then goes to the few month-ends whose periods can hold it, and each hub row to all its month-ends.
     """
     day = F.col("activity_date")
     final_month = month_number(F.date_add(through, 1)) - 1
-    days = activity.groupBy("customer_id", "activity_date").agg(F.count("*").alias("activity_rows"))
-    rows = union_all([days, customers.select("customer_id", "signup_date")]).repartition("customer_id")
+    # A month-end's periods begin and end between a 27th and a 3rd, so the days in between count alike.
+    part = F.when(F.dayofmonth(day).between(4, 26), F.date_add(month_start(day), 3)).otherwise(day)
+    parts = activity.groupBy("customer_id", part.alias("part")).agg(
+        F.max(day).alias("activity_date"), F.count("*").alias("activity_rows")
+    )
+    rows = union_all([parts, customers.select("customer_id", "signup_date")]).repartition("customer_id")
 
     first_month = month_number(F.coalesce(day, "signup_date"))
     last_month = F.least(month_number(day) + 2 * rules.trend_months, final_month)

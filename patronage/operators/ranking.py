@@ -1,26 +1,25 @@
 """Exact rankings over a whole table.
 
 A window without a partition sends every row to one task. These operators range-partition the rows instead,
-and fetch only one summary row per partition. Ending the order in a unique column spreads even a value that
-most rows share over many partitions.
+and fetch only one total per partition. Ending the order in a unique column spreads even a value that most
+rows share over many partitions.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patronage.functions.numbers import percentile_rank
 from patronage.session import concurrently
 from patronage.sources.scratch import pin
 
+Order = Sequence[Column | str]
+
 # monotonically_increasing_id holds the partition in its upper bits and the row within it in the lower 33.
 _ROW_BITS = 33
 
@@ -30,28 +29,56 @@ def row_in_partition(row_id: Column) -> Column:
     return row_id.bitwiseAND(2**_ROW_BITS - 1)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Add each row's place in ``order``, from 1 without gaps: a distributed ``row_number``."""
+def _partition_offsets(rows: DataFrame, partition: Column, value: Column) -> tuple[Column, int]:
+    """The sum of ``value`` over the partitions before each row's own, and over all of them."""
+    totals = dict(rows.groupBy(partition).agg(F.sum(value)).collect())
+    offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0) + 1)), initial=0))
+    # As one piece of text the offsets reach the JVM in a single call, however many partitions there are.
+    literal = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>")
+    return F.get(literal, partition.cast("int")), offsets[-1]
+
+
+def _number(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are sampled, so counting and numbering must both read the same stored layout.
-    numbered = pin(in_order.withColumn(name, F.monotonically_increasing_id()))
-    rows_before = _total_before(numbered, F.shiftright(name, _ROW_BITS), F.lit(1))
-    return numbered.withColumn(name, rows_before + row_in_partition(F.col(name)) + 1)
+    stored = pin(in_order.withColumn("position", F.monotonically_increasing_id()))
+    row_id = F.col("position")
+    rows_before, count = _partition_offsets(stored, F.shiftright(row_id, _ROW_BITS), F.lit(1))
+    return stored.withColumn("position", rows_before + row_in_partition(row_id) + 1), count
+
 
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``position`` in ``order``, from 1 without gaps: a distributed ``row_number``."""
+    return _number(rows, order)[0]
 
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+
+def with_running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``value`` over all rows up to each one in ``order``."""
     ranged = pin(rows.repartitionByRange(*order).withColumn("key_range", F.spark_partition_id()))
-    before = _total_before(ranged, F.col("key_range"), F.col(value))
+    before, _ = _partition_offsets(ranged, F.col("key_range"), F.col(value))
     within_partition = F.sum(value).over(Window.partitionBy("key_range").orderBy(*order))
     return ranged.withColumn(name, before + within_partition).drop("key_range")
 
 
-def _total_before(rows: DataFrame, partition: Column, value: Column) -> Column:
-    """The sum of ``value`` over the partitions that come before each row's own."""
-    totals = dict(rows.groupBy(partition).agg(F.sum(value)).collect())
-    in_order = [totals.get(index, 0) for index in range(max(totals, default=0))]
-    return F.get(F.lit(np.cumsum([0, *in_order], dtype=np.int64)), partition.cast("int"))
+def with_tiles(rows: DataFrame, metrics: Mapping[str, Column], tiles: int, *, tie_break: str) -> DataFrame:
+    """Add an ``ntile(tiles)`` column for each non-null metric, ordered by it and then by a unique column.
+
+    Only the two ordering columns are sorted, to find the row that opens each tile. All rows are then compared
+    with those few, so the rankings need not be joined back. ``rows`` is read several times; pin it first.
+    """
+    searches = [partial(_tile, rows, metric, F.col(tie_break), tiles) for metric in metrics.values()]
+    return rows.withColumns(dict(zip(metrics, concurrently(rows.sparkSession, searches), strict=True)))
+
+
+def _tile(rows: DataFrame, metric: Column, row_key: Column, tiles: int) -> Column:
+    ranked, count = _number(rows.select(metric.alias("value"), row_key.alias("key")), ["value", "key"])
+    size, larger_tiles = divmod(count, tiles)
+    openings = [tile * size + min(tile, larger_tiles) + 1 for tile in range(1, tiles)]
+    reached = [
+        (metric > first.value) | ((metric == first.value) & (row_key >= first.key))
+        for first in sorted(ranked.where(F.col("position").isin(openings)).collect())
+    ]
+    return sum([has_reached.cast("int") for has_reached in reached], F.lit(1))
 
 
 def exact_percentiles(
@@ -83,56 +110,3 @@ def split_ascending(rows: DataFrame, column: str, parts: int) -> list[DataFrame]
     above = unbounded + [value > cut for cut in quantiles[:-1]]
     up_to = [value <= cut for cut in quantiles[:-1]] + unbounded
     return [rows.where(low & high) for low, high in zip(above, up_to, strict=True)]
-
-
-def with_tiles(rows: DataFrame, orders: Mapping[str, Sequence[Column | str]], tiles: int) -> DataFrame:
-    """Add one ``ntile(tiles)`` column per entry of ``orders``, each ascending with nulls first.
-
-    Every order must end in a unique column. ``rows`` is read several times, so pin it first. The table is
-    never sorted or joined: only the key that opens each tile is searched for, and rows are compared with it.
-    """
-    searches = [partial(_tile, rows, order, tiles) for order in orders.values()]
-    return rows.withColumns(dict(zip(orders, concurrently(rows.sparkSession, searches), strict=True)))
-
-
-def _tile(rows: DataFrame, order: Sequence[Column | str], tiles: int) -> Column:
-    key = F.struct(*order)
-    keys = rows.select(key.alias("key"))
-    key_type = keys.schema["key"].dataType
-    passed = [(key >= _literal(start, key_type)).cast("int") for start in _tile_starts(keys, tiles)]
-    return sum(passed, F.lit(1))
-
-
-def _tile_starts(keys: DataFrame, tiles: int) -> list[Row]:
-    """The first key of every tile but the first. Tile sizes differ by at most one, larger tiles first."""
-    key, key_type = F.col("key"), keys.schema["key"].dataType
-    ranges = sorted(
-        keys.repartitionByRange(key)
-        .groupBy(F.spark_partition_id().alias("number"))
-        .agg(F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
-        .collect()
-    )
-    offsets = list(accumulate((span.size for span in ranges), initial=0))
-    size, larger_tiles = divmod(offsets[-1], tiles)
-    ranks = [tile * size + min(tile, larger_tiles) for tile in range(1, min(tiles, offsets[-1]))]
-    if not ranks:
-        return []
-
-    # Only the few ranges that hold a wanted rank are sorted, each in a task of its own.
-    def offset_if_within(index: int) -> Column:
-        low, high = _literal(ranges[index].low, key_type), _literal(ranges[index].high, key_type)
-        return F.when(key.between(low, high), F.lit(offsets[index]).cast("long"))
-
-    wanted = sorted({bisect_right(offsets, rank) - 1 for rank in ranks})
-    rank = F.col("offset") + F.row_number().over(Window.partitionBy("offset").orderBy(key)) - 1
-    starts = (
-        keys.withColumn("offset", F.coalesce(*map(offset_if_within, wanted)))
-        .where(F.col("offset").isNotNull())
-        .withColumn("rank", rank)
-        .where(F.col("rank").isin(ranks))
-    )
-    return [row.key for row in starts.collect()]
-
-
-def _literal(key: Row, key_type: StructType) -> Column:
-    return F.struct(*[F.lit(value) for value in key]).cast(key_type)

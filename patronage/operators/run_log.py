@@ -37,6 +37,11 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(found == kind, converted)
 
 
+def _computed_once(value: Column) -> Column:
+    """Spark copies an expression into every filter on its result, unless it comes out of a generator."""
+    return F.explode(F.array(value))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``log_line`` by ``is_valid``, ``logged_at`` and one column per key of ``EVENT_SCHEMA``.
 
@@ -49,20 +54,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "log_line", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     members = ", ".join(f"`{key}` VARIANT" for key in EVENT_SCHEMA)
     objects = F.from_json(sealed, f"ARRAY<STRUCT<{members}, seal BIGINT>>", _STRICT_JSON)
-    # Filters on the result cannot be pushed through a generator, so they do not parse the line again.
-    parsed = lines.withColumn("objects", F.explode(F.array(objects)))
 
     values = {key: _typed(F.get("objects", 0)[key], kind) for key, kind in EVENT_SCHEMA.items()}
-    values = {"logged_at": parse_instant(values.pop("timestamp")), **values}
-    is_whole = F.get("objects", 1).seal.eqNullSafe(seal)
-    is_valid = is_whole & F.col("logged_at").isNotNull() & F.col("event_type").isNotNull()
+    is_event = (F.get("objects", 1).seal == seal) & values["event_type"].isNotNull()
+    is_valid = F.col("logged_at").isNotNull()
     return (
-        parsed.withColumns(values)
-        .withColumn("is_valid", is_valid)
+        lines.withColumn("objects", _computed_once(objects))
+        .withColumn("timestamp", _computed_once(F.when(is_event, values.pop("timestamp"))))
+        .withColumn("logged_at", _computed_once(parse_instant(F.col("timestamp"))))
         .select(
             *lines.drop("log_line").columns,
-            "is_valid",
-            *[F.when(F.col("is_valid"), F.col(name)).alias(name) for name in values],
+            is_valid.alias("is_valid"),
+            "logged_at",
+            *[F.when(is_valid, value).alias(key) for key, value in values.items()],
         )
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import decimals_as_doubles, percent
 from patronage.functions.rules import DEFAULT_RULES, QUINTILES, Rules, rfm_segment, tier_rank
 from patronage.operators.ranking import with_tiles
-from patronage.sources.scratch import pin
 
 VALUE_COLUMNS = (
     "customer_id",
@@ -33,18 +32,23 @@ CHURN_COLUMNS = (
 )
 
 
+def tile_metrics(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """What each of the three quintiles ranks by, ascending."""
+    never_active = 2**31 - 1 if rules.never_active_worst else -1
+    return {
+        "recency_tile": F.coalesce("recency_days", F.lit(never_active)),
+        "f_score": F.col("frequency_months"),
+        "m_score": F.col("monetary_6mo_inr"),
+    }
+
+
 def with_value_scores(features: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add exact recency, frequency and spend quintiles, the segment and the estimated lifetime value.
 
-    Equal customers are ordered by id, which makes the quintiles the same on every run.
+    Equal customers are ordered by id, which makes the quintiles the same on every run. ``features`` is read
+    several times, so pin it first.
     """
-    never_active_last = [F.col("recency_days").isNull()] if rules.never_active_worst else []
-    orders = {
-        "recency_tile": [*never_active_last, "recency_days", "customer_id"],
-        "f_score": ["frequency_months", "customer_id"],
-        "m_score": ["monetary_6mo_inr", "customer_id"],
-    }
-    segmented = with_segment(with_tiles(pin(features), orders, QUINTILES))
+    segmented = with_segment(with_tiles(features, tile_metrics(rules), QUINTILES, tie_break="customer_id"))
     value = rules.estimated_value(F.col("monetary_6mo_inr"), F.col("rfm_segment"))
     return segmented.withColumn("estimated_ltv_inr", value)
 

@@ -14,17 +14,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys are not in the much larger ``history``.
-
-    A plain anti join always shuffles ``history``, because Spark can only broadcast the side it subtracts.
-    Finding the matches first lets Spark broadcast the keys of ``rows`` when it finds them small enough, and
-    costs no further shuffle of ``history`` when it does not.
-    """
-    matches = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(matches, list(keys), "left_anti")
-
-
 def zero_filled(spine: DataFrame, counts: DataFrame) -> DataFrame:
     """Every row of ``spine`` with the ``counts`` that match on their shared columns, or with zeros."""
     keys = [name for name in spine.columns if name in counts.columns]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import as_day, month_difference, month_number, month_start
 from patronage.functions.numbers import MASK_BITS, counting
-from patronage.operators.activity import pack_months
+from patronage.operators.activity import month_block, pack_months
 
 # The last day of the reporting period, unless a caller names another.
 TENURE_END = date(2025, 12, 31)
@@ -60,7 +60,7 @@ def with_month_masks(customers: DataFrame, activity: DataFrame) -> DataFrame:
 
 def active_in(month: Column) -> Column:
     """Whether the row's ``month_masks`` hold the month with that number."""
-    mask = F.try_element_at("month_masks", F.floor(month / MASK_BITS).cast("int"))
+    mask = F.try_element_at("month_masks", month_block(month))
     return F.coalesce(F.getbit(mask, month % MASK_BITS) == 1, F.lit(False))
 
 

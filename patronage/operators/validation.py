@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from patronage.functions.parsing import parse_value
-from patronage.operators.sets import absent_from, union_all
+from patronage.operators.lookup import key_filter
+from patronage.operators.sets import union_all
 from patronage.sources.schemas import DATE, LOADABLE, MONEY, SOURCES, TEXT, Table
 from patronage.sources.tables import Tables
 
@@ -61,6 +62,12 @@ def stored_keys(tables: Tables, of: Sequence[Table] = LOADABLE) -> DataFrame:
     )
 
 
+def _without_taken(claims: DataFrame, screened: DataFrame, taken: DataFrame) -> DataFrame:
+    """The filter is built from all records' keys, which is cheaper than working out the claims twice."""
+    contested = taken.transform(key_filter(screened.select(*RECORD_KEY)))
+    return claims.join(contested, list(RECORD_KEY), "left_anti")
+
+
 def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
     """One screened row per ``record_id``, with ``duplicate_key`` as a further fault.
 
@@ -74,7 +81,7 @@ def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -
         .groupBy(*RECORD_KEY, *within)
         .agg(F.min("record_id").alias("record_id"))
     )
-    winners = absent_from(claims, taken, RECORD_KEY).select("record_id", F.lit(True).alias("has_key"))
+    winners = _without_taken(claims, screened, taken).select("record_id", F.lit(True).alias("has_key"))
     fault = F.coalesce("fault", F.when(F.col("has_key").isNull(), "duplicate_key"))
     records = screened.dropDuplicates(["record_id"])
     return records.join(winners, "record_id", "left").withColumn("fault", fault).drop("has_key")
@@ -115,4 +122,4 @@ def winning_claims(screened: DataFrame, of: Sequence[Table]) -> DataFrame:
 
 def loadable_records(screened: DataFrame, tables: Tables, of: Sequence[Table] = LOADABLE) -> DataFrame:
     """The :func:`winning_claims` that a load would add, which are those whose keys are not stored yet."""
-    return absent_from(winning_claims(screened, of), stored_keys(tables, of), RECORD_KEY)
+    return _without_taken(winning_claims(screened, of), screened, stored_keys(tables, of))

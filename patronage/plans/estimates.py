@@ -13,7 +13,7 @@ from patronage.functions.rules import DEFAULT_RULES, QUINTILES, Rules
 from patronage.operators.activity import unify_activity
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import value_measures
-from patronage.operators.scoring import with_segment
+from patronage.operators.scoring import tile_metrics, with_segment
 from patronage.sources.schemas import SOURCE_TAGS, TRANSACTIONS
 from patronage.sources.scratch import pin
 from patronage.sources.store import publish
@@ -116,11 +116,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     base = CustomerBase(read_tables(spark, data_dir), rules)
     measured = base.measure(value_measures(base.today, rules))
     features = pin(decimals_as_doubles(measured.drop("signup_date", "source_diversity")))
-    metrics = {
-        "recency_tile": F.coalesce("recency_days", F.lit(-1)),
-        "f_score": F.col("frequency_months"),
-        "m_score": F.col("monetary_6mo_inr"),
-    }
+    metrics = tile_metrics(rules)
     shares = [tile / QUINTILES for tile in range(1, QUINTILES)]
     quantiles = [F.percentile_approx(metric, shares, QUANTILE_ACCURACY) for metric in metrics.values()]
     cutoffs = dict(zip(metrics, features.agg(*quantiles).collect()[0], strict=True))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start
 from patronage.functions.numbers import percentile_rank, total
 from patronage.operators.activity import unify_activity
+from patronage.operators.constraints import missing_required, repeated_keys, without_customer
 from patronage.operators.sets import union_all, zero_filled
 from patronage.operators.validation import RECORD_KEY, by_target, loadable_records, screen, stored_keys
 from patronage.sources.literals import small_frame
@@ -33,7 +36,7 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a required column of the inbound records that have a known table and its length."""
 
     def required_names(table: Table) -> Column:
-        return F.lit([None if field.nullable else field.name for field in table.schema])
+        return F.lit([name if name in table.required else None for name in table.schema.names])
 
     return (
         read_tables(spark, data_dir)[INBOUND]
@@ -71,16 +74,51 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored table, the rows that lack a required value, share a primary key or name an unknown customer.
+
+    Worth running on tables that did not come through a load, since every other query trusts the first two.
+    """
+    tables = read_tables(spark, data_dir)
+
+    def violations(table: Table) -> Iterator[DataFrame]:
+        rows = tables[table]
+        offenders = {
+            "not_null": missing_required(rows, table.required).withColumn("row_count", F.lit(1)),
+            "primary_key": repeated_keys(rows, [table.key]),
+        }
+        if table is not CUSTOMERS:
+            per_customer = rows.groupBy("customer_id").agg(F.count("*").alias("row_count"))
+            offenders["foreign_key"] = without_customer(per_customer, tables[CUSTOMERS])
+        for constraint, found in offenders.items():
+            names = F.lit(table.name).alias("table_name"), F.lit(constraint).alias("constraint_name")
+            yield found.agg(*names, total("row_count").alias("violating_rows"))
+
+    return union_all(summary for table in LOADABLE for summary in violations(table))
+
+
 def check_orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per source under ids that the hub lacks, and that therefore get no score."""
     tables = read_tables(spark, data_dir)
-    return (
-        unify_activity(tables)
-        .groupBy("source", "customer_id")
-        .agg(F.count("*").alias("orphan_rows"), *_date_range())
-        .join(tables[CUSTOMERS], "customer_id", "left_anti")
-        .select("source", "customer_id", "orphan_rows", "first_date", "last_date")
+    by_id = unify_activity(tables).groupBy("source", "customer_id")
+    return without_customer(by_id.agg(F.count("*").alias("orphan_rows"), *_date_range()), tables[CUSTOMERS])
+
+
+def orphan_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id that the hub lacks, the customer it probably means: the same id but for case and spaces.
+
+    ``candidates`` counts such customers; ``matched_customer_id`` is set only if there is exactly one.
+    """
+    tables = read_tables(spark, data_dir)
+    folded = F.lower(F.trim("customer_id")).alias("folded_id")
+    by_id = (
+        unify_activity(tables, "amount")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("orphan_rows"), total("amount").cast("double").alias("spend_inr"))
     )
+    only_one = F.when(F.count("*") == 1, F.min("customer_id")).alias("matched_customer_id")
+    spellings = tables[CUSTOMERS].groupBy(folded).agg(F.count("*").alias("candidates"), only_one)
+    return zero_filled(without_customer(by_id, tables[CUSTOMERS]).select("*", folded), spellings).drop("folded_id")
 
 
 def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:

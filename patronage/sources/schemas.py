@@ -38,6 +38,10 @@ class Table:
         """The first column, which is the primary key of the hub and of every activity source."""
         return self.schema.names[0]
 
+    @property
+    def required(self) -> list[str]:
+        return [field.name for field in self.schema if not field.nullable]
+
 
 @dataclass(frozen=True, eq=False)
 class ActivitySource(Table):

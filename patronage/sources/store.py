@@ -29,6 +29,12 @@ MAX_FOLDERS = 16
 # A superseded folder stays for this many further commits, so that readers can finish.
 GRACE_COMMITS = 10
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass
 class _Entry:
@@ -66,20 +72,14 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def read(self, name: str, scope: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or those that match ``scope``, a frame of some or all of its key columns."""
+    def read(self, name: str, key_filter: Transform = _unchanged) -> DataFrame:
+        """A table's rows. ``key_filter`` may look only at key columns, as it runs before upserts apply."""
         table = self._tables[name]
-
-        def scan(folders: Sequence[str], schema: StructType) -> DataFrame:
-            rows = self._scan(folders, schema)
-            return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
-
-        schema = StructType.fromJson(table.schema)
-        rows = scan(list(table.parts.values()), schema)
-        if table.changes:
-            stamped = StructType.fromJson(table.schema).add("change_set", "integer").add("deletes", "boolean")
-            rows = _apply_changes(rows, scan(table.changes, stamped), table.keys)
-        return rows.select(*schema.names)
+        rows = key_filter(self._scan(list(table.parts.values()), StructType.fromJson(table.schema)))
+        if not table.changes:
+            return rows
+        stamped = StructType.fromJson(table.schema).add("change_set", "integer").add("deletes", "boolean")
+        return _apply_changes(rows, key_filter(self._scan(table.changes, stamped)), table.keys)
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -148,7 +148,7 @@ class Store:
         table.keys = list(keys)
         self.compact(name)
 
-    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def compact(self, name: str, fold: Transform = _unchanged) -> None:
         """Rewrite a table as ``fold`` of its rows, if it has grown to more than ``MAX_FOLDERS`` folders."""
         table = self._tables[name]
         if len(table.parts) + len(table.changes) > MAX_FOLDERS:
@@ -180,7 +180,7 @@ def _apply_changes(rows: DataFrame, changes: DataFrame, keys: list[str]) -> Data
     """Let each key's newest change win. A key has at most one row per change set."""
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("change_set")))
     newest = changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col("deletes"))
-    return rows.join(changes, keys, "left_anti").unionByName(newest.select(*rows.columns))
+    return newest.select(*rows.columns).unionByName(rows.join(changes, keys, "left_anti"))
 
 
 def publish(result: DataFrame, name: str, output_dir: str | None) -> DataFrame:

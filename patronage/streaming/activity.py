@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import month_start
 from patronage.functions.numbers import count_bits
 from patronage.operators.activity import source_bit, unify_activity
+from patronage.operators.lookup import key_filter
 from patronage.operators.validation import loadable_records, screen
 from patronage.sources.schemas import INBOUND, SOURCES
 from patronage.sources.scratch import pin
@@ -38,7 +39,7 @@ class InboundActivity(StreamJob):
         self.store.upsert(self.quarantine, malformed, ["record_id"])
 
         arrivals = pin(loadable_records(batch, self.static, SOURCES).select(*self.read().columns))
-        holders = self.store.read(self.name, arrivals.select(*self.keys))
+        holders = self.store.read(self.name, key_filter(arrivals.select(*self.keys)))
         held_by = holders.select(*self.keys, F.col("record_id").alias("held_by"))
         # A record that was sent earlier takes the key from one that merely arrived earlier.
         wins = F.col("held_by").isNull() | (F.col("record_id") < F.col("held_by"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all
 from patronage.operators.timeline import join_nearest_day
 from patronage.sources.schemas import CART_EVENT, EVENTS, TRANSACTIONS
@@ -47,7 +48,7 @@ class CartConversion(StreamJob):
         reopened = self._carts_in_reach(self.store.append(self.purchase_days, new_days))
         carts = pin(union_all([batch.where(is_cart), reopened]).drop("match_date"))
 
-        known_days = self.store.read(self.purchase_days, carts.select("customer_id").distinct())
+        known_days = self.store.read(self.purchase_days, key_filter(carts.select("customer_id")))
         purchases = known_days.withColumn("match_rank", F.lit(0))
         match = F.col("match_date")
         changed = (
@@ -62,8 +63,8 @@ class CartConversion(StreamJob):
 
     def _carts_in_reach(self, purchase_days: DataFrame) -> DataFrame:
         cart_days = F.explode(F.sequence(F.date_sub("match_date", self.reach_days), "match_date"))
-        scope = purchase_days.select("customer_id", cart_days.alias("cart_date")).distinct()
-        return self.store.read(self.name, scope)
+        in_reach = purchase_days.select("customer_id", cart_days.alias("cart_date"))
+        return self.store.read(self.name, key_filter(in_reach))
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

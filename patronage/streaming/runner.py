@@ -111,7 +111,10 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 def follow(job: StreamJob, landing_dir: str, every: str | None = None) -> None:
     """Run the job on the files that arrive in ``landing_dir``: without end if ``every`` is given."""
-    job.start(stream_tables(job.store.spark, landing_dir), every).awaitTermination()
+    spark = job.store.spark
+    for table in job.inputs:
+        (Location(spark, landing_dir) / table.name).make_folder()
+    job.start(stream_tables(spark, landing_dir), every).awaitTermination()
 
 
 def _stage(rows: DataFrame, deliveries: int, folder: Location) -> None:

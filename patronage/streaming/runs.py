@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ledger import STEP_KEY, apply_digest, digest_writes
+from patronage.operators.lookup import absent_from, key_filter
 from patronage.operators.run_log import parse_lines, summarize_runs
-from patronage.operators.sets import absent_from
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
@@ -55,7 +55,7 @@ class RunMonitor(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         unseen = absent_from(pin(batch.distinct()), self.store.read(self.events), ["line_id"])
-        runs = self.store.append(self.events, unseen).select("run_id").distinct()
+        runs = key_filter(self.store.append(self.events, unseen).select("run_id"))
         self.store.upsert(self.name, summarize_runs(self.store.read(self.events, runs)), ["run_id"])
         self.store.compact(self.events)
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.lookup import key_filter
 from patronage.operators.timeline import time_slot, with_chain_start
 from patronage.sources.schemas import CART_EVENT, EVENTS
 from patronage.sources.tables import Tables
@@ -36,7 +37,7 @@ class EventSessions(StreamJob):
         return streams[EVENTS].drop(EVENTS.key)
 
     def apply(self, batch: DataFrame) -> None:
-        stored = self.store.read(self.name, batch.select("customer_id").distinct())
+        stored = self.store.read(self.name, key_filter(batch.select("customer_id")))
         spans = self._slots(batch).withColumn("is_new", F.lit(True))
         spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
         chained = with_chain_start(spans, "session_start", "session_end", self.max_gap)

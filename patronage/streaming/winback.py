@@ -42,7 +42,7 @@ class WinbackAlerts(StreamJob):
             .where(F.col("silent_days") > self.silence_days)
             .join(self.static[CUSTOMERS].select("customer_id"), "customer_id")
         )
-        standing = self.store.read(self.name, batch.select("customer_id")).select(*keys)
+        standing = self.read().join(batch, "customer_id", "left_semi").select(*keys)
         withdrawn = F.col("silent_days").isNull()
         self.store.upsert(self.name, alerts.join(standing, keys, "full"), keys, delete=withdrawn)
 

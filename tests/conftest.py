@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from patronage.operators import lookup
 from patronage.session import build_session
+from patronage.sources import store
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -16,6 +18,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -35,6 +39,11 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
@@ -62,3 +71,10 @@ def as_on_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def with_tight_limits(monkeypatch):
+    """Make a few small batches fill the key filter and force compaction, as many large ones would."""
+    monkeypatch.setattr(lookup, "_WORD_INDEX_BITS", 1)
+    monkeypatch.setattr(store, "MAX_FOLDERS", 1)

@@ -1,6 +1,7 @@
 """Builders for small input tables, and comparison with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -9,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from patronage.plain_sql import plain_sql
 from patronage.sources.schemas import INBOUND, LEDGER, LEDGER_WRITES, LOADABLE, RUN_LOG
+from patronage.sources.store import Store
 
 ALL_TABLES = (*LOADABLE, INBOUND, LEDGER, LEDGER_WRITES, RUN_LOG)
 _SPARK_TYPES = {
@@ -46,7 +49,7 @@ def record(record_id, table, values, batch_id=1):
 def write_table(path, table, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema.toNullable())), path)
 
 
 def write_tables(folder, rows_by_table):
@@ -56,6 +59,26 @@ def write_tables(folder, rows_by_table):
     return str(folder)
 
 
+@contextmanager
+def stop_at_commit(version, just_after=False):
+    """Expect the block to die at a store's commit of that number, with all its files already written."""
+    commit = Store.commit
+
+    @contextmanager
+    def commit_or_stop(store):
+        stops = store.version + 1 == version
+        with commit(store):
+            yield
+            if stops and not just_after:
+                raise OSError("made-up stop")
+        if stops:
+            raise OSError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Store, "commit", commit_or_stop)
+        yield
+
+
 def run_sql(data_dir, sql):
     """The columns, as Spark would describe them, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
