@@ -49,16 +49,19 @@ class RetentionGrid(MaintainedTable):
     def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
         counts = [self.store.read(self._counts)]
         new_months = self.store.append(self._months, self._unseen_months(activity))
-        gained = new_months.join(self.store.read(self._members), "customer_id")
+        gained = self._look_up(self._members, new_months)
         if newcomers is not None:
             joiners = self.store.append(self._members, self._cohorts.members(newcomers))
-            gained = gained.unionByName(self.store.read(self._months).join(joiners, "customer_id"))
+            gained = gained.unionByName(self._look_up(self._months, joiners))
             counts.append(self._cohorts.sizes(joiners))
         self._save_counts([*counts, self._retained(gained)])
         self.store.upsert(self.name, self._grid().exceptAll(self.read()), self.keys)
         self.store.compact(self._members)
         self.store.compact(self._months, _merge_masks)
 
+    def _look_up(self, state: str, rows: DataFrame) -> DataFrame:
+        return rows.join(self.store.read(state, key_filter(rows.select("customer_id"))), "customer_id")
+
     def _unseen_months(self, activity: DataFrame) -> DataFrame:
         """The months of ``activity`` that are not stored yet, so that stored masks never share a bit."""
         stored = self.store.read(self._months, key_filter(activity.select("customer_id")))

@@ -6,7 +6,6 @@ added, needs no Spark job, and can therefore still be written when the session i
 
 from __future__ import annotations
 
-import json
 import logging
 from datetime import datetime, timezone
 
@@ -15,29 +14,19 @@ from pyspark.sql import functions as F
 
 from patronage.operators.ledger import COMPLETED, FAILED, PENDING, RUNNING, apply_writes
 from patronage.operators.run_log import STEP_EVENTS, parse_lines
-from patronage.sources.files import Location
+from patronage.sources.files import Location, NumberedRecords
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES
 
 log = logging.getLogger(__name__)
 
 
-class _NumberedLines:
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder.make_folder()
-        self.next_number = max((int(name.split(".")[0]) for name in folder.names()), default=0) + 1
-
-    def add(self, record: dict) -> None:
-        self.folder.add_file(f"{self.next_number:012d}.jsonl", json.dumps(record) + "\n")
-        self.next_number += 1
-
-
 class Journal:
     """The ``ledger`` and ``log`` folders under an output folder; they are created if they are missing."""
 
     def __init__(self, root: Location) -> None:
         self._spark = root.spark
-        self._writes = _NumberedLines(root / "ledger")
-        self._lines = _NumberedLines(root / "log")
+        self._writes = NumberedRecords((root / "ledger").make_folder())
+        self._lines = NumberedRecords((root / "log").make_folder())
 
     def step_planned(self, run_id: str, step: str) -> None:
         self._write(run_id, step, PENDING)
@@ -77,4 +66,4 @@ class Journal:
     def _write(self, run_id: str, step: str, status: str, **details: int | str | None) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
         change = {"run_id": run_id, "step_name": step, "status": status, "written_at": now}
-        self._writes.add({"write_id": self._writes.next_number} | change | details)
+        self._writes.add({"write_id": self._writes.count + 1} | change | details)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import total
+from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all, zero_filled
 from patronage.operators.validation import by_target, field_text, judge, stored_keys, typed_rows
 from patronage.session import concurrently
@@ -67,7 +68,8 @@ def load_records(store: Store, inbound: DataFrame) -> None:
     """
     judged = judge(inbound, stored_keys(stored_tables(store)))
     if OUTCOMES in store:
-        judged = judged.join(store.read(OUTCOMES), "record_id", "left_anti")
+        settled = store.read(OUTCOMES, key_filter(inbound.select("record_id")))
+        judged = judged.join(settled, "record_id", "left_anti")
     routed = _route(judged)
     outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
     additions = _typed_tables(routed) | {
@@ -115,12 +117,12 @@ def load_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _orphans_per_batch(routed: DataFrame, customers: DataFrame) -> DataFrame:
     """Faultless activity records whose customer is neither in the hub nor arriving in the same batch."""
     customer_id = by_target(LOADABLE, lambda table: field_text(table, "customer_id")).alias("customer_id")
+    faultless = routed.where(F.col("destination") != _REJECTED)
     return (
-        routed.where(F.col("destination") != _REJECTED)
-        .groupBy("batch_id", customer_id)
+        faultless.groupBy("batch_id", customer_id)
         .agg(F.count("*").alias("records"), F.bool_or(F.col("destination") == CUSTOMERS.name).alias("arrives"))
         .where(~F.col("arrives"))
-        .join(customers, "customer_id", "left_anti")
+        .join(customers.transform(key_filter(faultless.select(customer_id))), "customer_id", "left_anti")
         .groupBy("batch_id")
         .agg(F.sum("records").alias("orphan_records"))
     )

@@ -29,6 +29,11 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(F.broadcast(words), may_match, "left_semi")
 
 
+def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows of ``history`` that match a row of ``keys``, which is read twice."""
+    return history.transform(key_filter(keys)).join(keys, keys.columns, "left_semi")
+
+
 def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are not in ``history``. ``rows`` is read twice."""
     return rows.join(history.transform(key_filter(rows.select(*keys))), list(keys), "left_anti")

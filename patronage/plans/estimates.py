@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start
-from patronage.functions.numbers import decimals_as_doubles
+from patronage.functions.numbers import decimals_as_doubles, total
 from patronage.functions.rules import DEFAULT_RULES, QUINTILES, Rules
 from patronage.operators.activity import unify_activity
 from patronage.operators.customer_base import CustomerBase
@@ -25,7 +25,8 @@ SKETCH_TABLE = "monthly_customer_sketches"
 HLL_SIZE = 14
 THETA_SIZE = 15
 # Quantile estimates are off by at most one rank in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
+MERGE_LANES = 128
 
 
 def _sketch_item() -> Column:
@@ -33,6 +34,11 @@ def _sketch_item() -> Column:
     return F.xxhash64("customer_id")
 
 
+def _merge_lane() -> Column:
+    """A further grouping key, so that the sketches of very many tasks are merged in two levels, not by one task."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct active ids per month, quarter and year, by source and overall.
 
@@ -40,8 +46,10 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str
     """
     sketches = (
         unify_activity(read_tables(spark, data_dir))
-        .groupBy(month_start("activity_date").alias("activity_month"), "source")
+        .groupBy(month_start("activity_date").alias("activity_month"), "source", _merge_lane())
         .agg(F.count("*").alias("activity_rows"), F.hll_sketch_agg(_sketch_item(), HLL_SIZE).alias("sketch"))
+        .groupBy("activity_month", "source")
+        .agg(F.sum("activity_rows").alias("activity_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return (
         publish(sketches, SKETCH_TABLE, output_dir)
@@ -60,7 +68,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of sources, the ids in either and in both, from one theta sketch per source."""
     sketches = (
         unify_activity(read_tables(spark, data_dir))
-        .groupBy("source")
+        .groupBy("source", _merge_lane())
         .agg(F.theta_sketch_agg(_sketch_item(), THETA_SIZE).alias("sketch"))
     )
 
@@ -84,14 +92,16 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_customers(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """The ids, such as shared or automated accounts, that hold at least one in ``one_in`` activity rows.
 
-    A frequent-items summary names at most ``2 * one_in`` candidates and misses no such id. A second scan
-    counts only those, so the reported counts are exact and no id is shuffled.
+    A first scan counts rows in a fixed number of hash buckets. Such an id can only be in a bucket that is at
+    least as heavy, and those are at most ``one_in``. A second scan counts just their ids, exactly.
     """
-    ids = unify_activity(read_tables(spark, data_dir)).select("customer_id")
-    total_rows = ids.count()
-    candidates = ids.freqItems(["customer_id"], 0.5 / one_in).toDF("ids")
+    activity = unify_activity(read_tables(spark, data_dir))
+    bucket = F.pmod(_sketch_item(), 16 * one_in)
+    buckets = pin(activity.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows")))
+    total_rows = buckets.agg(total("rows")).collect()[0][0]
+    heavy = [row.bucket for row in buckets.where(F.col("rows") * one_in >= total_rows).collect()]
     return (
-        ids.join(F.broadcast(candidates.select(F.explode("ids").alias("customer_id"))), "customer_id", "semi")
+        activity.where(bucket.isin(heavy))
         .groupBy("customer_id")
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") * one_in >= total_rows)
@@ -118,11 +128,8 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     features = pin(decimals_as_doubles(measured.drop("signup_date", "source_diversity")))
     metrics = tile_metrics(rules)
     shares = [tile / QUINTILES for tile in range(1, QUINTILES)]
-    quantiles = [F.percentile_approx(metric, shares, QUANTILE_ACCURACY) for metric in metrics.values()]
-    cutoffs = dict(zip(metrics, features.agg(*quantiles).collect()[0], strict=True))
-    tiles = {
-        name: sum([(metric > cutoff).cast("int") for cutoff in cutoffs[name] or []], F.lit(1))
-        for name, metric in metrics.items()
-    }
+    ranked_by = features.withColumns(metrics)
+    cutoffs = dict(zip(metrics, ranked_by.approxQuantile(list(metrics), shares, 1 / QUANTILE_ACCURACY), strict=True))
+    tiles = {name: sum([(F.col(name) > cutoff).cast("int") for cutoff in cutoffs[name]], F.lit(1)) for name in metrics}
     scores = "r_score", "f_score", "m_score", "rfm_segment"
-    return with_segment(features.withColumns(tiles)).select(*features.columns, *scores)
+    return with_segment(ranked_by.withColumns(tiles)).select(*features.columns, *scores)

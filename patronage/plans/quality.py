@@ -11,6 +11,7 @@ from patronage.functions.dates import month_start
 from patronage.functions.numbers import percentile_rank, total
 from patronage.operators.activity import unify_activity
 from patronage.operators.constraints import missing_required, repeated_keys, without_customer
+from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all, zero_filled
 from patronage.operators.validation import RECORD_KEY, by_target, loadable_records, screen, stored_keys
 from patronage.sources.literals import small_frame
@@ -52,16 +53,17 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that several inbound records claim, or that a record claims although they are stored."""
     tables = read_tables(spark, data_dir)
-    key = F.get("field_values", 0)
+    key = F.get("field_values", 0).alias("record_key")
+    contested = stored_keys(tables).transform(key_filter(tables[INBOUND].select("target_table", key)))
     claims = (
         tables[INBOUND]
         .where(F.col("target_table").isin([table.name for table in LOADABLE]) & key.isNotNull())
         .groupBy("target_table", "field_values")
         .agg(F.count_distinct("record_id").alias("records"), F.min("record_id").alias("record_id"))
-        .select("target_table", key.alias("record_key"), "records", "record_id")
+        .select("target_table", key, "records", "record_id")
     )
     return (
-        union_all([claims, stored_keys(tables)])
+        union_all([claims, contested])
         .groupBy(*RECORD_KEY)
         .agg(
             F.count_if(F.col("records").isNull()).alias("stored_rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,23 @@ class OwnFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class NumberedRecords:
+    """A folder of one-line JSON files, numbered from 1 in the order of writing."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self.count = max((int(name.partition(".")[0]) for name in folder.names()), default=0)
+
+    def latest(self) -> dict | None:
+        return json.loads((self.folder / self._name(self.count)).read_text()) if self.count else None
+
+    def add(self, record: dict) -> None:
+        """Fails if another writer has taken the next number."""
+        self.folder.add_file(self._name(self.count + 1), json.dumps(record) + "\n")
+        self.count += 1
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}.jsonl"

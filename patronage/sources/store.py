@@ -8,7 +8,6 @@ of. A store has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import copy
-import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.sources.files import Location, OwnFolder
+from patronage.sources.files import Location, NumberedRecords, OwnFolder
 from patronage.sources.literals import as_struct, small_frame
 from patronage.sources.scratch import scratch_folder
 
@@ -56,14 +55,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = scratch_folder(spark, "output") if root is None else Location(spark, root)
-        self.version = 0
         self.marks: dict[str, int | str | None] = {}
         self._tables: dict[str, _Entry] = {}
-        self._commits = self.root / "_commits"
+        self._commits = NumberedRecords(self.root / "_commits")
         self._last_used: dict[OwnFolder, int] = {}
-        if names := self._commits.names():
-            saved = json.loads((self._commits / names[-1]).read_text())
-            self.version, self.marks = saved["version"], saved["marks"]
+        if saved := self._commits.latest():
+            self.marks = saved["marks"]
             self._tables = {name: _Entry(**entry) for name, entry in saved["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -72,6 +69,11 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commits.count
+
     def read(self, name: str, key_filter: Transform = _unchanged) -> DataFrame:
         """A table's rows. ``key_filter`` may look only at key columns, as it runs before upserts apply."""
         table = self._tables[name]
@@ -84,15 +86,13 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[None]:
         """Publish the block's writes and marks, or none if it fails. Reads inside it see its writes."""
-        before = copy.deepcopy((self.version, self.marks, self._tables))
+        before = copy.deepcopy((self.marks, self._tables))
         try:
             yield
-            self.version += 1
             tables = {name: asdict(entry) for name, entry in self._tables.items()}
-            saved = {"version": self.version, "marks": self.marks, "tables": tables}
-            self._commits.add_file(f"{self.version:012d}.json", json.dumps(saved))
+            self._commits.add({"marks": self.marks, "tables": tables})
         except BaseException:
-            self.version, self.marks, self._tables = before
+            self.marks, self._tables = before
             raise
         self._remove_superseded()
 

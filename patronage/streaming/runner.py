@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -76,7 +79,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.work_folder / "progress").uri)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _session_defaults(self.store.spark, _STATE_SETTINGS):
+        with _STARTING, _session_defaults(self.store.spark, _STATE_SETTINGS):
             return writer.start()
 
     @property

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ledger import STEP_KEY, apply_digest, digest_writes
-from patronage.operators.lookup import absent_from, key_filter
+from patronage.operators.lookup import absent_from, key_filter, matching
 from patronage.operators.run_log import parse_lines, summarize_runs
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
@@ -31,7 +31,7 @@ class LedgerStream(StreamJob):
         return digest_writes(streams[LEDGER_WRITES])
 
     def apply(self, batch: DataFrame) -> None:
-        starting_rows = self.static[LEDGER].join(batch, list(STEP_KEY), "left_semi")
+        starting_rows = matching(self.static[LEDGER], batch.select(*STEP_KEY))
         self.store.upsert(self.name, apply_digest(starting_rows, batch), STEP_KEY)
 
 

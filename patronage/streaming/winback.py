@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.rules import CHURN_SILENCE_DAYS
 from patronage.operators.activity import unify_activity
+from patronage.operators.lookup import key_filter, matching
 from patronage.sources.schemas import CUSTOMERS, SOURCES
 from patronage.sources.tables import Tables
 from patronage.streaming.runner import StreamJob, replay
@@ -34,15 +37,15 @@ class WinbackAlerts(StreamJob):
         return unify_activity(streams).groupBy("customer_id").agg(days.alias("days"))
 
     def apply(self, batch: DataFrame) -> None:
-        keys = ["customer_id", "return_date"]
+        keys, touched = ["customer_id", "return_date"], batch.select("customer_id")
         alerts = (
             batch.select("customer_id", "days", F.posexplode("days").alias("index", "return_date"))
             .select(*keys, F.get("days", F.col("index") - 1).alias("previous_date"))
             .withColumn("silent_days", F.datediff("return_date", "previous_date"))
             .where(F.col("silent_days") > self.silence_days)
-            .join(self.static[CUSTOMERS].select("customer_id"), "customer_id")
+            .join(self.static[CUSTOMERS].select("customer_id").transform(key_filter(touched)), "customer_id")
         )
-        standing = self.read().join(batch, "customer_id", "left_semi").select(*keys)
+        standing = self.store.read(self.name, partial(matching, keys=touched)).select(*keys)
         withdrawn = F.col("silent_days").isNull()
         self.store.upsert(self.name, alerts.join(standing, keys, "full"), keys, delete=withdrawn)
 

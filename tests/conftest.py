@@ -7,7 +7,7 @@ from patronage.operators import lookup
 from patronage.session import build_session
 from patronage.sources import store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_ON_A_CLUSTER, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -61,16 +60,8 @@ def output_dir(tmp_path):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep small inputs spread over partitions and off the broadcast path, as large ones would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        yield
 
 
 @pytest.fixture

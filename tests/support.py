@@ -18,6 +18,11 @@ from patronage.sources.schemas import INBOUND, LEDGER, LEDGER_WRITES, LOADABLE,
 from patronage.sources.store import Store
 
 ALL_TABLES = (*LOADABLE, INBOUND, LEDGER, LEDGER_WRITES, RUN_LOG)
+# These keep small inputs spread over partitions and off the broadcast path, as large ones would be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -52,13 +57,24 @@ def write_table(path, table, rows):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema.toNullable())), path)
 
 
-def write_tables(folder, rows_by_table):
+def write_tables(folder, rows_by_table, skip=None):
     """Write all input tables to ``folder``; those without rows are empty."""
-    for table in ALL_TABLES:
+    for table in set(ALL_TABLES) - {skip}:
         write_table(f"{folder}/{table.name}.parquet", table, rows_by_table.get(table, []))
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def stop_at_commit(version, just_after=False):
     """Expect the block to die at a store's commit of that number, with all its files already written."""

@@ -48,7 +48,7 @@ def test_source_overlap(spark, data_dir, monkeypatch, size):
         assert 0 <= row.approx_both <= row.approx_either
 
 
-def test_heavy_customers_among_many_more_ids_than_the_summary_holds(spark, large_dir):
+def test_heavy_customers_among_more_ids_than_buckets(spark, large_dir):
     assert_matches_sql(estimates.approx_heavy_customers(spark, large_dir), large_dir, "approx_heavy_customers")
 
 

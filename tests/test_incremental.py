@@ -72,5 +72,6 @@ def test_late_rows_alone_rescore_only_their_customers(spark, tmp_path, output_di
 def test_merging_the_same_customer_records_again_changes_nothing(spark, awkward_dir, tmp_path, output_dir):
     crm_upsert(spark, awkward_dir, output_dir)
     hub = Store(spark, output_dir).read(CUSTOMERS.name).collect()
-    merged = write_tables(tmp_path / "merged", {CUSTOMERS: hub, INBOUND: run_sql(awkward_dir, "FROM inbound_records")[1]})
+    _, records = run_sql(awkward_dir, "FROM inbound_records")
+    merged = write_tables(tmp_path / "merged", {CUSTOMERS: hub, INBOUND: records})
     assert_same_rows(crm_upsert(spark, merged).collect(), [(*row, "unchanged") for row in hub])

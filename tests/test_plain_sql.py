@@ -1,29 +1,40 @@
 """Every query that plain SQL can state gives that statement's columns and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patronage.catalog import queries
-from patronage.plain_sql import statement_names
-from tests.support import assert_matches_sql
+from patronage.plain_sql import plain_sql, statement_names
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql, session_settings
 
 QUERIES = queries()
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "stream_cohort_retention": "cohort_retention",
     "stream_ledger_upsert": "ledger_upsert",
 }
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A folder of tables and the selected queries' results on it. Small queries mostly wait, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name):
+        frame = QUERIES[name](spark, data_dir)
+        return frame.dtypes, frame.collect()
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        names = [params["name"] for params in selected if params["runs"] == request.param]
+        yield data_dir, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_query_equals_its_statement(runs, name):
+    data_dir, results = runs
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, plain_sql(STATEMENTS[name]))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
