@@ -61,7 +61,11 @@ class MaintainedTable(ABC):
                 self.store.compact(self._applied)
 
     def catch_up(self, tables: Tables, increments: int) -> None:
-        """Build the table if need be, then apply the inbound records in ranges of ascending ``record_id``."""
+        """Build the table if need be, then apply the inbound records in ranges of ascending ``record_id``.
+
+        Later calls may bring further inbound records, but the same stored tables: a record whose key is
+        stored counts as a duplicate.
+        """
         if self._start not in self.store:
             with self.store.commit():
                 self.build(tables)

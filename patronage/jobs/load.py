@@ -14,8 +14,9 @@ from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all, zero_filled
 from patronage.operators.validation import by_target, field_text, judge, stored_keys, typed_rows
 from patronage.session import concurrently
+from patronage.sources.literals import small_frame
 from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE
-from patronage.sources.scratch import pin_split
+from patronage.sources.scratch import pin, pin_split
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables, stored_tables
 
@@ -23,9 +24,11 @@ log = logging.getLogger(__name__)
 
 OUTCOMES = "load_outcomes"
 QUARANTINE = "load_quarantine"
+ROW_COUNTS = "table_row_counts"
 VERDICTS = "batch_verdicts"
 LOADED = "loaded"
 _REJECTED = "rejected"
+_LANES = 4096
 
 
 def _route(judged: DataFrame) -> DataFrame:
@@ -47,10 +50,9 @@ def _write_all(store: Store, write: Callable[[str, DataFrame], object], rows: Ma
 
 def count_rows(tables: Tables) -> DataFrame:
     """The ``row_count`` of the hub and of each source, by ``table_name``."""
-    return union_all(
-        tables[table].agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in LOADABLE
-    )
+    rows = union_all(tables[table].select(F.lit(table.name).alias("table_name")) for table in LOADABLE)
+    names = small_frame(rows.sparkSession, [(table.name,) for table in LOADABLE], "table_name string")
+    return zero_filled(names, rows.groupBy("table_name").agg(F.count("*").alias("row_count")))
 
 
 def create_tables(store: Store, initial: Tables) -> None:
@@ -78,17 +80,14 @@ def load_records(store: Store, inbound: DataFrame) -> None:
     }
     with store.commit():
         _write_all(store, store.append, additions)
+        store.replace(ROW_COUNTS, count_rows(stored_tables(store)))
 
 
-def load(tables: Tables, store: Store) -> DataFrame:
-    """Load the inbound records of ``tables`` into the store's copy of them; log and return the new sizes."""
+def load(tables: Tables, store: Store) -> None:
+    """Load the inbound records of ``tables`` into the store's copy of them, and log the new sizes."""
     create_tables(store, tables)
     load_records(store, tables[INBOUND])
-    sizes = count_rows(stored_tables(store))
-    if log.isEnabledFor(logging.INFO):
-        for table_name, row_count in sizes.collect():
-            log.info("%s has %d rows after the load", table_name, row_count)
-    return sizes
+    log.info("rows after the load: %s", dict(store.read(ROW_COUNTS).collect()))
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +101,8 @@ def load_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the inbound records, and reconcile each table's size before and after with their outcomes."""
     tables, store = read_tables(spark, data_dir), Store(spark, output_dir)
     before = count_rows(tables).withColumnRenamed("row_count", "rows_before")
-    after = load(tables, store).withColumnRenamed("row_count", "rows_after")
+    load(tables, store)
+    after = store.read(ROW_COUNTS).withColumnRenamed("row_count", "rows_after")
     is_loaded = F.col("outcome") == LOADED
     outcomes = (
         store.read(OUTCOMES)
@@ -128,6 +128,13 @@ def _orphans_per_batch(routed: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _in_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """The records of ``batches``. An outsized batch is joined in many lanes, and a small one in few."""
+    laned = records.withColumn("lane", F.pmod(F.xxhash64(F.shiftright("record_id", 8)), _LANES))
+    lanes = pin(laned.select("batch_id", "lane").distinct().join(batches.select("batch_id"), "batch_id"))
+    return laned.join(lanes, lanes.columns, "left_semi").drop("lane")
+
+
 def load_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or refuse each upload as a whole, and stage the accepted ones as ``staged_<table>``.
 
@@ -145,8 +152,7 @@ def load_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
     verdicts = zero_filled(faults, _orphans_per_batch(routed, tables[CUSTOMERS])).withColumn("verdict", verdict)
     with store.commit():
         store.replace(VERDICTS, verdicts)
-        # Both sides of this join are plain scans, so adaptive execution can split an outsized batch.
-        accepted = routed.join(store.read(VERDICTS).where(F.col("verdict") == "accepted"), "batch_id", "semi")
+        accepted = _in_batches(routed, store.read(VERDICTS).where(F.col("verdict") == "accepted"))
         staged = {f"staged_{name}": rows for name, rows in _typed_tables(accepted, "batch_id").items()}
         _write_all(store, store.replace, staged)
     return store.read(VERDICTS)

@@ -72,8 +72,8 @@ def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -
     """One screened row per ``record_id``, with ``duplicate_key`` as a further fault.
 
     A key that is not ``taken`` goes to its lowest well-formed ``record_id``, separately for each value of
-    the columns ``within``. The winners are joined back by id, not by key, so a key that very many records
-    claim is reduced before the shuffle and never meets in one task.
+    the columns ``within``. The winners are joined back by id, not by key, so the records that claim one
+    key never meet in one task, however many they are.
     """
     screened = screen(inbound)
     claims = (

@@ -13,6 +13,7 @@ from patronage.operators.customer_base import CustomerBase
 from patronage.operators.sets import zero_filled
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import SUPPORT, TRANSACTIONS
+from patronage.sources.scratch import pin
 from patronage.sources.tables import read_tables
 
 
@@ -52,7 +53,7 @@ def tier_distribution(
 
 def value_at_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customers and estimated value for every pair of segment and churn tier."""
-    counts = (
+    counts = pin(
         CustomerBase(read_tables(spark, data_dir), rules)
         .scores()
         .groupBy("rfm_segment", "churn_risk_tier")

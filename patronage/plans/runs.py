@@ -58,6 +58,7 @@ def run_log_write(
     """Append the status writes to a JSON Lines folder for a log collector, and read the whole folder back.
 
     Older writes go first, in ``appends`` portions, so that a collector can begin before the export ends.
+    Like any log, the folder is only ever added to: exporting the same writes again repeats their lines.
     """
     writes = pin(read_tables(spark, data_dir)[LEDGER_WRITES].distinct())
     folder = Store(spark, output_dir).root / STEP_LOG_FOLDER

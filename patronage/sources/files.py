@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def contains(self, qualified_uri: str) -> bool:
+        return qualified_uri.startswith(self._fs.makeQualified(self._path).toString().rstrip("/") + "/")
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
         return self

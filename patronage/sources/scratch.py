@@ -14,11 +14,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def _checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only local mode may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not Location(spark, configured).contains(current):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="patronage-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
     return context.getCheckpointDir()
 
 

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,14 +49,14 @@ class _Entry:
 class Store:
     """The tables under one output folder, as of its latest commit.
 
-    Without ``root`` the store is a new folder under ``spark.checkpoint.dir``. ``marks`` are small values,
+    Without ``root`` the store is a new folder under ``spark.checkpoint.dir``. ``marks`` are small JSON values,
     such as a stream's last batch, that are committed together with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = scratch_folder(spark, "output") if root is None else Location(spark, root)
-        self.marks: dict[str, int | str | None] = {}
+        self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Entry] = {}
         self._commits = NumberedRecords(self.root / "_commits")
         self._last_used: dict[OwnFolder, int] = {}

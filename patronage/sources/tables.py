@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.sources.schemas import Table
 from patronage.sources.store import Store
 
+MAX_BATCH_FILES = 10_000
+
 
 class Tables:
     """Input frames by table, as in ``tables[CUSTOMERS]``. Each is opened on first use.
@@ -24,6 +26,10 @@ class Tables:
         return self._open(table)
 
 
+def table_path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in ``data_dir``: either ``<name>.parquet`` entries or the output of a load."""
     loaded = Store(spark, data_dir)
@@ -31,7 +37,7 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     def open_table(table: Table) -> DataFrame:
         if table.name in loaded:
             return loaded.read(table.name)
-        return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+        return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
     return Tables(open_table)
 
@@ -41,11 +47,13 @@ def stored_tables(store: Store) -> Tables:
     return Tables(lambda table: store.read(table.name))
 
 
-def stream_tables(spark: SparkSession, landing_dir: str, max_files_per_batch: int = 10_000) -> Tables:
-    """Streams of the Parquet files that arrive anywhere under ``landing_dir/<name>``."""
-
-    def open_table(table: Table) -> DataFrame:
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-        return spark.readStream.schema(table.schema).options(**options).parquet(f"{landing_dir}/{table.name}")
-
-    return Tables(open_table)
+def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batch: int = MAX_BATCH_FILES) -> DataFrame:
+    """A stream of the table's Parquet files that arrive anywhere under ``folder``."""
+    return (
+        spark.readStream.schema(table.schema)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_BATCH_FILES))
+        # By default Spark passes over a file that is dated a week before the newest one it has read.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )

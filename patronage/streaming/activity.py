@@ -13,7 +13,8 @@ from patronage.operators.validation import loadable_records, screen
 from patronage.sources.schemas import INBOUND, SOURCES
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class InboundActivity(StreamJob):

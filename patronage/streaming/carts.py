@@ -11,7 +11,8 @@ from patronage.operators.timeline import join_nearest_day
 from patronage.sources.schemas import CART_EVENT, EVENTS, TRANSACTIONS
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class CartConversion(StreamJob):

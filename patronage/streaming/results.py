@@ -15,7 +15,8 @@ from patronage.plans.retention import RETENTION_TABLE
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import SOURCES, Table
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class _MaintenanceStream(StreamJob):

@@ -1,4 +1,4 @@
-"""Running a streaming job exactly once, on live folders or on a replay of stored tables."""
+"""Streaming jobs that apply each batch exactly once, and running them on folders of arriving files."""
 
 from __future__ import annotations
 
@@ -6,19 +6,15 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.operators.ranking import row_in_partition
-from patronage.session import concurrently
-from patronage.sources.files import Location, OwnFolder
+from patronage.sources.files import Location
 from patronage.sources.schemas import Table
 from patronage.sources.scratch import pin
 from patronage.sources.store import Store
-from patronage.sources.tables import Tables, read_tables, stream_tables
+from patronage.sources.tables import Tables, stream_folder
 
 # State that never expires belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -62,6 +58,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         return self.store.read(self.name)
 
+    @property
+    def batches_applied(self) -> int:
+        return self.store.marks.get(self._mark, 0)
+
     @property
     def work_folder(self) -> Location:
         return self.store.root / "_streams" / self.name
@@ -71,7 +71,7 @@ class StreamJob(ABC):
         if self._mark not in self.store.marks:
             with self.store.commit():
                 self.prepare()
-                self.store.marks[self._mark] = -1
+                self.store.marks[self._mark] = 0
         writer = (
             self.transform(streams)
             .writeStream.foreachBatch(self._apply_once)
@@ -84,19 +84,19 @@ class StreamJob(ABC):
 
     @property
     def _mark(self) -> str:
-        return f"{self.name}_batch"
+        return f"{self.name}_batches"
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        applied = self.store.marks[self._mark]
-        if batch_id < applied:
-            raise RuntimeError(f"{self.name} is at batch {applied}, but the saved progress is at {batch_id}")
+        applied = self.batches_applied
+        if batch_id not in (applied - 1, applied):
+            raise RuntimeError(f"{self.name} holds {applied} batches, but its saved progress is at {batch_id}")
         if self.is_stateful:
             # The state advances when the batch is computed, which must happen once and in full.
             batch = pin(batch)
-        if batch_id > applied:
+        if batch_id == applied:
             with self.store.commit():
                 self.apply(batch)
-                self.store.marks[self._mark] = batch_id
+                self.store.marks[self._mark] = applied + 1
 
 
 @contextmanager
@@ -113,42 +113,8 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 def follow(job: StreamJob, landing_dir: str, every: str | None = None) -> None:
-    """Run the job on the files that arrive in ``landing_dir``: without end if ``every`` is given."""
+    """Run the job on the files that arrive under ``landing_dir/<table>``: without end if ``every`` is given."""
     spark = job.store.spark
-    for table in job.inputs:
-        (Location(spark, landing_dir) / table.name).make_folder()
-    job.start(stream_tables(spark, landing_dir), every).awaitTermination()
-
-
-def _stage(rows: DataFrame, deliveries: int, folder: Location) -> None:
-    """Write ``rows`` as consecutive slices in their stored order, which is the order they arrived in."""
-    numbered = rows.withColumn("place", row_in_partition(F.monotonically_increasing_id()))
-    longest = numbered.agg(F.max("place") + 1).scalar()
-    delivery = F.least(F.floor(F.col("place") * deliveries / longest), F.lit(deliveries - 1))
-    numbered.withColumn("delivery", delivery).drop("place").write.partitionBy("delivery").parquet(folder.uri)
-
-
-def replay(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, deliveries: int = 3
-) -> DataFrame:
-    """Backfill a job's table by feeding it the stored tables in ``data_dir``, and read the result.
-
-    The stream is stopped after each delivery and restarted from its saved progress. An interrupted backfill
-    goes on where it was, and a finished one is not repeated.
-    """
-    tables, store = read_tables(spark, data_dir), Store(spark, output_dir)
-    job = job_type(store, tables)
-    landing, mark = job.work_folder / "landing", f"{job.name}_staging"
-    if mark not in store.marks:
-        fresh = OwnFolder(job.work_folder, "staging")
-        concurrently(spark, [partial(_stage, tables[t], deliveries, fresh / t.name) for t in job.inputs])
-        with store.commit():
-            store.marks[mark] = fresh.name
-    staging = job.work_folder / store.marks[mark]
-    for delivery in range(deliveries):
-        for table in job.inputs:
-            arrivals = (landing / table.name).make_folder()
-            if (files := staging / table.name / f"delivery={delivery}").exists():
-                files.move_to(arrivals / f"delivery-{delivery}")
-        follow(job, landing.uri)
-    return job.read()
+    landing = Location(spark, landing_dir)
+    streams = Tables(lambda table: stream_folder(spark, table, (landing / table.name).make_folder().uri))
+    job.start(streams, every).awaitTermination()

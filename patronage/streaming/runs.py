@@ -11,7 +11,8 @@ from patronage.operators.run_log import parse_lines, summarize_runs
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class LedgerStream(StreamJob):

@@ -11,7 +11,8 @@ from patronage.operators.lookup import key_filter
 from patronage.operators.timeline import time_slot, with_chain_start
 from patronage.sources.schemas import CART_EVENT, EVENTS
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class EventSessions(StreamJob):

@@ -12,7 +12,8 @@ from patronage.operators.activity import unify_activity
 from patronage.operators.lookup import key_filter, matching
 from patronage.sources.schemas import CUSTOMERS, SOURCES
 from patronage.sources.tables import Tables
-from patronage.streaming.runner import StreamJob, replay
+from patronage.streaming.replay import replay
+from patronage.streaming.runner import StreamJob
 
 
 class WinbackAlerts(StreamJob):

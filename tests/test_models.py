@@ -1,5 +1,7 @@
 """Fitted models against brute-force versions of their objectives, and against held-out outcomes."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -19,6 +21,7 @@ from patronage.models.spend import predicted_spend_model
 from patronage.models.survival import COVARIATES, LABEL_COVARIATES, churn_hazard_model, fitted_horizon_ltv
 from patronage.operators.tenure import PROFILES
 from patronage.plain_sql import plain_sql
+from patronage.session import concurrently
 from patronage.sources.schemas import CUSTOMERS, EVENTS, TRANSACTIONS
 from patronage.sources.store import Store
 from tests.awkward import awkward_tables
@@ -215,14 +218,13 @@ def test_nothing_after_the_cut_off_reaches_a_prediction(spark, tmp_path, query,
     np.testing.assert_allclose(after[predictions], before[predictions], atol=1e-9)
 
 
-@pytest.mark.parametrize(
-    "query", [churn_probability_model, churn_model_challenger, churn_model_explanations, predicted_spend_model]
-)
 @pytest.mark.parametrize("signup", ["2024-01-01", "2025-07-04", "2025-09-01", "2025-12-01"])
-def test_a_short_or_one_sided_history_still_gives_finite_predictions(spark, tmp_path, query, signup):
+def test_a_short_or_one_sided_history_still_gives_finite_predictions(spark, tmp_path, signup):
     visits = [event("a", signup), event("a", "2025-09-15"), event("a", "2025-12-31")]
     write_tables(tmp_path, {CUSTOMERS: [customer("a", signup)], EVENTS: visits})
-    assert np.isfinite(from_spark(query(spark, tmp_path)).select_dtypes(float)).all(axis=None)
+    learners = churn_probability_model, churn_model_challenger, churn_model_explanations, predicted_spend_model
+    for predictions in concurrently(spark, [partial(query, spark, tmp_path) for query in learners]):
+        assert np.isfinite(from_spark(predictions).select_dtypes(float)).all(axis=None)
 
 
 @pytest.mark.parametrize(

@@ -66,19 +66,17 @@ def test_only_own_superseded_folders_are_removed(spark, output_dir, monkeypatch)
     assert ids(store, "kept") == [0, 1]
 
 
-def cluster_session(settings):
-    """A stand-in for a session on a cluster, with no checkpoint folder set yet."""
-    folders = [None]
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(sparkContext=context, conf=settings)
-
-
-def test_checkpoints_go_to_the_folder_that_the_cluster_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    frame = SimpleNamespace(sparkSession=session, checkpoint=session.sparkContext.getCheckpointDir)
-    assert pin(frame) == "hdfs:///shared"
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    pinned = pin(session.range(3))
+    Store(session).publish("table", pinned)
+    [application] = tmp_path.iterdir()
+    assert sorted(entry.name.split("-")[0] for entry in application.iterdir()) == ["output", "rdd"]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "output")
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "output")

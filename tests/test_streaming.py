@@ -2,6 +2,7 @@
 
 import random
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -76,6 +77,17 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, awkward_dir, output_d
     with stop_at_commit(4):
         stream_event_sessions(spark, awkward_dir, output_dir)
     assert_matches_sql(stream_event_sessions(spark, awkward_dir, output_dir), awkward_dir, "stream_event_sessions")
+    assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
+
+
+def test_a_table_of_several_files_is_replayed_in_place(spark, awkward_dir, tmp_path, output_dir):
+    _, events = run_sql(awkward_dir, "FROM product_events")
+    for part in range(6):
+        write_table(tmp_path / "input" / f"{EVENTS.name}.parquet" / f"{part}.parquet", EVENTS, events[part::6])
+    sessions = stream_event_sessions(spark, tmp_path / "input", output_dir)
+    assert_matches_sql(sessions, awkward_dir, "stream_event_sessions")
+    assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
+    assert not list(Path(output_dir, "_streams").rglob("*.parquet"))
 
 
 def test_a_late_event_joins_two_sessions(deliver, empty_dir):
