@@ -11,7 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from patronage.catalog import queries, stream_jobs
+from patronage.operators.activity import register_views, unify_activity
 from patronage.session import build_session
+from patronage.sources.schemas import LOADABLE
 from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 from patronage.streaming.runner import follow
@@ -81,6 +83,25 @@ def _add_read(commands: argparse.Action) -> None:
     command.set_defaults(run=run)
 
 
+def _add_sql(commands: argparse.Action) -> None:
+    command = commands.add_parser("sql", help="Run Spark SQL over the six tables, the activity views and results.")
+    command.add_argument("statement")
+    command.add_argument("--input", required=True, help="folder of the input tables")
+    command.add_argument("--output", help="folder that a job wrote to, whose tables become views as well")
+
+    def run(args: argparse.Namespace) -> None:
+        spark = build_session()
+        tables, store = read_tables(spark, args.input), Store(spark, args.output)
+        register_views(unify_activity(tables))
+        frames = {name: store.read(name) for name in store} | {table.name: tables[table] for table in LOADABLE}
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(name)
+        _deliver(spark.sql(args.statement), args)
+
+    _add_delivery_options(command)
+    command.set_defaults(run=run)
+
+
 def _add_delivery_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--export", metavar="PATH", help="write the whole result to a new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="rows to show without --export (default: 20)")
@@ -98,6 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     _add_follow(commands)
     _add_read(commands)
+    _add_sql(commands)
     for name, query in queries().items():
         _add_query(commands, name, query)
     args = parser.parse_args(argv)

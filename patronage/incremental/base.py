@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.activity import unify_activity
 from patronage.operators.lookup import absent_from
 from patronage.operators.ranking import split_ascending
 from patronage.operators.validation import RECORD_KEY, loadable_records, screen
@@ -32,8 +33,8 @@ class MaintainedTable(ABC):
         self._applied = f"{name}_applied"
 
     @abstractmethod
-    def build(self, tables: Tables) -> None:
-        """Write the table and its state from the full ``inputs``."""
+    def build(self, activity: DataFrame, tables: Tables) -> None:
+        """Write the table and its state from all activity so far and the hub in ``tables``."""
 
     @abstractmethod
     def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
@@ -68,7 +69,7 @@ class MaintainedTable(ABC):
         """
         if self._start not in self.store:
             with self.store.commit():
-                self.build(tables)
+                self.build(unify_activity(tables, "amount"), tables)
                 self.store.snapshot(self.name, self._start)
         records = pin(loadable_records(screen(tables[INBOUND]), tables, self.inputs))
         for increment in split_ascending(records, "record_id", increments):

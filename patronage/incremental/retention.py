@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.incremental.base import MaintainedTable
-from patronage.operators.activity import pack_months, unify_activity, unpack_months
+from patronage.operators.activity import pack_months, unpack_months
 from patronage.operators.cohorts import Cohorts
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import merge_rows, union_all
@@ -36,10 +36,10 @@ class RetentionGrid(MaintainedTable):
         self._months = f"{name}_months"
         self._counts = f"{name}_counts"
 
-    def build(self, tables: Tables) -> None:
+    def build(self, activity: DataFrame, tables: Tables) -> None:
         state = {
             self._members: self._cohorts.members(tables[CUSTOMERS]),
-            self._months: pack_months(unify_activity(tables)),
+            self._months: pack_months(activity),
         }
         concurrently(self.store.spark, [partial(self.store.replace, *table) for table in state.items()])
         members, months = map(self.store.read, state)
@@ -96,7 +96,11 @@ def _merge_masks(masks: DataFrame) -> DataFrame:
 def incremental_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Bring the stored retention grid up to date, and mark each cell against the grid it started from."""
+    """Bring the stored retention grid up to date, and mark each cell against the grid it started from.
+
+    The result equals a full rebuild over the stored and the loadable rows. ``change_kind`` shows which
+    published figures were restated.
+    """
     grid = RetentionGrid(Store(spark, output_dir))
     grid.catch_up(read_tables(spark, data_dir), increments)
     return merge_rows(grid.read_start(), grid.read(), grid.keys)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numbers import decimals_as_doubles, total
 from patronage.incremental.base import MaintainedTable
-from patronage.operators.activity import unify_activity
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all
 from patronage.sources.schemas import MONEY_SUM, SOURCES
@@ -38,8 +37,8 @@ class DailyRollup(MaintainedTable):
 
     inputs = SOURCES
 
-    def build(self, tables: Tables) -> None:
-        self.store.replace(self.name, _add_up(unify_activity(tables, "amount")))
+    def build(self, activity: DataFrame, tables: Tables) -> None:
+        self.store.replace(self.name, _add_up(activity))
 
     def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
         stored = self.store.read(self.name, key_filter(activity.select(*_KEY)))

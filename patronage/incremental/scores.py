@@ -12,7 +12,7 @@ from patronage.functions.dates import as_day
 from patronage.functions.numbers import decimals_as_doubles
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.incremental.base import MaintainedTable
-from patronage.operators.activity import latest_activity_day, unify_activity
+from patronage.operators.activity import latest_activity_day
 from patronage.operators.features import churn_measures, condense, per_customer, tally, value_measures
 from patronage.operators.lookup import key_filter
 from patronage.operators.scoring import CHURN_COLUMNS, VALUE_COLUMNS, with_churn_scores, with_value_scores
@@ -45,8 +45,7 @@ class CustomerScores(MaintainedTable):
     def _today(self) -> Column:
         return as_day(self.store.marks.get(self._today_mark))
 
-    def build(self, tables: Tables) -> None:
-        activity = unify_activity(tables, "amount")
+    def build(self, activity: DataFrame, tables: Tables) -> None:
         self.store.marks.pop(self._today_mark, None)
         self._advance(activity)
         state = {
@@ -96,7 +95,11 @@ def _beside_start(scores: CustomerScores, column: str, name: str) -> DataFrame:
 def incremental_churn_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Bring the stored churn scores up to date, and show each customer's tier at the start."""
+    """Bring the stored churn scores up to date, and show each customer's tier at the start.
+
+    The result equals a full rebuild over the stored and the loadable rows. ``previous_tier`` is null for an
+    added customer.
+    """
     scores = CustomerScores(Store(spark, output_dir), CHURN_TABLE, CHURN_COLUMNS)
     scores.catch_up(read_tables(spark, data_dir), increments)
     return _beside_start(scores, "churn_risk_tier", "previous_tier")
@@ -105,7 +108,11 @@ def incremental_churn_upsert(
 def incremental_ltv_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Bring the stored lifetime-value scores up to date, and show each customer's segment at the start."""
+    """Bring the stored lifetime-value scores up to date, and show each customer's segment at the start.
+
+    The result equals a full rebuild over the stored and the loadable rows. ``previous_segment`` is null for an
+    added customer.
+    """
     scores = CustomerScores(Store(spark, output_dir), VALUE_TABLE, VALUE_COLUMNS)
     scores.catch_up(read_tables(spark, data_dir), increments)
     return _beside_start(scores, "rfm_segment", "previous_segment")

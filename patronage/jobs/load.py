@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import total
+from patronage.operators.constraints import missing_required, repeated_keys
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all, zero_filled
 from patronage.operators.validation import by_target, field_text, judge, stored_keys, typed_rows
 from patronage.session import concurrently
 from patronage.sources.literals import small_frame
-from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE
+from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE, Table
 from patronage.sources.scratch import pin, pin_split
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables, stored_tables
@@ -62,6 +63,17 @@ def create_tables(store: Store, initial: Tables) -> None:
             _write_all(store, store.replace, missing)
 
 
+def append_rows(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append already typed ``rows`` to a table, cast to its schema. One broken constraint refuses them all."""
+    typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+    with store.commit():
+        added = store.append(table.name, typed)
+        if not missing_required(added, table.required).isEmpty():
+            raise ValueError(f"rows for {table.name} lack required values")
+        if not repeated_keys(store.read(table.name, key_filter(added.select(table.key))), [table.key]).isEmpty():
+            raise ValueError(f"rows for {table.name} repeat a {table.key}")
+
+
 def load_records(store: Store, inbound: DataFrame) -> None:
     """Append the faultless records to the store's six tables and the others to the quarantine table.
 
@@ -91,12 +103,21 @@ def load(tables: Tables, store: Store) -> None:
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the inbound records into copies of the six tables, and give each record's outcome."""
+    """Load the inbound records into copies of the six tables, and give each record's outcome.
+
+    One row per record id: ``loaded``, or the first of ``unknown_table``, ``wrong_length``, ``missing_value``,
+    ``bad_value`` and ``duplicate_key`` that applies. Rejected records are kept whole in a quarantine table.
+    """
     store = Store(spark, output_dir)
     load(read_tables(spark, data_dir), store)
     return store.read(OUTCOMES)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the hub and in each source, as a quick check before a refresh."""
+    return count_rows(read_tables(spark, data_dir))
+
+
 def load_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the inbound records, and reconcile each table's size before and after with their outcomes."""
     tables, store = read_tables(spark, data_dir), Store(spark, output_dir)

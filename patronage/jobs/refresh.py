@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.jobs.journal import Journal
 from patronage.jobs.load import load
-from patronage.operators.activity import register_views
+from patronage.operators.activity import register_views, unpack_months
 from patronage.operators.cohorts import Cohorts
 from patronage.operators.customer_base import CustomerBase
-from patronage.operators.features import all_active_months, churn_measures, recent_months, value_measures
+from patronage.operators.features import all_month_masks, churn_measures, recent_months, value_measures
 from patronage.operators.ledger import COMPLETED, RUNNING, STEP_NAMES, latest_incomplete
 from patronage.operators.run_log import STEP_EVENTS
 from patronage.operators.scoring import churn_table, value_table, with_churn_scores, with_value_scores
@@ -51,7 +51,7 @@ class Results:
 
     def retention(self) -> DataFrame:
         cohorts = Cohorts()
-        months = all_active_months(self._features, self._base.activity, self._base.today)
+        months = unpack_months(all_month_masks(self._features, self._base.activity, self._base.today))
         grid = cohorts.retention_of(cohorts.members(self._features), cohorts.members(months, "activity_month"))
         return cohorts.in_order(grid)
 
@@ -166,7 +166,11 @@ def refresh_results(
     resume: bool = False,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Rebuild the retention, lifetime-value and churn tables, and give the run's ledger."""
+    """Rebuild the retention, lifetime-value and churn tables, and give the run's ledger.
+
+    With ``resume``, the latest incomplete run goes on under its own id and skips the steps that it finished; if
+    there is none, a new run starts.
+    """
     refresh = Refresh(Results(read_tables(spark, data_dir), rules), Store(spark, output_dir))
     status = refresh.status(refresh.run(resume))
     return status.select("run_id", "step_name", "step_order", "status", "result_table", "row_count")
@@ -175,7 +179,10 @@ def refresh_results(
 def load_then_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Load the inbound records, refresh from the loaded tables, and give every customer's new scores."""
+    """Load the inbound records, refresh from the loaded tables, and give every customer's new scores.
+
+    New customers bring their earlier activity along, and late rows count on their own dates.
+    """
     store = Store(spark, output_dir)
     load(read_tables(spark, data_dir), store)
     Refresh(Results(stored_tables(store), rules), store).run()

@@ -78,7 +78,11 @@ def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Po
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Five groups of ever-active customers by recency, frequency, spend and source diversity."""
+    """Five groups of ever-active customers by recency, frequency, spend and source diversity.
+
+    Recency and spend enter as logarithms, and all four are scaled alike. The segment is shown beside the
+    cluster for comparison.
+    """
     scored = CustomerBase(read_tables(spark, data_dir), rules).value_scores()
     axes = {
         "recency": F.log1p("recency_days"),

@@ -18,7 +18,11 @@ from patronage.sources.tables import read_tables
 def tier_forecast(
     spark: SparkSession, data_dir: str, months: int = 12, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The expected size of each tier in the coming months, if customers keep moving as they have so far."""
+    """The expected size of each tier in the coming months, if customers keep moving as they have so far.
+
+    The chances come from all observed month-to-month moves, and month 0 is the latest month-end. Nobody joins
+    or is removed.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     is_latest = F.col("month_end") == F.date_sub(month_start(F.date_add(base.today, 1)), 1)
     pooled = (

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import as_day, month_number
 from patronage.functions.numbers import counting
+from patronage.operators.activity import pack_months
 from patronage.operators.customer_base import CustomerBase
+from patronage.operators.features import all_month_masks, recent_months
 from patronage.operators.tenure import PROFILES, TENURE_END, Profile, active_in, with_month_masks
 from patronage.sources.literals import small_frame
 from patronage.sources.scratch import pin
@@ -31,11 +33,11 @@ _SETTLED_WEIGHT = 0.0025
 _MARGIN = 1e-9
 
 
-def with_history(customers: DataFrame, activity: DataFrame, end: date) -> DataFrame:
+def with_history(customers: DataFrame, packed_months: DataFrame, end: date) -> DataFrame:
     """Add ``history``, with a flag for each month from signup through ``end`` that tells if it was active."""
     first, last = month_number("signup_date"), month_number(as_day(end))
     flags = F.transform(counting(first, last), active_in)
-    masked = with_month_masks(customers, activity)
+    masked = with_month_masks(customers, packed_months)
     return masked.withColumn("history", F.coalesce(flags, F.array())).drop("month_masks")
 
 
@@ -53,14 +55,19 @@ def _log_score(profile: Profile) -> Column:
 def classify_activity_profiles(
     spark: SparkSession, data_dir: str, end: date = TENURE_END, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
-    """The profile that best explains each customer's active months, its posterior, and their churn tier."""
+    """The profile that best explains each customer's active months, its posterior, and their churn tier.
+
+    Under a profile, the month with index k is active with the chance ``start_rate * (1 - decay) ** k``. Ties go
+    to the profile listed first.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
-    tiers = base.churn_scores().select("customer_id", "signup_date", "churn_risk_tier")
+    scored = pin(base.churn_scores(recent_months=recent_months(base.today)))
+    tiers = scored.select("customer_id", "signup_date", "churn_risk_tier")
     best = F.col("best_score")
     odds = F.aggregate("log_scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
     best_index = F.array_position("log_scores", best).cast("int") - 1
     return (
-        with_history(tiers, base.activity, end)
+        with_history(tiers, all_month_masks(scored, base.activity, base.today), end)
         .withColumn("log_scores", F.array(*map(_log_score, profiles)))
         .withColumn("best_score", F.array_max("log_scores"))
         .select(
@@ -169,9 +176,13 @@ def fit_profiles(customers: DataFrame, start: Sequence[Profile]) -> tuple[list[P
 def fit_activity_profiles(
     spark: SparkSession, data_dir: str, end: date = TENURE_END, start: Sequence[Profile] = PROFILES
 ) -> DataFrame:
-    """Learn each profile's share, starting rate and decay from the customers' active months."""
+    """Learn each profile's share, starting rate and decay from the customers' active months.
+
+    Profiles are numbered by descending starting rate. The fit starts from ``start`` and explains the data at
+    least as well.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
-    customers = with_history(base.customers.select("customer_id", "signup_date"), base.activity, end)
+    customers = with_history(base.customers.select("customer_id", "signup_date"), pack_months(base.activity), end)
     profiles, fit = fit_profiles(customers, start)
     ranked = sorted(profiles, key=lambda profile: -profile.start_rate)
     return small_frame(

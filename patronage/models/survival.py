@@ -64,7 +64,11 @@ def _lifetimes_with_covariates(base: CustomerBase) -> DataFrame:
 
 
 def survival_curve(spark: SparkSession, data_dir: str, by: str = "segment") -> DataFrame:
-    """The Kaplan-Meier share of customers who are still there after each lifetime, by a hub column."""
+    """The Kaplan-Meier share of customers who are still there after each lifetime, by a hub column.
+
+    A customer has left after more than 90 days of silence that nothing has ended. Those who have not left yet
+    count as at risk for as long as they have been observed.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
     lifetimes = with_lifetime(base.measure({"recency_days": recency_days(base.today)}), base.today)
     # One row per group and whole day of lifetime, so the calendar bounds the windows.
@@ -82,14 +86,22 @@ def survival_curve(spark: SparkSession, data_dir: str, by: str = "segment") -> D
 
 
 def churn_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How segment, acquisition channel and the sources used in the first month scale the risk of leaving."""
+    """How segment, acquisition channel and the sources used in the first month scale the risk of leaving.
+
+    One row per covariate of a Cox model. A ``hazard_ratio`` below 1 lowers the risk against the baseline, or
+    with each further source.
+    """
     model = fit_cox(_lifetimes_with_covariates(CustomerBase(read_tables(spark, data_dir))), COVARIATES)
     ratios = [(name, float(np.exp(coefficient))) for name, coefficient in model.coefficients.items()]
     return small_frame(spark, ratios, "covariate string, hazard_ratio double")
 
 
 def fitted_horizon_ltv(spark: SparkSession, data_dir: str, max_months: int = 24) -> DataFrame:
-    """Lifetime value with each customer's expected remaining months, from the hazard model, as horizon."""
+    """Lifetime value with each customer's expected remaining months, from the hazard model, as horizon.
+
+    The horizon adds up their chances of lasting each of the next ``max_months``, given that they have lasted so
+    far. It is 0 for customers who have left.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
     customers = pin(_lifetimes_with_covariates(base))
     model = fit_cox(customers, COVARIATES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import month_number, month_start, numbered_month
 from patronage.functions.numbers import MASK_BITS, bit, count_bits, total
 from patronage.functions.rules import DEFAULT_RULES, Rules
-from patronage.operators.activity import month_block, pack_months, source_bit, unpack_months
+from patronage.operators.activity import month_block, pack_months, source_bit
 from patronage.operators.sets import union_all
 from patronage.sources.schemas import MONEY_SUM
 
@@ -94,8 +94,8 @@ def recent_months(today: Column) -> Column:
     return F.array(*[packed(month_block(month_number(today)) - back) for back in (0, 1)])
 
 
-def all_active_months(features: DataFrame, activity: DataFrame, today: Column) -> DataFrame:
-    """Each customer's ``signup_date`` and active months, from features that include ``recent_months``.
+def all_month_masks(features: DataFrame, activity: DataFrame, today: Column) -> DataFrame:
+    """Each customer's ``signup_date`` and packed months, from features that include ``recent_months``.
 
     Those cover more than five years. Only older activity is read again, and Parquet skips the rest of it.
     """
@@ -103,7 +103,7 @@ def all_active_months(features: DataFrame, activity: DataFrame, today: Column) -
     recent = features.select(*members.columns, F.inline("recent_months")).dropna(subset="month_mask")
     first_recent_day = numbered_month((month_block(month_number(today)) - 1) * MASK_BITS)
     older = pack_months(activity.where(F.col("activity_date") < first_recent_day))
-    return unpack_months(recent.unionByName(older.join(members, "customer_id")))
+    return recent.unionByName(older.join(members, "customer_id"))
 
 
 def nested(measures: Measures) -> Column:

@@ -48,9 +48,9 @@ def expand_tenure(customers: DataFrame, end: date) -> DataFrame:
     )
 
 
-def with_month_masks(customers: DataFrame, activity: DataFrame) -> DataFrame:
+def with_month_masks(customers: DataFrame, packed_months: DataFrame) -> DataFrame:
     """Add ``month_masks``, from which :func:`active_in` tells whether the customer was active in a month."""
-    joined = customers.join(pack_months(activity), "customer_id", "left")
+    joined = customers.join(packed_months.select("customer_id", "month_block", "month_mask"), "customer_id", "left")
     entry = F.when(F.col("month_block").isNotNull(), F.struct("month_block", "month_mask"))
     # One entry per 64 months of calendar, however many rows the customer has.
     return joined.groupBy(*customers.columns).agg(
@@ -66,7 +66,7 @@ def active_in(month: Column) -> Column:
 
 def tenure_activity(customers: DataFrame, activity: DataFrame, end: date) -> DataFrame:
     """Tenure months with ``is_active``. The join comes first, while there is one row per customer."""
-    masked = with_month_masks(customers.select("customer_id", "signup_date"), activity)
+    masked = with_month_masks(customers.select("customer_id", "signup_date"), pack_months(activity))
     is_active = active_in(month_number("signup_date") + F.col("month_index"))
     return expand_tenure(masked, end).select(
         "customer_id", "tenure_month", "month_index", is_active.alias("is_active")

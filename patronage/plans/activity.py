@@ -36,7 +36,11 @@ TOUCH_SOURCES = (WEB_SESSIONS, EVENTS, SOCIAL, SUPPORT)
 
 
 def unified_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the five sources as customer, day and source; also a view for later SQL."""
+    """Every row of the five sources as customer, day and source; also a view for later SQL.
+
+    Sources differ in grain, so they are stacked rather than joined. Nothing is dropped or merged: equal rows,
+    refunds and ids that the hub lacks all stay.
+    """
     register_views(unify_activity(read_tables(spark, data_dir)))
     return spark.table(UNIFIED_VIEW)
 
@@ -48,7 +52,12 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's active hub customers split into new, retained and returned, and those who lapsed."""
+    """Each month's active hub customers split into new, retained and returned, and those who lapsed.
+
+    One row per month from the first active one to the last, gaps included. New means active for the first time,
+    retained also active the month before, returned active again after a gap, and lapsed active the month before
+    but not now.
+    """
     tables = read_tables(spark, data_dir)
     month, previous = F.col("activity_month"), F.col("previous_month")
     counts = pin(
@@ -101,7 +110,11 @@ def rolling_active_customers(
 
 
 def source_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hub customers and their total spend by the exact set of sources they have ever used."""
+    """Hub customers and their total spend by the exact set of sources they have ever used.
+
+    ``source_set`` joins the sources' names with a plus sign, and is ``none`` for customers who were never
+    active.
+    """
     measures = {"sources": F.coalesce(F.bit_or("source_mask"), F.lit(0)), "spend": total("amount")}
     used = [F.when(F.getbit("sources", F.lit(index)) == 1, tag) for index, tag in enumerate(SOURCE_TAGS)]
     return decimals_as_doubles(
@@ -119,7 +132,11 @@ def source_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
-    """Each purchase with the customer's latest touch in another source, on that day or shortly before."""
+    """Each purchase with the customer's latest touch in another source, on that day or shortly before.
+
+    Refunds and zero amounts are no purchases. The touch columns are null if there was none within
+    ``lookback_days``, and one touch may be credited with many purchases.
+    """
     tables = read_tables(spark, data_dir)
     touches = union_all(
         normalize_source(tables[source], source).select(

@@ -34,7 +34,10 @@ def _count_churn(outcomes: DataFrame, *by: str) -> DataFrame:
 
 
 def churn_rule_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The share of each tier that went silent afterwards, among customers who had been active."""
+    """The share of each tier that went silent afterwards, among customers who had been active.
+
+    ``lift`` is a tier's churn rate over that of all four; the rules work if it falls from CRITICAL to HEALTHY.
+    """
     outcomes = _churn_outcomes(spark, data_dir, rules).where(F.col("recency_days").isNotNull())
     counts = pin(_count_churn(outcomes, "churn_risk_tier"))
     overall_rate = counts.agg(F.try_divide(F.sum("churned"), F.sum("customers"))).scalar()
@@ -50,7 +53,10 @@ def churn_threshold_sweep(
     thresholds_pct: Sequence[int] = range(-5, -101, -5),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each activity-drop threshold, how much more often the customers it flags churned than the rest."""
+    """For each activity-drop threshold, how much more often the customers it flags churned than the rest.
+
+    A customer is flagged if their trend is at or below the threshold. Customers without a trend are left out.
+    """
     outcomes = _churn_outcomes(spark, data_dir, rules).where(F.col("activity_change_pct").isNotNull())
     thresholds = sorted(set(thresholds_pct))
     flagged = F.col("activity_change_pct") <= F.col("threshold_pct")

@@ -28,7 +28,11 @@ def churn_tier_history(
     month_end: date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish every customer's churn scores at every past month-end, or redo a single ``month_end``."""
+    """Publish every customer's churn scores at every past month-end, or redo a single ``month_end``.
+
+    Each month-end is scored as if it were today. The table is stored by month-end, so that one can be replaced
+    after late rows without touching the rest.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     if month_end is None:
         history = month_end_scores(base.customers, base.activity, base.today, rules)
@@ -44,7 +48,11 @@ def churn_tier_history(
 
 
 def churn_tier_transitions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How many customers moved between each pair of tiers from one month-end to the next."""
+    """How many customers moved between each pair of tiers from one month-end to the next.
+
+    Staying in a tier counts as a move. ``month_end`` is the later of the two, and the shares from one tier add
+    up to 1.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     moves = tier_moves(month_end_scores(base.customers, base.activity, base.today, rules))
     leaving = F.sum("customers").over(Window.partitionBy("month_end", "from_tier"))

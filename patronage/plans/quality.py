@@ -51,7 +51,11 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that several inbound records claim, or that a record claims although they are stored."""
+    """Keys that several inbound records claim, or that a record claims although they are stored.
+
+    A record delivered twice is no conflict. ``inbound_versions`` counts the different contents sent under a
+    key, which tells a resend from a change.
+    """
     tables = read_tables(spark, data_dir)
     key = F.get("field_values", 0).alias("record_key")
     contested = stored_keys(tables).transform(key_filter(tables[INBOUND].select("target_table", key)))

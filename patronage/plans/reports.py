@@ -52,7 +52,11 @@ def tier_distribution(
 
 
 def value_at_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Customers and estimated value for every pair of segment and churn tier."""
+    """Customers and estimated value for every pair of segment and churn tier.
+
+    Shows how much value a retention effort could protect. Empty pairs have zeros, and ``share_of_ltv`` is null
+    if all values add up to zero.
+    """
     counts = pin(
         CustomerBase(read_tables(spark, data_dir), rules)
         .scores()
@@ -66,7 +70,11 @@ def value_at_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def support_by_churn_tier(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Support contacts, resolution and satisfaction by churn tier and support channel."""
+    """Support contacts, resolution and satisfaction by churn tier and support channel.
+
+    Covers all contacts of hub customers. A contact is resolved only if its flag is exactly 1, and rated only if
+    its score is on the scale.
+    """
     tables = read_tables(spark, data_dir)
     rating = valid_rating(F.col("csat_score"))
     per_customer = (
@@ -93,7 +101,10 @@ def support_by_churn_tier(spark: SparkSession, data_dir: str, rules: Rules = DEF
 
 
 def segment_spend_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Spend in the value window by segment, product category and sales channel, with subtotals."""
+    """Spend in the value window by segment, product category and sales channel, with subtotals.
+
+    ``detail_level`` tells how many of the three a row is grouped by; the others are null.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     levels = "rfm_segment", "product_category", "channel"
     per_customer = (

@@ -19,14 +19,29 @@ RETENTION_TABLE = "cohort_retention_results"
 def cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cohorts: Cohorts = Cohorts()
 ) -> DataFrame:
-    """Publish the share of each signup cohort that was active in each month since, and its change."""
+    """Publish the share of each signup cohort that was active in each month since, and its change.
+
+    One row per cohort of at least five customers and month 0 to 12 since signup, with zeros rather than gaps.
+    Signing up is not activity, so month 0 need not be 100%, and a customer who skips a month counts again
+    later.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
     grid = cohorts.retention(base.customers, base.activity)
     return publish(cohorts.in_order(grid), RETENTION_TABLE, output_dir)
 
 
+def cohort_sizes(spark: SparkSession, data_dir: str, cohorts: Cohorts = Cohorts()) -> DataFrame:
+    """Signups per cohort, including the small cohorts that the retention grid leaves out."""
+    sizes = cohorts.sizes(cohorts.members(read_tables(spark, data_dir)[CUSTOMERS]))
+    return sizes.withColumn("is_in_grid", F.col("cohort_size") >= cohorts.min_size)
+
+
 def retention_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A retention grid for each acquisition channel."""
+    """A retention grid for each acquisition channel.
+
+    Shows which channels bring customers who stay. Channels are taken as stored, and the minimum size applies to
+    each channel's cohort.
+    """
     base = CustomerBase(read_tables(spark, data_dir))
     grid = Cohorts(by=("acquisition_channel",)).retention(base.customers, base.activity)
     return grid.drop("pct_point_change_vs_prev_month")
@@ -50,7 +65,11 @@ def retention_curve_observed(spark: SparkSession, data_dir: str, cohorts: Cohort
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str, cohorts: Cohorts = Cohorts()) -> DataFrame:
-    """Buyers, revenue net of refunds, and cumulative revenue per signup for each cohort and month."""
+    """Buyers, revenue net of refunds, and cumulative revenue per signup for each cohort and month.
+
+    The cells are those of the retention grid. A buyer has a positive amount in that month, and purchases before
+    the signup month are ignored.
+    """
     tables = read_tables(spark, data_dir)
     members = cohorts.members(tables[CUSTOMERS])
     member_months = (

@@ -27,23 +27,36 @@ STEP_LOG_FOLDER = "step_log"
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the ledger with all waiting status writes applied, in the order in which they were made."""
+    """Publish the ledger with all waiting status writes applied, in the order in which they were made.
+
+    Order is that of ``write_id``, since clocks and deliveries are unreliable; a repeated write applies once.
+    """
     tables = read_tables(spark, data_dir)
     return publish(apply_writes(tables[LEDGER], tables[LEDGER_WRITES]), LEDGER.name, output_dir)
 
 
 def latest_incomplete_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run that a resume would pick up, with the step that makes it so; no row if there is none."""
+    """The run that a resume would pick up, with the step that makes it so; no row if there is none.
+
+    That is the most recently started step whose status is not exactly COMPLETED, even if a newer run has
+    finished since.
+    """
     return latest_incomplete(read_tables(spark, data_dir)[LEDGER])
 
 
 def pending_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps that each run still has to do, including those it never reached."""
+    """The steps that each run still has to do, including those it never reached.
+
+    ``status`` is null for a step without a ledger row, and ``is_next`` marks where the run would go on.
+    """
     return remaining_steps(read_tables(spark, data_dir)[LEDGER])
 
 
 def run_log_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The log as one typed table for all event types. Broken lines go unchanged to a quarantine table."""
+    """The log as one typed table for all event types. Broken lines go unchanged to a quarantine table.
+
+    One row per line id, with ``is_valid`` false and nulls for a line that is not a whole, dated event.
+    """
     lines = read_tables(spark, data_dir)[RUN_LOG].distinct().withColumn("original", F.col("log_line"))
     broken = ~F.col("is_valid")
     events = pin(parse_lines(lines).withColumn("original", F.when(broken, F.col("original"))))
@@ -75,7 +88,10 @@ def run_log_write(
 
 
 def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rates and exact median and 95th-percentile running times of each step by month."""
+    """Failure rates and exact median and 95th-percentile running times of each step by month.
+
+    Steps count in the month they started. Running times, in seconds, come from completed steps only.
+    """
     group = ["step_name", "run_month"]
     status = F.col("status")
     started = (
@@ -97,7 +113,10 @@ def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps on which the up-to-date ledger and the log disagree, to settle before trusting a resume."""
+    """Steps on which the up-to-date ledger and the log disagree, to settle before trusting a resume.
+
+    ``finding`` says which side lacks the step, or whether its status or its row count differs.
+    """
     tables = read_tables(spark, data_dir)
 
     def side(steps: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from patronage.functions.dates import as_day
 from patronage.functions.numbers import decimals_as_doubles, total
 from patronage.functions.rules import DEFAULT_RULES, Rules, tier_rank, valid_rating
 from patronage.operators.customer_base import CustomerBase
+from patronage.operators.features import churn_measures, value_measures
 from patronage.operators.ranking import with_position
 from patronage.operators.scoring import (
     CHURN_COLUMNS,
@@ -33,7 +34,11 @@ _HEADLINE_SCORES = ("rfm_segment", "estimated_ltv_inr", "churn_risk_tier")
 def ltv_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish every customer's recency, frequency and spend quintiles, segment and estimated value."""
+    """Publish every customer's recency, frequency and spend quintiles, segment and estimated value.
+
+    One row per hub customer, highest value first. ``source_diversity``, the number of sources ever used, is
+    shown but enters no score. The value is a rule of thumb, and negative if refunds outweigh purchases.
+    """
     scored = CustomerBase(read_tables(spark, data_dir), rules).value_scores()
     return publish(value_table(scored), VALUE_TABLE, output_dir)
 
@@ -41,15 +46,28 @@ def ltv_scores(
 def churn_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish every customer's silence, activity trend and churn tier."""
+    """Publish every customer's silence, activity trend and churn tier.
+
+    One row per hub customer, worst tier and longest silence first. The trend is null for a customer without
+    activity in the prior period, and the silence for one who was never active.
+    """
     scored = CustomerBase(read_tables(spark, data_dir), rules).churn_scores()
     return publish(churn_table(scored), CHURN_TABLE, output_dir)
 
 
+def customer_features(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The measures behind both scores for each customer, without any ranking or rule, to feed other models."""
+    base = CustomerBase(read_tables(spark, data_dir), rules)
+    return decimals_as_doubles(base.measure(value_measures(base.today, rules) | churn_measures(base.today, rules)))
+
+
 def scores_as_of(
     spark: SparkSession, data_dir: str, day: date = date(2025, 8, 31), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Value and churn scores as they stood on a past day, for the customers who had signed up by then."""
+    """Value and churn scores as they stood on a past day, for the customers who had signed up by then.
+
+    Later rows have no effect, so this shows what a refresh on that day would have said given today's data.
+    """
     scored = CustomerBase(read_tables(spark, data_dir), rules).scores(as_day(day))
     return decimals_as_doubles(
         scored.select(*VALUE_COLUMNS, "activity_change_pct", "churn_risk_tier").drop("rfm_total")
@@ -67,7 +85,11 @@ def corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish one wide record per customer: hub columns, totals from all five sources and both scores."""
+    """Publish one wide record per customer: hub columns, totals from all five sources and both scores.
+
+    For dashboards and lookups. Totals cover all time and every stored row; ``avg_csat`` counts only ratings on
+    the scale.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     source = F.col("source")
     totals = {
@@ -119,7 +141,11 @@ def churn_worklist(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def spend_drop_alerts(
     spark: SparkSession, data_dir: str, drop_pct: int = 30, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Customers whose spend fell by more than ``drop_pct`` percent between the two trend periods."""
+    """Customers whose spend fell by more than ``drop_pct`` percent between the two trend periods.
+
+    Spend often falls before activity does. Only customers with a positive spend in the prior period can be
+    flagged.
+    """
     base = CustomerBase(read_tables(spark, data_dir), rules)
     day = F.col("activity_date")
     scored = base.churn_scores(

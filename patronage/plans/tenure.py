@@ -44,7 +44,11 @@ def assign_weighted_groups(
 def project_activity_decay(
     spark: SparkSession, data_dir: str, end: date = TENURE_END, profiles: Sequence[Profile] = PROFILES
 ) -> DataFrame:
-    """Each customer's chance of being active in every tenure month, by their group's rate and decay."""
+    """Each customer's chance of being active in every tenure month, by their group's rate and decay.
+
+    A planning figure: the group is the one drawn by :func:`assign_weighted_groups`, and observed activity plays
+    no role.
+    """
     chance = projected_chance(F.col("group_name"), F.col("month_index"), profiles)
     return expand_tenure(_grouped_customers(spark, data_dir, profiles), end).select(
         "customer_id", "tenure_month", "month_index", "group_name", chance.alias("active_probability")

@@ -52,7 +52,7 @@ def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batc
     return (
         spark.readStream.schema(table.schema)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_BATCH_FILES))
+        .option("maxFilesPerTrigger", min(files_per_batch, MAX_BATCH_FILES))
         # By default Spark passes over a file that is dated a week before the newest one it has read.
         .option("maxFileAge", "36500d")
         .parquet(folder)

@@ -20,25 +20,28 @@ from patronage.streaming.runner import StreamJob
 _NEVER_AGAIN = "100000 days"
 
 
-def _write_slices(rows: DataFrame, slices: int, folder: str) -> None:
-    """Write ``rows`` as consecutive slices of their stored order, which is the order they arrived in."""
+def _write_slices(rows: DataFrame, slices: int, folder: str) -> int:
+    """Write ``rows`` as consecutive slices of their stored order; return the number of files, at least one."""
+    if rows.isEmpty():
+        rows.write.parquet(folder)
+        return 1
     numbered = rows.withColumn("place", row_in_partition(F.monotonically_increasing_id()))
     longest = numbered.agg(F.max("place") + 1).scalar()
     sliced = numbered.withColumn("slice", F.floor(F.col("place") * slices / longest)).drop("place")
     sliced.write.partitionBy("slice").parquet(folder)
+    return len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
 
 
 def _feed(job: StreamJob, data_dir: str, table: Table, batches: int) -> tuple[str, int]:
     """A folder to stream the table from, and its number of files.
 
-    That is the table's own folder if it has a file for every batch, so a large table is not copied.
+    That is the table's own folder if it has a file for every batch, so a large table is not copied. A
+    table of fewer files, or one that loads have spread over several folders, is copied in slices.
     """
-    spark, folder = job.store.spark, table_path(data_dir, table)
-    files = len(job.static[table].inputFiles())
-    if files < batches or table.name in Store(spark, data_dir):
+    folder, files = table_path(data_dir, table), len(job.static[table].inputFiles())
+    if files < batches or table.name in Store(job.store.spark, data_dir):
         folder = OwnFolder(job.work_folder, table.name).uri
-        _write_slices(job.static[table], batches, folder)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        files = _write_slices(job.static[table], batches, folder)
     return folder, files
 
 
@@ -72,7 +75,7 @@ def replay(
         return stream_folder(spark, table, folder, math.ceil(files / batches))
 
     streams = Tables(open_stream)
-    if not job.batches_applied and any(files for _, files in store.marks[mark].values()):
+    if not job.batches_applied:
         _run_one_batch(job, streams)
     job.start(streams).awaitTermination()
     return job.read()

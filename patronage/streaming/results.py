@@ -12,15 +12,14 @@ from patronage.incremental.scores import CustomerScores
 from patronage.operators.activity import unify_activity
 from patronage.operators.scoring import CHURN_COLUMNS
 from patronage.plans.retention import RETENTION_TABLE
-from patronage.sources.literals import small_frame
-from patronage.sources.schemas import SOURCES, Table
+from patronage.sources.schemas import SOURCES
 from patronage.sources.tables import Tables
 from patronage.streaming.replay import replay
 from patronage.streaming.runner import StreamJob
 
 
 class _MaintenanceStream(StreamJob):
-    """Hands each batch of activity to an incrementally maintained table."""
+    """Builds a maintained table from the first batch of activity, and updates it with each further one."""
 
     inputs = SOURCES
 
@@ -28,17 +27,14 @@ class _MaintenanceStream(StreamJob):
     def table(self) -> MaintainedTable:
         """The table to keep current."""
 
-    def prepare(self) -> None:
-        def before_any_activity(table: Table) -> DataFrame:
-            return small_frame(self.store.spark, [], table.schema) if table in SOURCES else self.static[table]
-
-        self.table().build(Tables(before_any_activity))
-
     def transform(self, streams: Tables) -> DataFrame:
         return unify_activity(streams, "amount")
 
     def apply(self, batch: DataFrame) -> None:
-        self.table().update(batch)
+        if self.batches_applied:
+            self.table().update(batch)
+        else:
+            self.table().build(batch, self.static)
 
 
 class RetentionStream(_MaintenanceStream):

@@ -43,9 +43,8 @@ class StreamJob(ABC):
         self.store = store
         self.static = static
 
-    @abstractmethod
     def prepare(self) -> None:
-        """Create the job's tables as they are before any row has arrived."""
+        """Create whatever tables the first batch expects to find."""
 
     @abstractmethod
     def transform(self, streams: Tables) -> DataFrame:

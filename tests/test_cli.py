@@ -5,6 +5,7 @@ import pytest
 from patronage import cli
 from patronage.catalog import queries
 from patronage.sources.schemas import EVENTS
+from patronage.sources.store import Store
 from tests.support import assert_matches_sql, event, write_table
 
 
@@ -29,6 +30,14 @@ def test_a_refreshed_table_can_be_exported_as_plain_parquet(spark, awkward_dir,
     assert "churn_risk_scores" in capsys.readouterr().err
 
 
+def test_sql_sees_inputs_views_and_results(spark, awkward_dir, output_dir, capsys):
+    Store(spark, output_dir).publish("chosen", spark.sql("SELECT 'c0' AS customer_id"))
+    statement = """SELECT count(DISTINCT source) AS sources FROM chosen
+        JOIN crm_customers USING (customer_id) JOIN customer_activity_unified USING (customer_id)"""
+    cli.main(["sql", statement, "--input", awkward_dir, "--output", output_dir])
+    assert "|      5|" in capsys.readouterr().out
+
+
 def test_parameters_become_options(awkward_dir, capsys):
     cli.main(["rolling_active_customers", "--input", awkward_dir, "--window-days", "7", "14", "--rows", "1"])
     assert "|activity_date|active_7d|active_14d|" in capsys.readouterr().out

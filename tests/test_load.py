@@ -4,8 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from patronage.jobs.load import OUTCOMES, QUARANTINE, load_batch_gate, load_source_tables
+from patronage.jobs.load import OUTCOMES, QUARANTINE, append_rows, load_batch_gate, load_source_tables
 from patronage.plans.scores import churn_risk_scores
+from patronage.sources.literals import small_frame
 from patronage.sources.schemas import CUSTOMERS, EVENTS, INBOUND, LOADABLE, SUPPORT, TRANSACTIONS
 from patronage.sources.store import Store
 from tests.support import assert_same_rows, customer, day, moment, record, sql_rows, stop_at_commit, write_tables
@@ -71,6 +72,19 @@ def test_a_later_load_sees_the_keys_of_an_earlier_one(spark, data_dir, tmp_path,
     assert {row.customer_id for row in churn_risk_scores(spark, output_dir).collect()} == {"old", "new", "newer"}
 
 
+def test_typed_rows_are_appended_whole_or_refused_whole(spark, output_dir):
+    def append(*rows):
+        append_rows(Store(spark, output_dir), CUSTOMERS, small_frame(spark, rows, CUSTOMERS.schema.toNullable()))
+
+    append(customer("a"))
+    refusals = {customer("a"): "repeat", customer("b"): "repeat", customer("c", segment=None): "lack"}
+    for offender, reason in refusals.items():
+        with pytest.raises(ValueError, match=reason):
+            append(customer("b"), offender)
+    append(customer("b"))
+    assert contents(spark, output_dir) == {CUSTOMERS.name: [customer("a"), customer("b")]}
+
+
 def test_the_gate_stages_accepted_batches_whole_and_nothing_else(spark, data_dir, output_dir):
     assert sorted(load_batch_gate(spark, data_dir, output_dir).collect()) == [
         (1, 3, 0, None, 0, "accepted"),

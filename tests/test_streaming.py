@@ -149,6 +149,6 @@ def test_the_grid_is_whole_after_every_batch(deliver, tmp_path):
     def retained_after(rows):
         return [cell.retained_customers for cell in sorted(deliver(RetentionStream, hub, rows).collect())]
 
-    assert retained_after({}) == [0] * 13
+    assert retained_after({EVENTS: []}) == [0] * 13
     assert retained_after({EVENTS: [event("c0", "2025-02-01")]}) == [0, 1] + [0] * 11
     assert retained_after({TRANSACTIONS: [purchase("c0", "2025-02-09")]}) == [0, 1] + [0] * 11
