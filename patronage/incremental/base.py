@@ -37,7 +37,7 @@ class MaintainedTable(ABC):
         """Write the table and its state from all activity so far and the hub in ``tables``."""
 
     @abstractmethod
-    def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
+    def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
         """Take in activity, with its ``amount``, and hub rows that have not been seen before."""
 
     def read(self) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.incremental.base import MaintainedTable
@@ -13,84 +11,78 @@ from patronage.operators.cohorts import Cohorts
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import merge_rows, union_all
 from patronage.plans.retention import RETENTION_TABLE
-from patronage.session import concurrently
 from patronage.sources.schemas import CUSTOMERS
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
 
 
 class RetentionGrid(MaintainedTable):
-    """The grid and three state tables: each customer's cohort, each id's active months, and the counts.
+    """The grid, the counts behind it, and a state with a row per hub customer and rows of packed months.
 
     Months are kept for ids outside the hub too, since a customer added later brings them along. Counts are
     kept for small cohorts too, since those may yet reach the minimum size.
     """
 
+    keys = ("cohort_month", "month_offset")
+
     def __init__(self, store: Store, name: str = RETENTION_TABLE, cohorts: Cohorts = Cohorts()) -> None:
         if cohorts.by:
             raise ValueError("a maintained grid has cohorts by signup month alone")
         super().__init__(store, name)
-        self.keys = [*cohorts.keys, "month_offset"]
         self._cohorts = cohorts
-        self._members = f"{name}_members"
-        self._months = f"{name}_months"
+        self._state = f"{name}_state"
         self._counts = f"{name}_counts"
 
     def build(self, activity: DataFrame, tables: Tables) -> None:
-        state = {
-            self._members: self._cohorts.members(tables[CUSTOMERS]),
-            self._months: pack_months(activity),
-        }
-        concurrently(self.store.spark, [partial(self.store.replace, *table) for table in state.items()])
-        members, months = map(self.store.read, state)
-        self._save_counts([self._cohorts.sizes(members), self._retained(months.join(members, "customer_id"))])
+        self.store.replace(self._state, self._state_rows(activity, tables[CUSTOMERS]))
+        state = self.store.read(self._state)
+        self._save_counts(*self._added_counts(state, known=state.limit(0)))
         self.store.replace(self.name, self._grid())
 
-    def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
-        counts = [self.store.read(self._counts)]
-        new_months = self.store.append(self._months, self._unseen_months(activity))
-        gained = self._look_up(self._members, new_months)
-        if newcomers is not None:
-            joiners = self.store.append(self._members, self._cohorts.members(newcomers))
-            gained = gained.unionByName(self._look_up(self._months, joiners))
-            counts.append(self._cohorts.sizes(joiners))
-        self._save_counts([*counts, self._retained(gained)])
+    def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
+        state_before = self.store.read(self._state)
+        new = self.store.append(self._state, self._state_rows(activity, newcomers))
+        known = state_before.transform(key_filter(new.select("customer_id")))
+        self._save_counts(*self._added_counts(new, known), self.store.read(self._counts))
         self.store.upsert(self.name, self._grid().exceptAll(self.read()), self.keys)
-        self.store.compact(self._members)
-        self.store.compact(self._months, _merge_masks)
-
-    def _look_up(self, state: str, rows: DataFrame) -> DataFrame:
-        return rows.join(self.store.read(state, key_filter(rows.select("customer_id"))), "customer_id")
-
-    def _unseen_months(self, activity: DataFrame) -> DataFrame:
-        """The months of ``activity`` that are not stored yet, so that stored masks never share a bit."""
-        stored = self.store.read(self._months, key_filter(activity.select("customer_id")))
-        seen = _merge_masks(stored).withColumnRenamed("month_mask", "seen")
-        unseen = F.col("month_mask").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
-        return (
-            pack_months(activity)
-            .join(seen, ["customer_id", "month_block"], "left")
-            .select("customer_id", "month_block", unseen.alias("month_mask"))
-            .where(F.col("month_mask") != 0)
-        )
-
-    def _retained(self, member_masks: DataFrame) -> DataFrame:
-        return self._cohorts.retained(unpack_months(member_masks))
-
-    def _save_counts(self, addends: list[DataFrame]) -> None:
+        self.store.compact(self._state, _merge_masks)
+
+    def _state_rows(self, activity: DataFrame, customers: DataFrame) -> DataFrame:
+        return union_all([self._cohorts.members(customers), pack_months(activity)])
+
+    def _added_counts(self, new: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What ``new`` state rows add to cohort sizes and to cells, given the ``known`` rows of their ids."""
+        sizes = self._cohorts.sizes(new.dropna(subset="cohort_month"))
+        return sizes, self._cohorts.retained(unpack_months(_uncounted_months(new, known)))
+
+    def _save_counts(self, *addends: DataFrame) -> None:
         """Sum up sizes and cells. A cohort's size is held in its row without an offset."""
         sums = [F.sum(name).alias(name) for name in ("cohort_size", "retained_customers")]
         self.store.replace(self._counts, union_all(addends).groupBy(*self.keys).agg(*sums))
 
     def _grid(self) -> DataFrame:
         counts, is_size = self.store.read(self._counts), F.col("month_offset").isNull()
-        sizes = counts.where(is_size).select(*self._cohorts.keys, "cohort_size")
+        sizes = counts.where(is_size).select("cohort_month", "cohort_size")
         cells = counts.where(~is_size).drop("cohort_size")
         return self._cohorts.with_rates(self._cohorts.grid(sizes, cells))
 
 
-def _merge_masks(masks: DataFrame) -> DataFrame:
-    return masks.groupBy("customer_id", "month_block").agg(F.bit_or("month_mask").alias("month_mask"))
+def _uncounted_months(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Members' packed months that are not in the counts yet: all of a new member's, and others' new ones."""
+    is_known, customer = F.col("is_known"), Window.partitionBy("customer_id")
+    was_member = F.bool_or(is_known & F.col("cohort_month").isNotNull()).over(customer)
+    counted = F.coalesce(F.bit_or(F.when(is_known & F.col("was_member"), F.col("month_mask"))), F.lit(0))
+    return (
+        union_all([new, known.withColumn("is_known", F.lit(True))])
+        .withColumns({"was_member": was_member, "cohort_month": F.max("cohort_month").over(customer)})
+        .dropna(subset=["cohort_month", "month_block"])
+        .groupBy("customer_id", "cohort_month", "month_block")
+        .agg(F.bit_or("month_mask").bitwiseAND(F.bitwise_not(counted)).alias("month_mask"))
+    )
+
+
+def _merge_masks(state: DataFrame) -> DataFrame:
+    return state.groupBy("customer_id", "cohort_month", "month_block").agg(F.bit_or("month_mask").alias("month_mask"))
 
 
 def incremental_retention(

@@ -40,7 +40,7 @@ class DailyRollup(MaintainedTable):
     def build(self, activity: DataFrame, tables: Tables) -> None:
         self.store.replace(self.name, _add_up(activity))
 
-    def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
+    def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
         stored = self.store.read(self.name, key_filter(activity.select(*_KEY)))
         self.store.upsert(self.name, _add_up(activity, stored), _KEY)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +12,13 @@ from patronage.functions.numbers import decimals_as_doubles
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import latest_activity_day
-from patronage.operators.features import churn_measures, condense, per_customer, tally, value_measures
+from patronage.operators.features import churn_measures, condense, per_customer, tally, value_measures, with_hub_rows
 from patronage.operators.lookup import key_filter
 from patronage.operators.scoring import CHURN_COLUMNS, VALUE_COLUMNS, with_churn_scores, with_value_scores
 from patronage.plans.scores import CHURN_TABLE, VALUE_TABLE
-from patronage.session import concurrently
 from patronage.sources.schemas import CUSTOMERS
 from patronage.sources.scratch import pin
-from patronage.sources.store import Store, Transform
+from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
 
 
@@ -37,8 +35,7 @@ class CustomerScores(MaintainedTable):
         self._columns = columns
         self._rules = rules
         self._is_ranked = not set(columns) <= set(CHURN_COLUMNS)
-        self._members = f"{name}_members"
-        self._tallies = f"{name}_tallies"
+        self._state = f"{name}_state"
         self._today_mark = f"{name}_today"
 
     @property
@@ -48,24 +45,18 @@ class CustomerScores(MaintainedTable):
     def build(self, activity: DataFrame, tables: Tables) -> None:
         self.store.marks.pop(self._today_mark, None)
         self._advance(activity)
-        state = {
-            self._members: tables[CUSTOMERS].select("customer_id", "signup_date"),
-            self._tallies: self._condense(tally(activity)),
-        }
-        concurrently(self.store.spark, [partial(self.store.replace, *table) for table in state.items()])
-        self.store.replace(self.name, self._score())
-
-    def update(self, activity: DataFrame, newcomers: DataFrame | None = None) -> None:
+        self.store.replace(self._state, self._condense(with_hub_rows(tally(activity), tables[CUSTOMERS])))
+        self.store.replace(self.name, self._score(self.store.read(self._state)))
+
+    def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
         has_advanced = self._advance(activity)
-        touched = self.store.append(self._tallies, self._condense(tally(activity))).select("customer_id")
-        if newcomers is not None:
-            touched = touched.union(self.store.append(self._members, newcomers).select("customer_id"))
+        new = self.store.append(self._state, self._condense(with_hub_rows(tally(activity), newcomers)))
         if has_advanced or self._is_ranked:
-            self.store.replace(self.name, self._score())
+            self.store.replace(self.name, self._score(self.store.read(self._state)))
         else:
-            self.store.upsert(self.name, self._score(key_filter(touched)), ["customer_id"])
-        self.store.compact(self._members)
-        self.store.compact(self._tallies, self._condense)
+            touched = self.store.read(self._state, key_filter(new.select("customer_id")))
+            self.store.upsert(self.name, self._score(touched), ["customer_id"])
+        self.store.compact(self._state, self._condense)
 
     def _advance(self, activity: DataFrame) -> bool:
         """Move the scoring day up to the latest day of ``activity``; tell whether it moved."""
@@ -75,13 +66,12 @@ class CustomerScores(MaintainedTable):
         self.store.marks[self._today_mark] = latest.isoformat()
         return True
 
-    def _condense(self, tallies: DataFrame) -> DataFrame:
-        return condense(tallies, self._today, self._rules)
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return condense(rows, self._today, self._rules)
 
-    def _score(self, only: Transform = lambda rows: rows) -> DataFrame:
-        members, tallies = self.store.read(self._members, only), self.store.read(self._tallies, only)
+    def _score(self, state: DataFrame) -> DataFrame:
         measures = churn_measures(self._today, self._rules) | value_measures(self._today, self._rules)
-        features = per_customer(members, tallies, measures)
+        features = per_customer(state, measures)
         if self._is_ranked:
             features = with_value_scores(pin(features), self._rules)
         return decimals_as_doubles(with_churn_scores(features, self._rules).select(*self._columns))

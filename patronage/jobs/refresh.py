@@ -34,7 +34,7 @@ from patronage.sources.tables import Tables, read_tables, stored_tables
 
 
 class Results:
-    """The contents of the result tables. All three come from one aggregate over the activity."""
+    """The contents of the result tables for one run. All three come from one aggregate over the activity."""
 
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
         self._base = CustomerBase(tables, rules)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import as_day, month_number
-from patronage.functions.numbers import counting
+from patronage.functions.numbers import counting, total
 from patronage.operators.activity import pack_months
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import all_month_masks, recent_months
@@ -42,14 +42,10 @@ def with_history(customers: DataFrame, packed_months: DataFrame, end: date) -> D
 
 
 def _log_score(profile: Profile) -> Column:
-    """The log of a profile's weight times the chance of the row's ``history`` under it."""
-
-    def log_chance(is_active: Column, index: Column) -> Column:
-        if_active = math.log(profile.start_rate) + index * math.log1p(-profile.decay)
-        return F.when(is_active, if_active).otherwise(F.log1p(-F.exp(if_active)))
-
-    terms = F.transform("history", log_chance)
-    return F.aggregate(terms, F.lit(math.log(profile.weight)), lambda so_far, term: so_far + term)
+    """Over a customer's months, the log of a profile's weight times the chance of them all under it."""
+    if_active = math.log(profile.start_rate) + F.col("month_index") * math.log1p(-profile.decay)
+    log_chance = F.when(F.col("is_active"), if_active).otherwise(F.log1p(-F.exp(if_active)))
+    return math.log(profile.weight) + total(log_chance)
 
 
 def classify_activity_profiles(
@@ -68,7 +64,9 @@ def classify_activity_profiles(
     best_index = F.array_position("log_scores", best).cast("int") - 1
     return (
         with_history(tiers, all_month_masks(scored, base.activity, base.today), end)
-        .withColumn("log_scores", F.array(*map(_log_score, profiles)))
+        .select("customer_id", "churn_risk_tier", F.posexplode_outer("history").alias("month_index", "is_active"))
+        .groupBy("customer_id", "churn_risk_tier")
+        .agg(F.array(*map(_log_score, profiles)).alias("log_scores"))
         .withColumn("best_score", F.array_max("log_scores"))
         .select(
             "customer_id",

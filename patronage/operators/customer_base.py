@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import as_day
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.operators.activity import latest_activity_day, unify_activity
-from patronage.operators.features import Measures, churn_measures, per_customer, tally, value_measures
+from patronage.operators.features import Measures, churn_measures, per_customer, tally, value_measures, with_hub_rows
 from patronage.operators.scoring import with_churn_scores, with_value_scores
 from patronage.sources.schemas import CUSTOMERS
 from patronage.sources.scratch import pin
@@ -48,7 +48,7 @@ class CustomerBase:
     def measure(self, measures: Measures, as_of: Column | None = None) -> DataFrame:
         """One row of ``measures`` per customer."""
         customers = self.customers if as_of is None else self.customers.where(F.col("signup_date") <= as_of)
-        return per_customer(customers, tally(self.activity), measures)
+        return per_customer(with_hub_rows(tally(self.activity), customers), measures)
 
     def churn_scores(self, as_of: Column | None = None, **extra: Column) -> DataFrame:
         measures = churn_measures(self._scoring_day(as_of), self.rules) | extra

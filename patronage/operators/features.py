@@ -30,8 +30,8 @@ def tally(activity: DataFrame) -> DataFrame:
     return activity.withColumns({"source_mask": source_bit(F.col("source")), "activity_rows": F.lit(1)})
 
 
-def condense(tallies: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shrink tallies to what scoring on ``as_of`` or any later day needs.
+def condense(rows: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Shrink tallies and hub rows to what scoring on ``as_of`` or any later day needs.
 
     That is one row per customer and day inside the scoring windows, and one row for all earlier days. The
     cut is at a month's start, since rolled-over bounds can step back: March 3 is followed by March 1.
@@ -39,8 +39,9 @@ def condense(tallies: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) ->
     day = F.col("activity_date")
     recent_day = F.when(day >= F.add_months(month_start(as_of), -rules.lookback_months), day)
     return (
-        tallies.groupBy("customer_id", recent_day.alias("recent_day"))
+        rows.groupBy("customer_id", recent_day.alias("recent_day"))
         .agg(
+            F.max("signup_date").alias("signup_date"),
             F.max(day).alias("activity_date"),
             F.bit_or("source_mask").alias("source_mask"),
             F.sum("activity_rows").alias("activity_rows"),
@@ -111,13 +112,17 @@ def nested(measures: Measures) -> Column:
     return F.struct(*[measure.alias(name) for name, measure in measures.items()])
 
 
-def per_customer(customers: DataFrame, tallies: DataFrame, measures: Measures) -> DataFrame:
-    """``customer_id``, ``signup_date`` and the ``measures`` for every row of ``customers``, and nobody else.
+def with_hub_rows(tallies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add a row with only the ``signup_date`` for each customer who is to be measured.
 
-    The hub joins the aggregate as further rows rather than through a join. That saves a shuffle and two
+    The hub enters the aggregate as further rows rather than through a join. That saves a shuffle and two
     sorts, and gives never-active customers each measure's value over no activity.
     """
-    rows = union_all([tallies, customers.select("customer_id", "signup_date")])
+    return union_all([tallies, customers.select("customer_id", "signup_date")])
+
+
+def per_customer(rows: DataFrame, measures: Measures) -> DataFrame:
+    """``customer_id``, ``signup_date`` and the ``measures`` for every customer who has a hub row."""
     columns = [measure.alias(name) for name, measure in measures.items()]
     return (
         rows.groupBy("customer_id")

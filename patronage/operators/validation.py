@@ -114,7 +114,8 @@ def winning_claims(screened: DataFrame, of: Sequence[Table]) -> DataFrame:
     )
     return (
         screened.where(F.col("target_table").isin([table.name for table in of]) & F.col("fault").isNull())
-        .groupBy(*RECORD_KEY)
+        # This aggregate sorts, and sorting is fastest when the first column tells most rows apart.
+        .groupBy("record_key", "target_table")
         .agg(F.min_by(claim, "record_id").alias("claim"))
         .select(*RECORD_KEY, by_target(SOURCES, lambda source: source.tag).alias("source"), "claim.*")
     )

@@ -37,7 +37,8 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     def open_table(table: Table) -> DataFrame:
         if table.name in loaded:
             return loaded.read(table.name)
-        return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+        # A partitioned folder would otherwise move or add columns.
+        return spark.read.schema(table.schema).parquet(table_path(data_dir, table)).select(*table.schema.names)
 
     return Tables(open_table)
 
@@ -47,13 +48,9 @@ def stored_tables(store: Store) -> Tables:
     return Tables(lambda table: store.read(table.name))
 
 
-def stream_folder(spark: SparkSession, table: Table, folder: str, files_per_batch: int = MAX_BATCH_FILES) -> DataFrame:
-    """A stream of the table's Parquet files that arrive anywhere under ``folder``."""
-    return (
-        spark.readStream.schema(table.schema)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", min(files_per_batch, MAX_BATCH_FILES))
-        # By default Spark passes over a file that is dated a week before the newest one it has read.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-    )
+def stream_folder(spark: SparkSession, table: Table, folder: str, **options: bool | int | str) -> DataFrame:
+    """A stream of the table's Parquet files in ``folder``. ``options`` go to Spark's file source."""
+    # By default Spark passes over a file that is dated a week before the newest one it has read.
+    defaults = {"maxFilesPerTrigger": MAX_BATCH_FILES, "maxFileAge": "36500d"}
+    stream = spark.readStream.schema(table.schema).options(**defaults | options).parquet(folder)
+    return stream.select(*table.schema.names)

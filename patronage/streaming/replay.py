@@ -13,7 +13,7 @@ from patronage.session import concurrently
 from patronage.sources.files import OwnFolder
 from patronage.sources.schemas import Table
 from patronage.sources.store import Store
-from patronage.sources.tables import Tables, read_tables, stream_folder, table_path
+from patronage.sources.tables import MAX_BATCH_FILES, Tables, read_tables, stream_folder, table_path
 from patronage.streaming.runner import StreamJob
 
 # With this interval a query runs its first batch at once and then waits.
@@ -72,7 +72,7 @@ def replay(
 
     def open_stream(table: Table) -> DataFrame:
         folder, files = store.marks[mark][table.name]
-        return stream_folder(spark, table, folder, math.ceil(files / batches))
+        return stream_folder(spark, table, folder, maxFilesPerTrigger=min(math.ceil(files / batches), MAX_BATCH_FILES))
 
     streams = Tables(open_stream)
     if not job.batches_applied:

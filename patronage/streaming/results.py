@@ -12,7 +12,7 @@ from patronage.incremental.scores import CustomerScores
 from patronage.operators.activity import unify_activity
 from patronage.operators.scoring import CHURN_COLUMNS
 from patronage.plans.retention import RETENTION_TABLE
-from patronage.sources.schemas import SOURCES
+from patronage.sources.schemas import CUSTOMERS, SOURCES
 from patronage.sources.tables import Tables
 from patronage.streaming.replay import replay
 from patronage.streaming.runner import StreamJob
@@ -32,7 +32,7 @@ class _MaintenanceStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         if self.batches_applied:
-            self.table().update(batch)
+            self.table().update(batch, newcomers=self.static[CUSTOMERS].limit(0))
         else:
             self.table().build(batch, self.static)
 

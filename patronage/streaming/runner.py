@@ -67,6 +67,9 @@ class StreamJob(ABC):
 
     def start(self, streams: Tables, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: a batch ``every`` so often, or until the streams are drained."""
+        progress = self.work_folder / "progress"
+        if self.batches_applied and not progress.exists():
+            raise RuntimeError(f"{progress.uri} is missing, so rows already in {self.name} would count twice")
         if self._mark not in self.store.marks:
             with self.store.commit():
                 self.prepare()
@@ -75,7 +78,7 @@ class StreamJob(ABC):
             self.transform(streams)
             .writeStream.foreachBatch(self._apply_once)
             .outputMode("update" if self.is_stateful else "append")
-            .option("checkpointLocation", (self.work_folder / "progress").uri)
+            .option("checkpointLocation", progress.uri)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _STARTING, _session_defaults(self.store.spark, _STATE_SETTINGS):
@@ -114,6 +117,9 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def follow(job: StreamJob, landing_dir: str, every: str | None = None) -> None:
     """Run the job on the files that arrive under ``landing_dir/<table>``: without end if ``every`` is given."""
     spark = job.store.spark
-    landing = Location(spark, landing_dir)
-    streams = Tables(lambda table: stream_folder(spark, table, (landing / table.name).make_folder().uri))
-    job.start(streams, every).awaitTermination()
+
+    def open_stream(table: Table) -> DataFrame:
+        folder = (Location(spark, landing_dir) / table.name).make_folder()
+        return stream_folder(spark, table, folder.uri, recursiveFileLookup=True)
+
+    job.start(Tables(open_stream), every).awaitTermination()

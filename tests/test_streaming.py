@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.catalog import stream_jobs
 from patronage.sources.schemas import CUSTOMERS, EVENTS, INBOUND, LEDGER_WRITES, TRANSACTIONS
@@ -80,16 +81,32 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, awkward_dir, output_d
     assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
 
 
-def test_a_table_of_several_files_is_replayed_in_place(spark, awkward_dir, tmp_path, output_dir):
-    _, events = run_sql(awkward_dir, "FROM product_events")
-    for part in range(6):
-        write_table(tmp_path / "input" / f"{EVENTS.name}.parquet" / f"{part}.parquet", EVENTS, events[part::6])
+def test_a_partitioned_table_of_several_files_is_replayed_in_place(spark, awkward_dir, tmp_path, output_dir):
+    events = read_tables(spark, awkward_dir)[EVENTS]
+    kind = F.when(F.col("event_type") == "add_to_cart", "add_to_cart").otherwise("login")
+    folder = tmp_path / "input" / f"{EVENTS.name}.parquet"
+    events.withColumn("event_type", kind).repartition(3).write.partitionBy("event_type").parquet(str(folder))
     sessions = stream_event_sessions(spark, tmp_path / "input", output_dir)
     assert_matches_sql(sessions, awkward_dir, "stream_event_sessions")
     assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
     assert not list(Path(output_dir, "_streams").rglob("*.parquet"))
 
 
+def test_a_backfilled_table_goes_on_from_a_landing_folder(spark, deliver, tmp_path, output_dir):
+    history = write_tables(tmp_path / "history", {EVENTS: [event("c", f"2025-01-01T10:0{n}") for n in range(3)]})
+    stream_event_sessions(spark, history, output_dir)
+    sessions = deliver(EventSessions, history, {EVENTS: [event("c", "2025-01-01T10:30")]})
+    assert sessions.collect() == [("c", moment("2025-01-01T10:00"), moment("2025-01-01T10:30"), 4, 0)]
+
+
+def test_a_job_whose_saved_progress_is_missing_refuses_to_start(spark, deliver, empty_dir, output_dir):
+    store = Store(spark, output_dir)
+    with store.commit():
+        store.marks["event_sessions_batches"] = 1
+    with pytest.raises(RuntimeError, match="count twice"):
+        deliver(EventSessions, empty_dir, {})
+
+
 def test_a_late_event_joins_two_sessions(deliver, empty_dir):
     def sessions_after(*times):
         events = [event("c", f"2025-01-01T{time}") for time in times]
