@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ledger import COMPLETED, FAILED, PENDING, RUNNING, apply_writes
 from patronage.operators.run_log import STEP_EVENTS, parse_lines
 from patronage.sources.files import Location, NumberedRecords
-from patronage.sources.schemas import LEDGER, LEDGER_WRITES
+from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
+from patronage.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class Journal:
 
     def ledger(self) -> DataFrame:
         """The current row of every step of every run. A pending step carries the time its run was opened."""
-        writes = self._spark.read.schema(LEDGER_WRITES.schema).json(self._writes.folder.uri, mode="FAILFAST")
+        writes = self._read_writes()
         planned = writes.where(F.col("status") == PENDING).withColumns(
             {"started_at": F.col("written_at"), "completed_at": F.lit(None).cast("timestamp_ntz")}
         )
@@ -59,11 +60,27 @@ class Journal:
 
     def events(self) -> DataFrame:
         """The log as a typed table."""
+        return parse_lines(self._read_lines())
+
+    def tables(self) -> Tables:
+        """The journal in the shape of the three run-record tables."""
+        readers = {LEDGER: self.ledger, LEDGER_WRITES: self._read_writes, RUN_LOG: self._read_lines}
+        return Tables(lambda table: readers[table]())
+
+    def _read_writes(self) -> DataFrame:
+        return self._spark.read.schema(LEDGER_WRITES.schema).json(self._writes.folder.uri, mode="FAILFAST")
+
+    def _read_lines(self) -> DataFrame:
         line_id = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("line_id")
-        lines = self._spark.read.text(self._lines.folder.uri)
-        return parse_lines(lines.select(line_id, F.col("value").alias("log_line")))
+        return self._spark.read.text(self._lines.folder.uri).select(line_id, F.col("value").alias("log_line"))
 
     def _write(self, run_id: str, step: str, status: str, **details: int | str | None) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
         change = {"run_id": run_id, "step_name": step, "status": status, "written_at": now}
         self._writes.add({"write_id": self._writes.count + 1} | change | details)
+
+
+def read_run_records(spark: SparkSession, folder: str) -> Tables:
+    """The run-record tables in a folder, or its journal if it is the output folder of a refresh."""
+    root = Location(spark, folder)
+    return Journal(root).tables() if (root / "ledger").exists() else read_tables(spark, folder)

@@ -26,9 +26,9 @@ MODEL_NAME = "churn_model"
 COMPARISON_TABLE = "churn_model_comparison"
 
 
-def churn_examples(base: CustomerBase) -> TimeSplit:
+def churn_examples(base: CustomerBase, hold_out: bool = True) -> TimeSplit:
     """A labelled training set and the later test examples, both of customers who had been active."""
-    training, test = split_by_time(base, CHURN_SILENCE_DAYS)
+    training, test = split_by_time(base, CHURN_SILENCE_DAYS, hold_out)
     was_active = F.col("recency_days").isNotNull()
     return TimeSplit(training_set(training.where(was_active), F.col("churned")), test.where(was_active))
 
@@ -79,6 +79,17 @@ def churn_probability_model(spark: SparkSession, data_dir: str, output_dir: str
     return scored.select("customer_id", "churned", "churn_probability")
 
 
+def current_churn_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's learned chance of going silent for the 90 days after the latest activity day.
+
+    This is the figure to act on. It is the model that :func:`churn_probability_model` puts to the test, trained
+    on the latest period instead. Customers who were never active have no row.
+    """
+    training, today = churn_examples(CustomerBase(read_tables(spark, data_dir)), hold_out=False)
+    scored = with_probability(fit_champion(training), today, "churn_probability")
+    return scored.select("customer_id", "churn_probability")
+
+
 def churn_model_challenger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, margin: float = 0.01
 ) -> DataFrame:

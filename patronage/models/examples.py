@@ -76,13 +76,15 @@ def _examples(snapshots: DataFrame, name: str, as_of: Column) -> DataFrame:
     )
 
 
-def split_by_time(base: CustomerBase, horizon_days: int) -> TimeSplit:
+def split_by_time(base: CustomerBase, horizon_days: int, hold_out: bool = True) -> TimeSplit:
     """Test on the last ``horizon_days``, and train on the same span before them.
 
     Training outcomes end on the day the test features are taken, so nothing later reaches a model. Both
-    snapshots come from one aggregate.
+    snapshots come from one aggregate. Without ``hold_out`` both move one span later: the test rows are then
+    the customers of today, whose outcomes are not known yet.
     """
-    days = {"training": F.date_sub(base.today, 2 * horizon_days), "test": F.date_sub(base.today, horizon_days)}
+    test_day = F.date_sub(base.today, horizon_days if hold_out else 0)
+    days = {"training": F.date_sub(test_day, horizon_days), "test": test_day}
     measures = {name: _snapshot(day, horizon_days) for name, day in days.items()}
     snapshots = pin(base.measure(measures, days["test"]))
     return TimeSplit(**{name: _examples(snapshots, name, day) for name, day in days.items()})

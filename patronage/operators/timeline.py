@@ -26,7 +26,8 @@ def join_nearest_day(rows: DataFrame, on: str, candidates: DataFrame, reach_days
     ``candidates`` has ``customer_id``, ``match_date`` and an integer ``match_rank``, of which the lowest
     wins within a day. A negative ``reach_days`` looks that far back from the date column ``on``, a positive
     one that far ahead; the day itself always counts. Rows are never paired with candidates: the answer is
-    worked out once per customer and day, and then looked up.
+    worked out once per customer and day, and then looked up. That splits a busy account by day, and adaptive
+    execution can split a single day further.
     """
     asked = rows.select("customer_id", on, F.lit(True).alias("is_asked"))
     offered = candidates.select("customer_id", F.col("match_date").alias(on), "match_rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start, seconds_between
 from patronage.functions.numbers import decimals_as_doubles
+from patronage.jobs.journal import read_run_records
 from patronage.operators.ledger import (
     COMPLETED,
     FAILED,
@@ -20,7 +21,6 @@ from patronage.operators.run_log import format_step_events, logged_step_statuses
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
 from patronage.sources.store import Store, publish
-from patronage.sources.tables import read_tables
 
 LOG_QUARANTINE = "run_log_quarantine"
 STEP_LOG_FOLDER = "step_log"
@@ -31,7 +31,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Order is that of ``write_id``, since clocks and deliveries are unreliable; a repeated write applies once.
     """
-    tables = read_tables(spark, data_dir)
+    tables = read_run_records(spark, data_dir)
     return publish(apply_writes(tables[LEDGER], tables[LEDGER_WRITES]), LEDGER.name, output_dir)
 
 
@@ -41,7 +41,7 @@ def latest_incomplete_run(spark: SparkSession, data_dir: str) -> DataFrame:
     That is the most recently started step whose status is not exactly COMPLETED, even if a newer run has
     finished since.
     """
-    return latest_incomplete(read_tables(spark, data_dir)[LEDGER])
+    return latest_incomplete(read_run_records(spark, data_dir)[LEDGER])
 
 
 def pending_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def pending_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``status`` is null for a step without a ledger row, and ``is_next`` marks where the run would go on.
     """
-    return remaining_steps(read_tables(spark, data_dir)[LEDGER])
+    return remaining_steps(read_run_records(spark, data_dir)[LEDGER])
 
 
 def run_log_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def run_log_read(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     One row per line id, with ``is_valid`` false and nulls for a line that is not a whole, dated event.
     """
-    lines = read_tables(spark, data_dir)[RUN_LOG].distinct().withColumn("original", F.col("log_line"))
+    lines = read_run_records(spark, data_dir)[RUN_LOG].distinct().withColumn("original", F.col("log_line"))
     broken = ~F.col("is_valid")
     events = pin(parse_lines(lines).withColumn("original", F.when(broken, F.col("original"))))
     quarantined = events.where(broken).select("line_id", F.col("original").alias("log_line"))
@@ -73,7 +73,7 @@ def run_log_write(
     Older writes go first, in ``appends`` portions, so that a collector can begin before the export ends.
     Like any log, the folder is only ever added to: exporting the same writes again repeats their lines.
     """
-    writes = pin(read_tables(spark, data_dir)[LEDGER_WRITES].distinct())
+    writes = pin(read_run_records(spark, data_dir)[LEDGER_WRITES].distinct())
     folder = Store(spark, output_dir).root / STEP_LOG_FOLDER
     for portion in split_ascending(writes, "write_id", appends):
         format_step_events(portion).write.mode("append").text(folder.uri)
@@ -95,7 +95,7 @@ def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["step_name", "run_month"]
     status = F.col("status")
     started = (
-        read_tables(spark, data_dir)[LEDGER]
+        read_run_records(spark, data_dir)[LEDGER]
         .where(F.col("started_at").isNotNull())
         .withColumn("run_month", month_start(F.col("started_at").cast("date")))
         .withColumn("seconds", seconds_between(F.col("completed_at"), F.col("started_at")))
@@ -117,7 +117,7 @@ def ledger_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``finding`` says which side lacks the step, or whether its status or its row count differs.
     """
-    tables = read_tables(spark, data_dir)
+    tables = read_run_records(spark, data_dir)
 
     def side(steps: DataFrame, name: str) -> DataFrame:
         renamed = {"status": f"{name}_status", "row_count": f"{name}_rows"}

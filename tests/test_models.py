@@ -12,6 +12,7 @@ from patronage.models.churn import (
     churn_model_challenger,
     churn_model_explanations,
     churn_probability_model,
+    current_churn_probabilities,
     load_model,
 )
 from patronage.models.clusters import customer_clusters
@@ -121,6 +122,12 @@ def test_fitted_profiles_have_settled(spark, data_dir):
         assert fit_of(moved.clip(0, 1)) <= fit_of(fitted) + 0.001
 
 
+def test_profiles_stay_as_they_are_when_nobody_has_a_month_yet(spark, tmp_path):
+    write_tables(tmp_path, {CUSTOMERS: [customer("future", "2026-02-01")]})
+    found = np.array(sorted(row[1:] for row in fit_activity_profiles(spark, tmp_path).collect()))
+    np.testing.assert_allclose(found, sorted((*profile[1:], 0) for profile in PROFILES), atol=1e-12)
+
+
 def test_clusters_are_stable_and_tighter_than_the_segments(spark, data_dir):
     scores = from_sql(data_dir, plain_sql("ltv_scores")).dropna(subset="recency_days")
     spend = scores.monetary_6mo_inr.clip(lower=0)
@@ -163,6 +170,14 @@ def test_churn_probabilities_beat_the_tiers_on_a_later_period(spark, sample_dir,
     assert load_model(Store(spark, output_dir)).stages[-1].numFeatures == len(FEATURES)
 
 
+def test_todays_probabilities_are_those_that_get_tested_90_days_later(spark, tmp_path):
+    tables = awkward_tables(seed=3)
+    today = from_spark(current_churn_probabilities(spark, write_tables(tmp_path / "today", tables)))
+    tables[EVENTS].append(event("c0", "2026-03-31"))
+    later = from_spark(churn_probability_model(spark, write_tables(tmp_path / "later", tables)))
+    assert today.churn_probability.to_dict() == pytest.approx(later.churn_probability.to_dict())
+
+
 def test_the_challenger_wins_only_by_the_margin(spark, sample_dir, rule_based, output_dir):
     found = from_spark(churn_model_challenger(spark, sample_dir, output_dir))
     ginis = {row.model: row.gini for row in Store(spark, output_dir).read(COMPARISON_TABLE).collect()}

@@ -11,6 +11,7 @@ from patronage.jobs.journal import Journal
 from patronage.jobs.refresh import Refresh, Results, load_then_refresh, refresh_results
 from patronage.operators.activity import MONTHLY_VIEW
 from patronage.operators.ledger import STEP_NAMES
+from patronage.plans.runs import ledger_log_reconcile, pending_steps, step_reliability
 from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 from tests.support import assert_matches_sql
@@ -79,6 +80,17 @@ def test_a_failure_halts_the_run_and_leaves_earlier_tables_readable(reopen, awkw
     assert dict(refresh.readable_rows().collect())["ltv_scoring"] == refresh.store.read("ltv_scores").count()
 
 
+def test_the_run_record_queries_read_the_journal(spark, reopen, output_dir):
+    with pytest.raises(Exception, match="made-up fault"):
+        reopen(FailingValue).run()
+    left = sorted(row[2:] for row in pending_steps(spark, output_dir).collect())
+    assert left == [(3, "FAILED", True), (4, "PENDING", False)]
+    assert [row.step_name for row in step_reliability(spark, output_dir).collect() if row.failed] == ["ltv_scoring"]
+    assert ledger_log_reconcile(spark, output_dir).select("step_name", "finding").collect() == [
+        ("churn_risk_score", "not_in_log")
+    ]
+
+
 def test_a_resume_runs_only_what_is_left(spark, reopen, awkward_dir, output_dir):
     with pytest.raises(Exception, match="made-up fault"):
         reopen(FailingValue).run()
