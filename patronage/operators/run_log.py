@@ -26,7 +26,7 @@ EVENT_SCHEMA = {
     "steps_to_skip": "ARRAY<STRING>",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -37,9 +37,24 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(found == kind, converted)
 
 
-def _computed_once(value: Column) -> Column:
-    """Spark copies an expression into every filter on its result, unless it comes out of a generator."""
-    return F.explode(F.array(value))
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a struct's fields as columns through a generator, which stops Spark from computing it once per use."""
+    return rows.select("*", F.inline(F.array(struct)))
+
+
+def _with_json_keys(lines: DataFrame) -> DataFrame:
+    """Add the known keys as variant columns, all null unless the line is exactly one well-formed JSON object.
+
+    ``from_json`` is lenient in two ways. It ignores whatever follows the first value, so the line is parsed in
+    a list that closes with the line's own hash, which is reached only if nothing trails the object. And it
+    reads on after some errors inside a value, which shows only in its column for corrupt records.
+    """
+    seal = F.xxhash64("log_line").cast("string")
+    sealed = F.concat(F.lit('{"objects":['), "log_line", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    members = ", ".join(f"`{key}` VARIANT" for key in EVENT_SCHEMA)
+    parsed = F.from_json(sealed, f"objects ARRAY<STRUCT<{members}, seal STRING>>, corrupt STRING", _STRICT_JSON)
+    is_whole = F.col("corrupt").isNull() & (F.get("objects", 1).seal == seal)
+    return _with_fields(_with_fields(lines, parsed), F.when(is_whole, F.get("objects", 0)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -48,26 +63,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A valid line is one whole JSON object with an event type and a readable timestamp; any other line gives
     nulls. A key of the wrong type is null and leaves its line valid.
     """
-    # from_json stops at the end of the first value and ignores what follows. The line is therefore parsed
-    # inside a list that closes with the line's own hash, which is reached only if nothing trails the object.
-    seal = F.xxhash64("log_line")
-    sealed = F.concat(F.lit("["), "log_line", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    members = ", ".join(f"`{key}` VARIANT" for key in EVENT_SCHEMA)
-    objects = F.from_json(sealed, f"ARRAY<STRUCT<{members}, seal BIGINT>>", _STRICT_JSON)
-
-    values = {key: _typed(F.get("objects", 0)[key], kind) for key, kind in EVENT_SCHEMA.items()}
-    is_event = (F.get("objects", 1).seal == seal) & values["event_type"].isNotNull()
+    values = {key: _typed(F.col(key), kind) for key, kind in EVENT_SCHEMA.items()}
+    time_text = F.when(values["event_type"].isNotNull(), values.pop("timestamp"))
+    events = _with_fields(_with_json_keys(lines), F.struct(time_text.alias("time_text")))
     is_valid = F.col("logged_at").isNotNull()
-    return (
-        lines.withColumn("objects", _computed_once(objects))
-        .withColumn("timestamp", _computed_once(F.when(is_event, values.pop("timestamp"))))
-        .withColumn("logged_at", _computed_once(parse_instant(F.col("timestamp"))))
-        .select(
-            *lines.drop("log_line").columns,
-            is_valid.alias("is_valid"),
-            "logged_at",
-            *[F.when(is_valid, value).alias(key) for key, value in values.items()],
-        )
+    return _with_fields(events, F.struct(parse_instant(F.col("time_text")).alias("logged_at"))).select(
+        *lines.drop("log_line").columns,
+        is_valid.alias("is_valid"),
+        "logged_at",
+        *[F.when(is_valid, value).alias(key) for key, value in values.items()],
     )
 
 

@@ -1,6 +1,7 @@
 """Reading and writing the JSON Lines log. All lines here, whole or corrupted, are made up for the tests."""
 
 import json
+import random
 from pathlib import Path
 
 from patronage.operators.run_log import parse_lines
@@ -32,6 +33,25 @@ def test_only_one_whole_object_is_valid_and_the_rest_is_quarantined_unchanged(sp
     assert sorted(Store(spark, output_dir).read(LOG_QUARANTINE).collect()) == list(enumerate(invalid))
 
 
+def test_randomly_damaged_lines_are_valid_exactly_if_they_are_still_json(spark):
+    draw = random.Random(1)
+    rest = ', "steps_to_skip": ["a", "b"], "error": "x\\ty", "row_count": 10, "resume": true, "extra": {"n": [1]}}'
+
+    def damaged():
+        at = draw.randrange(len(rest))
+        return f"{{{HEAD}" + rest[:at] + draw.choice(["", *'{}[]",:\\0e \t']) + rest[at + draw.randrange(4) :]
+
+    def is_json(line):
+        try:
+            return bool(json.loads(line))
+        except ValueError:
+            return False
+
+    lines = sorted({damaged() for _ in range(20_000)})
+    events = parse(spark, lines)
+    assert [line for line, event in zip(lines, events, strict=True) if event.is_valid != is_json(line)] == []
+
+
 def test_a_key_of_another_type_is_null(spark):
     cases = [
         ("run_id", '" \\u00e9\\n"', " é\n"),
