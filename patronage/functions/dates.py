@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def as_day(day: date | str | None) -> Column:
     """A date as a column. ``None`` gives a null date, which fails every comparison."""
-    return F.lit(day).cast("date")
+    return F.lit(day and str(day)).cast("date")
 
 
 def month_start(day: Column | str) -> Column:

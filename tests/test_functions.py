@@ -1,7 +1,9 @@
 """Column expressions on hand-worked cases."""
 
+import re
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 from math import floor
 
 import pytest
@@ -88,6 +90,27 @@ def test_values_must_have_their_plain_form(spark, kind, accepted, refused):
     check(spark, lambda text: parse_value(text, kind), ["string"], cases)
 
 
+@pytest.mark.parametrize(
+    ("kind", "sound", "shape", "convert"),
+    [
+        (DATE, "2024-02-29", r"\d{4}-\d\d-\d\d", day),
+        (TIME, "2025-10-30T20:50:50", r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d", moment),
+        (INT, "-214748364", r"-?\d+", lambda text: int(text) if -(2**31) <= int(text) < 2**31 else None),
+        (MONEY, "-" + "9" * 16 + ".5", r"-?0*\d{1,16}(\.\d\d?)?", Decimal),
+    ],
+)
+def test_every_one_character_change_is_judged_as_python_would(spark, kind, sound, shape, convert):
+    def expected(text):
+        try:
+            return convert(text) if re.fullmatch(shape, text, re.ASCII) else None
+        except ValueError:
+            return None
+
+    edits = product(range(len(sound) + 1), ["", *"0123456789-+.:TZe \n"], (0, 1))
+    texts = sorted({sound[:at] + new + sound[at + removed :] for at, new, removed in edits})
+    check(spark, lambda text: parse_value(text, kind), ["string"], [(text, expected(text)) for text in texts])
+
+
 def test_instants_are_converted_to_utc(spark):
     cases = [
         ("2025-03-09T02:30:00Z", moment("2025-03-09T02:30:00")),
