@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -37,6 +39,11 @@ def counting(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions a row meets, for example how many thresholds it has passed."""
+    return sum([condition.cast("int") for condition in conditions], F.lit(0))
+
+
 def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of the values that meet ``where``, and 0 rather than null when there are none."""
     value = F.col(value) if isinstance(value, str) else value

@@ -37,6 +37,7 @@ class Rules:
     value_months: int = 6
     trend_months: int = 3
     horizon_months: Mapping[str, int] = field(default_factory=HORIZON_MONTHS.copy)
+    # The limits between churn tiers, in days of silence and percent change in activity.
     critical_silence_days: int = CHURN_SILENCE_DAYS
     risky_silence_days: int = 45
     silence_after_drop_days: int = 30

@@ -172,7 +172,7 @@ def refresh_results(
     there is none, a new run starts.
     """
     refresh = Refresh(Results(read_tables(spark, data_dir), rules), Store(spark, output_dir))
-    status = refresh.status(refresh.run(resume))
+    status = refresh.status(refresh.run(resume)).orderBy("step_order")
     return status.select("run_id", "step_name", "step_order", "status", "result_table", "row_count")
 
 

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import percentile_rank
+from patronage.functions.numbers import count_true, percentile_rank
 from patronage.session import concurrently
 from patronage.sources.scratch import pin
 
@@ -74,11 +74,10 @@ def _tile(rows: DataFrame, metric: Column, row_key: Column, tiles: int) -> Colum
     ranked, count = _number(rows.select(metric.alias("value"), row_key.alias("key")), ["value", "key"])
     size, larger_tiles = divmod(count, tiles)
     openings = [tile * size + min(tile, larger_tiles) + 1 for tile in range(1, tiles)]
-    reached = [
+    return 1 + count_true(
         (metric > first.value) | ((metric == first.value) & (row_key >= first.key))
         for first in sorted(ranked.where(F.col("position").isin(openings)).collect())
-    ]
-    return sum([has_reached.cast("int") for has_reached in reached], F.lit(1))
+    )
 
 
 def exact_percentiles(

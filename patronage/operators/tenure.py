@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import as_day, month_difference, month_number, month_start
-from patronage.functions.numbers import MASK_BITS, counting
+from patronage.functions.numbers import MASK_BITS, count_true, counting
 from patronage.operators.activity import month_block, pack_months
 
 # The last day of the reporting period, unless a caller names another.
@@ -78,8 +78,8 @@ def weighted_group(key: Column, weights: Mapping[str, float]) -> Column:
     if min(weights.values()) < 0 or sum(weights.values()) <= 0:
         raise ValueError("weights must not be negative, and at least one must be positive")
     point = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53 * sum(weights.values())
-    passed = [(point >= bound).cast("int") for bound in accumulate(list(weights.values())[:-1])]
-    return F.get(F.lit(list(weights)), sum(passed, F.lit(0)))
+    index = count_true(point >= bound for bound in accumulate(list(weights.values())[:-1]))
+    return F.get(F.lit(list(weights)), index)
 
 
 def projected_chance(group: Column, month_index: Column, profiles: Sequence[Profile]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start
-from patronage.functions.numbers import decimals_as_doubles, total
+from patronage.functions.numbers import count_true, decimals_as_doubles, total
 from patronage.functions.rules import DEFAULT_RULES, QUINTILES, Rules
 from patronage.operators.activity import unify_activity
 from patronage.operators.customer_base import CustomerBase
@@ -129,7 +129,10 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     metrics = tile_metrics(rules)
     shares = [tile / QUINTILES for tile in range(1, QUINTILES)]
     ranked_by = features.withColumns(metrics)
-    cutoffs = dict(zip(metrics, ranked_by.approxQuantile(list(metrics), shares, 1 / QUANTILE_ACCURACY), strict=True))
-    tiles = {name: sum([(F.col(name) > cutoff).cast("int") for cutoff in cutoffs[name]], F.lit(1)) for name in metrics}
+    all_cutoffs = ranked_by.approxQuantile(list(metrics), shares, 1 / QUANTILE_ACCURACY)
+    tiles = {
+        name: 1 + count_true(F.col(name) > cutoff for cutoff in cutoffs)
+        for name, cutoffs in zip(metrics, all_cutoffs, strict=True)
+    }
     scores = "r_score", "f_score", "m_score", "rfm_segment"
     return with_segment(ranked_by.withColumns(tiles)).select(*features.columns, *scores)
