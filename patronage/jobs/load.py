@@ -17,7 +17,7 @@ from patronage.operators.validation import by_target, field_text, judge, stored_
 from patronage.session import concurrently
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE, Table
-from patronage.sources.scratch import pin, pin_split
+from patronage.sources.scratch import pin, spool
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables, stored_tables
 
@@ -35,7 +35,7 @@ _LANES = 4096
 def _route(judged: DataFrame) -> DataFrame:
     """Store judged records once, by ``destination``, so that each of the writes after it reads its share."""
     destination = F.when(F.col("fault").isNull(), F.col("target_table")).otherwise(_REJECTED)
-    return pin_split(judged.withColumn("destination", destination), "destination")
+    return spool(judged.withColumn("destination", destination), "destination")
 
 
 def _typed_tables(routed: DataFrame, *keep: str) -> dict[str, DataFrame]:

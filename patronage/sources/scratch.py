@@ -36,10 +36,14 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_split(frame: DataFrame, column: str) -> DataFrame:
-    """Like :func:`pin`, but stored by a column of few values, so that a filter on it reads only its share."""
+def spool(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`pin`, but stored as Parquet until the application ends.
+
+    Later passes read only the columns they need and know the table's size, and adaptive execution can split
+    a skewed join against it. With ``partition_by``, a filter on those columns reads only its share.
+    """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "split")
-    frame.write.partitionBy(column).parquet(folder.uri)
+    folder = scratch_folder(spark, "spool")
+    frame.write.partitionBy(*partition_by).parquet(folder.uri)
     folder.remove_on_exit()
     return spark.read.schema(frame.schema).parquet(folder.uri)
