@@ -1,23 +1,39 @@
-"""Each corpus operator applied with its usual settings to the whole ``documents`` table of a folder."""
+"""Each corpus operator applied with its usual settings to the whole ``documents`` table of a folder.
+
+Where plain SQL can state a result, it stands here for DuckDB, and the tests hold the query to it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.boilerplate import remove_boilerplate
-from patronage.llm.corpus import read_documents
+from patronage.llm.corpus import read_documents, read_labels
 from patronage.llm.mixing import Mix, plan_mix, repeating_weights
+from patronage.llm.personal_data import KINDS
+from patronage.llm.quality_classifier import classify_quality
 from patronage.llm.quality_rules import quality_verdicts
+from patronage.llm.sanitisation import sensitive_spans
+from patronage.llm.sentence_pieces import encode_documents
 from patronage.llm.simhash import near_duplicate_groups
+from patronage.llm.token_counts import count_tokens
+from patronage.llm.toxicity import classify_toxicity
+from patronage.llm.vocabularies import BYTE_BPE_FILE, SENTENCEPIECE_FILE, vocabulary_path
 
 TRAINING_MIX = Mix(repeating_weights([5, 2, 1]))
+CONTEXT_TOKENS = 1024
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned probability of being labelled good."""
+    return classify_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +43,68 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *measures, "base_failed", "kept", "good_probability")
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's finds by kind, a digest of where they are, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return sensitive_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that many sources share, and the number of lines it lost."""
     cleaned = remove_boilerplate(read_documents(spark, data_dir), count_as="n_removed_lines")
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether those overflow a context of 1,024."""
+    counts = count_tokens(read_documents(spark, data_dir), vocabulary_path(BYTE_BPE_FILE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from the confirmed toxic documents and the unlabelled corpus."""
+    return classify_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside the size and target of its source."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    model_file = vocabulary_path(SENTENCEPIECE_FILE, tokenizer_dir)
+    return encode_documents(read_documents(spark, data_dir), model_file, decode=True)
+
+
+TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
+WITH numbered AS (
+    SELECT row_number() OVER () AS row, doc_id, source, text, string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), lines AS (
+    SELECT row, doc_id, source, text IS NULL AS is_null, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+    FROM numbered
+), trimmed AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content FROM lines
+), judged AS (
+    SELECT *, content <> '' AND count(DISTINCT [source]) OVER (PARTITION BY content) >= 10 AS goes FROM trimmed
+)
+SELECT doc_id,
+       CASE WHEN NOT is_null THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') END AS text,
+       count(*) FILTER (goes) AS n_removed_lines
+FROM judged
+GROUP BY row, doc_id, is_null
+"""
