@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from patronage.catalog import queries, stream_jobs
+from patronage.jobs.load import append_rows, create_tables
 from patronage.operators.activity import register_views, unify_activity
 from patronage.session import build_session
 from patronage.sources.schemas import LOADABLE
@@ -83,6 +84,30 @@ def _add_read(commands: argparse.Action) -> None:
     command.set_defaults(run=run)
 
 
+def _add_append(commands: argparse.Action) -> None:
+    tables = {table.name: table for table in LOADABLE}
+    command = commands.add_parser("append", help="Append typed rows to a loaded table, or none if a constraint fails.")
+    command.add_argument("table", choices=tables)
+    command.add_argument("--from", dest="source", required=True, help="Parquet file or folder of the new rows")
+    command.add_argument("--output", required=True, help="folder of the loaded tables")
+    command.add_argument("--input", help="folder from which to copy the tables that the output does not have yet")
+
+    def run(args: argparse.Namespace) -> None:
+        spark = build_session()
+        store = Store(spark, args.output)
+        if args.input:
+            create_tables(store, read_tables(spark, args.input))
+        append_rows(store, tables[args.table], spark.read.parquet(args.source))
+
+    command.set_defaults(run=run)
+
+
+def _add_unused(commands: argparse.Action) -> None:
+    command = commands.add_parser("unused", help="List the table folders that the latest commit does not use.")
+    command.add_argument("--output", required=True, help="folder that jobs wrote to")
+    command.set_defaults(run=lambda args: print(*Store(build_session(), args.output).unused_folders(), sep="\n"))
+
+
 def _add_sql(commands: argparse.Action) -> None:
     command = commands.add_parser("sql", help="Run Spark SQL over the six tables, the activity views and results.")
     command.add_argument("statement")
@@ -117,9 +142,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="patronage", description="Customer analytics on Apache Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    _add_append(commands)
     _add_follow(commands)
     _add_read(commands)
     _add_sql(commands)
+    _add_unused(commands)
     for name, query in queries().items():
         _add_query(commands, name, query)
     args = parser.parse_args(argv)

@@ -103,8 +103,8 @@ def rfm_segment(recency: Column, frequency: Column, monetary: Column) -> Column:
 
 
 def tier_rank(tier: Column) -> Column:
-    """1 for the worst churn tier through 4 for the best."""
-    return F.array_position(F.lit(list(TIERS)), tier).cast("int")
+    """1 for the worst churn tier through 4 for the best, which any other label and null share."""
+    return F.when(tier == CRITICAL, 1).when(tier == AT_RISK, 2).when(tier == MONITOR, 3).otherwise(4)
 
 
 def valid_rating(csat_score: Column) -> Column:

@@ -11,6 +11,7 @@ from patronage.operators.activity import unify_activity
 from patronage.operators.lookup import absent_from
 from patronage.operators.ranking import split_ascending
 from patronage.operators.validation import RECORD_KEY, loadable_records, screen
+from patronage.sources.layout import by_hash
 from patronage.sources.schemas import INBOUND, LOADABLE, Table
 from patronage.sources.scratch import pin
 from patronage.sources.store import Store
@@ -47,19 +48,24 @@ class MaintainedTable(ABC):
         """The table as :meth:`catch_up` first built it."""
         return self.store.read(self._start)
 
-    def apply(self, records: DataFrame) -> None:
-        """Apply one increment of loadable records in one commit, passing over keys applied earlier."""
-        with self.store.commit():
-            if self._applied in self.store:
-                records = absent_from(records, self.store.read(self._applied), RECORD_KEY)
-            fresh = self.store.append(self._applied, records)
-            if not fresh.isEmpty():
-                is_activity = F.col("source").isNotNull()
-                self.update(
-                    fresh.where(is_activity).select("customer_id", "activity_date", "source", "amount"),
-                    fresh.where(~is_activity).select("customer_id", "signup_date"),
-                )
-                self.store.compact(self._applied)
+    def apply(self, records: DataFrame, increments: int = 1) -> None:
+        """Apply loadable records in ranges of ascending ``record_id``, each in a commit of its own.
+
+        Keys that were applied earlier are passed over. They are looked up once, not for every increment.
+        """
+        records = pin(records)
+        if self._applied in self.store:
+            records = pin(absent_from(records, self.store, self._applied, RECORD_KEY))
+        for increment in split_ascending(records, "record_id", increments):
+            with self.store.commit():
+                fresh = self.store.append(self._applied, increment, by_hash(self.store.spark, "record_key"))
+                if fresh.inputFiles():
+                    is_activity = F.col("source").isNotNull()
+                    self.update(
+                        fresh.where(is_activity).select("customer_id", "activity_date", "source", "amount"),
+                        fresh.where(~is_activity).select("customer_id", "signup_date"),
+                    )
+                    self.store.compact(self._applied)
 
     def catch_up(self, tables: Tables, increments: int) -> None:
         """Build the table if need be, then apply the inbound records in ranges of ascending ``record_id``.
@@ -71,6 +77,4 @@ class MaintainedTable(ABC):
             with self.store.commit():
                 self.build(unify_activity(tables, "amount"), tables)
                 self.store.snapshot(self.name, self._start)
-        records = pin(loadable_records(screen(tables[INBOUND]), tables, self.inputs))
-        for increment in split_ascending(records, "record_id", increments):
-            self.apply(increment)
+        self.apply(loadable_records(screen(tables[INBOUND]), tables, self.inputs), increments)

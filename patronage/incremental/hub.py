@@ -5,31 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.sets import merge_rows
+from patronage.operators.sets import merge_rows, overlay
 from patronage.operators.validation import screen, typed_rows
 from patronage.sources.schemas import CUSTOMERS, INBOUND
 from patronage.sources.scratch import pin
-from patronage.sources.store import publish
+from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 
+WINNING_RECORDS = "crm_winning_records"
 
-def latest_customer_rows(inbound: DataFrame) -> DataFrame:
-    """Each customer's well-formed record with the highest ``record_id``, as a hub row."""
-    latest = (
-        screen(inbound.where(F.col("target_table") == CUSTOMERS.name))
-        .where(F.col("fault").isNull())
-        .groupBy("record_key")
-        .agg(F.max_by("field_values", "record_id").alias("field_values"))
-    )
-    return typed_rows(latest, CUSTOMERS)
+
+def _latest_records(records: DataFrame) -> DataFrame:
+    latest = F.max("record_id").alias("record_id"), F.max_by("field_values", "record_id").alias("field_values")
+    return records.groupBy("record_key").agg(*latest)
 
 
 def crm_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the hub with the inbound customer records merged in, and show what happened to each row.
 
-    Unlike a load, which rejects a key that is stored, this lets the latest record win.
+    Unlike a load, which rejects a key that is stored, this lets the well-formed record with the highest
+    ``record_id`` win. A later delivery goes on from the hub in ``output_dir``, and loses to newer records there.
     """
-    tables = read_tables(spark, data_dir)
-    merged = pin(merge_rows(tables[CUSTOMERS], latest_customer_rows(tables[INBOUND]), [CUSTOMERS.key]))
-    publish(merged.drop("change_kind"), CUSTOMERS.name, output_dir)
+    tables, store = read_tables(spark, data_dir), Store(spark, output_dir)
+    hub, inbound = tables[CUSTOMERS], screen(tables[INBOUND].where(F.col("target_table") == CUSTOMERS.name))
+    records = inbound.where(F.col("fault").isNull()).select("record_key", "record_id", "field_values")
+    if CUSTOMERS.name in store:
+        hub = overlay(store.read(CUSTOMERS.name), hub, [CUSTOMERS.key])
+    if WINNING_RECORDS in store:
+        records = records.unionByName(store.read(WINNING_RECORDS))
+    with store.commit():
+        store.replace(WINNING_RECORDS, _latest_records(records))
+        merged = pin(merge_rows(hub, typed_rows(store.read(WINNING_RECORDS), CUSTOMERS), [CUSTOMERS.key]))
+        store.replace(CUSTOMERS.name, merged.drop("change_kind"))
     return merged

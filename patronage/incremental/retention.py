@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import pack_months, unpack_months
 from patronage.operators.cohorts import Cohorts
-from patronage.operators.lookup import key_filter
+from patronage.operators.lookup import look_up
 from patronage.operators.sets import merge_rows, union_all
 from patronage.plans.retention import RETENTION_TABLE
+from patronage.sources.layout import by_hash
 from patronage.sources.schemas import CUSTOMERS
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
@@ -34,15 +35,15 @@ class RetentionGrid(MaintainedTable):
         self._counts = f"{name}_counts"
 
     def build(self, activity: DataFrame, tables: Tables) -> None:
-        self.store.replace(self._state, self._state_rows(activity, tables[CUSTOMERS]))
+        layout = by_hash(self.store.spark, "customer_id")
+        self.store.replace(self._state, self._state_rows(activity, tables[CUSTOMERS]), layout)
         state = self.store.read(self._state)
         self._save_counts(*self._added_counts(state, known=state.limit(0)))
         self.store.replace(self.name, self._grid())
 
     def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
-        state_before = self.store.read(self._state)
+        known = look_up(self.store, self._state, union_all([activity, newcomers]).select("customer_id"))
         new = self.store.append(self._state, self._state_rows(activity, newcomers))
-        known = state_before.transform(key_filter(new.select("customer_id")))
         self._save_counts(*self._added_counts(new, known), self.store.read(self._counts))
         self.store.upsert(self.name, self._grid().exceptAll(self.read()), self.keys)
         self.store.compact(self._state, _merge_masks)

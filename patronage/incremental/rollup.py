@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numbers import decimals_as_doubles, total
 from patronage.incremental.base import MaintainedTable
-from patronage.operators.lookup import key_filter
+from patronage.operators.lookup import look_up
 from patronage.operators.sets import union_all
+from patronage.sources.layout import by_month
 from patronage.sources.schemas import MONEY_SUM, SOURCES
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
@@ -33,15 +34,15 @@ def _add_up(activity: DataFrame, *stored_cells: DataFrame) -> DataFrame:
 
 
 class DailyRollup(MaintainedTable):
-    """Rows and spend per id, day and source. An update writes only the cells that it touches."""
+    """Rows and spend per id, day and source. An update reads only its days and writes only its cells."""
 
     inputs = SOURCES
 
     def build(self, activity: DataFrame, tables: Tables) -> None:
-        self.store.replace(self.name, _add_up(activity))
+        self.store.replace(self.name, _add_up(activity), by_month("activity_date", "customer_id"))
 
     def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
-        stored = self.store.read(self.name, key_filter(activity.select(*_KEY)))
+        stored = look_up(self.store, self.name, activity.select(*_KEY))
         self.store.upsert(self.name, _add_up(activity, stored), _KEY)
 
 

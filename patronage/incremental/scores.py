@@ -7,27 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import as_day
-from patronage.functions.numbers import decimals_as_doubles
+from patronage.functions.dates import as_day, month_number, month_start, shift_months
+from patronage.functions.numbers import bit, decimals_as_doubles, total
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.incremental.base import MaintainedTable
 from patronage.operators.activity import latest_activity_day
-from patronage.operators.features import churn_measures, condense, per_customer, tally, value_measures, with_hub_rows
-from patronage.operators.lookup import key_filter
+from patronage.operators.features import tally
+from patronage.operators.lookup import look_up, narrowed
 from patronage.operators.scoring import CHURN_COLUMNS, VALUE_COLUMNS, with_churn_scores, with_value_scores
+from patronage.operators.sets import union_all
 from patronage.plans.scores import CHURN_TABLE, VALUE_TABLE
-from patronage.sources.schemas import CUSTOMERS
-from patronage.sources.scratch import pin
+from patronage.session import concurrently
+from patronage.sources.layout import by_hash, by_month, month_partition
+from patronage.sources.literals import small_frame
+from patronage.sources.schemas import CUSTOMERS, MONEY_SUM
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
 
 
+def _add_up(*addends: DataFrame) -> DataFrame:
+    """One row of totals per id, from rows that each have some of its columns."""
+    return (
+        union_all(addends)
+        .groupBy("customer_id")
+        .agg(
+            *[F.max(name).alias(name) for name in ("signup_date", "last_day")],
+            *[F.coalesce(F.bit_or(name), F.lit(0)).alias(name) for name in ("source_mask", "month_mask")],
+            *[total(name).alias(name) for name in ("last_3mo_activity", "prior_3mo_activity")],
+            total("monetary_6mo_inr").cast(MONEY_SUM).alias("monetary_6mo_inr"),
+        )
+    )
+
+
 class CustomerScores(MaintainedTable):
-    """Any ``columns`` of the value and churn scores, from the hub's ids and their condensed activity.
+    """Any ``columns`` of the value and churn scores, from one row of running totals per id.
 
-    The state holds single days only inside the scoring windows, so it grows with customers and not with
-    history. Only customers with new rows are scored again, unless everybody's scores can change: when the
-    latest activity day advances, or when the columns include quintiles.
+    New rows are added to the totals of their own ids. When the latest activity day advances, the totals are
+    corrected by just the days that cross a window's bound, which are read from daily sums stored by month.
+    Only then, or if the columns include quintiles, is every customer scored again.
     """
 
     def __init__(self, store: Store, name: str, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> None:
@@ -35,28 +52,46 @@ class CustomerScores(MaintainedTable):
         self._columns = columns
         self._rules = rules
         self._is_ranked = not set(columns) <= set(CHURN_COLUMNS)
-        self._state = f"{name}_state"
+        self._totals = f"{name}_totals"
+        self._days = f"{name}_days"
         self._today_mark = f"{name}_today"
 
     @property
     def _today(self) -> Column:
         return as_day(self.store.marks.get(self._today_mark))
 
+    @property
+    def _first_needed_day(self) -> Column:
+        """A month's start, since rolled-over bounds can step back: March 3 is followed by March 1."""
+        return F.add_months(month_start(self._today), -self._rules.lookback_months)
+
     def build(self, activity: DataFrame, tables: Tables) -> None:
         self.store.marks.pop(self._today_mark, None)
         self._advance(activity)
-        self.store.replace(self._state, self._condense(with_hub_rows(tally(activity), tables[CUSTOMERS])))
-        self.store.replace(self.name, self._score(self.store.read(self._state)))
+        self.store.replace(self._days, self._daily_sums(activity), by_month("activity_date"))
+        totals = _add_up(*self._additions(activity, tables[CUSTOMERS]))
+        self.store.replace(self._totals, totals, by_hash(self.store.spark, "customer_id"))
+        self.store.replace(self.name, self._score(self.store.read(self._totals)))
 
     def update(self, activity: DataFrame, newcomers: DataFrame) -> None:
+        store, before = self.store, self._today
         has_advanced = self._advance(activity)
-        new = self.store.append(self._state, self._condense(with_hub_rows(tally(activity), newcomers)))
+        additions = self._additions(activity, newcomers)
+        touched = union_all(additions).select("customer_id")
+        totals = _add_up(*additions, *(self._aged(before) if has_advanced else [look_up(store, self._totals, touched)]))
+
+        def save_totals() -> None:
+            if has_advanced:
+                store.replace(self._totals, totals, store.layout(self._totals))
+            else:
+                store.upsert(self._totals, totals, ["customer_id"])
+
+        concurrently(store.spark, [save_totals, lambda: store.append(self._days, self._daily_sums(activity))])
+        store.compact(self._days)
         if has_advanced or self._is_ranked:
-            self.store.replace(self.name, self._score(self.store.read(self._state)))
+            store.replace(self.name, self._score(store.read(self._totals)))
         else:
-            touched = self.store.read(self._state, key_filter(new.select("customer_id")))
-            self.store.upsert(self.name, self._score(touched), ["customer_id"])
-        self.store.compact(self._state, self._condense)
+            store.upsert(self.name, self._score(look_up(store, self._totals, touched)), ["customer_id"])
 
     def _advance(self, activity: DataFrame) -> bool:
         """Move the scoring day up to the latest day of ``activity``; tell whether it moved."""
@@ -66,14 +101,61 @@ class CustomerScores(MaintainedTable):
         self.store.marks[self._today_mark] = latest.isoformat()
         return True
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        return condense(rows, self._today, self._rules)
-
-    def _score(self, state: DataFrame) -> DataFrame:
-        measures = churn_measures(self._today, self._rules) | value_measures(self._today, self._rules)
-        features = per_customer(state, measures)
+    def _daily_sums(self, activity: DataFrame) -> DataFrame:
+        recent = activity.where(F.col("activity_date") >= self._first_needed_day)
+        sums = F.count("*").alias("activity_rows"), F.sum("amount").cast(MONEY_SUM).alias("amount")
+        return recent.groupBy("customer_id", "activity_date").agg(*sums)
+
+    def _window_terms(self, before: Column) -> list[Column]:
+        """What a day's rows and amount add to the totals when the scoring day moves from ``before`` to today."""
+        rules, day = self._rules, F.col("activity_date")
+        windows = {
+            "last_3mo_activity": (rules.in_last_period, "activity_rows"),
+            "prior_3mo_activity": (rules.in_prior_period, "activity_rows"),
+            "monetary_6mo_inr": (rules.in_value_window, "amount"),
+        }
+        terms = [F.when(rules.in_value_window(day, self._today), bit(month_number(day))).alias("month_mask")]
+        for name, (holds, value) in windows.items():
+            now, earlier = (holds(day, as_of).eqNullSafe(True).cast("int") for as_of in (self._today, before))
+            terms.append((F.col(value) * (now - earlier)).alias(name))
+        return terms
+
+    def _additions(self, activity: DataFrame, customers: DataFrame) -> list[DataFrame]:
+        kept = "customer_id", "source_mask", F.col("activity_date").alias("last_day")
+        terms = tally(activity).select(*kept, *self._window_terms(before=as_day(None)))
+        return [terms, customers.select("customer_id", "signup_date")]
+
+    def _aged(self, before: Column) -> list[DataFrame]:
+        """The stored totals, and the corrections that bring them from the scoring day ``before`` to today.
+
+        The value window covers only part of its first month, so whether that one is active is looked up anew.
+        Months that no window can reach any more are dropped.
+        """
+        rules, today, one_row = self._rules, self._today, small_frame(self.store.spark, [(0,)], "unused int")
+        start = shift_months(today, -rules.value_months)
+        stretches = [F.sequence(start, F.last_day(start))] if self._is_ranked else []
+        for months in sorted({rules.value_months, rules.trend_months, 2 * rules.trend_months}):
+            stretches.append(F.sequence(shift_months(F.coalesce(before, today), -months), shift_months(today, -months)))
+        crossing = one_row.select(F.explode(F.concat(*stretches)).alias("activity_date"))
+        corrections = narrowed(self.store, self._days, crossing).select("customer_id", *self._window_terms(before))
+
+        bounds = one_row.select(month_number(start), month_number(before), self._first_needed_day)
+        first_month, last_month, first_needed_day = bounds.first()
+        self.store.drop_partitions(self._days, range(month_partition(first_needed_day)))
+        whole_months = sum(bit(F.lit(month)) for month in range(first_month + 1, (last_month or 0) + 1))
+        stored = self.store.read(self._totals).withColumn("month_mask", F.col("month_mask").bitwiseAND(whole_months))
+        return [stored, corrections]
+
+    def _score(self, totals: DataFrame) -> DataFrame:
+        features = totals.where(F.col("signup_date").isNotNull()).withColumns(
+            {
+                "recency_days": F.datediff(self._today, "last_day"),
+                "frequency_months": F.bit_count("month_mask").cast("long"),
+                "source_diversity": F.bit_count("source_mask").cast("long"),
+            }
+        )
         if self._is_ranked:
-            features = with_value_scores(pin(features), self._rules)
+            features = with_value_scores(features, self._rules)
         return decimals_as_doubles(with_churn_scores(features, self._rules).select(*self._columns))
 
 

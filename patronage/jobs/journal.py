@@ -9,10 +9,10 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.ledger import COMPLETED, FAILED, PENDING, RUNNING, apply_writes
+from patronage.operators.ledger import COMPLETED, FAILED, PENDING, RUNNING, apply_writes, latest_incomplete
 from patronage.operators.run_log import STEP_EVENTS, parse_lines
 from patronage.sources.files import Location, NumberedRecords
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
@@ -51,12 +51,13 @@ class Journal:
         log.info("%s %s", event_type, details)
 
     def ledger(self) -> DataFrame:
-        """The current row of every step of every run. A pending step carries the time its run was opened."""
-        writes = self._read_writes()
-        planned = writes.where(F.col("status") == PENDING).withColumns(
-            {"started_at": F.col("written_at"), "completed_at": F.lit(None).cast("timestamp_ntz")}
-        )
-        return apply_writes(planned.select(*LEDGER.schema.names), writes)
+        """The current row of every step of every run. A pending step has no ``started_at``."""
+        return self._ledger(pending_since=F.lit(None))
+
+    def incomplete_run(self) -> str | None:
+        """The run whose unfinished step is the latest, by when it was started or else planned."""
+        found = latest_incomplete(self._ledger(pending_since=F.col("written_at"))).collect()
+        return found[0].run_id if found else None
 
     def events(self) -> DataFrame:
         """The log as a typed table."""
@@ -67,6 +68,13 @@ class Journal:
         readers = {LEDGER: self.ledger, LEDGER_WRITES: self._read_writes, RUN_LOG: self._read_lines}
         return Tables(lambda table: readers[table]())
 
+    def _ledger(self, pending_since: Column) -> DataFrame:
+        writes = self._read_writes()
+        planned = writes.where(F.col("status") == PENDING).withColumns(
+            {"started_at": pending_since.cast("timestamp_ntz"), "completed_at": F.lit(None).cast("timestamp_ntz")}
+        )
+        return apply_writes(planned.select(*LEDGER.schema.names), writes)
+
     def _read_writes(self) -> DataFrame:
         return self._spark.read.schema(LEDGER_WRITES.schema).json(self._writes.folder.uri, mode="FAILFAST")
 

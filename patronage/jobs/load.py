@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numbers import total
 from patronage.operators.constraints import missing_required, repeated_keys
 from patronage.operators.lookup import key_filter
-from patronage.operators.sets import union_all, zero_filled
+from patronage.operators.sets import overlay, union_all, zero_filled
 from patronage.operators.validation import by_target, field_text, judge, stored_keys, typed_rows
 from patronage.session import concurrently
 from patronage.sources.literals import small_frame
@@ -156,11 +156,19 @@ def _in_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
     return laned.join(lanes, lanes.columns, "left_semi").drop("lane")
 
 
+def _unstage(store: Store, staged: DataFrame, resent: DataFrame) -> None:
+    """Take those ``staged`` batches that are ``resent`` out of the staging tables. Usually there are none."""
+    if not staged.join(resent, "batch_id", "left_semi").isEmpty():
+        stays = F.col("batch_id").isin(staged.join(resent, "batch_id", "left_anti").select("batch_id"))
+        names = [f"staged_{table.name}" for table in LOADABLE]
+        _write_all(store, store.replace, {name: store.read(name).where(stays) for name in names})
+
+
 def load_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or refuse each upload as a whole, and stage the accepted ones as ``staged_<table>``.
 
     A batch is judged alone against the stored tables. One faulty record refuses it; unknown customers are
-    only counted.
+    only counted. Batches from earlier deliveries stay, unless they are sent again and so judged anew.
     """
     tables, store = read_tables(spark, data_dir), Store(spark, output_dir)
     routed = _route(judge(tables[INBOUND], stored_keys(tables), within=["batch_id"]))
@@ -171,9 +179,14 @@ def load_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     verdict = F.when(F.col("faulty_records") == 0, "accepted").otherwise("refused")
     verdicts = zero_filled(faults, _orphans_per_batch(routed, tables[CUSTOMERS])).withColumn("verdict", verdict)
+    is_accepted = F.col("verdict") == "accepted"
     with store.commit():
+        earlier = store.read(VERDICTS) if VERDICTS in store else None
         store.replace(VERDICTS, verdicts)
-        accepted = _in_batches(routed, store.read(VERDICTS).where(F.col("verdict") == "accepted"))
-        staged = {f"staged_{name}": rows for name, rows in _typed_tables(accepted, "batch_id").items()}
-        _write_all(store, store.replace, staged)
+        verdicts = store.read(VERDICTS)
+        if earlier is not None:
+            _unstage(store, earlier.where(is_accepted), verdicts)
+            store.replace(VERDICTS, overlay(verdicts, earlier, ["batch_id"]))
+        accepted = _typed_tables(_in_batches(routed, verdicts.where(is_accepted)), "batch_id")
+        _write_all(store, store.append, {f"staged_{name}": rows for name, rows in accepted.items()})
     return store.read(VERDICTS)

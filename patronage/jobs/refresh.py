@@ -22,7 +22,7 @@ from patronage.operators.activity import register_views, unpack_months
 from patronage.operators.cohorts import Cohorts
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import all_month_masks, churn_measures, recent_months, value_measures
-from patronage.operators.ledger import COMPLETED, RUNNING, STEP_NAMES, latest_incomplete
+from patronage.operators.ledger import COMPLETED, RUNNING, STEP_NAMES
 from patronage.operators.run_log import STEP_EVENTS
 from patronage.operators.scoring import churn_table, value_table, with_churn_scores, with_value_scores
 from patronage.plans.retention import RETENTION_TABLE
@@ -92,6 +92,9 @@ class Refresh:
         if finished:
             # Views end with their session, so those of a finished step have to be defined again.
             self._results.views()
+        for step in self._steps:
+            if step.table in self.store:
+                self.store.register(step.table)
         for step in self._steps:
             if step.name not in finished:
                 self._run_step(run_id, step)
@@ -100,8 +103,7 @@ class Refresh:
 
     def incomplete_run(self) -> str | None:
         """The id of the run that a resume would continue."""
-        found = latest_incomplete(self.journal.ledger()).collect()
-        return found[0].run_id if found else None
+        return self.journal.incomplete_run()
 
     def status(self, run_id: str) -> DataFrame:
         """The run's ledger rows, each with its ``step_order`` and ``result_table``."""

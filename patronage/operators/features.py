@@ -12,48 +12,28 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import month_number, month_start, numbered_month
+from patronage.functions.dates import month_number, numbered_month
 from patronage.functions.numbers import MASK_BITS, bit, count_bits, total
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.operators.activity import month_block, pack_months, source_bit
 from patronage.operators.sets import union_all
-from patronage.sources.schemas import MONEY_SUM
 
 Measures = Mapping[str, Column]
 
 
 def tally(activity: DataFrame) -> DataFrame:
-    """Give activity rows the ``source_mask`` and ``activity_rows`` that measures add up.
-
-    Measures work alike on these rows and on the sums of them that :func:`condense` makes.
-    """
+    """Give activity rows the ``source_mask`` and ``activity_rows`` that measures add up."""
     return activity.withColumns({"source_mask": source_bit(F.col("source")), "activity_rows": F.lit(1)})
 
 
-def condense(rows: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shrink tallies and hub rows to what scoring on ``as_of`` or any later day needs.
-
-    That is one row per customer and day inside the scoring windows, and one row for all earlier days. The
-    cut is at a month's start, since rolled-over bounds can step back: March 3 is followed by March 1.
-    """
-    day = F.col("activity_date")
-    recent_day = F.when(day >= F.add_months(month_start(as_of), -rules.lookback_months), day)
-    return (
-        rows.groupBy("customer_id", recent_day.alias("recent_day"))
-        .agg(
-            F.max("signup_date").alias("signup_date"),
-            F.max(day).alias("activity_date"),
-            F.bit_or("source_mask").alias("source_mask"),
-            F.sum("activity_rows").alias("activity_rows"),
-            F.sum("amount").cast(MONEY_SUM).alias("amount"),
-        )
-        .drop("recent_day")
-    )
+def _dated(day: Column | None) -> Column:
+    """The day on which measures count a row: its ``activity_date``, unless they are given another."""
+    return F.col("activity_date") if day is None else day
 
 
-def recency_days(as_of: Column) -> Column:
+def recency_days(as_of: Column, day: Column | None = None) -> Column:
     """Days from the last activity on or before ``as_of`` to that day; null without any."""
-    day = F.col("activity_date")
+    day = _dated(day)
     return F.datediff(as_of, F.max(F.when(day <= as_of, day)))
 
 
@@ -62,23 +42,23 @@ def silent_after(as_of: Column) -> Column:
     return F.count_if(F.col("activity_date") > as_of) == 0
 
 
-def value_measures(as_of: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+def value_measures(as_of: Column, rules: Rules = DEFAULT_RULES, day: Column | None = None) -> dict[str, Column]:
     """Recency, frequency, spend and source diversity as they stood on ``as_of``."""
-    day = F.col("activity_date")
+    day = _dated(day)
     in_window = rules.in_value_window(day, as_of)
     return {
-        "recency_days": recency_days(as_of),
+        "recency_days": recency_days(as_of, day),
         "frequency_months": count_bits(F.when(in_window, bit(month_number(day)))),
         "monetary_6mo_inr": total("amount", in_window),
         "source_diversity": count_bits(F.when(day <= as_of, F.col("source_mask"))),
     }
 
 
-def churn_measures(as_of: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+def churn_measures(as_of: Column, rules: Rules = DEFAULT_RULES, day: Column | None = None) -> dict[str, Column]:
     """Recency and the activity in the two trend periods as they stood on ``as_of``."""
-    day = F.col("activity_date")
+    day = _dated(day)
     return {
-        "recency_days": recency_days(as_of),
+        "recency_days": recency_days(as_of, day),
         "last_3mo_activity": total("activity_rows", rules.in_last_period(day, as_of)),
         "prior_3mo_activity": total("activity_rows", rules.in_prior_period(day, as_of)),
     }

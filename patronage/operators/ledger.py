@@ -31,6 +31,12 @@ def digest_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def merge_digests(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The digest of the writes behind two digests."""
+    latest = [F.max(name).alias(name) for name in one.columns if name not in STEP_KEY]
+    return one.unionByName(other).groupBy(*STEP_KEY).agg(*latest)
+
+
 def apply_digest(ledger: DataFrame, digest: DataFrame) -> DataFrame:
     """The ledger as if the digested writes had been applied one by one.
 

@@ -1,19 +1,20 @@
-"""Finding a batch's keys in a much larger table without shuffling that table."""
+"""Finding a batch's keys in a much larger table without reading or shuffling all of that table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import MASK_BITS, bit
+from patronage.sources.store import Store, Transform
 
 # The filter has 2**20 words of 64 bits. It lets through about 1% of other keys at five million keys.
 _WORD_INDEX_BITS = 20
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(keys: DataFrame) -> Transform:
     """A Bloom filter over the rows of ``keys``, for frames that have the same columns and types.
 
     It keeps every row that matches and a few that do not, so an exact step must follow. What is broadcast
@@ -29,11 +30,34 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(F.broadcast(words), may_match, "left_semi")
 
 
-def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows of ``history`` that match a row of ``keys``, which is read twice."""
-    return history.transform(key_filter(keys)).join(keys, keys.columns, "left_semi")
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their OR as a balanced tree, since a long chain would overflow the planner's stack."""
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:]) if middle else conditions[0]
 
 
-def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys are not in ``history``. ``rows`` is read twice."""
-    return rows.join(history.transform(key_filter(rows.select(*keys))), list(keys), "left_anti")
+def narrowed(store: Store, name: str, keys: DataFrame, then: Transform | None = None) -> DataFrame:
+    """The part of a laid-out table in which ``keys`` can lie, going by its storage alone.
+
+    That is their partitions, and in those the range of the sort column that they span. Both reach the scan as
+    literals, so other files and row groups are skipped however many keys there are.
+    """
+    layout = store.layout(name)
+    column = layout.order[0]
+    touched = keys.groupBy(F.expr(layout.partition)).agg(F.min(column), F.max(column)).collect()
+    in_range = _any_of([F.lit(False), *[F.col(column).between(low, high) for _, low, high in sorted(touched)]])
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        return then(rows.where(in_range)) if then else rows.where(in_range)
+
+    return store.read(name, within_reach, {partition for partition, _, _ in touched})
+
+
+def look_up(store: Store, name: str, keys: DataFrame) -> DataFrame:
+    """All rows of a laid-out table that match a row of ``keys``, and a few that do not. ``keys`` is read twice."""
+    return narrowed(store, name, keys, key_filter(keys))
+
+
+def absent_from(rows: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in a laid-out table."""
+    return rows.join(look_up(store, name, rows.select(*keys)), list(keys), "left_anti")

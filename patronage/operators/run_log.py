@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import iso_timestamp
 from patronage.functions.parsing import parse_instant
 from patronage.operators.ledger import COMPLETED, FAILED, RUNNING, STEP_NAMES
+from patronage.operators.sets import union_all
 
 # The log event that goes with each ledger status.
 STEP_EVENTS = {RUNNING: "step_started", COMPLETED: "step_completed", FAILED: "step_failed"}
@@ -48,13 +49,24 @@ def _with_json_keys(lines: DataFrame) -> DataFrame:
     ``from_json`` is lenient in two ways. It ignores whatever follows the first value, so the line is parsed in
     a list that closes with the line's own hash, which is reached only if nothing trails the object. And it
     reads on after some errors inside a value, which shows only in its column for corrupt records.
+
+    A variant refuses some sound JSON, such as an object that repeats a key. A line that fails is therefore
+    judged again without converting anything, and if it is whole, its keys are converted one by one.
     """
     seal = F.xxhash64("log_line").cast("string")
     sealed = F.concat(F.lit('{"objects":['), "log_line", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"`{key}` VARIANT" for key in EVENT_SCHEMA)
-    parsed = F.from_json(sealed, f"objects ARRAY<STRUCT<{members}, seal STRING>>, corrupt STRING", _STRICT_JSON)
-    is_whole = F.col("corrupt").isNull() & (F.get("objects", 1).seal == seal)
-    return _with_fields(_with_fields(lines, parsed), F.when(is_whole, F.get("objects", 0)))
+
+    def parse(*keys: str) -> Column:
+        members = "".join(f"`{key}` VARIANT, " for key in keys)
+        return F.from_json(sealed, f"objects ARRAY<STRUCT<{members}seal STRING>>, corrupt STRING", _STRICT_JSON)
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed.corrupt.isNull() & (F.get(parsed.objects, 1).seal == seal)
+
+    singly = [F.from_json("log_line", f"`{key}` VARIANT", _STRICT_JSON)[key].alias(key) for key in EVENT_SCHEMA]
+    members = F.when(is_whole(F.struct("objects", "corrupt")), F.get("objects", 0).dropFields("seal"))
+    members = members.when(F.exists(F.array(parse()), is_whole), F.struct(*singly))
+    return _with_fields(_with_fields(lines, parse(*EVENT_SCHEMA)), members)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -102,22 +114,37 @@ def logged_step_statuses(events: DataFrame) -> DataFrame:
     )
 
 
-def summarize_runs(events: DataFrame) -> DataFrame:
-    """The state of each run, given its valid events once each."""
+def run_totals(events: DataFrame) -> DataFrame:
+    """What each valid event adds to the totals of its run."""
     event_type = F.col("event_type")
-    is_failure = event_type == STEP_EVENTS[FAILED]
-    steps_completed = F.count_distinct(F.when(event_type == STEP_EVENTS[COMPLETED], F.col("step")))
-    state = (
-        F.when(steps_completed >= len(STEP_NAMES), "finished")
-        .when(F.max_by(is_failure, "line_id"), "failed")
-        .otherwise("open")
+    is_failure, completed = event_type == STEP_EVENTS[FAILED], event_type == STEP_EVENTS[COMPLETED]
+    return events.select(
+        "run_id",
+        (event_type == STEP_EVENTS[RUNNING]).cast("long").alias("step_starts"),
+        is_failure.cast("long").alias("failures"),
+        (event_type == "resume_started").cast("long").alias("resumes"),
+        F.col("logged_at").alias("first_logged_at"),
+        F.col("logged_at").alias("last_logged_at"),
+        F.when(completed & F.col("step").isNotNull(), F.array("step")).alias("completed_steps"),
+        F.struct("line_id", is_failure.alias("is_failure")).alias("last_line"),
     )
-    return events.groupBy("run_id").agg(
-        F.count_if(event_type == STEP_EVENTS[RUNNING]).alias("step_starts"),
-        F.count_if(is_failure).alias("failures"),
-        F.count_if(event_type == "resume_started").alias("resumes"),
-        steps_completed.alias("steps_completed"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.max("logged_at").alias("last_logged_at"),
-        state.alias("run_state"),
+
+
+def add_run_totals(*totals: DataFrame) -> DataFrame:
+    """The state of each run, from the :func:`run_totals` of events and from earlier results of this function."""
+    steps = F.array_distinct(F.flatten(F.collect_set("completed_steps")))
+    last_line = F.max("last_line")
+    state = F.when(F.size(steps) >= len(STEP_NAMES), "finished").when(last_line.is_failure, "failed").otherwise("open")
+    return (
+        union_all(totals)
+        .groupBy("run_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("step_starts", "failures", "resumes")],
+            F.size(steps).cast("long").alias("steps_completed"),
+            F.min("first_logged_at").alias("first_logged_at"),
+            F.max("last_logged_at").alias("last_logged_at"),
+            state.alias("run_state"),
+            steps.alias("completed_steps"),
+            last_line.alias("last_line"),
+        )
     )

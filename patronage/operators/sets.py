@@ -20,6 +20,11 @@ def zero_filled(spine: DataFrame, counts: DataFrame) -> DataFrame:
     return spine.join(counts, keys, "left").fillna(0, [name for name in counts.columns if name not in keys])
 
 
+def overlay(preferred: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``preferred``, and those of ``others`` whose keys it lacks."""
+    return preferred.unionByName(others.join(preferred, list(keys), "left_anti"))
+
+
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with ``incoming`` upserted, and each row's ``change_kind``: inserted, updated or unchanged."""
     values = F.struct(*[name for name in stored.columns if name not in keys])

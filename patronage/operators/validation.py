@@ -14,6 +14,7 @@ from patronage.functions.parsing import parse_value
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all
 from patronage.sources.schemas import DATE, LOADABLE, MONEY, SOURCES, TEXT, Table
+from patronage.sources.scratch import spool
 from patronage.sources.tables import Tables
 
 RECORD_KEY = ("target_table", "record_key")
@@ -73,9 +74,9 @@ def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -
 
     A key that is not ``taken`` goes to its lowest well-formed ``record_id``, separately for each value of
     the columns ``within``. The winners are joined back by id, not by key, so the records that claim one
-    key never meet in one task, however many they are.
+    key never meet in one task, however many they are. ``inbound`` is read and screened once.
     """
-    screened = screen(inbound)
+    screened = spool(screen(inbound.dropDuplicates(["record_id"])))
     claims = (
         screened.where(F.col("fault").isNull())
         .groupBy(*RECORD_KEY, *within)
@@ -83,8 +84,7 @@ def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -
     )
     winners = _without_taken(claims, screened, taken).select("record_id", F.lit(True).alias("has_key"))
     fault = F.coalesce("fault", F.when(F.col("has_key").isNull(), "duplicate_key"))
-    records = screened.dropDuplicates(["record_id"])
-    return records.join(winners, "record_id", "left").withColumn("fault", fault).drop("has_key")
+    return screened.join(winners, "record_id", "left").withColumn("fault", fault).drop("has_key")
 
 
 def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:

@@ -15,6 +15,7 @@ from patronage.operators.features import nested, value_measures
 from patronage.operators.history import HISTORY_COLUMNS, month_end_scores, tier_moves
 from patronage.operators.scoring import with_value_scores
 from patronage.operators.sets import union_all
+from patronage.sources.layout import by_month, month_partition
 from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 
@@ -41,9 +42,13 @@ def churn_tier_history(
         history = base.churn_scores(day).withColumn("month_end", day).select(*HISTORY_COLUMNS)
     else:
         raise ValueError(f"{month_end} is not the last day of a month")
-    store = Store(spark, output_dir)
+    store, layout = Store(spark, output_dir), by_month("month_end")
     with store.commit():
-        store.replace_partitions(HISTORY_TABLE, history, "month_end")
+        if month_end is None or HISTORY_TABLE not in store:
+            store.replace(HISTORY_TABLE, history, layout)
+        else:
+            store.drop_partitions(HISTORY_TABLE, [month_partition(month_end)])
+            store.append(HISTORY_TABLE, history)
     return store.read(HISTORY_TABLE)
 
 

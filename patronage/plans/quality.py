@@ -150,13 +150,18 @@ def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of rows that are equal in everything but their key, and so inflate spend and activity."""
+    """Groups of rows that are equal in everything but their key, and so inflate spend and activity.
+
+    Rows are first counted by a hash, which needs no sort. Only those whose hash repeats are grouped exactly.
+    """
     tables = read_tables(spark, data_dir)
 
     def repeats(source: ActivitySource) -> DataFrame:
         day = F.col(source.date_column).cast("date").alias("activity_date")
+        hashed = tables[source].withColumn("row_hash", F.xxhash64(*source.schema.names[1:]))
+        repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
         return (
-            tables[source]
+            hashed.join(repeated.hint("shuffle_hash"), "row_hash", "left_semi")
             .groupBy(*source.schema.names[1:])
             .agg(F.min(source.key).alias("first_key"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)

@@ -12,27 +12,43 @@ from patronage.operators.ledger import (
     COMPLETED,
     FAILED,
     STEP_KEY,
+    apply_digest,
     apply_writes,
+    digest_writes,
     latest_incomplete,
+    merge_digests,
     remaining_steps,
 )
 from patronage.operators.ranking import exact_percentiles, split_ascending
 from patronage.operators.run_log import format_step_events, logged_step_statuses, parse_lines
+from patronage.operators.sets import overlay
+from patronage.sources.files import Deliveries
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
 from patronage.sources.store import Store, publish
 
 LOG_QUARANTINE = "run_log_quarantine"
+LEDGER_DIGEST = "run_checkpoints_digest"
 STEP_LOG_FOLDER = "step_log"
+# Inside each portion of the step log, and hidden from its readers: the ids of the writes that it holds.
+_EXPORTED = "_exported/write_ids"
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ledger with all waiting status writes applied, in the order in which they were made.
 
     Order is that of ``write_id``, since clocks and deliveries are unreliable; a repeated write applies once.
+    A later delivery goes on from the ledger in ``output_dir``, which keeps each step's deciding writes beside it.
     """
-    tables = read_run_records(spark, data_dir)
-    return publish(apply_writes(tables[LEDGER], tables[LEDGER_WRITES]), LEDGER.name, output_dir)
+    tables, store = read_run_records(spark, data_dir), Store(spark, output_dir)
+    ledger, digest = tables[LEDGER], digest_writes(tables[LEDGER_WRITES])
+    if LEDGER_DIGEST in store:
+        ledger = overlay(store.read(LEDGER.name), ledger, STEP_KEY)
+        digest = merge_digests(digest, store.read(LEDGER_DIGEST))
+    with store.commit():
+        store.replace(LEDGER_DIGEST, digest)
+        store.replace(LEDGER.name, apply_digest(ledger, store.read(LEDGER_DIGEST)))
+    return store.read(LEDGER.name)
 
 
 def latest_incomplete_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +87,21 @@ def run_log_write(
     """Append the status writes to a JSON Lines folder for a log collector, and read the whole folder back.
 
     Older writes go first, in ``appends`` portions, so that a collector can begin before the export ends.
-    Like any log, the folder is only ever added to: exporting the same writes again repeats their lines.
+    Each portion is a subfolder that appears whole, so after a stop or a rerun only the missing writes are added.
     """
-    writes = pin(read_run_records(spark, data_dir)[LEDGER_WRITES].distinct())
-    folder = Store(spark, output_dir).root / STEP_LOG_FOLDER
-    for portion in split_ascending(writes, "write_id", appends):
-        format_step_events(portion).write.mode("append").text(folder.uri)
+    writes = read_run_records(spark, data_dir)[LEDGER_WRITES].distinct()
+    portions = Deliveries(Store(spark, output_dir).root / STEP_LOG_FOLDER)
+    if exported := [(portion / _EXPORTED).uri for portion in portions]:
+        writes = writes.join(spark.read.parquet(*exported), "write_id", "left_anti")
+    for portion in split_ascending(pin(writes), "write_id", appends):
+        if not exported or not portion.isEmpty():
+            with portions.add() as draft:
+                format_step_events(portion).write.text(draft.uri)
+                portion.select("write_id").write.parquet((draft / _EXPORTED).uri)
     keys = "timestamp string, event_type string, run_id string, step string, row_count bigint, error string"
     key_list = F.array_join(F.sort_array(F.json_object_keys("value")), ",")
     return (
-        spark.read.text(folder.uri)
+        spark.read.text(portions.pattern)
         .select(F.from_json("value", keys).alias("event"), key_list.alias("json_keys"))
         .select("event.*", "json_keys")
         .withColumnRenamed("timestamp", "timestamp_text")

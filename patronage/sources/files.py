@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,8 +26,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    @property
+    def qualified_uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
     def contains(self, qualified_uri: str) -> bool:
-        return qualified_uri.startswith(self._fs.makeQualified(self._path).toString().rstrip("/") + "/")
+        return qualified_uri.startswith(self.qualified_uri + "/")
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
@@ -75,12 +86,34 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._path)
 
 
+class Deliveries:
+    """A folder of numbered subfolders, each of which appears whole or not at all. ``pattern`` matches them."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+        self.pattern = f"{folder.uri}/[0-9]*"
+
+    def __iter__(self) -> Iterator[Location]:
+        return (self._folder / name for name in self._folder.names())
+
+    @contextmanager
+    def add(self) -> Iterator[Location]:
+        """A hidden folder to fill, which becomes the next delivery unless the block fails."""
+        draft, number = OwnFolder(self._folder, "_drafts/delivery"), len(self._folder.names()) + 1
+        yield draft
+        draft.move_to(self._folder / f"{number:06d}")
+
+
 class NumberedRecords:
     """A folder of one-line JSON files, numbered from 1 in the order of writing."""
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self.count = max((int(name.partition(".")[0]) for name in folder.names()), default=0)
+        # The numbers have no gaps, so the last is found in a few probes without listing the folder.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        self.count = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
 
     def latest(self) -> dict | None:
         return json.loads((self.folder / self._name(self.count)).read_text()) if self.count else None
@@ -90,6 +123,9 @@ class NumberedRecords:
         self.folder.add_file(self._name(self.count + 1), json.dumps(record) + "\n")
         self.count += 1
 
+    def _lacks(self, number: int) -> bool:
+        return not (self.folder / self._name(number)).exists()
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:012d}.jsonl"

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import copy
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -19,15 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.sources.files import Location, NumberedRecords, OwnFolder
+from patronage.sources.layout import Layout
 from patronage.sources.literals import as_struct, small_frame
 from patronage.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Appended and upserted folders are folded into one beyond this number.
+# A partition's appended and upserted folders are merged beyond this number.
 MAX_FOLDERS = 16
-# A superseded folder stays for this many further commits, so that readers can finish.
-GRACE_COMMITS = 10
+# The hours for which a superseded folder stays, so that readers can finish.
+GRACE_SETTING, _GRACE_HOURS = "spark.patronage.graceHours", "24"
+# The catalog database in which published tables become views. Without one they are views of the session.
+DATABASE_SETTING = "spark.patronage.database"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,14 +41,25 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _split_path(path: str) -> tuple[str, int | None]:
+    """The folder of the write that a path belongs to, and its partition if the table has a layout."""
+    folder, _, partition = path.partition("/partition=")
+    return folder, int(partition) if partition else None
+
+
 @dataclass
 class _Entry:
-    """A table's folders: ``parts`` hold rows, and ``changes`` hold upserts to them by ``keys``."""
+    """A table's paths, oldest first: ``parts`` hold rows, and ``changes`` hold upserts to them by ``keys``."""
 
     schema: dict
-    parts: dict[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
+    parts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    change_sets: int = 0
+
+    def __post_init__(self) -> None:
+        self.layout = self.layout and Layout(*self.layout)
 
 
 class Store:
@@ -59,7 +75,7 @@ class Store:
         self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Entry] = {}
         self._commits = NumberedRecords(self.root / "_commits")
-        self._last_used: dict[OwnFolder, int] = {}
+        self._unused_since: dict[OwnFolder, float | None] = {}
         if saved := self._commits.latest():
             self.marks = saved["marks"]
             self._tables = {name: _Entry(**entry) for name, entry in saved["tables"].items()}
@@ -75,14 +91,22 @@ class Store:
         """The number of commits so far."""
         return self._commits.count
 
-    def read(self, name: str, key_filter: Transform = _unchanged) -> DataFrame:
-        """A table's rows. ``key_filter`` may look only at key columns, as it runs before upserts apply."""
+    def layout(self, name: str) -> Layout | None:
+        return self._tables[name].layout
+
+    def read(self, name: str, key_filter: Transform = _unchanged, partitions: Container[int] | None = None) -> DataFrame:
+        """A table's rows, or some ``partitions``. ``key_filter`` runs before upserts apply, so it may use only keys."""
         table = self._tables[name]
-        rows = key_filter(self._scan(list(table.parts.values()), StructType.fromJson(table.schema)))
-        if not table.changes:
+        parts, changes = (
+            [path for path in paths if partitions is None or _split_path(path)[1] in partitions]
+            for paths in (table.parts, table.changes)
+        )
+        rows = key_filter(self._scan(table, parts))
+        if not changes:
             return rows
-        stamped = StructType.fromJson(table.schema).add("change_set", "integer").add("deletes", "boolean")
-        return _apply_changes(rows, key_filter(self._scan(table.changes, stamped)), table.keys)
+        changed = key_filter(self._scan(table, changes, are_changes=True))
+        current = _newest(changed, table.keys).where(~F.col("deletes")).select(*rows.columns)
+        return current.unionByName(rows.join(changed, table.keys, "left_anti"))
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -97,91 +121,144 @@ class Store:
             raise
         self._remove_superseded()
 
-    def declare(self, name: str, schema: StructType | str) -> None:
+    def declare(self, name: str, schema: StructType | str, layout: Layout | None = None) -> None:
         """Create an empty table unless there is one of that name."""
-        self._tables.setdefault(name, _Entry(as_struct(schema).jsonValue()))
+        self._tables.setdefault(name, _Entry(as_struct(schema).jsonValue(), layout))
 
     def snapshot(self, name: str, as_name: str) -> None:
         """Keep a table's present rows under a second name, without copying them."""
         self._tables[as_name] = copy.deepcopy(self._tables[name])
 
     def publish(self, name: str, rows: DataFrame) -> int:
-        """Replace a table in a commit of its own; record, log and return the number of rows written."""
+        """Replace a table in a commit of its own and register it; record, log and return its number of rows."""
         with self.commit():
             self.replace(name, rows)
             # Counting reads only Parquet footers. An Observation would save that, but it leaves the session
             # unserializable in Spark 4.1, which breaks every MLlib model that holds a training summary.
             count = self.marks[f"{name}_rows_published"] = self.read(name).count()
+        self.register(name)
         log.info("wrote %d rows to %s in %s", count, name, self.root.uri)
         return count
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def register(self, name: str) -> None:
+        """Point the name of a published table in Spark's catalog at its current version."""
+        if database := self.spark.conf.get(DATABASE_SETTING, None):
+            [folder] = self._tables[name].parts
+            path = (self.root / folder).qualified_uri.replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+        else:
+            self.read(name).createOrReplaceTempView(name)
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._write(name, rows)
-        self._tables[name] = _Entry(rows.schema.jsonValue(), {folder.name: folder.name})
-
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the table's rows for each value of ``column`` that occurs in ``rows``; keep the others."""
-        labelled = rows.withColumn("partition", F.col(column)).hint("rebalance", "partition")
-        folder = self._write(name, labelled, "partition")
-        self.declare(name, rows.schema)
-        self._tables[name].parts |= {partition: f"{folder.name}/{partition}" for partition in folder.names()}
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as written, which is cheap to read again."""
-        folder = self._write(name, rows)
-        self.declare(name, rows.schema)
-        self._tables[name].parts[folder.name] = folder.name
-        return self._scan([folder.name], rows.schema)
+        self._tables[name] = _Entry(rows.schema.jsonValue(), layout, self._write(name, rows, layout))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
-        """Insert or replace ``rows`` by non-null ``keys``; those that meet ``delete`` remove their key.
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Add ``rows`` and return them as written, which is cheap to read again. A new table gets ``layout``."""
+        self.declare(name, rows.schema, layout)
+        table = self._tables[name]
+        paths = self._write(name, rows, table.layout)
+        table.parts = [*table.parts, *paths]
+        return self._scan(table, paths)
 
-        Only the given rows are written. The table is rewritten once in ``MAX_FOLDERS`` upserts.
-        """
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
+        """Insert or replace ``rows`` by non-null ``keys``, writing only them. Those that meet ``delete`` go."""
         deletes = F.lit(False) if delete is None else delete
         table = self._tables.get(name)
-        if table is None or not table.parts:
-            self.replace(name, rows.where(~deletes))
+        if table is None or not (table.parts or table.changes):
+            self.append(name, rows.where(~deletes))
             return
-        stamped = rows.withColumns({"change_set": F.lit(len(table.changes)), "deletes": deletes})
-        table.changes.append(self._write(name, stamped).name)
-        table.keys = list(keys)
+        table.keys, table.change_sets = list(keys), table.change_sets + 1
+        stamped = rows.withColumns({"change_set": F.lit(table.change_sets), "deletes": deletes})
+        table.changes += self._write(name, stamped, table.layout)
         self.compact(name)
 
+    def drop_partitions(self, name: str, partitions: Container[int | None]) -> None:
+        self._forget(self._tables[name], lambda path: _split_path(path)[1] in partitions)
+
     def compact(self, name: str, fold: Transform = _unchanged) -> None:
-        """Rewrite a table as ``fold`` of its rows, if it has grown to more than ``MAX_FOLDERS`` folders."""
-        table = self._tables[name]
-        if len(table.parts) + len(table.changes) > MAX_FOLDERS:
-            self.replace(name, fold(self.read(name)))
+        """Merge the folders of each partition that has over ``MAX_FOLDERS``, passing their rows through ``fold``.
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
+        The oldest folder holds the bulk. It is rewritten only once the others reach half its size, so a long
+        history adds nothing to the cost of a batch.
+        """
+        table, paths_of = self._tables[name], defaultdict(list)
+        for path in (*table.parts, *table.changes):
+            paths_of[_split_path(path)[1]].append(path)
+        outgrown, small = set(), set()
+        for partition, (bulk, *later) in paths_of.items():
+            if len(later) < MAX_FOLDERS:
+                continue
+            if 2 * sum((self.root / path).size() for path in later) >= (self.root / bulk).size():
+                outgrown.add(partition)
+            else:
+                small.update(later)
+        if outgrown:
+            rows = self.read(name, partitions=outgrown)
+            self.drop_partitions(name, outgrown)
+            self.append(name, fold(rows))
+        if parts := sorted(small.intersection(table.parts)):
+            self.append(name, fold(self._scan(table, parts)))
+        if changes := sorted(small.intersection(table.changes)):
+            merged = _newest(self._scan(table, changes, are_changes=True), table.keys)
+            table.changes += self._write(name, merged, table.layout)
+        self._forget(table, small.__contains__)
+
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that the latest commit does not name. They can go once no job is using them."""
+        written = {f"{name}/{folder}" for name in self for folder in (self.root / name).names()}
+        return [(self.root / folder).uri for folder in sorted(written - self._folders_in_use())]
+
+    def _folders_in_use(self) -> set[str]:
+        return {_split_path(path)[0] for table in self._tables.values() for path in (*table.parts, *table.changes)}
+
+    @staticmethod
+    def _forget(table: _Entry, is_gone: Callable[[str], bool]) -> None:
+        table.parts = [path for path in table.parts if not is_gone(path)]
+        table.changes = [path for path in table.changes if not is_gone(path)]
+
+    def _scan(self, table: _Entry, paths: Sequence[str], are_changes: bool = False) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if are_changes:
+            schema.add("change_set", "integer").add("deletes", "boolean")
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root.uri}/{folder}" for folder in folders])
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> OwnFolder:
-        folder = OwnFolder(self.root, f"{name}/v{self.version + 1}")
-        self._last_used[folder] = self.version
-        rows.write.partitionBy(*partition_by).parquet(folder.uri)
-        return folder
+        folders = sorted({f"{self.root.uri}/{_split_path(path)[0]}" for path in paths})
+        if table.layout is None:
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(schema.add("write", "string").add("partition", "long"))
+        wanted = ", ".join(repr(path.partition("/write=")[2].replace("partition=", "")) for path in paths)
+        rows = reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+        return rows.where(f"concat(write, '/', `partition`) IN ({wanted})").drop("write", "partition")
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> list[str]:
+        """Write a new folder and give its paths: itself, or one for each partition."""
+        folder = OwnFolder(self.root, f"{name}/{'write=' if layout else ''}v{self.version + 1}")
+        self._unused_since[folder] = None
+        if layout is None:
+            rows.write.parquet(folder.uri)
+            return [folder.name]
+        rows = rows.withColumn("partition", F.expr(layout.partition))
+        rows = rows.hint("rebalance", "partition") if layout.gather else rows
+        rows.sortWithinPartitions("partition", *layout.order).write.partitionBy("partition").parquet(folder.uri)
+        return [f"{folder.name}/{partition}" for partition in folder.names()]
 
     def _remove_superseded(self) -> None:
-        """Remove folders that this object wrote itself and that no recent commit names."""
-        in_use = [path for table in self._tables.values() for path in (*table.parts.values(), *table.changes)]
-        for folder, version in list(self._last_used.items()):
-            if any(path.startswith(folder.name) for path in in_use):
-                self._last_used[folder] = self.version
-            elif self.version - version > GRACE_COMMITS:
+        """Remove folders that this object wrote itself and that no commit has named for the grace period."""
+        in_use, now = self._folders_in_use(), time.monotonic()
+        grace = 3600 * float(self.spark.conf.get(GRACE_SETTING, _GRACE_HOURS))
+        for folder, since in list(self._unused_since.items()):
+            if since is None:
+                self._unused_since[folder] = None if folder.name in in_use else now
+            elif now - since >= grace:
                 folder.remove()
-                del self._last_used[folder]
+                del self._unused_since[folder]
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Let each key's newest change win. A key has at most one row per change set."""
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's newest change. A key has at most one row per folder."""
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("change_set")))
-    newest = changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col("deletes"))
-    return newest.select(*rows.columns).unionByName(rows.join(changes, keys, "left_anti"))
+    return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 def publish(result: DataFrame, name: str, output_dir: str | None) -> DataFrame:

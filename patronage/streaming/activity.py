@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import month_start
 from patronage.functions.numbers import count_bits
 from patronage.operators.activity import source_bit, unify_activity
-from patronage.operators.lookup import key_filter
-from patronage.operators.validation import loadable_records, screen
+from patronage.operators.lookup import absent_from, look_up
+from patronage.operators.validation import RECORD_KEY, screen, stored_keys, winning_claims
+from patronage.sources.layout import by_hash, by_month
 from patronage.sources.schemas import INBOUND, SOURCES
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
@@ -18,19 +19,26 @@ from patronage.streaming.runner import StreamJob
 
 
 class InboundActivity(StreamJob):
-    """Validates inbound records into an activity log with one row per source and key."""
+    """Validates inbound records into an activity log with one row per source and key.
+
+    The stored keys are copied once into sorted buckets, so that a batch need not scan the source tables.
+    """
 
     name = "inbound_activity"
     quarantine = "inbound_quarantine"
+    taken_keys = "inbound_taken_keys"
     inputs = (INBOUND,)
     keys = ("source", "record_key")
 
     def prepare(self) -> None:
+        by_key = by_hash(self.store.spark, "record_key")
         self.store.declare(self.quarantine, f"{INBOUND.schema.toNullable().toDDL()}, fault string")
         self.store.declare(
             self.name,
             "source string, record_key string, record_id bigint, customer_id string, activity_date date",
+            by_key,
         )
+        self.store.replace(self.taken_keys, stored_keys(self.static, SOURCES), by_key._replace(gather=True))
 
     def transform(self, streams: Tables) -> DataFrame:
         return screen(streams[INBOUND])
@@ -39,8 +47,9 @@ class InboundActivity(StreamJob):
         malformed = batch.where(F.col("fault").isNotNull()).drop("record_key").distinct()
         self.store.upsert(self.quarantine, malformed, ["record_id"])
 
-        arrivals = pin(loadable_records(batch, self.static, SOURCES).select(*self.read().columns))
-        holders = self.store.read(self.name, key_filter(arrivals.select(*self.keys)))
+        claims = pin(winning_claims(batch, SOURCES))
+        holders = look_up(self.store, self.name, claims.select(*self.keys))
+        arrivals = absent_from(claims, self.store, self.taken_keys, RECORD_KEY).select(*holders.columns)
         held_by = holders.select(*self.keys, F.col("record_id").alias("held_by"))
         # A record that was sent earlier takes the key from one that merely arrived earlier.
         wins = F.col("held_by").isNull() | (F.col("record_id") < F.col("held_by"))
@@ -60,6 +69,7 @@ class MonthlyActivity(StreamJob):
             self.name,
             "customer_id string, activity_month date, activity_rows bigint, active_sources bigint, "
             "last_activity_date date",
+            by_month("activity_month"),
         )
 
     def transform(self, streams: Tables) -> DataFrame:

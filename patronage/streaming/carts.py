@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.lookup import key_filter
+from patronage.operators.lookup import key_filter, look_up, narrowed
 from patronage.operators.sets import union_all
 from patronage.operators.timeline import join_nearest_day
+from patronage.sources.layout import by_month
 from patronage.sources.schemas import CART_EVENT, EVENTS, TRANSACTIONS
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
@@ -16,7 +17,7 @@ from patronage.streaming.runner import StreamJob
 
 
 class CartConversion(StreamJob):
-    """Matches new carts, and the stored carts within reach of a new purchase, with all purchase days.
+    """Matches new carts, and the stored carts within reach of a new purchase, with the purchase days after them.
 
     A stream-to-stream join would pair every cart of a busy account with each of its purchases that week,
     and could not report abandoned carts without dropping late rows. Here either side may arrive first.
@@ -31,7 +32,9 @@ class CartConversion(StreamJob):
         self.store.declare(
             self.name,
             "event_id string, customer_id string, cart_date date, purchase_date date, converted boolean",
+            by_month("cart_date", "customer_id"),
         )
+        self.store.declare(self.purchase_days, "customer_id string, match_date date", by_month("match_date"))
 
     def transform(self, streams: Tables) -> DataFrame:
         carts = streams[EVENTS].where(F.col("event_type") == CART_EVENT)
@@ -49,7 +52,9 @@ class CartConversion(StreamJob):
         reopened = self._carts_in_reach(self.store.append(self.purchase_days, new_days))
         carts = pin(union_all([batch.where(is_cart), reopened]).drop("match_date"))
 
-        known_days = self.store.read(self.purchase_days, key_filter(carts.select("customer_id")))
+        days_after = F.explode(F.sequence("cart_date", F.date_add("cart_date", self.reach_days))).alias("match_date")
+        of_customers = key_filter(carts.select("customer_id"))
+        known_days = narrowed(self.store, self.purchase_days, carts.select(days_after), of_customers)
         purchases = known_days.withColumn("match_rank", F.lit(0))
         match = F.col("match_date")
         changed = (
@@ -65,7 +70,7 @@ class CartConversion(StreamJob):
     def _carts_in_reach(self, purchase_days: DataFrame) -> DataFrame:
         cart_days = F.explode(F.sequence(F.date_sub("match_date", self.reach_days), "match_date"))
         in_reach = purchase_days.select("customer_id", cart_days.alias("cart_date"))
-        return self.store.read(self.name, key_filter(in_reach))
+        return look_up(self.store, self.name, in_reach)
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

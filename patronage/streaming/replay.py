@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +12,55 @@ from pyspark.sql import functions as F
 
 from patronage.operators.ranking import row_in_partition
 from patronage.session import concurrently
-from patronage.sources.files import OwnFolder
+from patronage.sources.files import Deliveries, Location
 from patronage.sources.schemas import Table
 from patronage.sources.store import Store
-from patronage.sources.tables import MAX_BATCH_FILES, Tables, read_tables, stream_folder, table_path
+from patronage.sources.tables import MAX_BATCH_FILES, Tables, read_tables, stream_folder
 from patronage.streaming.runner import StreamJob
 
 # With this interval a query runs its first batch at once and then waits.
 _NEVER_AGAIN = "100000 days"
+# In each delivery, per table: the ``sources`` that it was cut from, and the number of ``files`` they became.
+_MANIFEST = "_manifest.json"
+# Spark spells a local path with one slash after the scheme in some places and with three in others.
+_SCHEME = r"^\w+:/+"
 
 
-def _write_slices(rows: DataFrame, slices: int, folder: str) -> int:
+def _from_files(rows: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of some files. Spark applies a filter on the path while listing, and opens no other."""
+    path = f"regexp_replace(_metadata.file_path, r'{_SCHEME}', '')"
+    return rows.where(f"{path} IN ({', '.join(map(json.dumps, files))})") if files else rows.limit(0)
+
+
+def _write_slices(rows: DataFrame, slices: int, folder: Location) -> int:
     """Write ``rows`` as consecutive slices of their stored order; return the number of files, at least one."""
-    if rows.isEmpty():
-        rows.write.parquet(folder)
-        return 1
     numbered = rows.withColumn("place", row_in_partition(F.monotonically_increasing_id()))
     longest = numbered.agg(F.max("place") + 1).scalar()
     sliced = numbered.withColumn("slice", F.floor(F.col("place") * slices / longest)).drop("place")
-    sliced.write.partitionBy("slice").parquet(folder)
-    return len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
+    sliced.write.partitionBy("slice").parquet(folder.uri)
+    if not folder.names():
+        rows.limit(0).write.parquet((folder / "slice=0").uri)
+    return sum(len((folder / name).names()) for name in folder.names())
 
 
-def _feed(job: StreamJob, data_dir: str, table: Table, batches: int) -> tuple[str, int]:
-    """A folder to stream the table from, and its number of files.
+def _deliver_new_files(job: StreamJob, feed: Deliveries, slices: int) -> dict:
+    """Add the rows of all input files that ``feed`` lacks to it, and give its latest manifest."""
+    manifests = [json.loads((delivery / _MANIFEST).read_text()) for delivery in feed]
+    new = {}
+    for table in job.inputs:
+        fed = {path for manifest in manifests for path in manifest[table.name]["sources"]}
+        new[table] = sorted({re.sub(_SCHEME, "", path) for path in job.static[table].inputFiles()} - fed)
+    if manifests and not any(new.values()):
+        return manifests[-1]
 
-    That is the table's own folder if it has a file for every batch, so a large table is not copied. A
-    table of fewer files, or one that loads have spread over several folders, is copied in slices.
-    """
-    folder, files = table_path(data_dir, table), len(job.static[table].inputFiles())
-    if files < batches or table.name in Store(job.store.spark, data_dir):
-        folder = OwnFolder(job.work_folder, table.name).uri
-        files = _write_slices(job.static[table], batches, folder)
-    return folder, files
+    def copy(table: Table, draft: Location) -> tuple[str, dict]:
+        files = _write_slices(_from_files(job.static[table], new[table]), slices, draft / table.name)
+        return table.name, {"sources": new[table], "files": files}
+
+    with feed.add() as draft:
+        manifest = dict(concurrently(job.store.spark, [partial(copy, table, draft) for table in job.inputs]))
+        draft.add_file(_MANIFEST, json.dumps(manifest))
+    return manifest
 
 
 def _run_one_batch(job: StreamJob, streams: Tables) -> None:
@@ -57,22 +75,20 @@ def _run_one_batch(job: StreamJob, streams: Tables) -> None:
 def replay(
     job_type: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, batches: int = 3
 ) -> DataFrame:
-    """Feed a job the tables in ``data_dir`` in about so many batches, and read its result.
+    """Feed a job every file in ``data_dir`` that it has not had yet, in about so many batches, and read its result.
 
-    The job is stopped after its first batch and restarted, which shows that its saved progress works before
-    a long backfill depends on it. An interrupted backfill goes on where it was.
+    New files are copied in slices, so that even a single one makes several batches. The job is stopped after
+    its first batch and restarted, which shows that its saved progress works before a long backfill depends on
+    it. An interrupted backfill goes on where it was.
     """
-    store = Store(spark, output_dir)
-    job = job_type(store, read_tables(spark, data_dir))
-    mark = f"{job.name}_replay"
-    if mark not in store.marks:
-        feeds = concurrently(spark, [partial(_feed, job, data_dir, table, batches) for table in job.inputs])
-        with store.commit():
-            store.marks[mark] = {table.name: feed for table, feed in zip(job.inputs, feeds, strict=True)}
+    job = job_type(Store(spark, output_dir), read_tables(spark, data_dir))
+    feed = Deliveries(job.work_folder / "feed")
+    manifest = _deliver_new_files(job, feed, batches)
 
     def open_stream(table: Table) -> DataFrame:
-        folder, files = store.marks[mark][table.name]
-        return stream_folder(spark, table, folder, maxFilesPerTrigger=min(math.ceil(files / batches), MAX_BATCH_FILES))
+        files = min(math.ceil(manifest[table.name]["files"] / batches), MAX_BATCH_FILES)
+        folders = f"{feed.pattern}/{table.name}"
+        return stream_folder(spark, table, folders, maxFilesPerTrigger=files, recursiveFileLookup=True)
 
     streams = Tables(open_stream)
     if not job.batches_applied:

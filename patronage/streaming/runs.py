@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.ledger import STEP_KEY, apply_digest, digest_writes
-from patronage.operators.lookup import absent_from, key_filter, matching
-from patronage.operators.run_log import parse_lines, summarize_runs
+from patronage.operators.lookup import absent_from, look_up
+from patronage.operators.run_log import add_run_totals, parse_lines, run_totals
+from patronage.sources.layout import by_hash, by_range
+from patronage.sources.literals import small_frame
 from patronage.sources.schemas import LEDGER, LEDGER_WRITES, RUN_LOG
 from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
 from patronage.streaming.replay import replay
 from patronage.streaming.runner import StreamJob
 
+_LINES_PER_PARTITION = 2**28
+
 
 class LedgerStream(StreamJob):
     """Keeps each step's three deciding writes in the state store, and applies them to its starting row.
@@ -22,43 +26,49 @@ class LedgerStream(StreamJob):
     """
 
     name = "run_ledger"
+    at_start = "run_ledger_at_start"
     inputs = (LEDGER_WRITES,)
     is_stateful = True
 
     def prepare(self) -> None:
-        self.store.replace(self.name, self.static[LEDGER])
+        self.store.replace(self.name, self.static[LEDGER], by_hash(self.store.spark, "run_id"))
+        self.store.snapshot(self.name, self.at_start)
 
     def transform(self, streams: Tables) -> DataFrame:
         return digest_writes(streams[LEDGER_WRITES])
 
     def apply(self, batch: DataFrame) -> None:
-        starting_rows = matching(self.static[LEDGER], batch.select(*STEP_KEY))
+        steps = batch.select(*STEP_KEY)
+        starting_rows = look_up(self.store, self.at_start, steps).join(steps, list(STEP_KEY), "left_semi")
         self.store.upsert(self.name, apply_digest(starting_rows, batch), STEP_KEY)
 
 
 class RunMonitor(StreamJob):
-    """Stores each valid log line once, and sums up again the runs that gained any."""
+    """Adds each valid log line once to the totals of its run. Of the lines themselves only the ids are kept."""
 
     name = "run_states"
-    events = "run_states_events"
+    seen = "run_states_lines"
     inputs = (RUN_LOG,)
 
     def prepare(self) -> None:
-        self.store.declare(
-            self.events,
-            "line_id bigint, run_id string, event_type string, step string, logged_at timestamp_ntz",
-        )
-        self.store.declare(self.name, summarize_runs(self.store.read(self.events)).schema)
+        spark = self.store.spark
+        no_runs = add_run_totals(run_totals(parse_lines(small_frame(spark, [], RUN_LOG.schema))))
+        self.store.declare(self.name, no_runs.schema, by_hash(spark, "run_id"))
+        self.store.declare(self.seen, "line_id bigint", by_range("line_id", _LINES_PER_PARTITION))
 
     def transform(self, streams: Tables) -> DataFrame:
         events = parse_lines(streams[RUN_LOG]).where(F.col("run_id").isNotNull())
         return events.select("line_id", "run_id", "event_type", "step", "logged_at")
 
     def apply(self, batch: DataFrame) -> None:
-        unseen = absent_from(pin(batch.distinct()), self.store.read(self.events), ["line_id"])
-        runs = key_filter(self.store.append(self.events, unseen).select("run_id"))
-        self.store.upsert(self.name, summarize_runs(self.store.read(self.events, runs)), ["run_id"])
-        self.store.compact(self.events)
+        events = pin(batch.distinct())
+        new_ids = self.store.append(self.seen, absent_from(events.select("line_id"), self.store, self.seen, ["line_id"]))
+        stored = look_up(self.store, self.name, events.select("run_id"))
+        self.store.upsert(self.name, add_run_totals(run_totals(events.join(new_ids, "line_id")), stored), ["run_id"])
+        self.store.compact(self.seen)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("completed_steps", "last_line")
 
 
 def stream_ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from patronage.operators.lookup import key_filter
 from patronage.operators.timeline import time_slot, with_chain_start
+from patronage.sources.layout import Layout, month_of
 from patronage.sources.schemas import CART_EVENT, EVENTS
+from patronage.sources.scratch import pin
 from patronage.sources.tables import Tables
 from patronage.streaming.replay import replay
 from patronage.streaming.runner import StreamJob
 
+_KEY = ("customer_id", "session_start", "session_end")
+# Sessions are stored by month. The few that run past the end of a month, for however long, share one partition.
+_SPANNING = 0
+_START_MONTH, _END_MONTH = month_of("session_start"), month_of("session_end")
+_LAYOUT = Layout(f"if({_START_MONTH} = {_END_MONTH}, {_START_MONTH}, {_SPANNING})", ["session_start"])
+
 
 class EventSessions(StreamJob):
-    """Merges each batch's events into the stored sessions of their customers.
+    """Merges each batch's events into the stored sessions that they can touch.
 
     ``session_window`` does not fit: it needs a watermark or complete output, and it would bring all events
     of a busy account to one task. Here events are first reduced to slots as long as the gap, inside which no
@@ -32,18 +40,32 @@ class EventSessions(StreamJob):
             self.name,
             "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "event_count bigint, cart_adds bigint",
+            _LAYOUT,
         )
 
     def transform(self, streams: Tables) -> DataFrame:
         return streams[EVENTS].drop(EVENTS.key)
 
     def apply(self, batch: DataFrame) -> None:
-        stored = self.store.read(self.name, key_filter(batch.select("customer_id")))
-        spans = self._slots(batch).withColumn("is_new", F.lit(True))
-        spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
+        slots = pin(self._slots(batch))
+        stored = self._sessions_near(slots).withColumn("is_new", F.lit(False))
+        spans = slots.withColumn("is_new", F.lit(True)).unionByName(stored)
         chained = with_chain_start(spans, "session_start", "session_end", self.max_gap)
-        keys = ["customer_id", "session_start"]
-        self.store.upsert(self.name, _changed_sessions(chained), keys, delete=F.col("session_end").isNull())
+        self.store.upsert(self.name, _changed_sessions(chained), _KEY, delete=F.col("event_count").isNull())
+
+    def _sessions_near(self, slots: DataFrame) -> DataFrame:
+        """Stored sessions that share a customer and a day with a slot or its gap; only those months are read."""
+        first_day, last_day = F.to_date("session_start"), F.to_date("session_end")
+        edges = F.array(F.col("session_start") - self.max_gap, F.col("session_end") + self.max_gap)
+        days = slots.select("customer_id", F.explode(edges.cast("array<date>")).alias("day"))
+        months = {month for [month] in days.selectExpr(month_of("day")).distinct().collect()}
+        # A session of several days is filed under no day, and is found by its customer alone.
+        on_days = key_filter(days.unionByName(slots.select("customer_id"), allowMissingColumns=True))
+
+        def near(sessions: DataFrame) -> DataFrame:
+            return on_days(sessions.withColumn("day", F.when(first_day == last_day, first_day))).drop("day")
+
+        return self.store.read(self.name, near, months | {_SPANNING})
 
     def _slots(self, events: DataFrame) -> DataFrame:
         moment = F.col("event_timestamp")
@@ -60,21 +82,22 @@ class EventSessions(StreamJob):
 
 
 def _changed_sessions(chained: DataFrame) -> DataFrame:
-    """The sessions that gained events, and, without an end, the stored ones that those have absorbed."""
-    start, chain_start = F.col("session_start"), F.col("chain_start")
+    """The sessions that gained events, and, without a count, the stored ones that those have replaced."""
+    span = F.struct("session_start", "session_end")
     return (
-        chained.groupBy("customer_id", chain_start)
+        chained.groupBy("customer_id", "chain_start")
         .agg(
             F.bool_or("is_new").alias("has_changed"),
             F.max("session_end").alias("session_end"),
             F.sum("event_count").alias("event_count"),
             F.sum("cart_adds").alias("cart_adds"),
-            F.collect_list(F.when(~F.col("is_new") & (start > chain_start), start)).alias("absorbed"),
+            F.collect_list(F.when(~F.col("is_new"), span)).alias("replaced"),
         )
         .where("has_changed")
-        .withColumn("session_start", F.explode(F.array_append("absorbed", chain_start)))
-        .withColumn("session_end", F.when(start == chain_start, F.col("session_end")))
-        .select("customer_id", "session_start", "session_end", "event_count", "cart_adds")
+        .withColumnRenamed("chain_start", "session_start")
+        .withColumn("span", F.explode(F.array_append(F.array_remove("replaced", span), span)))
+        .withColumn("event_count", F.when(F.col("span") == span, F.col("event_count")))
+        .select("customer_id", "span.*", "event_count", "cart_adds")
     )
 
 

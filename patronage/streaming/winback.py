@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.rules import CHURN_SILENCE_DAYS
 from patronage.operators.activity import unify_activity
-from patronage.operators.lookup import key_filter, matching
+from patronage.operators.lookup import look_up
+from patronage.sources.layout import by_hash
 from patronage.sources.schemas import CUSTOMERS, SOURCES
 from patronage.sources.tables import Tables
 from patronage.streaming.replay import replay
@@ -24,14 +23,16 @@ class WinbackAlerts(StreamJob):
     """
 
     name = "winback_alerts"
+    members = "winback_members"
     inputs = SOURCES
     is_stateful = True
     silence_days = CHURN_SILENCE_DAYS
 
     def prepare(self) -> None:
-        self.store.declare(
-            self.name, "customer_id string, return_date date, previous_date date, silent_days int"
-        )
+        by_customer = by_hash(self.store.spark, "customer_id")
+        columns = "customer_id string, return_date date, previous_date date, silent_days int"
+        self.store.declare(self.name, columns, by_customer)
+        self.store.replace(self.members, self.static[CUSTOMERS].select("customer_id"), by_customer)
 
     def transform(self, streams: Tables) -> DataFrame:
         days = F.sort_array(F.collect_set("activity_date"))
@@ -44,9 +45,9 @@ class WinbackAlerts(StreamJob):
             .select(*keys, F.get("days", F.col("index") - 1).alias("previous_date"))
             .withColumn("silent_days", F.datediff("return_date", "previous_date"))
             .where(F.col("silent_days") > self.silence_days)
-            .join(self.static[CUSTOMERS].select("customer_id").transform(key_filter(touched)), "customer_id")
+            .join(look_up(self.store, self.members, touched), "customer_id")
         )
-        standing = self.store.read(self.name, partial(matching, keys=touched)).select(*keys)
+        standing = look_up(self.store, self.name, touched).join(touched, "customer_id", "left_semi").select(*keys)
         withdrawn = F.col("silent_days").isNull()
         self.store.upsert(self.name, alerts.join(standing, keys, "full"), keys, delete=withdrawn)
 

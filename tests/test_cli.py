@@ -48,3 +48,15 @@ def test_a_stream_follows_a_landing_folder(empty_dir, output_dir, tmp_path, caps
     cli.main(["follow", "event_sessions", "--input", empty_dir, "--landing", str(tmp_path), "--output", output_dir])
     cli.main(["read", "event_sessions", "--output", output_dir])
     assert "visitor" in capsys.readouterr().out
+
+
+def test_typed_rows_are_appended_once_and_the_refused_copy_is_reported(spark, tmp_path, output_dir, capsys):
+    write_table(tmp_path / "new.parquet", EVENTS, [event("c", "2025-01-01")])
+    append = ["append", EVENTS.name, "--from", str(tmp_path / "new.parquet"), "--output", output_dir]
+    cli.main(append)
+    with pytest.raises(ValueError, match="repeat"):
+        cli.main(append)
+    assert Store(spark, output_dir).read(EVENTS.name).count() == 1
+    cli.main(["unused", "--output", output_dir])
+    [folder] = capsys.readouterr().out.split()
+    assert folder.startswith(f"{output_dir}/{EVENTS.name}/v2-")

@@ -1,5 +1,7 @@
 """Incremental updates give the full recomputation's result, however they are cut, stopped or repeated."""
 
+from datetime import timedelta
+
 import pytest
 
 from patronage.incremental.hub import crm_upsert
@@ -12,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     customer,
+    day,
     event,
     purchase,
     record,
@@ -69,6 +72,35 @@ def test_late_rows_alone_rescore_only_their_customers(spark, tmp_path, output_di
     assert rewritten[1] == [("b",)]
 
 
+def test_totals_stay_exact_as_the_day_advances_by_steps_and_leaps(spark, tmp_path):
+    days = [day("2025-08-29") - timedelta(3 * back) for back in range(80)]
+    later = ["2025-08-30", "2025-08-31", "2025-09-01", "2025-09-20", "2025-12-31", "2026-02-10"]
+    tables = {
+        CUSTOMERS: [customer(f"c{number}") for number in range(12)],
+        TRANSACTIONS: [purchase(f"c{number % 13}", str(on)) for number, on in enumerate(days)],
+    }
+    for count in 2, 4, 6:
+        records = [record(at, EVENTS, [on, "c0", "login", f"{on}T10:00:00"]) for at, on in enumerate(later[:count])]
+        data_dir = write_tables(tmp_path / str(count), tables | {INBOUND: records})
+        for query in incremental_churn_upsert, incremental_ltv_upsert:
+            scores = query(spark, data_dir, str(tmp_path / query.__name__), increments=2)
+            assert_matches_sql(scores, data_dir, query.__name__)
+
+
+def test_a_second_delivery_of_customers_adds_to_the_first(spark, tmp_path, output_dir):
+    def deliver(name, *changes):
+        records = [record(at, CUSTOMERS, [key, "2025-01-01", segment, "North", "organic"]) for at, key, segment in changes]
+        merged = crm_upsert(spark, write_tables(tmp_path / name, {CUSTOMERS: [customer("c")], INBOUND: records}), output_dir)
+        return sorted(merged.select("customer_id", "segment", "change_kind").collect())
+
+    deliver("first", (5, "n1", "smb"), (6, "c", "enterprise"))
+    with stop_at_commit(2):
+        deliver("stopped", (7, "n2", "smb"))
+    expected = [("c", "enterprise", "unchanged"), ("n1", "smb", "unchanged"), ("n2", "smb", "inserted")]
+    assert deliver("second", (7, "n2", "smb"), (4, "c", "outdated")) == expected
+    assert Store(spark, output_dir).read(CUSTOMERS.name).count() == 3
+
+
 def test_merging_the_same_customer_records_again_changes_nothing(spark, awkward_dir, tmp_path, output_dir):
     crm_upsert(spark, awkward_dir, output_dir)
     hub = Store(spark, output_dir).read(CUSTOMERS.name).collect()

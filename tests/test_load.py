@@ -95,3 +95,18 @@ def test_the_gate_stages_accepted_batches_whole_and_nothing_else(spark, data_dir
     staged = {table: [(row[0], row.batch_id) for row in tables[f"staged_{table.name}"]] for table in LOADABLE}
     expected = {CUSTOMERS: [("new", 1)], TRANSACTIONS: [("t1", 1), ("t1", 3)], SUPPORT: [("s1", 1)]}
     assert staged == dict.fromkeys(LOADABLE, []) | expected
+
+
+def test_later_deliveries_keep_the_staged_batches_that_they_do_not_resend(spark, tmp_path, output_dir):
+    def staged_after(name, *sent):
+        records = [record(at, EVENTS, [f"k{at}", "c", "login", when], batch) for at, batch, when in sent]
+        verdicts = load_batch_gate(spark, write_tables(tmp_path / name, {INBOUND: records}), output_dir)
+        staged = Store(spark, output_dir).read(f"staged_{EVENTS.name}")
+        return verdicts.count(), sorted(row.event_id for row in staged.collect())
+
+    sound = "2026-01-01T10:00:00"
+    assert staged_after("first", (1, 1, sound), (2, 2, sound)) == (2, ["k1", "k2"])
+    with stop_at_commit(2):
+        staged_after("stopped", (3, 3, sound))
+    assert staged_after("second", (3, 3, sound)) == (3, ["k1", "k2", "k3"])
+    assert staged_after("resent", (3, 3, sound), (2, 2, sound), (4, 2, "made-up fault")) == (3, ["k1", "k3"])

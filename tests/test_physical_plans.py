@@ -7,14 +7,20 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from patronage.catalog import queries
+from patronage.incremental.rollup import daily_rollup_merge
+from patronage.incremental.scores import incremental_churn_upsert
 from patronage.jobs.refresh import refresh_results
+from patronage.operators import lookup
 from patronage.operators.validation import judge, stored_keys
 from patronage.plans.activity import last_touch_attribution
 from patronage.plans.reports import segment_spend_rollup
 from patronage.plans.scores import churn_risk_scores
 from patronage.sources.schemas import EVENTS, INBOUND, TRANSACTIONS
+from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
-from tests.support import event, purchase, session_settings, write_table, write_tables
+from patronage.streaming.carts import CartConversion
+from patronage.streaming.sessions import EventSessions
+from tests.support import event, purchase, record, session_settings, write_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -42,10 +48,9 @@ def plans(spark, monkeypatch):
         yield recorded
 
 
-def test_no_batch_query_has_a_cross_join_a_global_window_or_a_python_step(spark, awkward_dir, plans):
-    batch = [query for query in queries().values() if query.__module__.split(".")[1] in ("plans", "jobs")]
-    with ThreadPoolExecutor(4) as pool:
-        plans += list(pool.map(lambda query: plan_of(query(spark, awkward_dir)), batch))
+def test_no_query_has_a_cross_join_a_global_window_or_a_python_udf(spark, awkward_dir, plans):
+    with ThreadPoolExecutor(6) as pool:
+        plans += list(pool.map(lambda query: plan_of(query(spark, awkward_dir)), queries().values()))
     for plan in plans:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan), plan
         assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
@@ -72,12 +77,51 @@ def test_the_value_window_reaches_the_scan(spark, awkward_dir):
     assert "GreaterThanOrEqual(transaction_date" in plan_of(segment_spend_rollup(spark, awkward_dir))
 
 
-def test_judging_builds_one_key_filter_for_all_six_tables(spark, awkward_dir):
+def test_judging_reads_and_screens_the_inbound_records_once(spark, awkward_dir, plans):
     tables = read_tables(spark, awkward_dir)
-    judged = judge(tables[INBOUND], stored_keys(tables))
-    judged.collect()
-    as_run = plan_of(judged).partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[[^]]*field_values", as_run)) == 3
+    judge(tables[INBOUND], stored_keys(tables)).collect()
+    assert [plan.count(f"{INBOUND.name}.parquet") for plan in plans] == [1, 0]
+    assert "RLIKE" not in plans[1]
+
+
+def months_read(plans, table):
+    """The partitions that the recorded scans of a stored table are filtered to. Each scan must have a filter."""
+    filters = re.findall(rf"/{table}/write=.*PartitionFilters: \[(.*?)\], PushedFilters", "".join(plans))
+    assert filters and all(filters)
+    return {int(month) for month in re.findall(r"[0-9a-f]/(\d+)", "".join(filters))}
+
+
+@pytest.fixture
+def a_year(monkeypatch):
+    """A cart and a purchase in every month. The key filter is full, so that only the layout can prune."""
+    monkeypatch.setattr(lookup, "_WORD_INDEX_BITS", 1)
+    days = [f"2025-{month:02}-15" for month in range(1, 13)]
+    return {EVENTS: [event("c", on, "add_to_cart") for on in days], TRANSACTIONS: [purchase("c", on) for on in days]}
+
+
+def test_a_rollup_increment_reads_only_its_own_day(spark, tmp_path, a_year, plans):
+    late = record(1, EVENTS, ["late", "c", "login", "2025-03-15T10:00:00"])
+    daily_rollup_merge(spark, write_tables(tmp_path, a_year | {INBOUND: [late]}), increments=1)
+    assert months_read(plans, "daily_rollup") == {202503}
+    assert "GreaterThanOrEqual(activity_date,2025-03-15)" in "".join(plans)
+
+
+def test_a_new_day_reads_only_the_months_of_the_window_bounds(spark, tmp_path, a_year, plans):
+    next_day = record(1, EVENTS, ["next", "c", "login", "2025-12-16T10:00:00"])
+    incremental_churn_upsert(spark, write_tables(tmp_path, a_year | {INBOUND: [next_day]}), increments=1)
+    assert months_read(plans, "churn_risk_scores_days") == {202506, 202509}
+
+
+@pytest.mark.parametrize("job_type", [EventSessions, CartConversion])
+def test_a_stream_batch_reads_only_its_own_month(spark, tmp_path, output_dir, a_year, plans, job_type):
+    history = read_tables(spark, write_tables(tmp_path / "history", a_year))
+    late = {EVENTS: [event("c", "2025-03-15T00:10", "add_to_cart")], TRANSACTIONS: [purchase("c", "2025-03-16")]}
+    job = job_type(Store(spark, output_dir), history)
+    job.prepare()
+    job.apply(job.transform(history))
+    plans.clear()
+    job.apply(job.transform(read_tables(spark, write_tables(tmp_path / "late", late))))
+    assert months_read(plans, rf"{job.name}\w*") == {202503}
 
 
 def test_even_one_busy_day_of_one_account_is_split_for_attribution(spark, tmp_path):

@@ -136,3 +136,19 @@ def test_with_nothing_to_resume_a_fresh_run_starts(spark, empty_dir, output_dir)
 def test_loading_and_refreshing_twice_gives_the_same_scores(spark, awkward_dir, output_dir):
     load_then_refresh(spark, awkward_dir, output_dir)
     assert_matches_sql(load_then_refresh(spark, awkward_dir, output_dir), awkward_dir, "load_then_refresh")
+
+
+def test_tables_open_by_name_after_two_refreshes_and_after_a_failed_one(spark, reopen, awkward_dir, output_dir):
+    for _ in range(2):
+        reopen().run()
+    assert_matches_sql(spark.table("ltv_scores"), awkward_dir, "ltv_scores")
+    spark.catalog.dropTempView("ltv_scores")
+    with pytest.raises(Exception, match="made-up fault"):
+        reopen(FailingValue).run()
+    assert_matches_sql(spark.table("ltv_scores"), awkward_dir, "ltv_scores")
+
+
+def test_a_step_that_never_began_is_not_counted_as_a_run(spark, reopen, output_dir):
+    with pytest.raises(Exception, match="made-up fault"):
+        reopen(FailingValue).run()
+    assert {row.step_name for row in step_reliability(spark, output_dir).collect()} == set(STEP_NAMES[:3])

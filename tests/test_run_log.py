@@ -4,12 +4,15 @@ import json
 import random
 from pathlib import Path
 
+import pytest
+
 from patronage.operators.run_log import parse_lines
 from patronage.plans.runs import LOG_QUARANTINE, STEP_LOG_FOLDER, ledger_upsert, run_log_read, run_log_write
+from patronage.sources.files import Location
 from patronage.sources.literals import small_frame
-from patronage.sources.schemas import RUN_LOG
+from patronage.sources.schemas import LEDGER_WRITES, RUN_LOG
 from patronage.sources.store import Store
-from tests.support import assert_matches_sql, sql_rows, stop_at_commit, write_tables
+from tests.support import assert_matches_sql, moment, sql_rows, stop_at_commit, write_tables
 
 HEAD = '"timestamp": "2025-01-01T00:00:00Z", "event_type": "anything"'
 
@@ -57,6 +60,8 @@ def test_a_key_of_another_type_is_null(spark):
         ("run_id", '" \\u00e9\\n"', " é\n"),
         ("run_id", "7", None),
         ("run_id", '["a"]', None),
+        ("error", '{"a": 1, "a": 2}', None),
+        ("step", '"kept", "error": {"a": 1, "a": 2}', "kept"),
         ("row_count", "9223372036854775807", 2**63 - 1),
         ("row_count", "9223372036854775808", None),
         ("row_count", '"7"', None),
@@ -77,7 +82,7 @@ def test_a_key_of_another_type_is_null(spark):
 
 def test_written_lines_are_plain_json_that_the_reader_accepts(spark, awkward_dir, output_dir):
     run_log_write(spark, awkward_dir, output_dir)
-    files = list(Path(output_dir, STEP_LOG_FOLDER).glob("part-*"))
+    files = list(Path(output_dir, STEP_LOG_FOLDER).glob("*/part-*"))
     lines = [line.decode() for path in files for line in path.read_bytes().splitlines()]
     assert len(files) >= 2
     key_lists = sorted((",".join(sorted(json.loads(line))),) for line in lines)
@@ -85,6 +90,36 @@ def test_written_lines_are_plain_json_that_the_reader_accepts(spark, awkward_dir
     assert all(event.is_valid for event in parse(spark, lines))
 
 
+def writes_folder(folder, *writes):
+    rows = [(write_id, run_id, "step", status, moment("2025-01-01"), None, None) for write_id, run_id, status in writes]
+    return write_tables(folder, {LEDGER_WRITES: rows})
+
+
+def test_a_stopped_or_repeated_export_writes_each_line_once(spark, tmp_path, output_dir, monkeypatch):
+    writes = [(number, f"run {number}", "RUNNING") for number in range(6)]
+    first, move = writes_folder(tmp_path / "first", *writes[:4]), Location.move_to
+
+    def move_only_the_first(draft, target):
+        if not target.uri.endswith("1"):
+            raise OSError("made-up stop")
+        move(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Location, "move_to", move_only_the_first)
+        run_log_write(spark, first, output_dir)
+    for data_dir, count in (first, 4), (first, 4), (writes_folder(tmp_path / "second", *writes[3:]), 6):
+        lines = run_log_write(spark, data_dir, output_dir).collect()
+        assert sorted(line.run_id for line in lines) == [run_id for _, run_id, _ in writes[:count]]
+
+
+def test_a_second_delivery_of_writes_adds_to_the_first(spark, tmp_path, output_dir):
+    first = [(1, "a", "RUNNING"), (2, "b", "RUNNING"), (3, "b", "COMPLETED"), (6, "c", "FAILED")]
+    second = [(2, "b", "RUNNING"), (5, "c", "RUNNING"), (7, "d", "RUNNING")]
+    ledger_upsert(spark, writes_folder(tmp_path / "first", *first), output_dir)
+    ledger = ledger_upsert(spark, writes_folder(tmp_path / "second", *second), output_dir)
+    assert [row.status for row in sorted(ledger.collect())] == ["RUNNING", "COMPLETED", "FAILED", "RUNNING"]
+
+
 def test_a_stopped_or_repeated_ledger_merge_leaves_the_same_table(spark, awkward_dir, output_dir):
     with stop_at_commit(1):
         ledger_upsert(spark, awkward_dir, output_dir)

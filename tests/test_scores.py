@@ -113,6 +113,13 @@ def test_a_single_month_end_can_be_replaced(spark, tmp_path, output_dir):
         churn_tier_history(spark, second, output_dir, month_end=date(2025, 2, 27))
 
 
+def test_a_full_backfill_drops_month_ends_that_are_no_longer_past(spark, tmp_path, output_dir):
+    hub, visits = [customer("c")], [event("c", "2025-03-31"), event("c", "2025-09-30")]
+    churn_tier_history(spark, write_tables(tmp_path / "misdated", {CUSTOMERS: hub, EVENTS: visits}), output_dir)
+    mended = write_tables(tmp_path / "mended", {CUSTOMERS: hub, EVENTS: visits[:1]})
+    assert churn_tier_history(spark, mended, output_dir).count() == 3
+
+
 def test_broken_stored_rows_are_counted(spark, tmp_path):
     twice = event("stranger", "2025-01-01")
     write_tables(tmp_path, {CUSTOMERS: [customer("c", segment=None)], EVENTS: [twice, twice]})

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.sources import store as store_module
+from patronage.sources.files import Location, NumberedRecords
+from patronage.sources.layout import by_month, by_range
 from patronage.sources.literals import small_frame
 from patronage.sources.scratch import pin, scratch_folder
-from patronage.sources.store import Store
+from patronage.sources.store import DATABASE_SETTING, GRACE_SETTING, Store
+from tests.support import session_settings
 
 
 def ids(store, name):
@@ -38,7 +41,8 @@ def test_a_second_writer_is_refused(spark, output_dir):
     assert ids(Store(spark, output_dir), "table") == [0]
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, output_dir, monkeypatch):
+@pytest.mark.parametrize("layout", [None, by_range("id", 8)])
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, output_dir, monkeypatch, layout):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     draw, model = random.Random(1), {}
     for turn in range(9):
@@ -47,14 +51,66 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, output_dir, monkeyp
         store = Store(spark, output_dir)
         with store.commit():
             rows = small_frame(spark, [(value, key) for key, value in changes.items()], "value int, id int")
+            store.declare("table", rows.schema, layout)
             store.upsert("table", rows, ["id"], delete=F.col("value").isNull())
         table = Store(spark, output_dir).read("table")
         assert sorted((key, value) for value, key in table.collect()) == sorted(model.items())
-        assert len({Path(path).parent for path in table.inputFiles()}) <= 3
+        assert len({Path(path).parent for path in table.inputFiles()}) <= (12 if layout else 3)
 
 
-def test_only_own_superseded_folders_are_removed(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
+def test_small_batches_leave_other_months_and_the_bulk_of_their_own_untouched(spark, output_dir):
+    def cells(start, stop, day, value):
+        return spark.range(start, stop, numPartitions=1).select("id", F.expr(day).alias("day"), value.alias("value"))
+
+    def files_read():
+        return store.read("table", lambda rows: rows.withColumn("file", F.input_file_name())).select("day", "file")
+
+    store = Store(spark, output_dir)
+    with store.commit():
+        three_months = cells(0, 60_000, "add_months(DATE'2025-01-01', int(id % 3))", F.xxhash64("id"))
+        store.replace("table", three_months, by_month("day"))
+    bulk = set(files_read().distinct().collect())
+    for batch in range(20):
+        with store.commit():
+            row = cells(3 * batch, 3 * batch + 1, "DATE'2025-01-01'", F.lit(batch).cast("long"))
+            store.upsert("table", row, ["id", "day"], delete=F.col("value") == 0)
+    later = set(files_read().distinct().collect()) ^ bulk
+    assert len(later) == 5 and {row.day.month for row in later} == {1} and not later & bulk
+    changed = store.read("table").where("id < 60 AND id % 3 = 0").select("id", "value")
+    assert sorted(changed.collect()) == [(3 * batch, batch) for batch in range(1, 20)]
+
+
+def test_the_latest_record_is_found_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    for count in range(19):
+        records = NumberedRecords(Location(spark, tmp_path))
+        assert (records.count, records.latest()) == (count, {"number": count} if count else None)
+        records.add({"number": count + 1})
+
+
+def test_superseded_folders_outlast_any_number_of_quick_commits_and_are_reported(spark, output_dir):
+    store = Store(spark, output_dir)
+    store.publish("table", spark.range(1))
+    slow_reader = store.read("table")
+    store.publish("table", spark.range(2))
+    for _ in range(30):
+        with store.commit():
+            pass
+    assert slow_reader.count() == 1
+    assert store.unused_folders() == [str(folder) for folder in Path(output_dir, "table").glob("v1-*")]
+
+
+def test_a_published_table_can_be_opened_by_name_from_another_session(spark, output_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path}/reports'")
+    with session_settings(spark, {DATABASE_SETTING: "reports"}):
+        for size in 3, 2:
+            Store(spark, output_dir).publish("sizes", spark.range(size))
+    assert spark.newSession().table("reports.sizes").count() == 2
+
+
+def test_only_own_superseded_folders_are_removed(spark, output_dir):
+    spark = spark.newSession()
+    spark.conf.set(GRACE_SETTING, "0")
     Store(spark, output_dir).publish("table", spark.range(1))
     store = Store(spark, output_dir)
     for size in range(2, 7):

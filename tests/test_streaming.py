@@ -2,7 +2,6 @@
 
 import random
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,13 +74,13 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(deliver, awkwa
 
 
 def test_an_interrupted_replay_goes_on_where_it_was(spark, awkward_dir, output_dir):
-    with stop_at_commit(4):
+    with stop_at_commit(3):
         stream_event_sessions(spark, awkward_dir, output_dir)
     assert_matches_sql(stream_event_sessions(spark, awkward_dir, output_dir), awkward_dir, "stream_event_sessions")
     assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
 
 
-def test_a_partitioned_table_of_several_files_is_replayed_in_place(spark, awkward_dir, tmp_path, output_dir):
+def test_a_partitioned_table_of_several_files_is_replayed(spark, awkward_dir, tmp_path, output_dir):
     events = read_tables(spark, awkward_dir)[EVENTS]
     kind = F.when(F.col("event_type") == "add_to_cart", "add_to_cart").otherwise("login")
     folder = tmp_path / "input" / f"{EVENTS.name}.parquet"
@@ -89,7 +88,22 @@ def test_a_partitioned_table_of_several_files_is_replayed_in_place(spark, awkwar
     sessions = stream_event_sessions(spark, tmp_path / "input", output_dir)
     assert_matches_sql(sessions, awkward_dir, "stream_event_sessions")
     assert Store(spark, output_dir).marks["event_sessions_batches"] == 3
-    assert not list(Path(output_dir, "_streams").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_file_added_between_two_replays_counts_once(spark, tmp_path, output_dir, files):
+    data_dir = tmp_path / "in put"
+
+    def add_file(number):
+        write_table(data_dir / f"{EVENTS.name}.parquet" / f"{number}.parquet", EVENTS, [event(f"c{number}", "2025-01-01")])
+
+    for number in range(files):
+        add_file(number)
+    stream_event_sessions(spark, data_dir, output_dir)
+    add_file(files)
+    for _ in range(2):
+        sessions = stream_event_sessions(spark, data_dir, output_dir).collect()
+        assert [row.event_count for row in sessions] == [1] * (files + 1)
 
 
 def test_a_backfilled_table_goes_on_from_a_landing_folder(spark, deliver, tmp_path, output_dir):
@@ -118,6 +132,17 @@ def test_a_late_event_joins_two_sessions(deliver, empty_dir):
     assert sessions_after("09:45", "11:15") == [("09:45", 6)]
 
 
+def test_sessions_are_joined_and_extended_across_the_end_of_a_month(deliver, empty_dir):
+    def sessions_after(*moments):
+        sessions = deliver(EventSessions, empty_dir, {EVENTS: [event("c", f"2025-{at}") for at in moments]}).collect()
+        return sorted((f"{row.session_end:%m-%dT%H:%M}", row.event_count) for row in sessions)
+
+    assert sessions_after("01-31T23:40", "02-01T00:30") == [("01-31T23:40", 1), ("02-01T00:30", 1)]
+    assert sessions_after("02-01T00:10") == [("02-01T00:30", 3)]
+    assert sessions_after("02-01T00:20") == [("02-01T00:30", 4)]
+    assert sessions_after("02-01T01:00") == [("02-01T01:00", 5)]
+
+
 def test_a_late_row_corrects_and_then_withdraws_an_alert(deliver, tmp_path):
     hub = write_tables(tmp_path / "static", {CUSTOMERS: [customer("c")]})
 
