@@ -2,26 +2,29 @@
 
 A window without a partition sends every row to one task. These operators range-partition the rows instead,
 and fetch only one total per partition. Ending the order in a unique column spreads even a value that most
-rows share over many partitions.
+rows share over many partitions. Tiles need only a few rows of the order, and select those without any sort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import count_true, percentile_rank
-from patronage.session import concurrently
 from patronage.sources.scratch import pin
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id holds the partition in its upper bits and the row within it in the lower 33.
 _ROW_BITS = 33
+# The rows fetched from a band in one pass of a selection. The pass narrows the band about thirtyfold.
+_SAMPLE_ROWS = 2**13
+_MAX_PASSES = 50
 
 
 def row_in_partition(row_id: Column) -> Column:
@@ -29,54 +32,118 @@ def row_in_partition(row_id: Column) -> Column:
     return row_id.bitwiseAND(2**_ROW_BITS - 1)
 
 
-def _partition_offsets(rows: DataFrame, partition: Column, value: Column) -> tuple[Column, int]:
-    """The sum of ``value`` over the partitions before each row's own, and over all of them."""
+def _partition_offsets(rows: DataFrame, partition: Column, value: Column) -> Column:
+    """The sum of ``value`` over the partitions before each row's own."""
     totals = dict(rows.groupBy(partition).agg(F.sum(value)).collect())
     offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0) + 1)), initial=0))
     # As one piece of text the offsets reach the JVM in a single call, however many partitions there are.
     literal = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>")
-    return F.get(literal, partition.cast("int")), offsets[-1]
+    return F.get(literal, partition.cast("int"))
 
 
-def _number(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``position`` in ``order``, from 1 without gaps: a distributed ``row_number``."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are sampled, so counting and numbering must both read the same stored layout.
     stored = pin(in_order.withColumn("position", F.monotonically_increasing_id()))
     row_id = F.col("position")
-    rows_before, count = _partition_offsets(stored, F.shiftright(row_id, _ROW_BITS), F.lit(1))
-    return stored.withColumn("position", rows_before + row_in_partition(row_id) + 1), count
-
-
-def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Add each row's ``position`` in ``order``, from 1 without gaps: a distributed ``row_number``."""
-    return _number(rows, order)[0]
+    rows_before = _partition_offsets(stored, F.shiftright(row_id, _ROW_BITS), F.lit(1))
+    return stored.withColumn("position", rows_before + row_in_partition(row_id) + 1)
 
 
 def with_running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``value`` over all rows up to each one in ``order``."""
     ranged = pin(rows.repartitionByRange(*order).withColumn("key_range", F.spark_partition_id()))
-    before, _ = _partition_offsets(ranged, F.col("key_range"), F.col(value))
+    before = _partition_offsets(ranged, F.col("key_range"), F.col(value))
     within_partition = F.sum(value).over(Window.partitionBy("key_range").orderBy(*order))
     return ranged.withColumn(name, before + within_partition).drop("key_range")
 
 
-def with_tiles(rows: DataFrame, metrics: Mapping[str, Column], tiles: int, *, tie_break: str) -> DataFrame:
-    """Add an ``ntile(tiles)`` column for each non-null metric, ordered by it and then by a unique column.
+class _Band(NamedTuple):
+    """The rows at ``places`` in one metric's order: from the (value, key) ``low`` up to but not including ``high``."""
+
+    metric: str
+    places: range
+    low: tuple | None = None
+    high: tuple | None = None
+
+    def holds(self) -> Column:
+        value, key = F.col(self.metric), F.col("key")
+        above = _reaches(value, key, self.low) if self.low else F.lit(True)
+        return above & ~_reaches(value, key, self.high) if self.high else above
+
+
+def _reaches(value: Column, key: Column, row: tuple) -> Column:
+    return (value > row[0]) | ((value == row[0]) & (key >= row[1]))
 
-    Only the two ordering columns are sorted, to find the row that opens each tile. All rows are then compared
-    with those few, so the rankings need not be joined back. ``rows`` is read several times; pin it first.
+
+def _sample_bands(rows: DataFrame, bands: Sequence[_Band], seed: int) -> list[list[tuple]]:
+    """About ``_SAMPLE_ROWS`` rows of each band in order, or all rows of one that has no more, in one scan."""
+    lot = F.xxhash64("key", F.lit(seed))
+    drawn = F.array(*[band.holds() & (F.pmod(lot, len(band.places)) < _SAMPLE_ROWS) for band in bands])
+    table = rows.withColumn("drawn", drawn).where(F.array_contains("drawn", True)).toArrow()
+    flags = table["drawn"].combine_chunks().flatten()
+    samples = [table.filter(flags[number :: len(bands)]) for number in range(len(bands))]
+    return [
+        sorted(zip(sample[band.metric].to_pylist(), sample["key"].to_pylist(), strict=True))
+        for band, sample in zip(bands, samples, strict=True)
+    ]
+
+
+def _pivots(band: _Band, sample: list[tuple], places: Sequence[int]) -> list[tuple]:
+    """Sampled rows that lie three standard deviations to either side of each wanted place in the band."""
+    margin = math.ceil(1.5 * math.sqrt(len(sample)))
+    centres = [band.places.index(place) * len(sample) // len(band.places) for place in places if place in band.places]
+    chosen = {centre + offset for centre in centres for offset in (-margin, margin)}
+    return [sample[index] for index in sorted(chosen) if 0 <= index < len(sample)]
+
+
+def _cut_bands(rows: DataFrame, pivots: Mapping[_Band, list[tuple]]) -> list[_Band]:
+    """The bands cut at their pivots, whose exact places one aggregate finds."""
+    before = [F.count_if(~_reaches(F.col(band.metric), F.col("key"), row)) for band in pivots for row in pivots[band]]
+    counted, bands = iter(rows.agg(F.array(*before)).collect()[0][0]), []
+    for band, own in pivots.items():
+        cuts = [(band.places.start, band.low), *[(next(counted), row) for row in own], (band.places.stop, band.high)]
+        bands += [_Band(band.metric, range(start, stop), low, high) for (start, low), (stop, high) in pairwise(cuts)]
+    return bands
+
+
+def _rows_at(rows: DataFrame, size: int, places: Sequence[int]) -> dict[tuple[str, int], tuple]:
+    """For each column but ``key`` and each place from 0, the (value, key) there in that column's order.
+
+    This is Floyd and Rivest's selection. A sample proposes a narrow band around each place, an exact count
+    says which band really holds it, and so on until the bands are small enough to fetch. Nothing is shuffled.
     """
-    searches = [partial(_tile, rows, metric, F.col(tie_break), tiles) for metric in metrics.values()]
-    return rows.withColumns(dict(zip(metrics, concurrently(rows.sparkSession, searches), strict=True)))
+    bands, found = [_Band(metric, range(size)) for metric in rows.drop("key").columns], {}
+    for seed in range(_MAX_PASSES):
+        bands, pivots = [band for band in bands if any(place in band.places for place in places)], {}
+        for band, sample in zip(bands, bands and _sample_bands(rows, bands, seed), strict=True):
+            if len(sample) == len(band.places):
+                found |= {(band.metric, at): sample[at - band.places.start] for at in places if at in band.places}
+            else:
+                pivots[band] = _pivots(band, sample, places)
+        if not pivots:
+            return found
+        bands = _cut_bands(rows, pivots)
+    raise ValueError("the rows cannot be told apart; the column that breaks ties must be unique")
+
 
+def with_tiles(rows: DataFrame, metrics: Mapping[str, Column], tiles: int, *, tie_break: str) -> DataFrame:
+    """Add an ``ntile(tiles)`` column for each non-null metric, ordered by it and then by a unique column.
 
-def _tile(rows: DataFrame, metric: Column, row_key: Column, tiles: int) -> Column:
-    ranked, count = _number(rows.select(metric.alias("value"), row_key.alias("key")), ["value", "key"])
-    size, larger_tiles = divmod(count, tiles)
-    openings = [tile * size + min(tile, larger_tiles) + 1 for tile in range(1, tiles)]
-    return 1 + count_true(
-        (metric > first.value) | ((metric == first.value) & (row_key >= first.key))
-        for first in sorted(ranked.where(F.col("position").isin(openings)).collect())
+    The rows that open the tiles are selected, for all metrics in the same scans, and every row is compared
+    with those few. So nothing is sorted or joined back. ``rows`` is read several times; store it first.
+    """
+    key, total = F.col(tie_break), rows.count()
+    size, larger_tiles = divmod(total, tiles)
+    openings = [place for tile in range(1, tiles) if (place := tile * size + min(tile, larger_tiles)) < total]
+    narrow = rows.select(key.alias("key"), *[metric.alias(name) for name, metric in metrics.items()])
+    first = _rows_at(narrow, total, openings)
+    return rows.withColumns(
+        {
+            name: 1 + count_true(_reaches(metric, key, first[name, place]) for place in openings)
+            for name, metric in metrics.items()
+        }
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patronage.operators import lookup
+from patronage.operators import lookup, ranking
 from patronage.operators.ranking import (
     exact_percentiles,
     split_ascending,
@@ -21,7 +21,9 @@ from patronage.operators.ranking import (
 from patronage.operators.statistics import mann_whitney
 from patronage.operators.tenure import weighted_group
 from patronage.operators.timeline import join_nearest_day
+from patronage.sources.layout import by_hash
 from patronage.sources.literals import small_frame
+from patronage.sources.store import Store
 from tests.support import day
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -40,6 +42,11 @@ def test_tiles_equal_ntile(spark, size):
     assert sorted(tiled.collect()) == sorted(rows.select("*", *map(F.ntile(5).over, orders)).collect())
 
 
+def test_tiles_are_exact_when_only_samples_can_be_fetched(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_SAMPLE_ROWS", 100)
+    test_tiles_equal_ntile(spark, 5003)
+
+
 def test_positions_have_no_gaps_and_no_task_gets_all_the_ties(spark):
     rows = mostly_tied(2000)
     numbered = with_position(small_frame(spark, rows, "id string, value int"), [F.desc("value"), "id"])
@@ -103,9 +110,11 @@ def test_key_filter_keeps_all_matches_and_little_else(spark):
     assert kept.count() < 20_100
 
 
-def test_absent_keys_are_exact_even_when_the_filter_is_full(spark, monkeypatch):
+def test_absent_keys_are_exact_even_when_the_filter_is_full(spark, output_dir, monkeypatch):
     monkeypatch.setattr(lookup, "_WORD_INDEX_BITS", 1)
-    absent = lookup.absent_from(spark.range(1000), spark.range(10, 5000), ["id"])
+    store = Store(spark, output_dir)
+    store.replace("history", spark.range(10, 5000), by_hash(spark, "id"))
+    absent = lookup.absent_from(spark.range(1000), store, "history", ["id"])
     assert sorted(row.id for row in absent.collect()) == list(range(10))
 
 
