@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.rules import CHURN_SILENCE_DAYS
-from patronage.models.examples import FEATURES, TimeSplit, assembler, split_by_time, training_set
+from patronage.models.examples import FEATURES, TimeSplit, assembler, has_two_outcomes, split_by_time, training_set
 from patronage.operators.customer_base import CustomerBase
 from patronage.sources.files import OwnFolder
 from patronage.sources.literals import small_frame
@@ -33,20 +35,33 @@ def churn_examples(base: CustomerBase, hold_out: bool = True) -> TimeSplit:
     return TimeSplit(training_set(training.where(was_active), F.col("churned")), test.where(was_active))
 
 
+def _base_rate(training: DataFrame) -> float:
+    """The share of churned examples by the rule of succession, which is never 0 or 1."""
+    return training.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).collect()[0][0]
+
+
+def _fit(learner: Estimator, training: DataFrame) -> PipelineModel:
+    """The fitted learner, or a model that gives everyone the base rate if the examples lack an outcome."""
+    if has_two_outcomes(training):
+        return Pipeline(stages=[assembler(), learner]).fit(training)
+    log.warning("the history does not show both staying and leaving; every customer gets the base rate")
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {_base_rate(training)}D AS base_rate FROM __THIS__")])
+
+
 def fit_champion(training: DataFrame) -> PipelineModel:
     """Logistic regression: simple, and its log-odds split exactly into one term per feature."""
-    return Pipeline(stages=[assembler(), LogisticRegression(regParam=0.01, tol=1e-4)]).fit(training)
+    return _fit(LogisticRegression(regParam=0.01, tol=1e-4), training)
 
 
 def fit_challenger(training: DataFrame) -> PipelineModel:
     """A random forest: it learns interactions, and grows all its trees in the same few passes."""
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=10, seed=1)
-    return Pipeline(stages=[assembler(), forest]).fit(training)
+    return _fit(RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=10, seed=1), training)
 
 
 def with_probability(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.columns, probability.alias(name))
+    scored = model.transform(examples)
+    probability = F.col("base_rate") if "base_rate" in scored.columns else vector_to_array(F.col("probability"))[1]
+    return scored.select(*examples.columns, probability.alias(name))
 
 
 def save_model(store: Store, model: PipelineModel) -> None:
@@ -122,9 +137,13 @@ def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     training, test = churn_examples(CustomerBase(read_tables(spark, data_dir)))
     model = fit_champion(training)
-    means = training.agg(*map(F.avg, FEATURES)).collect()[0]
-    regression = model.stages[-1]
-    coefficients = regression.coefficients.toArray()
+    means, regression = [mean or 0.0 for mean in training.agg(*map(F.avg, FEATURES)).collect()[0]], model.stages[-1]
+    if isinstance(regression, SQLTransformer):
+        rate = _base_rate(training)
+        coefficients, base_log_odds = [0.0] * len(FEATURES), math.log(rate / (1 - rate))
+    else:
+        coefficients = regression.coefficients.toArray().tolist()
+        base_log_odds = float(regression.intercept + regression.coefficients.toArray() @ means)
 
     def term(name: str, mean: float, coefficient: float) -> Column:
         contribution = (F.col(name) - mean) * coefficient
@@ -135,7 +154,7 @@ def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
             contribution.alias("contribution"),
         )
 
-    terms = F.sort_array(F.array(*map(term, FEATURES, means, coefficients.tolist())))
+    terms = F.sort_array(F.array(*map(term, FEATURES, means, coefficients)))
     return (
         with_probability(model, test, "churn_probability")
         .select("customer_id", "churn_probability", F.posexplode(terms).alias("index", "term"))
@@ -145,7 +164,7 @@ def churn_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
             "term.feature_value",
             "term.contribution",
             (F.col("index") + 1).alias("importance_rank"),
-            F.lit(float(regression.intercept + coefficients @ means)).alias("base_log_odds"),
+            F.lit(base_log_odds).alias("base_log_odds"),
             "churn_probability",
         )
     )

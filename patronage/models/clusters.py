@@ -6,7 +6,6 @@ on every run, and never looser than the segments, because no step of the algorit
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +16,9 @@ from patronage.operators.customer_base import CustomerBase
 from patronage.sources.scratch import pin
 from patronage.sources.tables import read_tables
 
-log = logging.getLogger(__name__)
-
 Point = Sequence[float]
 
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 # The clusters have settled once a further pass would move no more than this share of the customers.
 _SETTLED_SHARE = 0.01
 
@@ -66,8 +63,7 @@ def refine_groups(points: DataFrame, axes: Sequence[str], group: str, clusters:
         if sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found):
             return previous
         centres, previous = [row.mean for row in found], current
-    log.warning("clusters have not settled after %d passes", _MAX_PASSES)
-    return _nearest(axes, centres).number
+    raise ArithmeticError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
 
 def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> Point | None:

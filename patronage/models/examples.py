@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 import math
+from datetime import date, timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import as_day
 from patronage.functions.numbers import total
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import churn_measures, nested, value_measures
-from patronage.operators.sets import union_all
-from patronage.sources.literals import small_frame
 from patronage.sources.scratch import pin
 
-log = logging.getLogger(__name__)
-
 FEATURES = (
     "log_silent_days",
     "log_tenure_days",
@@ -30,6 +28,8 @@ FEATURES = (
     "log_past_spend",
     "log_mean_purchase",
 )
+# The earliest rows, up to this share, may be strays and do not count as the start of the history.
+_STRAY_SHARE = 0.01
 
 
 class TimeSplit(NamedTuple):
@@ -39,12 +39,14 @@ class TimeSplit(NamedTuple):
     test: DataFrame
 
 
-def _snapshot(as_of: Column, horizon_days: int) -> Column:
-    day, amount = F.col("activity_date"), F.col("amount")
+def _snapshot(as_of: Column, horizon_days: int, span_days: int) -> Column:
+    """Measures on ``as_of`` and outcomes after it, with time stretched so that ``span_days`` fill the horizon."""
+    stretched = F.ceil(F.datediff("activity_date", as_of).cast("long") * horizon_days / span_days)
+    day, amount = F.date_add(as_of, stretched.cast("int")), F.col("amount")
     known, is_purchase = day <= as_of, amount > 0
     ahead = ~known & (day <= F.date_add(as_of, horizon_days))
     behind = known & (day > F.date_sub(as_of, horizon_days))
-    scoring = value_measures(as_of) | churn_measures(as_of)
+    scoring = value_measures(as_of, day=day) | churn_measures(as_of, day=day)
     del scoring["monetary_6mo_inr"]
     return nested(
         scoring
@@ -76,35 +78,47 @@ def _examples(snapshots: DataFrame, name: str, as_of: Column) -> DataFrame:
     )
 
 
+def _training_span(rows_by_day: dict[date, int], cut_off: date, horizon_days: int) -> int:
+    """The days of outcomes to train on: the horizon, if the history up to ``cut_off`` is twice as long.
+
+    A shorter history is divided in the proportion in which all of it stands to the horizon ahead. Training is
+    then a scale model of the prediction, made of real rows.
+    """
+    days = sorted(day for day in rows_by_day if day <= cut_off)
+    so_far = list(accumulate(rows_by_day[day] for day in days))
+    start = next((day for day, rows in zip(days, so_far, strict=True) if rows > _STRAY_SHARE * so_far[-1]), cut_off)
+    history = (cut_off - start).days + 1
+    return horizon_days if history >= 2 * horizon_days else math.ceil(history * horizon_days / (history + horizon_days))
+
+
 def split_by_time(base: CustomerBase, horizon_days: int, hold_out: bool = True) -> TimeSplit:
-    """Test on the last ``horizon_days``, and train on the same span before them.
+    """Test on the last ``horizon_days``, and train on the span before them, shortened if history is scarce.
 
     Training outcomes end on the day the test features are taken, so nothing later reaches a model. Both
     snapshots come from one aggregate. Without ``hold_out`` both move one span later: the test rows are then
     the customers of today, whose outcomes are not known yet.
     """
-    test_day = F.date_sub(base.today, horizon_days if hold_out else 0)
-    days = {"training": F.date_sub(test_day, horizon_days), "test": test_day}
-    measures = {name: _snapshot(day, horizon_days) for name, day in days.items()}
+    rows_by_day = dict(base.activity.groupBy("activity_date").count().collect())
+    cut_off = max(rows_by_day) - timedelta(horizon_days if hold_out else 0) if rows_by_day else None
+    span = _training_span(rows_by_day, cut_off, horizon_days) if cut_off else horizon_days
+    days = {"training": F.date_sub(as_day(cut_off), span), "test": as_day(cut_off)}
+    spans = {"training": span, "test": horizon_days}
+    measures = {name: _snapshot(day, horizon_days, spans[name]) for name, day in days.items()}
     snapshots = pin(base.measure(measures, days["test"]))
     return TimeSplit(**{name: _examples(snapshots, name, day) for name, day in days.items()})
 
 
 def training_set(examples: DataFrame, label: Column) -> DataFrame:
-    """``FEATURES`` and ``label``, laid out by customer id alone so that a seeded learner is repeatable.
-
-    A history too short to show two different labels gets a neutral prior: two blank examples, labelled 0
-    and 1. Learners then still give finite, if uninformed, predictions.
-    """
+    """``FEATURES`` and ``label``, laid out by customer id alone so that a seeded learner is repeatable."""
     rows = examples.select("customer_id", *FEATURES, label.cast("double").alias("label"))
-    count, labels_differ = rows.agg(F.count("*"), F.max("label") > F.min("label")).collect()[0]
-    if not labels_differ:
-        log.warning("%d training examples show no two outcomes; predictions will be uninformed", count)
-        prior = small_frame(rows.sparkSession, [(0.0,), (1.0,)], "label double")
-        rows = union_all([rows, prior]).fillna(0)
     # Learners make many passes, so both the size and the number of partitions should grow slowly.
-    partitions = 1 + math.isqrt(count) // 30
-    return pin(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id", "label"))
+    partitions = 1 + math.isqrt(rows.count()) // 30
+    return pin(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+
+
+def has_two_outcomes(training: DataFrame) -> bool:
+    """Whether the labels differ at all. If not, there is nothing for a learner to tell apart."""
+    return bool(training.agg(F.max("label") > F.min("label")).collect()[0][0])
 
 
 def assembler() -> VectorAssembler:

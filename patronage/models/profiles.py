@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -23,9 +22,7 @@ from patronage.sources.literals import small_frame
 from patronage.sources.scratch import pin
 from patronage.sources.tables import read_tables
 
-log = logging.getLogger(__name__)
-
-_MAX_PASSES = 200
+_MAX_PASSES = 2000
 # The fit has settled once a pass gains this little in mean log-likelihood and moves no weight further.
 _SETTLED_GAIN = 2e-4
 _SETTLED_WEIGHT = 0.0025
@@ -165,10 +162,8 @@ def fit_profiles(customers: DataFrame, start: Sequence[Profile]) -> tuple[list[P
         before, expected = expected, _expect(histories, profiles, longest)
         gain = expected.mean_log_likelihood - before.mean_log_likelihood
         if gain < _SETTLED_GAIN and np.abs(expected.shares - before.shares).max() < _SETTLED_WEIGHT:
-            break
-    else:
-        log.warning("profiles have not settled after %d passes", _MAX_PASSES)
-    return profiles, float(expected.mean_log_likelihood)
+            return profiles, float(expected.mean_log_likelihood)
+    raise ArithmeticError(f"the profiles have not settled after {_MAX_PASSES} passes")
 
 
 def fit_activity_profiles(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import decimals_as_doubles
-from patronage.models.examples import assembler, split_by_time, training_set
+from patronage.models.examples import assembler, has_two_outcomes, split_by_time, training_set
 from patronage.operators.customer_base import CustomerBase
 from patronage.sources.tables import read_tables
 
@@ -16,12 +16,14 @@ from patronage.sources.tables import read_tables
 def predicted_spend_model(spark: SparkSession, data_dir: str, horizon_days: int = 180) -> DataFrame:
     """Each customer's spend over the last ``horizon_days`` as predicted beforehand, beside the real one.
 
-    The forest learns the logarithm of spend, so that a few very large accounts do not decide the fit.
+    The forest learns the logarithm of spend, so that a few very large accounts do not decide the fit. If
+    no two customers have differed in their spend so far, the prediction is the past spend.
     """
-    training, test = split_by_time(CustomerBase(read_tables(spark, data_dir)), horizon_days)
-    forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=10, seed=1)
-    model = Pipeline(stages=[assembler(), forest]).fit(training_set(training, F.log1p("actual_spend_inr")))
-    predicted = F.expm1("prediction").alias("predicted_spend_inr")
+    examples, test = split_by_time(CustomerBase(read_tables(spark, data_dir)), horizon_days)
+    training, predicted = training_set(examples, F.log1p("actual_spend_inr")), F.col("past_spend_inr")
+    if has_two_outcomes(training):
+        forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=10, seed=1)
+        test, predicted = Pipeline(stages=[assembler(), forest]).fit(training).transform(test), F.expm1("prediction")
     return decimals_as_doubles(
-        model.transform(test).select("customer_id", "past_spend_inr", "actual_spend_inr", predicted)
+        test.select("customer_id", "past_spend_inr", "actual_spend_inr", predicted.alias("predicted_spend_inr"))
     )

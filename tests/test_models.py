@@ -1,10 +1,12 @@
 """Fitted models against brute-force versions of their objectives, and against held-out outcomes."""
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.functions.rules import TIERS
 from patronage.models.churn import (
@@ -20,13 +22,15 @@ from patronage.models.examples import FEATURES
 from patronage.models.profiles import fit_activity_profiles
 from patronage.models.spend import predicted_spend_model
 from patronage.models.survival import COVARIATES, LABEL_COVARIATES, churn_hazard_model, fitted_horizon_ltv
+from patronage.operators.customer_base import CustomerBase
 from patronage.operators.tenure import PROFILES
 from patronage.plain_sql import plain_sql
 from patronage.session import concurrently
-from patronage.sources.schemas import CUSTOMERS, EVENTS, TRANSACTIONS
+from patronage.sources.schemas import CUSTOMERS, EVENTS, SOURCES, TRANSACTIONS
 from patronage.sources.store import Store
+from patronage.sources.tables import read_tables
 from tests.awkward import awkward_tables
-from tests.support import customer, event, purchase, run_sql, write_tables
+from tests.support import ALL_TABLES, customer, event, purchase, run_sql, write_table, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -146,6 +150,13 @@ def test_clusters_are_stable_and_tighter_than_the_segments(spark, data_dir):
     assert spread(found.cluster_id) <= spread(found.rfm_segment)
 
 
+@pytest.mark.parametrize("query", [customer_clusters, fit_activity_profiles])
+def test_a_fit_that_has_not_settled_is_not_returned(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(f"{query.__module__}._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        query(spark, sample_dir)
+
+
 @pytest.mark.parametrize("distinct_points", [1, 3, 5])
 def test_equal_customers_share_a_cluster_and_no_cluster_is_left_unused(spark, tmp_path, distinct_points):
     days = {f"c{number}": f"2025-12-{1 + number % distinct_points:02}" for number in range(10)}
@@ -155,13 +166,38 @@ def test_equal_customers_share_a_cluster_and_no_cluster_is_left_unused(spark, tm
 
 
 @pytest.fixture(scope="module")
-def rule_based(sample_dir):
-    scores = from_sql(sample_dir, plain_sql("scores_90_days_ago")).dropna(subset="recency_days")
+def history(spark, sample_dir, large_dir, tmp_path_factory):
+    """Gives the sample tables, or the large ones cut to their last so many days."""
+
+    @cache
+    def last_days(days):
+        if days is None:
+            return sample_dir
+        folder, base = tmp_path_factory.mktemp("short"), CustomerBase(read_tables(spark, large_dir))
+        pq.write_table(base.customers.toArrow(), folder / f"{CUSTOMERS.name}.parquet")
+        for source in SOURCES:
+            recent = base.tables[source].where(F.datediff(base.today, source.date_column) < days)
+            pq.write_table(recent.toArrow(), folder / f"{source.name}.parquet")
+        for table in set(ALL_TABLES) - {CUSTOMERS, *SOURCES}:
+            write_table(folder / f"{table.name}.parquet", table, [])
+        return str(folder)
+
+    return last_days
+
+
+@pytest.fixture(scope="module", params=[None, 180])
+def churn_dir(request, history):
+    return history(request.param)
+
+
+@pytest.fixture(scope="module")
+def rule_based(churn_dir):
+    scores = from_sql(churn_dir, plain_sql("scores_90_days_ago")).dropna(subset="recency_days")
     return scores.assign(tier_risk=-scores.churn_risk_tier.map(TIERS.index))
 
 
-def test_churn_probabilities_beat_the_tiers_on_a_later_period(spark, sample_dir, rule_based, output_dir):
-    found = from_spark(churn_probability_model(spark, sample_dir, output_dir))
+def test_churn_probabilities_beat_the_tiers_on_a_later_period(spark, churn_dir, rule_based, output_dir):
+    found = from_spark(churn_probability_model(spark, churn_dir, output_dir))
     area = area_under_curve(found.churn_probability, found.churned)
     assert found.churned.to_dict() == rule_based.went_silent.to_dict()
     assert area >= area_under_curve(rule_based.tier_risk, found.churned)
@@ -178,15 +214,15 @@ def test_todays_probabilities_are_those_that_get_tested_90_days_later(spark, tmp
     assert today.churn_probability.to_dict() == pytest.approx(later.churn_probability.to_dict())
 
 
-def test_the_challenger_wins_only_by_the_margin(spark, sample_dir, rule_based, output_dir):
-    found = from_spark(churn_model_challenger(spark, sample_dir, output_dir))
+def test_the_challenger_wins_only_by_the_margin(spark, churn_dir, rule_based, output_dir):
+    found = from_spark(churn_model_challenger(spark, churn_dir, output_dir))
     ginis = {row.model: row.gini for row in Store(spark, output_dir).read(COMPARISON_TABLE).collect()}
     for model in "champion", "challenger":
         assert ginis[model] == pytest.approx(2 * area_under_curve(found[f"{model}_probability"], found.churned) - 1)
         assert ginis[model] >= 2 * area_under_curve(rule_based.tier_risk, found.churned) - 1
     lead = ginis["challenger"] - ginis["champion"]
     assert set(found.chosen_model) == {"challenger" if lead > 0.01 else "champion"}
-    assert churn_model_challenger(spark, sample_dir, margin=lead - 0.001).first().chosen_model == "challenger"
+    assert churn_model_challenger(spark, churn_dir, margin=lead - 0.001).first().chosen_model == "challenger"
 
 
 def test_contributions_add_up_to_the_probability(spark, data_dir):
@@ -198,9 +234,10 @@ def test_contributions_add_up_to_the_probability(spark, data_dir):
     assert terms.contribution.abs().groupby(level=0).is_monotonic_decreasing.all()
 
 
-def test_predicted_spend_beats_past_spend_and_any_constant(spark, sample_dir):
+@pytest.mark.parametrize("days", [None, 365])
+def test_predicted_spend_beats_past_spend_and_any_constant(spark, history, days):
     expected = from_sql(
-        sample_dir,
+        history(days),
         f"""SELECT customer_id,
             coalesce(sum(amount) FILTER (amount > 0 AND day - transaction_date BETWEEN 180 AND 359), 0)::DOUBLE AS past,
             coalesce(sum(amount) FILTER (amount > 0 AND day - transaction_date < 180), 0)::DOUBLE AS actual
@@ -208,7 +245,7 @@ def test_predicted_spend_beats_past_spend_and_any_constant(spark, sample_dir):
         LEFT JOIN customer_transactions USING (customer_id)
         GROUP BY customer_id""",
     )
-    found = from_spark(predicted_spend_model(spark, sample_dir))
+    found = from_spark(predicted_spend_model(spark, history(days)))
     assert found.past_spend_inr.to_dict() == expected.past.to_dict()
     assert found.actual_spend_inr.to_dict() == expected.actual.to_dict()
     assert (found.predicted_spend_inr >= 0).all()
