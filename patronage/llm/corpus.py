@@ -61,9 +61,9 @@ def packed_row() -> Column:
 
 def unpack_row(frame: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`packed_row`. Each of ``results`` replaces the column of its name, or else comes last."""
-    row = F.col("row")
-    columns = [results.pop(name.lower(), row[name]).alias(name) for name in frame.schema["row"].dataType.names]
-    return frame.select(*columns, *[value.alias(name) for name, value in results.items()])
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in frame.schema["row"].dataType.names}
+    columns |= {name.lower(): value.alias(name) for name, value in results.items()}
+    return frame.select(*columns.values())
 
 
 def unpack_with_text(frame: DataFrame, **results: Column) -> DataFrame:

@@ -36,8 +36,8 @@ class Training:
 
     ``prior`` is the toxic share of the corpus. By default it is the share among the training labels, which is
     right if those are a random sample; give it if only toxic documents are labelled. The classifier has at most
-    ``max_terms`` weights, and is fitted on samples, chosen by hash, of about ``max_confirmed`` confirmed and
-    ``max_unlabelled`` unlabelled documents at most. ``penalty`` holds the weights near their start.
+    ``max_terms`` weights, and is fitted on samples, chosen by hash, of at most ``max_confirmed`` confirmed and
+    about ``max_unlabelled`` unlabelled documents. ``penalty`` holds the weights near their start.
     """
 
     prior: float | None = None
@@ -178,7 +178,8 @@ def classify_toxicity(
         prior = known.agg((F.count_if(is_toxic) + 1) / (F.count("*") + 2)).collect()[0][0]
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
-    confirmed = F.broadcast(_sample(known.where(is_toxic).select("doc_id"), training.max_confirmed))
+    toxic_ids = _sample(known.where(is_toxic).select("doc_id"), training.max_confirmed)
+    confirmed = F.broadcast(toxic_ids.orderBy("doc_id").limit(training.max_confirmed))
 
     texts = documents.select("doc_id", whole_text().alias("text"))
     telling = _telling_terms(texts, texts.join(confirmed, "doc_id"), prior, training.max_terms)

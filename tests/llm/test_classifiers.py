@@ -18,7 +18,8 @@ BOTH = pytest.mark.parametrize("classify", [classify_quality, classify_toxicity]
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "threshold", "least"), [(quality_scores, "quality", 0.3, 0.99), (toxicity_scores, "toxic", 0.5, 0.95)]
+    ("query", "column", "threshold", "least"),
+    [(quality_scores, "quality", 0.3, 0.99), (toxicity_scores, "toxic", 0.5, 0.95)],
 )
 def test_held_out_accuracy(spark, large_dir, query, column, threshold, least):
     rows = query(spark, large_dir).join(read_labels(spark, large_dir), "doc_id", "left").collect()
@@ -36,7 +37,8 @@ def test_held_out_labels_other_columns_and_partitioning_change_no_score(spark, s
     corpus, labels = read_documents(spark, sample_dir), read_labels(spark, sample_dir)
     flip = is_held_out(F.col("doc_id")).cast("int")
     flipped = labels.withColumns({name: F.col(name).bitwiseXOR(flip) for name in ("quality", "toxic")})
-    scores = [classify(*inputs).orderBy("doc_id") for inputs in [(corpus, labels), (corpus.select("doc_id", "text").repartition(3), flipped)]]
+    bare = corpus.select("doc_id", "text").repartition(3)
+    scores = [classify(*inputs).orderBy("doc_id") for inputs in [(corpus, labels), (bare, flipped)]]
     assert np.allclose(*[frame.select("score").collect() for frame in scores], atol=1e-5)
 
 
@@ -89,8 +91,9 @@ def test_partition_sums_give_the_ridge_solution_for_a_gaussian_kernel(spark):
 def test_isotonic_fit_equals_its_min_max_formula():
     draw = np.random.default_rng(3)
     values, weights = draw.random(25) + np.linspace(0, 1, 25), draw.integers(1, 9, 25)
-    expected = [
-        max(min(np.average(values[a : b + 1], weights=weights[a : b + 1]) for b in range(at, 25)) for a in range(at + 1))
-        for at in range(25)
-    ]
+
+    def mean(first, last):
+        return np.average(values[first : last + 1], weights=weights[first : last + 1])
+
+    expected = [max(min(mean(first, last) for last in range(at, 25)) for first in range(at + 1)) for at in range(25)]
     assert np.allclose(isotonic_fit(values, weights), expected)

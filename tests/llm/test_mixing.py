@@ -52,7 +52,8 @@ def test_a_hot_source_and_excess_that_is_reshared_twice(spark, as_on_a_cluster):
 
 def test_named_weights_volume_and_seed(spark):
     frame = documents(spark, [(at, "two words", "abc"[at % 3]) for at in range(120)])
-    mixes = [mix_sources(frame, Mix(named_weights({"a": 5, "b": 1}), volume=0.5, seed=seed)).collect() for seed in (1, 2)]
+    weights = named_weights({"a": 5, "b": 1})
+    mixes = [mix_sources(frame, Mix(weights, volume=0.5, seed=seed)).collect() for seed in (1, 2)]
     assert all(Counter(row.source for row in rows) == {"a": 50, "b": 10} for rows in mixes)
     assert tally(mixes[0]) != tally(mixes[1])
 

@@ -29,7 +29,8 @@ def assert_recovered(row, other_text):
 
 def test_differences_of_every_size_are_recovered(spark, collect_natively):
     pairs = [(paragraphs(range(5000)), paragraphs(range(shift, 5000 + shift))) for shift in (1, 4000)]
-    pairs += [(paragraphs(range(size, 2 * size)), paragraphs(range(size + shift, 3 * size))) for size in range(25) for shift in (0, 3, 30)]
+    for shift in 0, 3, 30:
+        pairs += [(paragraphs(range(size, 2 * size)), paragraphs(range(size + shift, 3 * size))) for size in range(25)]
     pairs += [("a\nb\nb", " b\r\n\na"), (None, ""), (None, "a"), ("a", None)]
     frame = small_frame(spark, pairs, "text string, later string")
     rows = collect_natively(compare_versions(frame, {"new": "later"}))
@@ -40,7 +41,8 @@ def test_differences_of_every_size_are_recovered(spark, collect_natively):
 
 
 def test_stored_sketches_are_compared_without_their_texts(spark):
-    texts = small_frame(spark, [[paragraphs(range(start, 500)) for start in (0, 2, 300)]], "a string, b string, c string")
+    versions = [paragraphs(range(start, 500)) for start in (0, 2, 300)]
+    texts = small_frame(spark, [versions], "a string, b string, c string")
     stored = spool(texts.select(*[sketch(paragraph_digests(F.col(name))).alias(name) for name in "abc"]))
     near, far = stored.select(*[peel(subtract(F.col("a"), F.col(name))) for name in "bc"]).first()
     assert (set(near.removed), near.added, near.left) == (plain_digests(paragraphs([0, 1])), [], [])

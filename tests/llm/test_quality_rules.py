@@ -39,7 +39,8 @@ def test_the_base_test_at_its_bounds(spark):
 
     rows = numbered([prose(1, words=9), prose(1, words=10), repeating_five_of(49), repeating_five_of(50)])
     verdicts = quality_verdicts(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [(row.n_repeat_words, row.base_failed) for row in verdicts] == [(0, True), (0, False), (10, True), (10, False)]
+    assert [row.n_repeat_words for row in verdicts] == [0, 0, 10, 10]
+    assert [row.base_failed for row in verdicts] == [True, False, True, False]
 
 
 def test_one_objection_is_outvoted_but_several_are_not(spark):

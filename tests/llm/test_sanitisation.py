@@ -50,7 +50,15 @@ def test_the_linear_search_equals_the_plain_patterns(text):
 
 @pytest.mark.parametrize(
     "text",
-    ["a@b.c_d@e.f", "@b.c@e.f", "a@b.c@d.e", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+4111 1111 1111 1111", "😀 +1 202.555.0.100"],
+    [
+        "a@b.c_d@e.f",
+        "@b.c@e.f",
+        "a@b.c@d.e",
+        "1.2.3.4.5.6.7.8",
+        "999.1.2.3.4",
+        "+4111 1111 1111 1111",
+        "😀 +1 202.555.0.100",
+    ],
 )
 def test_adjacent_and_overlapping_finds(text):
     assert find_personal_data(text) == plain_finds(text)

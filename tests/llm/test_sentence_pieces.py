@@ -85,7 +85,8 @@ def test_odd_rows(odd_documents, model_file, load):
 
 
 def test_missing_and_impossible_ids(spark, model_file):
-    frame = small_frame(spark, [(None, "old"), ([], "old"), ([1, None, -1, 32_000, 2], "old")], "ids array<int>, text string")
+    rows = [(None, "old"), ([], "old"), ([1, None, -1, 32_000, 2], "old")]
+    frame = small_frame(spark, rows, "ids array<int>, text string")
     assert [row.text for row in decode_documents(frame, model_file).collect()] == ["", "", " ⁇ " * 3]
 
 
