@@ -94,7 +94,9 @@ class Store:
     def layout(self, name: str) -> Layout | None:
         return self._tables[name].layout
 
-    def read(self, name: str, key_filter: Transform = _unchanged, partitions: Container[int] | None = None) -> DataFrame:
+    def read(
+        self, name: str, key_filter: Transform = _unchanged, partitions: Container[int] | None = None
+    ) -> DataFrame:
         """A table's rows, or some ``partitions``. ``key_filter`` runs before upserts apply, so it may use only keys."""
         table = self._tables[name]
         parts, changes = (

@@ -62,7 +62,8 @@ class RunMonitor(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         events = pin(batch.distinct())
-        new_ids = self.store.append(self.seen, absent_from(events.select("line_id"), self.store, self.seen, ["line_id"]))
+        unseen = absent_from(events.select("line_id"), self.store, self.seen, ["line_id"])
+        new_ids = self.store.append(self.seen, unseen)
         stored = look_up(self.store, self.name, events.select("run_id"))
         self.store.upsert(self.name, add_run_totals(run_totals(events.join(new_ids, "line_id")), stored), ["run_id"])
         self.store.compact(self.seen)

@@ -89,8 +89,9 @@ def test_totals_stay_exact_as_the_day_advances_by_steps_and_leaps(spark, tmp_pat
 
 def test_a_second_delivery_of_customers_adds_to_the_first(spark, tmp_path, output_dir):
     def deliver(name, *changes):
-        records = [record(at, CUSTOMERS, [key, "2025-01-01", segment, "North", "organic"]) for at, key, segment in changes]
-        merged = crm_upsert(spark, write_tables(tmp_path / name, {CUSTOMERS: [customer("c")], INBOUND: records}), output_dir)
+        sent = [record(at, CUSTOMERS, [key, "2025-01-01", segment, "North", "organic"]) for at, key, segment in changes]
+        data_dir = write_tables(tmp_path / name, {CUSTOMERS: [customer("c")], INBOUND: sent})
+        merged = crm_upsert(spark, data_dir, output_dir)
         return sorted(merged.select("customer_id", "segment", "change_kind").collect())
 
     deliver("first", (5, "n1", "smb"), (6, "c", "enterprise"))

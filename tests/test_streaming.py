@@ -95,7 +95,8 @@ def test_a_file_added_between_two_replays_counts_once(spark, tmp_path, output_di
     data_dir = tmp_path / "in put"
 
     def add_file(number):
-        write_table(data_dir / f"{EVENTS.name}.parquet" / f"{number}.parquet", EVENTS, [event(f"c{number}", "2025-01-01")])
+        path = data_dir / f"{EVENTS.name}.parquet" / f"{number}.parquet"
+        write_table(path, EVENTS, [event(f"c{number}", "2025-01-01")])
 
     for number in range(files):
         add_file(number)

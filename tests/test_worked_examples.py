@@ -43,7 +43,8 @@ def test_a_forecast_repeats_the_observed_moves_and_keeps_tiers_without_any(run):
     visits = [event("stays", "2025-01-31"), event("stays", "2025-02-28"), event("fades", "2025-01-13")]
     forecast = run(tier_forecast, {CUSTOMERS: [customer("stays"), customer("fades")], EVENTS: visits})
     sizes = [(0.0, 2 - 0.5**ahead, 0.0, 0.5**ahead) for ahead in range(13)]
-    assert_same_rows(forecast, [(ahead, *pair) for ahead in range(13) for pair in zip(TIERS, sizes[ahead], strict=True)])
+    expected = [(ahead, *pair) for ahead in range(13) for pair in zip(TIERS, sizes[ahead], strict=True)]
+    assert_same_rows(forecast, expected)
 
 
 def test_profiles_for_one_active_month_one_idle_month_and_no_history(run):
@@ -54,7 +55,8 @@ def test_profiles_for_one_active_month_one_idle_month_and_no_history(run):
         ("idle", "seasonal", 0.20 * 0.60 / (1 - active), "HEALTHY"),
         ("future", "steady_regular", 0.30, "HEALTHY"),
     ]
-    assert_same_rows(run(classify_activity_profiles, {CUSTOMERS: hub, EVENTS: [event("active", "2025-12-31")]}), expected)
+    tables = {CUSTOMERS: hub, EVENTS: [event("active", "2025-12-31")]}
+    assert_same_rows(run(classify_activity_profiles, tables), expected)
 
 
 def test_growth_accounting_across_an_empty_month(run):
@@ -97,7 +99,8 @@ def test_a_threshold_flags_a_drop_of_exactly_its_size(run):
 def test_spend_of_exactly_70_percent_raises_no_alert(run):
     last = {"exact": ("2025-12-31", "70.00"), "below": ("2025-12-31", "69.99"), "shared day": ("2025-10-01", "100.00")}
     purchases = [row for name in last for row in (purchase(name, "2025-07-01"), purchase(name, *last[name]))]
-    tables = {CUSTOMERS: [*map(customer, last), customer("early")], TRANSACTIONS: [*purchases, purchase("early", "2025-06-30")]}
+    purchases.append(purchase("early", "2025-06-30"))
+    tables = {CUSTOMERS: [*map(customer, last), customer("early")], TRANSACTIONS: purchases}
     expected = [("below", 69.99, 100.0, -30.01, "HEALTHY"), ("shared day", 100.0, 200.0, -50.0, "CRITICAL")]
     assert_same_rows(run(spend_drop_alerts, tables), expected)
 
