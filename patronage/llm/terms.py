@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import CharacterTable, code_points, offsets_of, text_runs
 
+# A task adds up its own counts, and hands them on early only if it holds more terms than this.
+_HELD_TERMS = 2**19
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, which spreads 64-bit integers evenly."""
@@ -77,15 +80,33 @@ class TermFinder:
         return Terms(row, start - text_starts[row], end - text_starts[row], hashes)
 
 
+def _summed(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The sums of ``documents`` by ``term``, in bounded memory."""
+
+    def add_up(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by("term", use_threads=False).aggregate([("documents", "sum")])
+        return sums.rename_columns({"documents_sum": "documents"})
+
+    held = []
+    for table in counts:
+        held.append(table)
+        if sum(map(len, held)) > 2 * _HELD_TERMS:
+            held = [add_up(held)]
+            if len(held[0]) > _HELD_TERMS:
+                yield from held.pop().to_batches()
+    if held:
+        yield from add_up(held).to_batches()
+
+
 def document_frequencies(texts: DataFrame, wanted: TermFilter) -> DataFrame:
     """For each ``term`` that ``wanted`` admits, the number of ``documents`` whose non-null ``text`` has it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         find_terms = TermFinder()
         for batch in batches:
             for run in text_runs(batch["text"]):
                 present = find_terms(batch["text"][run].to_pylist()).distinct(wanted)
-                yield pa.record_batch(present["term"].value_counts().flatten(), ["term", "documents"])
+                yield pa.table(present["term"].value_counts().flatten(), ["term", "documents"])
 
-    counts = texts.select("text").mapInArrow(count, "term long, documents long")
+    counts = texts.select("text").mapInArrow(lambda batches: _summed(count(batches)), "term long, documents long")
     return counts.groupBy("term").agg(F.sum("documents").alias("documents"))
