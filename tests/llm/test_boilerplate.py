@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.boilerplate import line_occurrences, remove_boilerplate, widespread_lines
 from patronage.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL, texts_without_boilerplate
-from tests.llm.support import ODD_ROWS, documents, own_columns, tally, with_clashing_columns
+from tests.llm.support import ODD_ROWS, documents, own_columns, prose, tally, with_clashing_columns
+from tests.support import session_settings
 
 
 def test_sample_corpus(spark, sample_dir, collect_natively):
@@ -45,6 +46,19 @@ def test_a_coarse_sketch_still_decides_exactly(spark, as_on_a_cluster):
     assert sum(not row.is_exact for row in found) == 1
 
 
+def test_the_copies_of_one_text_are_split_over_tasks(spark, as_on_a_cluster):
+    rows = [(at, f"{prose(max(at, 600))}\nnotice", f"site {max(at, 600)}") for at in range(640)]
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, scaled_down):
+        cleaned = remove_boilerplate(documents(spark, rows, partitions=8))
+        assert all(row.text == prose(max(row.doc_id, 600)) for row in cleaned.collect())
+    assert "skew=true" in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark, as_on_a_cluster):
     signed = [(doc_id, text and f"notice\n{text}", source) for doc_id, text, source in ODD_ROWS]
     cleaned = remove_boilerplate(with_clashing_columns(documents(spark, signed)), min_sites=6)
