@@ -36,10 +36,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def cut_strings(utf8: bytes, offsets: np.ndarray) -> pa.Array:
-    """The strings between consecutive byte offsets, without copying them."""
-    bounds = pa.py_buffer(offsets.astype(np.int64))
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(utf8))
+def cut_text(text: str, starts: np.ndarray) -> pa.Array:
+    """The parts of a text that begin at these code points, as slices of one buffer."""
+    utf8 = text.encode()
+    character_offsets = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
+    bounds = np.append(character_offsets[starts], len(utf8))
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(utf8))
 
 
 class CharacterTable:

@@ -22,13 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronage.llm.batches import cut_strings, offsets_of
+from patronage.llm.batches import code_points, cut_text, offsets_of, text_runs
 from patronage.llm.piece_model import Kind, PieceModel
 
 SPACE_MARK = "▁"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _FALLBACK_PENALTY = 10.0
 _INSIDE_A_PIECE = True
+_PAIR_BITS = 20
 # What a task remembers, to save time: the paths of about so many words of up to this length, and for each piece
 # so many weights over its length squared. That is a few million in all, and most go to short, frequent pieces.
 _REMEMBERED_WORDS, _WORD_LENGTH, _REMEMBERED_WEIGHTS = 2**18, 32, 2**11
@@ -37,6 +38,12 @@ _REMEMBERED_WORDS, _WORD_LENGTH, _REMEMBERED_WEIGHTS = 2**18, 32, 2**11
 History = list[tuple[float, str, str]]
 
 
+def _pair_hashes(text: str) -> np.ndarray:
+    """A small hash of every two neighbouring characters."""
+    points = code_points(text)
+    return (points[:-1] * np.uint32(0x9E3779B1) + points[1:] * np.uint32(0x85EBCA6B)) >> (32 - _PAIR_BITS)
+
+
 def _merge_history(piece: str, scores: dict[str, float]) -> History | None:
     """How BPE builds ``piece`` from its characters, or None if it never would."""
     symbols, history = list(piece), []
@@ -105,7 +112,9 @@ class Encoder:
                 self._lexicon[text] = _Arc(text, output, 1.0 if model.is_bpe else -score, self._may_follow)
             elif kind == Kind.BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = output
-        self._cuts_at_spaces = not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in scores)
+        inner_pairs = {text[at : at + 2] for text in scores for at in range(len(text) - 1)}
+        self._may_be_inside = np.zeros(2**_PAIR_BITS, bool)
+        self._may_be_inside[_pair_hashes("".join(inner_pairs))[::2]] = True
         self._remembered: dict[str, bytes] = {}
 
     def _fallback(self, character: str) -> _Arc:
@@ -157,28 +166,23 @@ class Encoder:
             self._remembered.update(entry for entry in solved.items() if len(entry[0]) <= _WORD_LENGTH)
         return [path or solved[word] for word, path in zip(words, paths, strict=True)]
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """The ids of some non-null texts.
-
-        Where no piece reaches across the start of a word, every path passes through those points. The
-        lattice then falls apart into words, and each distinct word is solved once.
-        """
-        normalised = self.normalise(texts).cast(pa.large_binary())
-        utf8, text_starts = b"".join(normalised.to_pylist()), offsets_of(pc.binary_length(normalised).to_numpy())
-        cuts = np.zeros(len(utf8) + 1, bool)
-        if self._cuts_at_spaces:
-            data, mark = np.frombuffer(utf8, np.uint8), SPACE_MARK.encode()
-            marks = np.flatnonzero((data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2]))
-            cuts[marks] = True
-            cuts[marks + len(mark)] = False
+    def _words(self, normalised: list[str]) -> pa.Array:
+        """Each text cut between any two characters that no piece holds side by side. Every path passes there."""
+        joined, text_starts = "".join(normalised), offsets_of([len(text) for text in normalised])
+        cuts = np.zeros(len(joined) + 1, bool)
+        cuts[1:-1] = ~self._may_be_inside.take(_pair_hashes(joined))
         cuts[text_starts] = True
-        word_starts = np.flatnonzero(cuts)
-        words = cut_strings(utf8, word_starts).dictionary_encode()
+        starts = np.flatnonzero(cuts)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), cut_text(joined, starts[:-1]))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids of some non-null texts. Their lattices fall apart into words; each distinct one is solved once."""
+        by_text = pa.concat_arrays([self._words(self.normalise(texts[run]).to_pylist()) for run in text_runs(texts)])
+        words = by_text.values.dictionary_encode()
         paths = self._paths_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(paths), np.int32)
-        per_word = pa.ListArray.from_arrays(offsets_of([*map(len, paths)]) // ids.itemsize, ids).take(words.indices)
-        first_words = np.searchsorted(word_starts, text_starts)
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+        by_word = pa.ListArray.from_arrays(offsets_of([*map(len, paths)]) // ids.itemsize, ids).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(by_text.offsets), by_word.values)
 
 
 class Decoder:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from patronage.llm.batches import CharacterTable, code_points, cut_strings, offsets_of, text_runs
+from patronage.llm.batches import CharacterTable, code_points, cut_text, offsets_of, text_runs
 from patronage.llm.corpus import digest, whole_text
 from patronage.sources.scratch import spool
 
@@ -91,12 +91,9 @@ class PreTokenizer:
         segments = [segment for own in parts for segment in own]
         joined, segment_starts = "".join(segments), offsets_of([len(segment) for segment in segments])
         starts = self._starts(code_points(joined), segment_starts)
-        utf8 = joined.encode()
-        character_offsets = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
         segment_counts = np.array([len(own) for own in parts])
         per_text = np.diff(np.searchsorted(starts, segment_starts[offsets_of(segment_counts)]))
-        pretokens = cut_strings(utf8, np.append(character_offsets[starts], len(utf8)))
-        return np.repeat(np.arange(len(texts)), per_text), pretokens, segment_counts - 1
+        return np.repeat(np.arange(len(texts)), per_text), cut_text(joined, starts), segment_counts - 1
 
     def frequencies(self, texts: pa.Array) -> tuple[pa.Table, np.ndarray]:
         """Each ``row`` and ``pretoken`` once with its ``count_all``, and each text's number of special strings."""
