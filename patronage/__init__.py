@@ -8,4 +8,4 @@ from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
 
 __all__ = ["Cohorts", "CustomerBase", "Rules", "Store", "Tables", "build_session", "read_tables"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

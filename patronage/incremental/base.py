@@ -11,6 +11,7 @@ from patronage.operators.activity import unify_activity
 from patronage.operators.lookup import absent_from
 from patronage.operators.ranking import split_ascending
 from patronage.operators.validation import RECORD_KEY, loadable_records, screen
+from patronage.session import concurrently
 from patronage.sources.layout import by_hash
 from patronage.sources.schemas import INBOUND, LOADABLE, Table
 from patronage.sources.scratch import pin
@@ -51,9 +52,9 @@ class MaintainedTable(ABC):
     def apply(self, records: DataFrame, increments: int = 1) -> None:
         """Apply loadable records in ranges of ascending ``record_id``, each in a commit of its own.
 
-        Keys that were applied earlier are passed over. They are looked up once, not for every increment.
+        Keys that were applied earlier are passed over; they are looked up once, not for every increment.
+        ``records`` is read several times, so pin it first.
         """
-        records = pin(records)
         if self._applied in self.store:
             records = pin(absent_from(records, self.store, self._applied, RECORD_KEY))
         for increment in split_ascending(records, "record_id", increments):
@@ -73,8 +74,13 @@ class MaintainedTable(ABC):
         Later calls may bring further inbound records, but the same stored tables: a record whose key is
         stored counts as a duplicate.
         """
-        if self._start not in self.store:
-            with self.store.commit():
-                self.build(unify_activity(tables, "amount"), tables)
-                self.store.snapshot(self.name, self._start)
-        self.apply(loadable_records(screen(tables[INBOUND]), tables, self.inputs), increments)
+
+        def start() -> None:
+            if self._start not in self.store:
+                with self.store.commit():
+                    self.build(unify_activity(tables, "amount"), tables)
+                    self.store.snapshot(self.name, self._start)
+
+        loadable = loadable_records(screen(tables[INBOUND]), tables, self.inputs)
+        _, records = concurrently(self.store.spark, [start, lambda: pin(loadable)])
+        self.apply(records, increments)

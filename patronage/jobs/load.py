@@ -13,7 +13,7 @@ from patronage.functions.numbers import total
 from patronage.operators.constraints import missing_required, repeated_keys
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import overlay, union_all, zero_filled
-from patronage.operators.validation import by_target, field_text, judge, stored_keys, typed_rows
+from patronage.operators.validation import by_target, field_text, judge, screen_once, stored_keys, typed_rows
 from patronage.session import concurrently
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE, Table
@@ -74,15 +74,15 @@ def append_rows(store: Store, table: Table, rows: DataFrame) -> None:
             raise ValueError(f"rows for {table.name} repeat a {table.key}")
 
 
-def load_records(store: Store, inbound: DataFrame) -> None:
-    """Append the faultless records to the store's six tables and the others to the quarantine table.
+def load_records(store: Store, screened: DataFrame) -> None:
+    """Append the faultless records of :func:`screen_once` to the six tables, and the others to the quarantine.
 
     All tables change in one commit, so a load that stops shows nothing. Every record's outcome is kept, and
     a record that has one is passed over, so loading the same records again adds nothing anywhere.
     """
-    judged = judge(inbound, stored_keys(stored_tables(store)))
+    judged = judge(screened, stored_keys(stored_tables(store)))
     if OUTCOMES in store:
-        settled = store.read(OUTCOMES, key_filter(inbound.select("record_id")))
+        settled = store.read(OUTCOMES, key_filter(screened.select("record_id")))
         judged = judged.join(settled, "record_id", "left_anti")
     routed = _route(judged)
     outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
@@ -97,8 +97,9 @@ def load_records(store: Store, inbound: DataFrame) -> None:
 
 def load(tables: Tables, store: Store) -> None:
     """Load the inbound records of ``tables`` into the store's copy of them, and log the new sizes."""
-    create_tables(store, tables)
-    load_records(store, tables[INBOUND])
+    preparations = partial(create_tables, store, tables), partial(screen_once, tables[INBOUND])
+    _, screened = concurrently(store.spark, preparations)
+    load_records(store, screened)
     log.info("rows after the load: %s", dict(store.read(ROW_COUNTS).collect()))
 
 
@@ -171,7 +172,7 @@ def load_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
     only counted. Batches from earlier deliveries stay, unless they are sent again and so judged anew.
     """
     tables, store = read_tables(spark, data_dir), Store(spark, output_dir)
-    routed = _route(judge(tables[INBOUND], stored_keys(tables), within=["batch_id"]))
+    routed = _route(judge(screen_once(tables[INBOUND]), stored_keys(tables), within=["batch_id"]))
     faults = routed.groupBy("batch_id").agg(
         F.count("*").alias("records"),
         F.count("fault").alias("faulty_records"),

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import accumulate, islice, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,18 +59,14 @@ def with_running_total(rows: DataFrame, order: Order, value: str, name: str) ->
     return ranged.withColumn(name, before + within_partition).drop("key_range")
 
 
-class _Band(NamedTuple):
-    """The rows at ``places`` in one metric's order: from the (value, key) ``low`` up to but not including ``high``."""
+@dataclass(frozen=True, eq=False)
+class _Band:
+    """The rows at ``places`` in one metric's order. They are those that reach its start but not its stop."""
 
     metric: str
     places: range
-    low: tuple | None = None
-    high: tuple | None = None
-
-    def holds(self) -> Column:
-        value, key = F.col(self.metric), F.col("key")
-        above = _reaches(value, key, self.low) if self.low else F.lit(True)
-        return above & ~_reaches(value, key, self.high) if self.high else above
+    reaches_start: Column
+    reaches_stop: Column
 
 
 def _reaches(value: Column, key: Column, row: tuple) -> Column:
@@ -79,9 +75,9 @@ def _reaches(value: Column, key: Column, row: tuple) -> Column:
 
 def _sample_bands(rows: DataFrame, bands: Sequence[_Band], seed: int) -> list[list[tuple]]:
     """About ``_SAMPLE_ROWS`` rows of each band in order, or all rows of one that has no more, in one scan."""
-    lot = F.xxhash64("key", F.lit(seed))
-    drawn = F.array(*[band.holds() & (F.pmod(lot, len(band.places)) < _SAMPLE_ROWS) for band in bands])
-    table = rows.withColumn("drawn", drawn).where(F.array_contains("drawn", True)).toArrow()
+    lot = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 1)
+    drawn = [band.reaches_start & ~band.reaches_stop & (lot % len(band.places) < _SAMPLE_ROWS) for band in bands]
+    table = rows.withColumn("drawn", F.array(*drawn)).where(F.array_contains("drawn", True)).toArrow()
     flags = table["drawn"].combine_chunks().flatten()
     samples = [table.filter(flags[number :: len(bands)]) for number in range(len(bands))]
     return [
@@ -100,11 +96,14 @@ def _pivots(band: _Band, sample: list[tuple], places: Sequence[int]) -> list[tup
 
 def _cut_bands(rows: DataFrame, pivots: Mapping[_Band, list[tuple]]) -> list[_Band]:
     """The bands cut at their pivots, whose exact places one aggregate finds."""
-    before = [F.count_if(~_reaches(F.col(band.metric), F.col("key"), row)) for band in pivots for row in pivots[band]]
-    counted, bands = iter(rows.agg(F.array(*before)).collect()[0][0]), []
-    for band, own in pivots.items():
-        cuts = [(band.places.start, band.low), *[(next(counted), row) for row in own], (band.places.stop, band.high)]
-        bands += [_Band(band.metric, range(start, stop), low, high) for (start, low), (stop, high) in pairwise(cuts)]
+    key, values = F.col("key"), {name: F.col(name) for name in rows.columns}
+    reached = {band: [_reaches(values[band.metric], key, row) for row in own] for band, own in pivots.items()}
+    before = F.array(*[F.count_if(~condition) for own in reached.values() for condition in own])
+    counted, bands = iter(rows.agg(before).collect()[0][0]), []
+    for band, own in reached.items():
+        places = pairwise([band.places.start, *islice(counted, len(own)), band.places.stop])
+        conditions = pairwise([band.reaches_start, *own, band.reaches_stop])
+        bands += [_Band(band.metric, range(*span), *ends) for span, ends in zip(places, conditions, strict=True)]
     return bands
 
 
@@ -114,7 +113,7 @@ def _rows_at(rows: DataFrame, size: int, places: Sequence[int]) -> dict[tuple[st
     This is Floyd and Rivest's selection. A sample proposes a narrow band around each place, an exact count
     says which band really holds it, and so on until the bands are small enough to fetch. Nothing is shuffled.
     """
-    bands, found = [_Band(metric, range(size)) for metric in rows.drop("key").columns], {}
+    bands, found = [_Band(metric, range(size), F.lit(True), F.lit(False)) for metric in rows.drop("key").columns], {}
     for seed in range(_MAX_PASSES):
         bands, pivots = [band for band in bands if any(place in band.places for place in places)], {}
         for band, sample in zip(bands, bands and _sample_bands(rows, bands, seed), strict=True):

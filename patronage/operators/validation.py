@@ -55,6 +55,11 @@ def screen(inbound: DataFrame) -> DataFrame:
     return inbound.withColumns({"record_key": F.get("field_values", 0), "fault": fault})
 
 
+def screen_once(inbound: DataFrame) -> DataFrame:
+    """One screened row per ``record_id``, stored so that later passes read only the columns they need."""
+    return spool(screen(inbound.dropDuplicates(["record_id"])))
+
+
 def stored_keys(tables: Tables, of: Sequence[Table] = LOADABLE) -> DataFrame:
     """The primary keys that are taken, as ``target_table, record_key``."""
     return union_all(
@@ -69,14 +74,13 @@ def _without_taken(claims: DataFrame, screened: DataFrame, taken: DataFrame) ->
     return claims.join(contested, list(RECORD_KEY), "left_anti")
 
 
-def judge(inbound: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
-    """One screened row per ``record_id``, with ``duplicate_key`` as a further fault.
+def judge(screened: DataFrame, taken: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
+    """The records of :func:`screen_once`, with ``duplicate_key`` as a further fault.
 
     A key that is not ``taken`` goes to its lowest well-formed ``record_id``, separately for each value of
     the columns ``within``. The winners are joined back by id, not by key, so the records that claim one
-    key never meet in one task, however many they are. ``inbound`` is read and screened once.
+    key never meet in one task, however many they are.
     """
-    screened = spool(screen(inbound.dropDuplicates(["record_id"])))
     claims = (
         screened.where(F.col("fault").isNull())
         .groupBy(*RECORD_KEY, *within)

@@ -181,8 +181,8 @@ class Store:
     def compact(self, name: str, fold: Transform = _unchanged) -> None:
         """Merge the folders of each partition that has over ``MAX_FOLDERS``, passing their rows through ``fold``.
 
-        The oldest folder holds the bulk. It is rewritten only once the others reach half its size, so a long
-        history adds nothing to the cost of a batch.
+        The oldest folder holds the bulk. It is rewritten only once the others reach half its size, so the
+        cost of merging follows the changes and not the history.
         """
         table, paths_of = self._tables[name], defaultdict(list)
         for path in (*table.parts, *table.changes):

@@ -11,7 +11,7 @@ from patronage.incremental.rollup import daily_rollup_merge
 from patronage.incremental.scores import incremental_churn_upsert
 from patronage.jobs.refresh import refresh_results
 from patronage.operators import lookup
-from patronage.operators.validation import judge, stored_keys
+from patronage.operators.validation import judge, screen_once, stored_keys
 from patronage.plans.activity import last_touch_attribution
 from patronage.plans.reports import segment_spend_rollup
 from patronage.plans.scores import churn_risk_scores
@@ -79,7 +79,7 @@ def test_the_value_window_reaches_the_scan(spark, awkward_dir):
 
 def test_judging_reads_and_screens_the_inbound_records_once(spark, awkward_dir, plans):
     tables = read_tables(spark, awkward_dir)
-    judge(tables[INBOUND], stored_keys(tables)).collect()
+    judge(screen_once(tables[INBOUND]), stored_keys(tables)).collect()
     assert [plan.count(f"{INBOUND.name}.parquet") for plan in plans] == [1, 0]
     assert "RLIKE" not in plans[1]
 
