@@ -77,9 +77,9 @@ def _sample_bands(rows: DataFrame, bands: Sequence[_Band], seed: int) -> list[li
     """About ``_SAMPLE_ROWS`` rows of each band in order, or all rows of one that has no more, in one scan."""
     lot = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 1)
     drawn = [band.reaches_start & ~band.reaches_stop & (lot % len(band.places) < _SAMPLE_ROWS) for band in bands]
-    table = rows.withColumn("drawn", F.array(*drawn)).where(F.array_contains("drawn", True)).toArrow()
-    flags = table["drawn"].combine_chunks().flatten()
-    samples = [table.filter(flags[number :: len(bands)]) for number in range(len(bands))]
+    # As a filter, the conditions would be inlined into one method that is too long for the JVM to compile.
+    table = rows.select("*", F.posexplode(F.array(*drawn)).alias("band", "is_drawn")).where("is_drawn").toArrow()
+    samples = [table.filter(table["band"].to_numpy() == number) for number in range(len(bands))]
     return [
         sorted(zip(sample[band.metric].to_pylist(), sample["key"].to_pylist(), strict=True))
         for band, sample in zip(bands, samples, strict=True)
