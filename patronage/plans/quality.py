@@ -13,6 +13,7 @@ from patronage.operators.activity import unify_activity
 from patronage.operators.constraints import missing_required, repeated_keys, without_customer
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import union_all, zero_filled
+from patronage.operators.skew import unpartitioned
 from patronage.operators.validation import RECORD_KEY, by_target, loadable_records, screen, stored_keys
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import (
@@ -161,7 +162,7 @@ def check_double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
         hashed = tables[source].withColumn("row_hash", F.xxhash64(*source.schema.names[1:]))
         repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
         return (
-            hashed.join(repeated.hint("shuffle_hash"), "row_hash", "left_semi")
+            hashed.join(unpartitioned(repeated, "row_hash").hint("shuffle_hash"), "row_hash", "left_semi")
             .groupBy(*source.schema.names[1:])
             .agg(F.min(source.key).alias("first_key"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)

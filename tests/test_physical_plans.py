@@ -4,15 +4,18 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.catalog import queries
 from patronage.incremental.rollup import daily_rollup_merge
 from patronage.incremental.scores import incremental_churn_upsert
+from patronage.jobs.load import load_batch_gate
 from patronage.jobs.refresh import refresh_results
 from patronage.operators import lookup
+from patronage.operators.skew import unpartitioned
 from patronage.operators.validation import judge, screen_once, stored_keys
 from patronage.plans.activity import last_touch_attribution
+from patronage.plans.quality import check_double_submissions
 from patronage.plans.reports import segment_spend_rollup
 from patronage.plans.scores import churn_risk_scores
 from patronage.sources.schemas import EVENTS, INBOUND, TRANSACTIONS
@@ -20,9 +23,14 @@ from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 from patronage.streaming.carts import CartConversion
 from patronage.streaming.sessions import EventSessions
+from tests.plans import record_steps, unsplittable_joins
 from tests.support import event, purchase, record, session_settings, write_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def plan_of(frame):
@@ -32,20 +40,8 @@ def plan_of(frame):
 @pytest.fixture
 def plans(spark, monkeypatch):
     """The plan of every frame that is pinned, collected or written during the test."""
-    recorded = []
-
-    def recording(action):
-        def record_and_run(frame):
-            recorded.append(plan_of(frame))
-            return action(frame)
-
-        return record_and_run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect))
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield recorded
+        yield record_steps(monkeypatch, plan_of)
 
 
 def test_no_query_has_a_cross_join_a_global_window_or_a_python_udf(spark, awkward_dir, plans):
@@ -129,11 +125,26 @@ def test_even_one_busy_day_of_one_account_is_split_for_attribution(spark, tmp_pa
     for part in range(4):
         purchases = [purchase(f"c{max(0, number - 2000)}", "2025-01-02") for number in range(2050)]
         write_table(tmp_path / f"{TRANSACTIONS.name}.parquet" / f"{part}.parquet", TRANSACTIONS, purchases)
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, scaled_down):
+    with session_settings(spark, SMALL_SKEW):
         attributed = last_touch_attribution(spark, tmp_path)
         assert {row.days_before for row in attributed.collect()} == {1}
     assert "skew=true" in plan_of(attributed)
+
+
+@pytest.mark.parametrize(("before", "after"), [(True, True), (True, False), (False, True)])
+def test_a_join_is_split_only_if_cut_off_from_the_aggregates_around_it(spark, before, after):
+    rows = spark.range(0, 20_000, 1, 4).select(F.greatest("id", F.lit(19_900)).alias("key"), "id")
+    counts = rows.groupBy("key").count()
+    joined = rows.join(unpartitioned(counts, "key") if before else counts, "key")
+    sums = (unpartitioned(joined, "key") if after else joined).groupBy("key", "count").agg(F.sum("id"))
+    with session_settings(spark, SMALL_SKEW):
+        assert unsplittable_joins(sums) == ([] if before and after else ["key"])
+        assert min(sums.collect()) == (19_900, 19_901, sum(range(19_901)))
+    assert ("skew=true" in plan_of(sums)) == (before and after)
+
+
+@pytest.mark.parametrize(("query", "unique_keys"), [(check_double_submissions, set()), (load_batch_gate, {"batch_id"})])
+def test_joins_on_keys_that_may_be_hot_can_be_split(spark, awkward_dir, monkeypatch, query, unique_keys):
+    steps = record_steps(monkeypatch, unsplittable_joins)
+    query(spark, awkward_dir).collect()
+    assert set().union(*steps) == unique_keys
