@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.corpus import SPACES, digest, indexes, let, packed_row, unpack_with_text, whole_text
+from patronage.operators.skew import unpartitioned
 from patronage.sources.scratch import spool
 
 MIN_SITES = 10
@@ -40,7 +41,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_
     candidates = spool(spread.where(F.col("sites") >= math.floor(min_sites / slack)))
     is_certain = F.col("sites") > math.ceil(min_sites * slack)
     counted = (
-        occurrences.join(candidates.where(~is_certain), "line_hash", "left_semi")
+        unpartitioned(occurrences.join(candidates.where(~is_certain), "line_hash", "left_semi"), "line_hash")
         .groupBy("line_hash")
         .agg(F.count_distinct("site_hash").alias("sites"), F.lit(True).alias("is_exact"))
         .where(F.col("sites") >= min_sites)

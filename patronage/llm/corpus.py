@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import unpartitioned
 from patronage.sources.scratch import spool
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -91,6 +92,6 @@ def emit_rows(documents: DataFrame, picks: DataFrame) -> DataFrame:
     chosen = keyed.join(picks.where(~F.col("repeats")), "row_key")
     repeated = picks.where("repeats")
     if not repeated.isEmpty():
-        one_of_each = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-        chosen = chosen.unionByName(spool(one_of_each).join(repeated, "row_key"))
+        repeating = unpartitioned(keyed.join(repeated, "row_key", "left_semi"), "row_key")
+        chosen = chosen.unionByName(spool(repeating.dropDuplicates(["row_key"])).join(repeated, "row_key"))
     return unpack_row(chosen.select("row", F.explode(indexes(F.col("copies").cast("int")))))

@@ -24,6 +24,7 @@ from patronage.llm.batches import text_runs
 from patronage.llm.corpus import digest, packed_row, unpack_with_text, whole_text
 from patronage.llm.personal_data import find_personal_data
 from patronage.llm.terms import TermFilter, TermFinder, document_frequencies, scramble
+from patronage.operators.skew import unpartitioned
 from patronage.sources.scratch import spool
 
 # The kinds of span that the method adds: a hint is generalised, and an identifier is removed.
@@ -73,8 +74,9 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     found = texts.mapInArrow(partial(_mentions, policy.window), "entity string, context long, terms array<long>")
     mentions = spool(found.withColumn("entity", F.xxhash64("entity")))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    recurring = spool(entities.where(F.col("with_entity") >= policy.min_contexts))
     pairs = spool(
-        mentions.join(spool(entities.where(F.col("with_entity") >= policy.min_contexts)), "entity")
+        unpartitioned(mentions.join(recurring, "entity"), "entity")
         .withColumn("term", F.explode("terms"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts"))
@@ -84,7 +86,7 @@ def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     information = F.log(documents.count() / F.col("with_entity"))
     revealed = F.log(F.col("with_both") / F.col("documents")) + information
     return spool(
-        pairs.join(frequencies, "term")
+        unpartitioned(pairs.join(frequencies, "term"), "term")
         .groupBy("term")
         .agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_from)
