@@ -10,7 +10,6 @@ probabilities are shares of the documents of the whole corpus.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import text_runs
+from patronage.llm.batches import offsets_of, text_runs
 from patronage.llm.corpus import digest, packed_row, unpack_with_text, whole_text
 from patronage.llm.personal_data import find_personal_data
-from patronage.llm.terms import TermFilter, TermFinder, document_frequencies, scramble
+from patronage.llm.terms import TermFilter, TermFinder, document_frequencies
 from patronage.operators.skew import unpartitioned
 from patronage.sources.scratch import spool
 
@@ -36,58 +35,90 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    It co-occurs with an entity if it is part of a mention or among the ``window`` terms on either side. Any
-    rare word beside an entity would seem to identify it, so that must happen in ``min_contexts`` different
-    surroundings; copies of a passage are one.
+    It co-occurs with an entity in every document that has both, however far apart. Any rare word in such a
+    document would seem to identify the entity, so that must happen in ``min_contexts`` different texts; exact
+    copies of a text are one.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 0.99
-    window: int = 10
     min_contexts: int = 3
 
 
-def _mentions(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document and entity in it: the terms around its mentions, and one hash of them as their context."""
+def _entities(text: str) -> list[str]:
+    """The distinct entities of a text, without regard to case or to the separators in numbers."""
+    entities = set()
+    for kind, start, end in find_personal_data(text):
+        value = re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+        entities.add(f"{kind}:{value}")
+    return sorted(entities)
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document with personal data: its ``text_key``, and all its distinct ``entities`` and ``terms``."""
     find_terms = TermFinder()
-    schema = pa.schema({"entity": pa.string(), "context": pa.int64(), "terms": pa.list_(pa.int64())})
     for batch in batches:
         for run in text_runs(batch["text"]):
-            rows = []
-            for text in batch["text"][run].to_pylist():
-                if not (finds := find_personal_data(text)):
-                    continue
-                terms, around = find_terms([text]), defaultdict(list)
-                for kind, start, end in finds:
-                    value = re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-                    first, stop = np.searchsorted(terms.end, start, "right"), np.searchsorted(terms.start, end)
-                    around[f"{kind}:{value}"].append(terms.hashes[max(first - window, 0) : stop + window])
-                for entity, windows in around.items():
-                    near = np.unique(np.concatenate(windows))
-                    rows.append({"entity": entity, "context": scramble(near).sum(), "terms": near})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            entities = [_entities(text) for text in batch["text"][run].to_pylist()]
+            if not any(entities):
+                continue
+            rows = batch[run].append_column("entities", pa.array(entities)).filter(list(map(bool, entities)))
+            present = find_terms(rows["text"].to_pylist()).distinct(None).sort_by("row")
+            counts = np.bincount(present["row"].to_numpy(), minlength=len(rows))
+            terms = pa.ListArray.from_arrays(offsets_of(counts), present["term"].combine_chunks())
+            yield rows.drop_columns("text").append_column("terms", terms)
+
+
+def _recurring_mentions(contents: DataFrame, total: int, min_contexts: int) -> DataFrame:
+    """Each ``entity`` that can be revealed, with the ``text_key`` and ``copies`` of every text that has it.
+
+    Entities that stand in the very same texts give every term the same disclosure, so one stands for them all.
+    That spares pairing each entry of a much-edited address list with every other.
+    """
+    listed = contents.select("text_key", F.explode("entities").alias("entity"))
+    mentions = spool(listed.groupBy("entity", "text_key").agg(F.count("*").alias("copies")))
+    recurring = spool(
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("contexts"),
+            F.bit_xor(F.xxhash64("text_key")).alias("texts_hash"),
+        )
+        .where((F.col("contexts") >= min_contexts) & (F.col("with_entity") < total))
+        .groupBy("with_entity", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts_hash")
+    )
+    return spool(mentions.join(recurring, "entity"))
 
 
 def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The hash of each ``term`` that the policy acts on, with its highest ``disclosure`` of any entity."""
-    texts = documents.select(whole_text().alias("text"))
-    found = texts.mapInArrow(partial(_mentions, policy.window), "entity string, context long, terms array<long>")
-    mentions = spool(found.withColumn("entity", F.xxhash64("entity")))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    recurring = spool(entities.where(F.col("with_entity") >= policy.min_contexts))
-    pairs = spool(
-        unpartitioned(mentions.join(recurring, "entity"), "entity")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts"))
+    texts, total = documents.select(whole_text().alias("text")), documents.count()
+    found = texts.withColumn("text_key", digest(F.col("text"))).mapInArrow(
+        _contents, "text_key binary, entities array<string>, terms array<long>"
+    )
+    contents = spool(found.withColumn("entities", F.transform("entities", lambda entity: F.xxhash64(entity))))
+    mentions = _recurring_mentions(contents, total, policy.min_contexts)
+    mentioning = unpartitioned(contents.drop("entities").join(mentions, "text_key", "left_semi"), "text_key")
+    terms = spool(mentioning.dropDuplicates(["text_key"])).select("text_key", F.explode("terms").alias("term"))
+    supported = spool(terms.groupBy("term").count().where(F.col("count") >= policy.min_contexts))
+    frequencies = spool(document_frequencies(texts, TermFilter(supported)))
+
+    information = F.log(total / F.col("with_entity"))
+    # A term in more documents than this misses the threshold even if it is in every document of the entity.
+    most_documents = F.ceil(F.col("with_entity") * F.exp((1 - policy.generalise_from) * information))
+    pairs = (
+        terms.join(frequencies, "term")
+        .join(mentions, "text_key")
+        .where(F.col("documents") <= most_documents)
+        .groupBy("entity", "with_entity", "term", "documents")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
     )
-    frequencies = spool(document_frequencies(texts, TermFilter(pairs)))
-    information = F.log(documents.count() / F.col("with_entity"))
     revealed = F.log(F.col("with_both") / F.col("documents")) + information
     return spool(
-        unpartitioned(pairs.join(frequencies, "term"), "term")
-        .groupBy("term")
+        pairs.groupBy("term")
         .agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_from)
     )

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import pytest
@@ -111,6 +112,52 @@ def test_spans_follow_the_policy(letters):
     assert [span.kind for span in spans[0]] == ["email", "identifier", "identifier"]
 
 
+@pytest.mark.parametrize("nearby", [0, 7])
+def test_a_name_reveals_an_address_from_anywhere_in_the_text(spark, nearby):
+    body = "and so on " * 20
+    signed = [f"Letter {at} Quillon {body * (at >= nearby)} zq@example.com" for at in range(10)]
+    spans = dict(sensitive_spans(documents(spark, numbered(signed + [f"Letter {body}"] * 90))).collect())
+    assert all(spans[at][1:] == [("identifier", 9, 16)] for at in range(10))
+
+
+def test_texts_that_share_a_signature_each_give_support_but_copies_do_not(spark):
+    body = "and so on " * 20
+    signed = [f"{at} {body} Quillon zq@example.com" for at in range(3)]
+    copied = [f"{at} {body} Yarrow ay@example.com" for at in range(2)] * 5
+    frame = documents(spark, numbered(signed + copied + [f"{body} example.com"] * 87))
+    assert dict(revealing_terms(frame).collect()) == dict.fromkeys(TermFinder()(["quillon zq"]).hashes, 1)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 1.0])
+def test_disclosures_equal_those_of_pairing_every_term_with_every_entity(spark, threshold):
+    draw = random.Random(4)
+
+    def letter(at):
+        people = draw.sample(range(30), draw.choice([0, 0, 1, 2]))
+        names = [f"name{person}" for person in people if draw.random() < 0.9]
+        addresses = [f"{box}{person}@example.com" for person in people if draw.random() < 0.85 for box in "ab"]
+        return " ".join([*names, prose(at, words=25), *addresses])
+
+    texts = [letter(at) for at in range(250)]
+    texts += texts[:20] * 2
+    with_term, with_entity, expected = {}, {}, {}
+    for at, text in enumerate(texts):
+        for term in re.findall(r"\w+", text.lower()):
+            with_term.setdefault(term, set()).add(at)
+        for _, start, end in plain_finds(text):
+            with_entity.setdefault(text[start:end], set()).add(at)
+    for term, rows in with_term.items():
+        disclosures = [
+            1 + math.log(len(rows & holders) / len(rows)) / math.log(len(texts) / len(holders))
+            for holders in with_entity.values()
+            if len({texts[at] for at in rows & holders}) >= 3
+        ]
+        if max(disclosures, default=0) >= threshold:
+            expected[TermFinder()([term]).hashes[0]] = max(disclosures)
+    found = revealing_terms(documents(spark, numbered(texts)), DisclosurePolicy(generalise_from=threshold))
+    assert expected and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_odd_rows(spark):
     overlapping = [(None, "to 10.0.0.1@example.org!", None)] * 2
     frame = with_clashing_columns(documents(spark, ODD_ROWS + overlapping))
