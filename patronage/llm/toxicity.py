@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import offsets_of, text_runs
-from patronage.llm.corpus import is_held_out, training_labels, whole_text
+from patronage.llm.corpus import digest, is_held_out, training_labels, whole_text
 from patronage.llm.terms import TermFilter, TermFinder, document_frequencies
 from patronage.sources.scratch import spool
 
@@ -35,15 +35,14 @@ class Training:
     """Settings of the fit.
 
     ``prior`` is the toxic share of the corpus. By default it is the share among the training labels, which is
-    right if those are a random sample; give it if only toxic documents are labelled. The classifier has at most
-    ``max_terms`` weights, and is fitted on samples, chosen by hash, of at most ``max_confirmed`` confirmed and
-    about ``max_unlabelled`` unlabelled documents. ``penalty`` holds the weights near their start.
+    right if those are a random sample; give it if only toxic documents are labelled. The classifier is fitted
+    on samples, chosen by hash, of at most ``max_confirmed`` confirmed and about ``max_unlabelled`` unlabelled
+    documents. ``penalty`` holds the weights near their start.
     """
 
     prior: float | None = None
     max_confirmed: int = 50_000
     max_unlabelled: int = 500_000
-    max_terms: int = 5_000
     penalty: float = 0.02
     steps: int = 400
 
@@ -110,24 +109,50 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1))) < size)
 
 
-def _telling_terms(texts: DataFrame, confirmed: DataFrame, prior: float, max_terms: int) -> DataFrame:
-    """The terms that make a text likelier toxic than not, with the most ``evidence`` that this is no chance.
+def _surplus_copies(texts: DataFrame, wanted: TermFilter) -> DataFrame:
+    """For each text that repeats: its ``terms`` that may be wanted, and the ``surplus`` of copies beyond the first.
 
-    By chance, the number of confirmed texts with a term would be a Poisson count with mean ``expected``.
+    A filter over the hashes of whole texts keeps most of those that occur once out of the shuffle.
     """
-    examples = spool(confirmed.select(F.xxhash64("text").alias("text_hash"), _terms_of(F.col("text")).alias("terms")))
+    hashed = texts.select("text", F.xxhash64("text").alias("term"))
+    repeating = TermFilter(spool(hashed.groupBy("term").count().where(F.col("count") > 1)))
+
+    def may_repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["text"]).filter(repeating.admits(batch["term"].to_numpy()))
+
+    copies = hashed.mapInArrow(may_repeat, "text string").groupBy("text").agg((F.count("*") - 1).alias("surplus"))
+    return spool(copies.where(F.col("surplus") > 0).select(_terms_of(F.col("text"), wanted).alias("terms"), "surplus"))
+
+
+def _text_frequencies(texts: DataFrame, wanted: TermFilter) -> tuple[DataFrame, int]:
+    """The number of distinct ``texts`` with each ``term`` that may be wanted, and that of all distinct texts."""
+    copies = _surplus_copies(texts, wanted)
+    surplus = copies.select(F.explode("terms").alias("term"), (-F.col("surplus")).alias("documents"))
+    counts = document_frequencies(texts, wanted).unionByName(surplus)
+    total = texts.count() - (copies.agg(F.sum("surplus")).collect()[0][0] or 0)
+    return counts.groupBy("term").agg(F.sum("documents").alias("texts")), total
+
+
+def _telling_terms(texts: DataFrame, confirmed: DataFrame, prior: float) -> DataFrame:
+    """All terms that make a text likelier toxic than not, with enough ``evidence`` that this is no chance.
+
+    By chance, the number of confirmed texts with a term would be a Poisson count with mean ``expected``. Copies
+    of a text count once. Each term is in several confirmed texts, so those bound the result and the corpus does not.
+    """
+    listed = confirmed.select(digest(F.col("text")).alias("text_key"), _terms_of(F.col("text")).alias("terms"))
+    examples = spool(listed.dropDuplicates(["text_key"]))
     candidates = spool(
-        examples.select("text_hash", F.explode("terms").alias("term"))
+        examples.select(F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("observed"), (F.min("text_hash") < F.max("text_hash")).alias("in_several_texts"))
-        .where("in_several_texts")
+        .agg(F.count("*").alias("observed"))
+        .where(F.col("observed") > 1)
     )
-    frequencies = document_frequencies(texts, TermFilter(candidates))
-    observed, expected = F.col("observed"), F.col("documents") * (examples.count() / max(texts.count(), 1))
+    frequencies, total = _text_frequencies(texts, TermFilter(candidates))
+    observed, expected = F.col("observed"), F.col("texts") * (examples.count() / max(total, 1))
     evidence = F.round(observed * F.log(observed / expected) - observed + expected, 9)
     telling = candidates.join(frequencies, "term").where((prior * observed >= expected / 2) & (observed > expected))
-    ranked = telling.select("term", evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return spool(ranked.orderBy(F.desc("evidence"), "term").limit(max_terms))
+    return spool(telling.select("term", evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE))
 
 
 def _examples(encoded: DataFrame, vocabulary: np.ndarray) -> tuple[_TermMatrix, np.ndarray]:
@@ -182,7 +207,7 @@ def classify_toxicity(
     confirmed = F.broadcast(toxic_ids.orderBy("doc_id").limit(training.max_confirmed))
 
     texts = documents.select("doc_id", whole_text().alias("text"))
-    telling = _telling_terms(texts, texts.join(confirmed, "doc_id"), prior, training.max_terms)
+    telling = _telling_terms(texts, texts.join(confirmed, "doc_id"), prior)
     vocabulary, evidence = (column.to_numpy() for column in telling.toArrow().sort_by("term").columns)
     terms = _terms_of(F.col("text"), TermFilter(telling), vocabulary).alias("terms")
     encoded = spool(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), terms))

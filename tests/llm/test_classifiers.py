@@ -73,6 +73,28 @@ def test_toxic_texts_are_found_although_most_are_unlabelled(spark):
     assert {row.doc_id for row in scored if row.predicted} == set(range(0, 1500, 5))
 
 
+def test_a_toxic_term_counts_however_many_others_have_more_evidence(spark):
+    # The insult and the words of the rant are made up for the test.
+    rant = " ".join(f"rant{at}" for at in range(5200))
+    toxic = [f"{at} {rant}" for at in range(30)] + [f"{at} grunkle" for at in range(30, 45)]
+    rows = numbered([*toxic, "grunkle", *(prose(at, words=10) for at in range(400))])
+    labels = small_frame(spark, [(at, None, 1) for at in range(45)], LABELS)
+    scored = classify_toxicity(documents(spark, rows), labels, training=Training(prior=0.1)).collect()
+    assert {row.doc_id for row in scored if row.predicted} == set(range(46))
+
+
+def test_copies_add_no_evidence_for_or_against_a_term(spark):
+    # The insult is made up for the test.
+    toxic = [f"{at} grunkle" for at in range(20)] + ["grunkle teapot", "teapot grunkle"] * 10
+    rows = numbered([*toxic, "teapot", "", *["grunkle"] * 200, *(prose(at, words=10) for at in range(200))])
+    labels = small_frame(spark, [(at, None, 1) for at in range(40)], LABELS)
+    for corpus in (rows[:43] + rows[242:], rows):
+        prior = sum("grunkle" in text for _, text, _ in corpus) / len(corpus)
+        scored = classify_toxicity(documents(spark, corpus), labels, training=Training(prior=prior))
+        scores = dict(scored.select("doc_id", "score").collect())
+        assert scores[40] == scores[41] < 0.5 < scores[42]
+
+
 def test_partition_sums_give_the_ridge_solution_for_a_gaussian_kernel(spark):
     points = np.random.default_rng(0).normal(size=(600, len(STATISTICS))) * (np.arange(len(STATISTICS)) < 2)
     inside = (np.hypot(points[:, 0], points[:, 1]) < 1).astype(float)
