@@ -6,13 +6,14 @@ text is the loss on all text less ``prior`` times that on the confirmed examples
 that estimate below zero by overfitting, so it is held at zero (Kiryo et al., 2017).
 
 Spark screens the terms of the confirmed examples against their frequency in the whole corpus, and NumPy fits
-a linear classifier over those that stand out.
+a linear classifier over those that stand out. The loss on all text is always that of the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,11 @@ from patronage.sources.scratch import spool
 # A term is used from this log-likelihood ratio on. Its weight starts at a share of that, up to a limit.
 _MIN_EVIDENCE, _WEIGHT_PER_EVIDENCE, _MAX_FIRST_WEIGHT = 4.0, 0.4, 8.0
 _STEP_SIZE, _MEAN_DECAY, _SQUARE_DECAY = 0.1, 0.9, 0.99
+# Unlabelled term lists with more entries than this in all stay on the executors, however few the lists are.
+_MAX_FETCHED_TERMS = 2**22
+
+# From parameters to the mean score of some documents, and its gradient.
+_MeanScore = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -36,8 +42,9 @@ class Training:
 
     ``prior`` is the toxic share of the corpus. By default it is the share among the training labels, which is
     right if those are a random sample; give it if only toxic documents are labelled. The classifier is fitted
-    on samples, chosen by hash, of at most ``max_confirmed`` confirmed and about ``max_unlabelled`` unlabelled
-    documents. ``penalty`` holds the weights near their start.
+    on a sample, chosen by hash, of at most ``max_confirmed`` confirmed documents, and on all documents as
+    unlabelled ones. Up to ``max_unlabelled`` distinct term lists of those are fetched, and more are summed by Spark
+    in every step, which changes the time but not the sums. ``penalty`` holds the weights near their start.
     """
 
     prior: float | None = None
@@ -155,12 +162,45 @@ def _telling_terms(texts: DataFrame, confirmed: DataFrame, prior: float) -> Data
     return spool(telling.select("term", evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE))
 
 
-def _examples(encoded: DataFrame, vocabulary: np.ndarray) -> tuple[_TermMatrix, np.ndarray]:
-    """The distinct lists of ``terms`` in a bounded sample, and the number of documents with each."""
-    table = encoded.groupBy("terms").count().orderBy("terms").toArrow()
+def _term_lists(encoded: DataFrame) -> DataFrame:
+    """The distinct lists of ``terms``, and the ``count`` of documents with each."""
+    return encoded.groupBy("terms").count()
+
+
+def _examples(lists: DataFrame, vocabulary: np.ndarray) -> tuple[_TermMatrix, np.ndarray]:
+    """Fetch a bounded number of term lists, and their counts."""
+    table = lists.orderBy("terms").toArrow()
     return _TermMatrix(table["terms"].combine_chunks(), vocabulary), table["count"].to_numpy()
 
 
+def _summed_mean_score(
+    lists: DataFrame, documents: int, vocabulary: np.ndarray, parameters: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The mean score of the ``documents`` that the term lists stand for, and its gradient, as partition sums."""
+
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(parameters))
+        for batch in batches:
+            shares = batch["count"].to_numpy() / documents
+            sums += np.append(*_TermMatrix(batch["terms"], vocabulary).mean_score(parameters, shares))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    parts = lists.mapInArrow(partition_sums, "place long, value double")
+    table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    totals = np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), 1 + len(parameters))
+    return totals[0], totals[1:]
+
+
+def _corpus_mean_score(encoded: DataFrame, vocabulary: np.ndarray, max_fetched: int) -> _MeanScore:
+    """The mean score of all documents. Few enough term lists are fetched once, to save a Spark job per call."""
+    lists = spool(_term_lists(encoded))
+    distinct, entries, documents = lists.agg(F.count("*"), F.sum(F.size("terms")), F.sum("count")).collect()[0]
+    if distinct > max_fetched or entries > _MAX_FETCHED_TERMS:
+        return partial(_summed_mean_score, lists, documents, vocabulary)
+    matrix, counts = _examples(lists, vocabulary)
+    return partial(matrix.mean_score, shares=counts / documents)
+
+
 def _minimise_risk(
     start: ToxicityModel, confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: Training
 ) -> ToxicityModel:
@@ -169,13 +209,13 @@ def _minimise_risk(
     A harmless text loses its score, and a toxic one the rest. While the estimated loss on harmless text is
     negative, a step only undoes that. Weights stay non-negative, so padding a text hides nothing.
     """
-    toxic, toxic_counts = _examples(confirmed, start.vocabulary)
-    mixed, mixed_counts = _examples(unlabelled, start.vocabulary)
+    toxic, toxic_counts = _examples(_term_lists(confirmed), start.vocabulary)
+    mixed_mean_score = _corpus_mean_score(unlabelled, start.vocabulary, training.max_unlabelled)
     stiffness = np.append(np.full(len(start.vocabulary), training.penalty * prior / toxic_counts.sum()), 0)
     parameters, mean, square = start.parameters.copy(), 0.0, 0.0
     for step in range(1, training.steps + 1):
         on_toxic, toxic_slope = toxic.mean_score(parameters, toxic_counts / toxic_counts.sum())
-        on_mixed, mixed_slope = mixed.mean_score(parameters, mixed_counts / max(mixed_counts.sum(), 1))
+        on_mixed, mixed_slope = mixed_mean_score(parameters)
         harmless_risk, harmless_slope = on_mixed - prior * on_toxic, mixed_slope - prior * toxic_slope
         gradient = harmless_slope - prior * toxic_slope if harmless_risk >= 0 else -harmless_slope
         gradient += stiffness * (parameters - start.parameters)
@@ -210,13 +250,12 @@ def classify_toxicity(
     telling = _telling_terms(texts, texts.join(confirmed, "doc_id"), prior)
     vocabulary, evidence = (column.to_numpy() for column in telling.toArrow().sort_by("term").columns)
     terms = _terms_of(F.col("text"), TermFilter(telling), vocabulary).alias("terms")
-    encoded = spool(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), terms))
+    encoded = spool(texts.select("doc_id", terms))
     score = F.lit(0.0)
     if len(vocabulary):
         weights = np.minimum(_WEIGHT_PER_EVIDENCE * evidence, _MAX_FIRST_WEIGHT)
         start = ToxicityModel(vocabulary, np.append(weights, np.log(prior / (1 - prior))))
-        unlabelled = _sample(encoded, training.max_unlabelled)
-        model = _minimise_risk(start, encoded.join(confirmed, "doc_id"), unlabelled, prior, training)
+        model = _minimise_risk(start, encoded.join(confirmed, "doc_id"), encoded, prior, training)
         score = model.score(F.col("terms"))
     scored = encoded.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

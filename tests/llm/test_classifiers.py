@@ -95,6 +95,20 @@ def test_copies_add_no_evidence_for_or_against_a_term(spark):
         assert scores[40] == scores[41] < 0.5 < scores[42]
 
 
+def test_the_fit_covers_all_unlabelled_texts_also_if_they_are_too_many_to_fetch(spark):
+    insults = ["grunkle", "snarfwit", "blorp", "grunkle blorp"]  # Made up for the test.
+    rows = numbered(prose(at, words=10) + f" {insults[at % 4]}" * (at % 5 == 0) for at in range(600))
+    labels = small_frame(spark, [(at, None, 1) for at in range(0, 600, 15)], LABELS)
+
+    def scores(**settings):
+        scored = classify_toxicity(documents(spark, rows), labels, training=Training(prior=0.2, steps=12, **settings))
+        return [row.score for row in scored.orderBy("doc_id").collect()]
+
+    fetched = scores()
+    assert len(set(fetched)) == 5
+    assert scores(max_unlabelled=2) == pytest.approx(fetched, abs=1e-9)
+
+
 def test_partition_sums_give_the_ridge_solution_for_a_gaussian_kernel(spark):
     points = np.random.default_rng(0).normal(size=(600, len(STATISTICS))) * (np.arange(len(STATISTICS)) < 2)
     inside = (np.hypot(points[:, 0], points[:, 1]) < 1).astype(float)
