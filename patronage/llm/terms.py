@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from patronage.llm.batches import CharacterTable, code_points, offsets_of, text_
 
 # A task adds up its own counts, and hands them on early only if it holds more terms than this.
 _HELD_TERMS = 2**19
+_MAX_PROBES = 8
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -26,22 +28,36 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class TermFilter:
-    """Tells a task which terms may be in the ``term`` column of a table, by a bitmap of at most 8 MB.
+    """Tells a task which terms may be in the ``term`` column of a table, by a Bloom filter of at most 8 MB.
 
-    It never turns away a term of the table. The others that it admits cost time but change no result, as an
-    exact lookup always follows: under 2% of them up to a million terms, and 14% at ten million.
+    It never turns away a term of the table. The others that it admits change no result, as an exact lookup always
+    follows, but a common word among them brings all its occurrences along. Each term therefore sets several bits,
+    which admits under one in a million others up to a million terms, and 4% at ten million.
     """
 
     def __init__(self, terms: DataFrame) -> None:
-        self._mask = 2 ** min(max(terms.count(), 2**10).bit_length() + 6, 26) - 1
-        bits = terms.select(F.col("term").bitwiseAND(self._mask).alias("bit"))
+        count = max(terms.count(), 2**10)
+        self._mask = 2 ** min(count.bit_length() + 6, 26) - 1
+        # A filter is at its most selective with half of its bits set.
+        self._probes = range(min(max(round(math.log(2) * self._mask / count), 1), _MAX_PROBES))
+        low, high = F.col("term").bitwiseAND(self._mask), F.shiftright("term", 32).bitwiseOR(1)
+        places = F.array(*[(low + probe * high).bitwiseAND(self._mask) for probe in self._probes])
+        bits = terms.select(F.explode(places).alias("bit"))
         flags = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("flags")
         words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(flags).toArrow()
         self._words = np.zeros((self._mask + 1) // 64, np.int64)
         self._words[words["word"].to_numpy()] = words["flags"].to_numpy()
 
+    def _is_set(self, hashes: np.ndarray, probe: int) -> np.ndarray:
+        bits = (hashes + probe * (hashes >> 32 | 1)) & self._mask
+        return (self._words[bits >> 6] >> (bits & 63) & 1).astype(bool)
+
     def admits(self, hashes: np.ndarray) -> np.ndarray:
-        return (self._words[(hashes & self._mask) >> 6] >> (hashes & 63) & 1).astype(bool)
+        admitted = self._is_set(hashes, 0)
+        for probe in self._probes[1:]:
+            left = np.flatnonzero(admitted)
+            admitted[left] = self._is_set(hashes[left], probe)
+        return admitted
 
 
 @dataclass

@@ -5,14 +5,16 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.llm.personal_data import KINDS, find_personal_data
 from patronage.llm.queries import personal_data_report
-from patronage.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise, sensitive_spans
+from patronage.llm.sanitisation import DisclosurePolicy, _occurrences, revealing_terms, sanitise, sensitive_spans
 from patronage.llm.terms import TermFilter, TermFinder
+from patronage.sources.literals import small_frame
 from tests.llm.support import ODD_ROWS, documents, numbered, own_columns, prose, tally, with_clashing_columns
 
 
@@ -158,6 +160,15 @@ def test_disclosures_equal_those_of_pairing_every_term_with_every_entity(spark,
     assert expected and dict(found.collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("names", [200, 2_000])
+def test_more_revealing_terms_bring_no_ordinary_words_into_the_join(spark, names):
+    revealing = TermFinder()([f"name{at}" for at in range(names)]).hashes.tolist()
+    wanted = TermFilter(small_frame(spark, zip(revealing), "term long"))
+    texts = [f"{prose(at)} name{at}" for at in range(200)]
+    batch = pa.record_batch({"text_key": [bytes([at]) for at in range(200)], "text": texts})
+    assert pa.Table.from_batches(_occurrences(wanted, [batch]))["term"].to_pylist() == revealing[:200]
+
+
 def test_odd_rows(spark):
     overlapping = [(None, "to 10.0.0.1@example.org!", None)] * 2
     frame = with_clashing_columns(documents(spark, ODD_ROWS + overlapping))

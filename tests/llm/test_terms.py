@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from patronage.llm import terms
 from patronage.llm.corpus import read_documents
@@ -27,3 +28,11 @@ def test_frequencies_are_exact_when_a_task_cannot_hold_all_its_terms(spark, samp
     found = dict(document_frequencies(read_documents(spark, sample_dir), term_filter).collect())
     assert set(wanted) <= set(found) and found.items() <= expected.items()
     assert len(found) < 1.02 * len(wanted)
+
+
+@pytest.mark.parametrize("count", [0, 2_000, 30_000])
+def test_a_filter_admits_all_its_terms_and_next_to_no_others(spark, count):
+    wanted, others = np.split(terms.scramble(np.arange(count + 10**6)), [count])
+    term_filter = TermFilter(small_frame(spark, zip(wanted.tolist()), "term long"))
+    assert term_filter.admits(wanted).all()
+    assert term_filter.admits(others).sum() <= 1
