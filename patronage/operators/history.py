@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_number, month_start, numbered_month
@@ -12,6 +14,23 @@ from patronage.operators.scoring import CHURN_COLUMNS, with_churn_scores
 from patronage.operators.sets import union_all
 
 HISTORY_COLUMNS = ("customer_id", "month_end", *CHURN_COLUMNS[1:])
+_MONTHS_PER_TASK = 2**21
+
+
+def _month_by_month() -> WindowSpec:
+    """Each customer's month-ends in order. Scores and moves share it, so that one sort serves both."""
+    return Window.partitionBy("customer_id").orderBy("month_end")
+
+
+def _scoring_tasks(customers: DataFrame, activity: DataFrame, final_month: Column, reach: int) -> int:
+    """Enough tasks for all customers' months, if an activity counts in its own month and ``reach`` later ones.
+
+    Adaptive execution would size the tasks by the shuffled rows, which are far fewer than the months they
+    become. The activity is counted too, since it adds months before a signup and for ids that the hub lacks.
+    """
+    tenure = final_month - month_number("signup_date") + 1
+    months = customers.agg(total(tenure, tenure > 0)).collect()[0][0] + activity.count() * (reach + 1)
+    return max(math.ceil(months / _MONTHS_PER_TASK), customers.sparkSession.sparkContext.defaultParallelism)
 
 
 def month_end_scores(
@@ -21,18 +40,20 @@ def month_end_scores(
 
     Activity is first counted per part of a month, which bounds any customer's rows by the calendar. Each
     part then goes to the few month-ends whose periods can hold it, and each hub row to all its month-ends.
+    The number of tasks follows from those month-ends, so a task's memory does not grow with the tables.
     """
-    day = F.col("activity_date")
+    day, reach = F.col("activity_date"), 2 * rules.trend_months
     final_month = month_number(F.date_add(through, 1)) - 1
     # A month-end's periods begin and end between a 27th and a 3rd, so the days in between count alike.
     part = F.when(F.dayofmonth(day).between(4, 26), F.date_add(month_start(day), 3)).otherwise(day)
     parts = activity.groupBy("customer_id", part.alias("part")).agg(
         F.max(day).alias("activity_date"), F.count("*").alias("activity_rows")
     )
-    rows = union_all([parts, customers.select("customer_id", "signup_date")]).repartition("customer_id")
+    tasks = _scoring_tasks(customers, activity, final_month, reach)
+    rows = union_all([parts, customers.select("customer_id", "signup_date")]).repartition(tasks, "customer_id")
 
     first_month = month_number(F.coalesce(day, "signup_date"))
-    last_month = F.least(month_number(day) + 2 * rules.trend_months, final_month)
+    last_month = F.least(month_number(day) + reach, final_month)
     month_end = F.last_day(numbered_month(F.col("month")))
     months = (
         rows.withColumn("month", F.explode(counting(first_month, last_month)))
@@ -43,18 +64,16 @@ def month_end_scores(
             total("activity_rows", rules.in_last_period(day, month_end)).alias("last_3mo_activity"),
             total("activity_rows", rules.in_prior_period(day, month_end)).alias("prior_3mo_activity"),
         )
+        .withColumn("month_end", month_end)
     )
 
-    last_day_so_far = F.max("last_day").over(Window.partitionBy("customer_id").orderBy("month"))
-    features = months.withColumns(
-        {"month_end": month_end, "recency_days": F.datediff(month_end, last_day_so_far)}
-    ).where(F.col("signup_date").isNotNull())
-    return with_churn_scores(features, rules).select(*HISTORY_COLUMNS)
+    features = months.withColumn("recency_days", F.datediff("month_end", F.max("last_day").over(_month_by_month())))
+    return with_churn_scores(features.where(F.col("signup_date").isNotNull()), rules).select(*HISTORY_COLUMNS)
 
 
 def tier_moves(history: DataFrame) -> DataFrame:
     """Customers per ``month_end``, ``from_tier`` and ``to_tier``; a first month-end has no ``from_tier``."""
-    previous = F.lag("churn_risk_tier").over(Window.partitionBy("customer_id").orderBy("month_end"))
+    previous = F.lag("churn_risk_tier").over(_month_by_month())
     return (
         history.select("month_end", previous.alias("from_tier"), F.col("churn_risk_tier").alias("to_tier"))
         .groupBy("month_end", "from_tier", "to_tier")
