@@ -190,9 +190,12 @@ class Decoder:
 
     def __init__(self, model: PieceModel) -> None:
         def surface(text: str, kind: int) -> bytes:
+            # Neither FE nor FF occurs in UTF-8. FE stands for both, so FF can part the bytes around a control piece.
+            if kind == Kind.CONTROL:
+                return b"\xff"
             if kind == Kind.BYTE:
-                return bytes([int(text[1:-1], 16)])
-            written = {Kind.UNKNOWN: model.unknown_surface, Kind.CONTROL: ""}.get(kind, text.replace(SPACE_MARK, " "))
+                return bytes([min(int(text[1:-1], 16), 0xFE)])
+            written = model.unknown_surface if kind == Kind.UNKNOWN else text.replace(SPACE_MARK, " ")
             return written.encode()
 
         self._surfaces = pa.array([surface(text, kind) for text, _, kind in model.pieces], pa.large_binary())
@@ -215,6 +218,6 @@ class Decoder:
         written = pa.LargeListArray.from_arrays(bounds, self._surfaces.take(ids.flatten()))
         texts = []
         for own, utf8 in zip(ids, pc.binary_join(written, pa.scalar(b"", pa.large_binary())).to_pylist(), strict=True):
-            text = utf8[self._added_spaces(own.values) :].decode(errors="surrogateescape")
+            text = utf8.decode(errors="surrogateescape").replace("\udcff", "")[self._added_spaces(own.values) :]
             texts.append(_STRAY_BYTE.sub("�", text))
         return pa.array(texts, pa.string())

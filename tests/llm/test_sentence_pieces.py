@@ -4,7 +4,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -56,6 +56,8 @@ def test_shortest_paths_are_the_library_encodings(load, variant, texts):
 
 @settings(max_examples=400, database=None, deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([0, 1, 28_705])))
+@example(ids=[197, 1, 131])
+@example(ids=[1, 258, 2, 257])
 def test_any_ids_decode_as_in_the_library(load, ids):
     library, _, decode = load("as given")
     assert decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
