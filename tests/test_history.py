@@ -1,12 +1,16 @@
 """The month-ends that one task holds stay bounded, however many customers there are."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.models.forecast import tier_forecast
 from patronage.operators import history
 from patronage.operators.customer_base import CustomerBase
 from patronage.sources.schemas import CUSTOMERS, EVENTS
 from patronage.sources.tables import read_tables
+from tests.plans import record_steps
 from tests.support import customer, event, write_tables
 
 MONTHS_PER_TASK = 600
@@ -40,3 +44,13 @@ def test_more_customers_give_a_task_no_more_month_ends(spark, a_year_of, custome
 def test_the_months_of_ids_outside_the_hub_get_tasks_too(spark, a_year_of):
     scores = scores_of(spark, a_year_of(1, strangers=3_000))
     assert scores.rdd.getNumPartitions() >= 7 * 3_000 / MONTHS_PER_TASK
+
+
+def test_the_forecast_spreads_the_month_ends_and_sorts_them_once(spark, a_year_of, monkeypatch):
+    plans = record_steps(monkeypatch, lambda frame: frame._jdf.queryExecution().executedPlan().toString())
+    forecast = tier_forecast(spark, a_year_of(2_000)).where("months_ahead = 12").collect()
+    assert sum(row.expected_customers for row in forecast) == pytest.approx(2_000)
+    [moves] = [plan for plan in plans if "Window" in plan]
+    [tasks] = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", moves)
+    assert int(tasks) >= 12 * 2_000 / MONTHS_PER_TASK
+    assert moves.count("Sort [") == 1
