@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_number, month_start, numbered_month
@@ -14,6 +14,7 @@ from patronage.operators.scoring import CHURN_COLUMNS, with_churn_scores
 from patronage.operators.sets import union_all
 
 HISTORY_COLUMNS = ("customer_id", "month_end", *CHURN_COLUMNS[1:])
+_ACTIVITIES_PER_TASK = 2**20
 _MONTHS_PER_TASK = 2**21
 
 
@@ -22,15 +23,37 @@ def _month_by_month() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("month_end")
 
 
-def _scoring_tasks(customers: DataFrame, activity: DataFrame, final_month: Column, reach: int) -> int:
+def _tasks(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
+def _scoring_tasks(customers: DataFrame, activities: int, final_month: Column, reach: int) -> int:
     """Enough tasks for all customers' months, if an activity counts in its own month and ``reach`` later ones.
 
     Adaptive execution would size the tasks by the shuffled rows, which are far fewer than the months they
     become. The activity is counted too, since it adds months before a signup and for ids that the hub lacks.
     """
     tenure = final_month - month_number("signup_date") + 1
-    months = customers.agg(total(tenure, tenure > 0)).collect()[0][0] + activity.count() * (reach + 1)
-    return max(math.ceil(months / _MONTHS_PER_TASK), customers.sparkSession.sparkContext.defaultParallelism)
+    months = customers.agg(total(tenure, tenure > 0)).collect()[0][0] + activities * (reach + 1)
+    return _tasks(customers.sparkSession, months, _MONTHS_PER_TASK)
+
+
+def _part_subtotals(activity: DataFrame, activities: int) -> DataFrame:
+    """The last ``activity_date`` and the ``activity_rows`` per customer, ``part`` of a month and input partition.
+
+    A plain aggregate would hold all customers' parts in the session's fixed number of shuffle partitions, so
+    the tasks are sized by the rows instead. The input partition is in the key to spread out a busy account.
+    """
+    day, keys = F.col("activity_date"), ("customer_id", "part", "input_partition")
+    # A month-end's periods begin and end between a 27th and a 3rd, so the days in between count alike.
+    part = F.when(F.dayofmonth(day).between(4, 26), F.date_add(month_start(day), 3)).otherwise(day)
+    return (
+        activity.select("customer_id", day, part.alias("part"), F.spark_partition_id().alias("input_partition"))
+        .repartition(_tasks(activity.sparkSession, activities, _ACTIVITIES_PER_TASK), *keys)
+        .groupBy(*keys)
+        .agg(F.max(day).alias("activity_date"), F.count("*").alias("activity_rows"))
+        .drop("input_partition")
+    )
 
 
 def month_end_scores(
@@ -40,17 +63,18 @@ def month_end_scores(
 
     Activity is first counted per part of a month, which bounds any customer's rows by the calendar. Each
     part then goes to the few month-ends whose periods can hold it, and each hub row to all its month-ends.
-    The number of tasks follows from those month-ends, so a task's memory does not grow with the tables.
+    The numbers of tasks follow from the activities and the month-ends, so a task's memory does not grow with
+    the tables.
     """
     day, reach = F.col("activity_date"), 2 * rules.trend_months
     final_month = month_number(F.date_add(through, 1)) - 1
-    # A month-end's periods begin and end between a 27th and a 3rd, so the days in between count alike.
-    part = F.when(F.dayofmonth(day).between(4, 26), F.date_add(month_start(day), 3)).otherwise(day)
-    parts = activity.groupBy("customer_id", part.alias("part")).agg(
-        F.max(day).alias("activity_date"), F.count("*").alias("activity_rows")
+    activities = activity.count()
+    rows = (
+        union_all([_part_subtotals(activity, activities), customers.select("customer_id", "signup_date")])
+        .repartition(_scoring_tasks(customers, activities, final_month, reach), "customer_id")
+        .groupBy("customer_id", "part", "signup_date")
+        .agg(F.max(day).alias("activity_date"), F.sum("activity_rows").alias("activity_rows"))
     )
-    tasks = _scoring_tasks(customers, activity, final_month, reach)
-    rows = union_all([parts, customers.select("customer_id", "signup_date")]).repartition(tasks, "customer_id")
 
     first_month = month_number(F.coalesce(day, "signup_date"))
     last_month = F.least(month_number(day) + reach, final_month)

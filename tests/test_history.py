@@ -1,18 +1,20 @@
-"""The month-ends that one task holds stay bounded, however many customers there are."""
+"""The activity and the month-ends that one task holds stay bounded, however many customers there are."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import as_day
 from patronage.models.forecast import tier_forecast
 from patronage.operators import history
 from patronage.operators.customer_base import CustomerBase
 from patronage.sources.schemas import CUSTOMERS, EVENTS
 from patronage.sources.tables import read_tables
 from tests.plans import record_steps
-from tests.support import customer, event, write_tables
+from tests.support import customer, day, event, write_tables
 
+ACTIVITIES_PER_TASK = 200
 MONTHS_PER_TASK = 600
 
 
@@ -54,3 +56,24 @@ def test_the_forecast_spreads_the_month_ends_and_sorts_them_once(spark, a_year_o
     [tasks] = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", moves)
     assert int(tasks) >= 12 * 2_000 / MONTHS_PER_TASK
     assert moves.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("visits", [2_000, 6_000])
+def test_more_activity_gives_every_step_of_the_forecast_more_tasks(spark, a_year_of, monkeypatch, visits):
+    monkeypatch.setattr(history, "_ACTIVITIES_PER_TASK", ACTIVITIES_PER_TASK)
+    plans = record_steps(monkeypatch, lambda frame: frame._jdf.queryExecution().executedPlan().toString())
+    tier_forecast(spark, a_year_of(1, strangers=visits))
+    tasks = re.findall(r"hashpartitioning\(customer_id#.*, (\d+)\)", "".join(plans))
+    assert min(map(int, tasks)) >= visits / ACTIVITIES_PER_TASK
+
+
+def test_one_busy_day_of_one_account_is_counted_in_several_tasks_and_added_up(spark):
+    busy = [("busy", day("2025-01-15"))]
+    activity = spark.createDataFrame(busy * 4_000, "customer_id string, activity_date date").repartition(40)
+    by_task = history._part_subtotals(activity, 4_000).groupBy(F.spark_partition_id()).sum("activity_rows")
+    assert max(dict(by_task.collect()).values()) <= 3_000
+
+    hub = spark.createDataFrame(busy, "customer_id string, signup_date date")
+    scores = history.month_end_scores(hub, activity, as_day("2025-04-30"))
+    counts = scores.select("recency_days", "last_3mo_activity", "prior_3mo_activity").collect()
+    assert sorted(counts) == [(16, 4_000, 0), (44, 4_000, 0), (75, 4_000, 0), (105, 0, 4_000)]
