stream_customer_scores: compute a late batch's totals once

Symptom: A batch that did not advance the scoring day was read five times, and each of the five passes that rank and write the scores merged the upserts into the totals again.
Evidence: On 5.06M activity rows the job read 40.4M rows. The ten scoring passes of its two late batches took 44 of 99 stages, each pass with the same window and anti join.
Fix: Pin the batch's totals, one row per id, before they are looked up, and the merged totals before they are ranked. Scores are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1331 -> 834 s, shuffle 2.33 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4477 -> 3333 s, shuffle 17.48 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 29.16 -> 17.77 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1340 -> 1034 s, shuffle 2.18 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -21,6 +21,7 @@ from patronage.session import concurrently
 from patronage.sources.layout import by_hash, by_month, month_partition
 from patronage.sources.literals import small_frame
 from patronage.sources.schemas import CUSTOMERS, MONEY_SUM
+from patronage.sources.scratch import pin
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables
 
@@ -77,6 +78,9 @@ class CustomerScores(MaintainedTable):
         store, before = self.store, self._today
         has_advanced = self._advance(activity)
         additions = self._additions(activity, newcomers)
+        if not has_advanced:
+            # A lookup reads its keys twice, so the batch is first reduced to one row per id.
+            additions = [pin(_add_up(*additions))]
         touched = union_all(additions).select("customer_id")
         totals = _add_up(*additions, *(self._aged(before) if has_advanced else [look_up(store, self._totals, touched)]))
 
@@ -88,8 +92,11 @@ class CustomerScores(MaintainedTable):
 
         concurrently(store.spark, [save_totals, lambda: store.append(self._days, self._daily_sums(activity))])
         store.compact(self._days)
-        if has_advanced or self._is_ranked:
+        if has_advanced:
             store.replace(self.name, self._score(store.read(self._totals)))
+        elif self._is_ranked:
+            # Ranking takes several passes, each of which would merge the upserts into the totals anew.
+            store.replace(self.name, self._score(pin(store.read(self._totals))))
         else:
             store.upsert(self.name, self._score(look_up(store, self._totals, touched)), ["customer_id"])
 

@@ -18,13 +18,14 @@ from patronage.plans.activity import last_touch_attribution
 from patronage.plans.quality import check_double_submissions
 from patronage.plans.reports import segment_spend_rollup
 from patronage.plans.scores import churn_risk_scores
-from patronage.sources.schemas import EVENTS, INBOUND, TRANSACTIONS
+from patronage.sources.schemas import CUSTOMERS, EVENTS, INBOUND, TRANSACTIONS
 from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 from patronage.streaming.carts import CartConversion
+from patronage.streaming.results import ScoreStream
 from patronage.streaming.sessions import EventSessions
 from tests.plans import record_steps, unsplittable_joins
-from tests.support import event, purchase, record, session_settings, write_table, write_tables
+from tests.support import customer, event, purchase, record, session_settings, write_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 SMALL_SKEW = {
@@ -120,6 +121,20 @@ def test_a_stream_batch_reads_only_its_own_month(spark, tmp_path, output_dir, a_
     assert months_read(plans, rf"{job.name}\w*") == {202503}
 
 
+def test_a_late_batch_is_added_up_once_and_merged_once_for_ranking(spark, tmp_path, output_dir, a_year, plans):
+    history = read_tables(spark, write_tables(tmp_path / "history", a_year | {CUSTOMERS: [*map(customer, "abc")]}))
+    late = read_tables(spark, write_tables(tmp_path / "late", {EVENTS: [event("c", "2025-11-15")]}))
+    job = ScoreStream(Store(spark, output_dir), history)
+    job.table().build(job.transform(history), history)
+    plans.clear()
+    job.table().update(job.transform(late), history[CUSTOMERS].limit(0))
+    steps = "".join(plans)
+    latest_day, *totals_and_days = re.findall(rf"/late/{EVENTS.name}\.parquet.*ReadSchema: (.*)", steps)
+    assert "customer_id" not in latest_day
+    assert len(totals_and_days) == 2
+    assert steps.count("LeftAnti") == 1
+
+
 def test_even_one_busy_day_of_one_account_is_split_for_attribution(spark, tmp_path):
     write_tables(tmp_path, {EVENTS: [event(f"c{number}", "2025-01-01") for number in range(50)]}, skip=TRANSACTIONS)
     for part in range(4):

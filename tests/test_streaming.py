@@ -12,7 +12,7 @@ from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
 from patronage.streaming.activity import InboundActivity
 from patronage.streaming.carts import CartConversion
-from patronage.streaming.results import RetentionStream
+from patronage.streaming.results import RetentionStream, ScoreStream
 from patronage.streaming.runner import follow
 from patronage.streaming.runs import LedgerStream
 from patronage.streaming.sessions import EventSessions, stream_event_sessions
@@ -195,3 +195,25 @@ def test_the_grid_is_whole_after_every_batch(deliver, tmp_path):
     assert retained_after({EVENTS: []}) == [0] * 13
     assert retained_after({EVENTS: [event("c0", "2025-02-01")]}) == [0, 1] + [0] * 11
     assert retained_after({TRANSACTIONS: [purchase("c0", "2025-02-09")]}) == [0, 1] + [0] * 11
+
+
+def test_late_batches_with_nulls_repeats_or_no_rows_keep_the_scores_exact(deliver, tmp_path):
+    hub = {CUSTOMERS: [customer(f"c{number}") for number in range(7)]}
+    static_dir = write_tables(tmp_path / "static", hub)
+    twice = purchase("c2", "2025-11-02", "70.00")
+    # Made up to lack an id, a date and an amount.
+    incomplete = [
+        purchase(None, "2025-12-01"),
+        ("undated", "c3", None, *twice[3:]),
+        ("unpriced", "c4", day("2025-08-01"), None, "home", "web"),
+    ]
+    batches = [
+        [purchase("c0", "2025-12-31"), purchase("c1", "2025-08-10"), twice],
+        [twice, twice, purchase("stranger", "2025-12-02"), *incomplete],
+        [],
+        [purchase("c1", "2024-02-29"), purchase("c2", "2025-07-01", "-5.00"), *incomplete],
+    ]
+    for batch in batches:
+        scores = deliver(ScoreStream, static_dir, {TRANSACTIONS: batch})
+    everything = write_tables(tmp_path / "everything", hub | {TRANSACTIONS: [row for rows in batches for row in rows]})
+    assert_matches_sql(scores, everything, "stream_customer_scores")
