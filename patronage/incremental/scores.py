@@ -102,8 +102,11 @@ class CustomerScores(MaintainedTable):
 
     def _advance(self, activity: DataFrame) -> bool:
         """Move the scoring day up to the latest day of ``activity``; tell whether it moved."""
+        if self._today_mark in self.store.marks:
+            # As a filter, this lets Parquet skip the row groups that hold no later day.
+            activity = activity.where(F.col("activity_date") > self._today)
         latest = latest_activity_day(activity)
-        if latest is None or latest.isoformat() <= self.store.marks.get(self._today_mark, ""):
+        if latest is None:
             return False
         self.store.marks[self._today_mark] = latest.isoformat()
         return True

@@ -87,6 +87,21 @@ def test_totals_stay_exact_as_the_day_advances_by_steps_and_leaps(spark, tmp_pat
             assert_matches_sql(scores, data_dir, query.__name__)
 
 
+def test_increments_set_and_keep_the_day_when_no_stored_row_has_a_date(spark, tmp_path):
+    sent = [("a", "2025-12-01"), ("b", "2025-12-01"), ("b", "2025-07-04")]
+    records = [record(at, TRANSACTIONS, [f"k{at}", *row, "10", "home", "web"]) for at, row in enumerate(sent)]
+    tables = {
+        CUSTOMERS: [customer(name) for name in "abcd"],
+        # Made up to lack a date, and an id too.
+        EVENTS: [("undated", "c", "login", None), ("nameless", None, "login", None)],
+        INBOUND: 2 * records,
+    }
+    scores = incremental_ltv_upsert(spark, write_tables(tmp_path, tables))
+    measures = scores.select("customer_id", "recency_days", "monetary_6mo_inr", "source_diversity", "r_score")
+    expected = [("a", 0, 10, 1, 3), ("b", 0, 20, 1, 2), ("c", None, 0, 1, 5), ("d", None, 0, 0, 4)]
+    assert sorted(measures.collect()) == expected
+
+
 def test_a_second_delivery_of_customers_adds_to_the_first(spark, tmp_path, output_dir):
     def deliver(name, *changes):
         sent = [record(at, CUSTOMERS, [key, "2025-01-01", segment, "North", "organic"]) for at, key, segment in changes]

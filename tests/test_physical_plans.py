@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.catalog import queries
 from patronage.incremental.rollup import daily_rollup_merge
-from patronage.incremental.scores import incremental_churn_upsert
+from patronage.incremental.scores import incremental_churn_upsert, incremental_ltv_upsert
 from patronage.jobs.load import load_batch_gate
 from patronage.jobs.refresh import refresh_results
 from patronage.operators import lookup
@@ -109,6 +109,15 @@ def test_a_new_day_reads_only_the_months_of_the_window_bounds(spark, tmp_path, a
     assert months_read(plans, "churn_risk_scores_days") == {202506, 202509}
 
 
+def test_a_value_increment_is_searched_only_for_days_after_the_scoring_day(spark, tmp_path, a_year, plans):
+    late = record(1, EVENTS, ["late", "c", "login", "2025-11-15T10:00:00"])
+    data_dir = write_tables(tmp_path, a_year | {CUSTOMERS: [*map(customer, "abc")], INBOUND: [late]})
+    incremental_ltv_upsert(spark, data_dir, increments=1)
+    [latest_day] = [plan for plan in plans if "max(activity_date" in plan and "/ltv_scores_applied/" in plan]
+    assert "GreaterThan(activity_date,2025-12-15)" in latest_day
+    assert sum("/ltv_scores_totals/" in plan and "LeftAnti" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize("job_type", [EventSessions, CartConversion])
 def test_a_stream_batch_reads_only_its_own_month(spark, tmp_path, output_dir, a_year, plans, job_type):
     history = read_tables(spark, write_tables(tmp_path / "history", a_year))
