@@ -6,17 +6,18 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import total
+from patronage.operators.activity import normalize_source
 from patronage.operators.constraints import missing_required, repeated_keys
 from patronage.operators.lookup import key_filter
 from patronage.operators.sets import overlay, union_all, zero_filled
 from patronage.operators.validation import by_target, field_text, judge, screen_once, stored_keys, typed_rows
 from patronage.session import concurrently
 from patronage.sources.literals import small_frame
-from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE, Table
+from patronage.sources.schemas import CUSTOMERS, INBOUND, LOADABLE, SOURCES, Table
 from patronage.sources.scratch import pin, spool
 from patronage.sources.store import Store
 from patronage.sources.tables import Tables, read_tables, stored_tables
@@ -49,11 +50,16 @@ def _write_all(store: Store, write: Callable[[str, DataFrame], object], rows: Ma
     concurrently(store.spark, [partial(write, name, frame) for name, frame in rows.items()])
 
 
-def count_rows(tables: Tables) -> DataFrame:
-    """The ``row_count`` of the hub and of each source, by ``table_name``."""
-    rows = union_all(tables[table].select(F.lit(table.name).alias("table_name")) for table in LOADABLE)
+def count_rows(tables: Tables, **extra: Column) -> DataFrame:
+    """The ``row_count`` of the hub and of each source, by ``table_name``.
+
+    Keyword arguments are further aggregates over each source's activity; they cost no further pass.
+    """
+    frames = {CUSTOMERS: tables[CUSTOMERS]} | {source: normalize_source(tables[source], source) for source in SOURCES}
+    rows = union_all(frame.withColumn("table_name", F.lit(table.name)) for table, frame in frames.items())
     names = small_frame(rows.sparkSession, [(table.name,) for table in LOADABLE], "table_name string")
-    return zero_filled(names, rows.groupBy("table_name").agg(F.count("*").alias("row_count")))
+    measures = [measure.alias(name) for name, measure in extra.items()]
+    return zero_filled(names, rows.groupBy("table_name").agg(F.count("*").alias("row_count"), *measures))
 
 
 def create_tables(store: Store, initial: Tables) -> None:
@@ -74,11 +80,12 @@ def append_rows(store: Store, table: Table, rows: DataFrame) -> None:
             raise ValueError(f"rows for {table.name} repeat a {table.key}")
 
 
-def load_records(store: Store, screened: DataFrame) -> None:
+def load_records(store: Store, screened: DataFrame, **extra: Column) -> DataFrame:
     """Append the faultless records of :func:`screen_once` to the six tables, and the others to the quarantine.
 
     All tables change in one commit, so a load that stops shows nothing. Every record's outcome is kept, and
     a record that has one is passed over, so loading the same records again adds nothing anywhere.
+    Gives :func:`count_rows` of the loaded tables, with the ``extra`` aggregates.
     """
     judged = judge(screened, stored_keys(stored_tables(store)))
     if OUTCOMES in store:
@@ -92,15 +99,21 @@ def load_records(store: Store, screened: DataFrame) -> None:
     }
     with store.commit():
         _write_all(store, store.append, additions)
-        store.replace(ROW_COUNTS, count_rows(stored_tables(store)))
+        sizes = pin(count_rows(stored_tables(store), **extra))
+        store.replace(ROW_COUNTS, sizes.drop(*extra))
+    return sizes
 
 
-def load(tables: Tables, store: Store) -> None:
-    """Load the inbound records of ``tables`` into the store's copy of them, and log the new sizes."""
+def load(tables: Tables, store: Store, **extra: Column) -> DataFrame:
+    """Load the inbound records of ``tables`` into the store's copy of them, and log the new sizes.
+
+    Gives those sizes with the ``extra`` aggregates, as :func:`load_records` does.
+    """
     preparations = partial(create_tables, store, tables), partial(screen_once, tables[INBOUND])
     _, screened = concurrently(store.spark, preparations)
-    load_records(store, screened)
+    sizes = load_records(store, screened, **extra)
     log.info("rows after the load: %s", dict(store.read(ROW_COUNTS).collect()))
+    return sizes
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,13 +12,14 @@ from datetime import datetime, timezone
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import as_day
 from patronage.functions.rules import DEFAULT_RULES, Rules
 from patronage.jobs.journal import Journal
 from patronage.jobs.load import load
-from patronage.operators.activity import register_views, unpack_months
+from patronage.operators.activity import latest_activity_day, register_views, unpack_months
 from patronage.operators.cohorts import Cohorts
 from patronage.operators.customer_base import CustomerBase
 from patronage.operators.features import all_month_masks, churn_measures, recent_months, value_measures
@@ -34,15 +35,24 @@ from patronage.sources.tables import Tables, read_tables, stored_tables
 
 
 class Results:
-    """The contents of the result tables for one run. All three come from one aggregate over the activity."""
+    """The contents of the result tables for one run. All three come from one aggregate over the activity.
 
-    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    ``end_days`` holds each source's first and last ``activity_date``, if an earlier pass over these tables has
+    found them. The sources are then not searched for those again.
+    """
+
+    def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES, end_days: DataFrame | None = None) -> None:
         self._base = CustomerBase(tables, rules)
         self._rules = rules
+        self._end_days = end_days
+
+    @cached_property
+    def _today(self) -> Column:
+        return self._base.today if self._end_days is None else as_day(latest_activity_day(self._end_days))
 
     @cached_property
     def _features(self) -> DataFrame:
-        today = self._base.today
+        today = self._today
         measures = value_measures(today, self._rules) | churn_measures(today, self._rules)
         return pin(self._base.measure(measures | {"recent_months": recent_months(today)}))
 
@@ -51,7 +61,7 @@ class Results:
 
     def retention(self) -> DataFrame:
         cohorts = Cohorts()
-        months = unpack_months(all_month_masks(self._features, self._base.activity, self._base.today))
+        months = unpack_months(all_month_masks(self._features, self._base.activity, self._today, self._end_days))
         grid = cohorts.retention_of(cohorts.members(self._features), cohorts.members(months, "activity_month"))
         return cohorts.in_order(grid)
 
@@ -186,8 +196,9 @@ def load_then_refresh(
     New customers bring their earlier activity along, and late rows count on their own dates.
     """
     store = Store(spark, output_dir)
-    load(read_tables(spark, data_dir), store)
-    Refresh(Results(stored_tables(store), rules), store).run()
+    sizes = load(read_tables(spark, data_dir), store, ends=F.array(F.min("activity_date"), F.max("activity_date")))
+    end_days = sizes.select(F.explode("ends").alias("activity_date"))
+    Refresh(Results(stored_tables(store), rules, end_days), store).run()
     value = store.read(VALUE_TABLE).select(
         "customer_id", "recency_days", "monetary_6mo_inr", "rfm_segment", "estimated_ltv_inr"
     )

@@ -75,15 +75,20 @@ def recent_months(today: Column) -> Column:
     return F.array(*[packed(month_block(month_number(today)) - back) for back in (0, 1)])
 
 
-def all_month_masks(features: DataFrame, activity: DataFrame, today: Column) -> DataFrame:
+def all_month_masks(
+    features: DataFrame, activity: DataFrame, today: Column, end_days: DataFrame | None = None
+) -> DataFrame:
     """Each customer's ``signup_date`` and packed months, from features that include ``recent_months``.
 
-    Those cover more than five years. Only older activity is read again, and Parquet skips the rest of it.
+    Those cover more than five years. Only older activity is read again. Parquet skips the rest of it by date, but
+    not by zoneless timestamp. Nothing is read if ``end_days``, the first and last ``activity_date``, rule it out.
     """
     members = features.select("customer_id", "signup_date")
     recent = features.select(*members.columns, F.inline("recent_months")).dropna(subset="month_mask")
     first_recent_day = numbered_month((month_block(month_number(today)) - 1) * MASK_BITS)
-    older = pack_months(activity.where(F.col("activity_date") < first_recent_day))
+    is_older = F.col("activity_date") < first_recent_day
+    may_have_older = end_days is None or not end_days.where(is_older).isEmpty()
+    older = pack_months(activity.where(is_older) if may_have_older else activity.limit(0))
     return recent.unionByName(older.join(members, "customer_id"))
 
 

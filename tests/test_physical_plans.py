@@ -10,7 +10,7 @@ from patronage.catalog import queries
 from patronage.incremental.rollup import daily_rollup_merge
 from patronage.incremental.scores import incremental_churn_upsert, incremental_ltv_upsert
 from patronage.jobs.load import load_batch_gate
-from patronage.jobs.refresh import refresh_results
+from patronage.jobs.refresh import load_then_refresh, refresh_results
 from patronage.operators import lookup
 from patronage.operators.skew import unpartitioned
 from patronage.operators.validation import judge, screen_once, stored_keys
@@ -70,6 +70,13 @@ def test_a_refresh_reads_the_ids_of_recent_activity_once(spark, awkward_dir, pla
     assert "LessThan(session_date,2016-" in scans[1]
 
 
+def test_a_refresh_after_a_load_reads_the_loaded_activity_once(spark, tmp_path, a_year, plans):
+    load_then_refresh(spark, write_tables(tmp_path, a_year | {CUSTOMERS: [*map(customer, "abcde")]}))
+    scans = re.findall(rf"FileScan .*/{EVENTS.name}/v1-.*ReadSchema: struct<(.*)>", "".join(plans))
+    columns = [re.findall(r"(\w+):", scan) for scan in scans]
+    assert columns == [["event_id"], ["event_timestamp"], ["customer_id", "event_timestamp"]]
+
+
 def test_the_value_window_reaches_the_scan(spark, awkward_dir):
     assert "GreaterThanOrEqual(transaction_date" in plan_of(segment_spend_rollup(spark, awkward_dir))
 

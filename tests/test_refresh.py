@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.jobs.journal import Journal
+from patronage.jobs.load import ROW_COUNTS, table_row_counts
 from patronage.jobs.refresh import Refresh, Results, load_then_refresh, refresh_results
 from patronage.operators.activity import MONTHLY_VIEW
 from patronage.operators.ledger import STEP_NAMES
 from patronage.plans.runs import ledger_log_reconcile, pending_steps, step_reliability
+from patronage.sources.schemas import CUSTOMERS, EVENTS, INBOUND, TRANSACTIONS
 from patronage.sources.store import Store
 from patronage.sources.tables import read_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, customer, event, record, write_tables
 
 STATEMENTS = {
     "cohort_retention_results": "cohort_retention",
@@ -152,3 +154,20 @@ def test_a_step_that_never_began_is_not_counted_as_a_run(spark, reopen, output_d
     with pytest.raises(Exception, match="made-up fault"):
         reopen(FailingValue).run()
     assert {row.step_name for row in step_reliability(spark, output_dir).collect()} == set(STEP_NAMES[:3])
+
+
+@pytest.mark.parametrize("sent_days", [[], ["2026-01-10"], ["2026-01-10", "2010-03-04"]])
+def test_the_days_found_by_a_load_give_the_tables_of_a_separate_refresh(spark, tmp_path, output_dir, sent_days):
+    sent = [record(at, TRANSACTIONS, [on, "a", on, "10", "home", "web"]) for at, on in enumerate(sent_days)]
+    # Made up to lack a date or an id, and to come twice.
+    stored = [("undated", "b", "login", None), *[event(None, "2026-01-20") for _ in sent_days]]
+    tables = {CUSTOMERS: [customer(name, "2010-01-01") for name in "abcde"], EVENTS: 2 * stored, INBOUND: 2 * sent}
+    load_then_refresh(spark, write_tables(tmp_path / "input", tables), output_dir)
+    refresh_results(spark, output_dir, str(tmp_path / "separate"))
+
+    together, separate = Store(spark, output_dir), Store(spark, str(tmp_path / "separate"))
+    for table in STATEMENTS:
+        assert_same_rows(together.read(table).collect(), separate.read(table).collect())
+    retained = sum(cell.retained_customers for cell in together.read("cohort_retention_results").collect())
+    assert retained == sent_days.count("2010-03-04")
+    assert_same_rows(together.read(ROW_COUNTS).collect(), table_row_counts(spark, output_dir).collect())
